@@ -16,10 +16,11 @@ _DAY = r"(?<day>\d{1,2})"
 _HOUR_MINUTE = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 _LOGGER_CLOCK = rf"(?<clock>{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)?)"
 _FORM_FORMAT = rf"{_DAY}/{_MONTH}/{_YEAR} (?<clock>{_HOUR_MINUTE}(?::[0-5]\d)?)"
+_ISO_ORDER = "${year}-${month}-${day} ${clock}"
 
 # The formats that loggers write, in the order that settles a tie between them.
 LOGGER_FORMATS = {
-    "iso": rf"{_YEAR}-(?<month>\d\d)-(?<day>\d\d)[ T]{_LOGGER_CLOCK}",
+    "iso": rf"{_YEAR}-\d\d-\d\d[ T]{_LOGGER_CLOCK}",
     "month_first": f"{_MONTH}/{_DAY}/{_YEAR} {_LOGGER_CLOCK}",
     "day_first": f"{_DAY}/{_MONTH}/{_YEAR} {_LOGGER_CLOCK}",
 }
@@ -27,7 +28,7 @@ LOGGER_FORMATS = {
 
 def _parse(text: Column, pattern: str) -> Column:
     whole = rf"^\s*{pattern}\s*\z"
-    iso = F.regexp_replace(text, whole, r"${year}-${month}-${day} ${clock}")
+    iso = F.regexp_replace(text, whole, _ISO_ORDER) if "/" in pattern else text
     return F.when(text.rlike(whole), iso.try_cast("timestamp_ntz"))
 
 

@@ -89,7 +89,9 @@ def _worst_cells(blocks: pa.Array, widths: pa.Array, moments: pa.Array) -> pa.Ar
         expected, deviations = model.judge(values)
         worst = np.arange(len(values)) * values.shape[1] + deviations.argmax(axis=1)
         cells = worst[deviations.flat[worst] > FLAG_DEVIATIONS]
-        results.append(list(zip(cells, values.flat[cells], expected.flat[cells], deviations.flat[cells])))
+        results.append(
+            list(zip(cells, values.flat[cells], expected.flat[cells], deviations.flat[cells]))
+        )
     measures = dict.fromkeys(("value", "expected", "deviations"), pa.float64())
     return pa.array(results, pa.list_(pa.struct({"cell": pa.int32(), **measures})))
 
@@ -142,7 +144,8 @@ def find_anomalies(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     for _ in range(_FITS):
         fitted = join_lookup(blocks, _fit(fitted), spread_by="block_no")
     worst_cells = F.arrow_udf(
-        _worst_cells, "array<struct<cell: int, value: double, expected: double, deviations: double>>"
+        _worst_cells,
+        "array<struct<cell: int, value: double, expected: double, deviations: double>>",
     )
     width = F.size("sensors")
     reading = F.col("readings")[whole_quotient(F.col("cell"), width)]

@@ -1,10 +1,12 @@
 """Telling day from night without the irradiance sensors, by naive Bayes over the other ones.
 
 The clues in a reading are its time of day and the rough size of each other sensor's value.
-Training counts how often the sun was up given each clue. A plant's own counts are smoothed with
-those of like-named sensors across the fleet, which alone serve a plant that has no history.
+Training counts how often the sun was up given each clue. Like-named sensors are pooled across the
+fleet, so the model stays small and also serves a plant that has no history.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,9 @@ from sunsieve.functions.numbers import value_at, whole_quotient
 from sunsieve.operators.catalog import SENSOR
 from sunsieve.operators.severity import Daylight, ghi_sensors, irradiance, severity_of
 from sunsieve.operators.skew import Lookup
-from sunsieve.session import materialize
 
 _CLOCK_SLOT_MINUTES = 10
 _LEVELS_PER_DOUBLING = 4
-# The fleet's experience with a clue counts as much as this many of a plant's own readings.
-_FLEET_WEIGHT = 5
 _CLUE = ["kind", "level"]
 
 
@@ -35,20 +34,16 @@ def _layouts(catalog: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-def _clues() -> Column:
-    def sensor_clue(sensor: Column) -> Column:
-        value = value_at(F.col("sensor_values"), sensor["sensor_pos"]).cast("double")
-        level = F.floor(F.asinh(value) / F.log(F.lit(2.0)) * _LEVELS_PER_DOUBLING)
-        return F.struct(sensor["kind"].alias("kind"), level.alias("level"))
-
+def _clues(labelled: DataFrame) -> DataFrame:
+    """One row per reading and clue. The clock joins the sensors as a null one, of ``kind`` 0."""
+    sensors = F.concat(F.coalesce("other_sensors", F.array()), F.array(F.lit(None)))
+    value = value_at(F.col("sensor_values"), F.col("sensor.sensor_pos")).cast("double")
+    size = F.floor(F.asinh(value) * (_LEVELS_PER_DOUBLING / math.log(2)))
     slot = whole_quotient(F.hour("ts") * 60 + F.minute("ts"), _CLOCK_SLOT_MINUTES)
-    clock = F.array(F.struct(F.lit(0).cast("bigint").alias("kind"), slot.alias("level")))
-    return F.inline(F.coalesce(F.concat(clock, F.transform("other_sensors", sensor_clue)), clock))
-
-
-def _evidence(sunny_share: Column) -> Column:
-    """Log odds in whole thousandths, so that their sum does not depend on its order."""
-    return F.round(F.log(sunny_share / (1 - sunny_share)) * 1000).cast("int")
+    level = F.when(F.col("sensor").isNull(), slot).otherwise(size)
+    return labelled.withColumn("sensor", F.explode(sensors)).withColumns(
+        {"kind": F.zeroifnull("sensor.kind"), "level": level}
+    )
 
 
 class DaylightModel:
@@ -63,16 +58,11 @@ class DaylightModel:
     ):
         self._daylight = daylight
         self._layouts = Lookup(_layouts(catalog, plants))
-        counts = materialize(
-            self._labelled(history)
-            .select("plant_id", "sun_is_up", _clues())
-            .groupBy("plant_id", *_CLUE)
-            .agg(F.count_if("sun_is_up").alias("sunny"), F.count("sun_is_up").alias("seen"))
-            .where(F.col("seen") > 0)
-        )
-        fleet_share = (F.sum("sunny") + 0.5) / (F.sum("seen") + 1)
-        self._fleet = Lookup(counts.groupBy(*_CLUE).agg(fleet_share.alias("fleet_share")))
-        self._plants = Lookup(counts)
+        sun_is_up = F.col("sun_is_up")
+        odds = (F.count_if(sun_is_up) + 0.5) / (F.count_if(~sun_is_up) + 0.5)
+        # Log odds are kept in whole thousandths, so that their sum does not depend on its order.
+        evidence = F.round(F.log(odds) * 1000).cast("int").alias("evidence")
+        self._evidence = Lookup(_clues(self._labelled(history)).groupBy(*_CLUE).agg(evidence))
 
     def _labelled(self, readings: DataFrame) -> DataFrame:
         return (
@@ -84,19 +74,17 @@ class DaylightModel:
     def predict(self, readings: DataFrame) -> DataFrame:
         """Each reading's ``predicted`` severity, beside its ``label`` and the one ``by_clock``."""
         key = ["reading_id", "plant_id", "ts", "sun_is_up"]
-        clues = self._labelled(readings).select(*key, _clues())
-        known = self._plants.join(self._fleet.join(clues, _CLUE, "left"), ["plant_id", *_CLUE], "left")
-        prior = F.coalesce("fleet_share", F.lit(0.5)) * _FLEET_WEIGHT
-        share = (F.zeroifnull("sunny") + prior) / (F.zeroifnull("seen") + _FLEET_WEIGHT)
         by_clock, evidence = self._daylight.by_clock(F.col("ts")), F.col("evidence")
+        predicted = F.when(evidence != 0, evidence > 0).otherwise(by_clock)
         return (
-            known.groupBy(*key)
-            .agg(F.sum(_evidence(share)).alias("evidence"))
+            self._evidence.join(_clues(self._labelled(readings)), _CLUE, "left")
+            .groupBy(*key)
+            .agg(F.sum("evidence").alias("evidence"))
             .select(
                 "reading_id",
                 "plant_id",
                 severity_of(F.col("sun_is_up")).alias("label"),
-                severity_of(F.when(evidence == 0, by_clock).otherwise(evidence > 0)).alias("predicted"),
+                severity_of(predicted).alias("predicted"),
                 severity_of(by_clock).alias("by_clock"),
             )
         )

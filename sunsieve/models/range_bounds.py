@@ -98,7 +98,9 @@ def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
         "settled boolean, rounds bigint, low double, high double, first bigint, last bigint",
     )
     buckets = F.col("buckets")
-    as_numbers = buckets.cast("array<struct<a: double, b: double, c: bigint, d: double, e: double>>")
+    as_numbers = buckets.cast(
+        "array<struct<a: double, b: double, c: bigint, d: double, e: double>>"
+    )
     first, last = F.col("progress.first").cast("int"), F.col("progress.last").cast("int")
     return histograms.withColumn("progress", clip(as_numbers, "rounds")).select(
         *_GROUP,
@@ -128,7 +130,9 @@ def suggest_bounds(
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * buckets)
     finished = None
     while True:
-        groups, open_groups = materialize_measuring(_scan(cells, bucket), F.count_if(~F.col("settled")))
+        groups, open_groups = materialize_measuring(
+            _scan(cells, bucket), F.count_if(~F.col("settled"))
+        )
         settled = groups.where("settled").drop("settled", "low", "high")
         finished = settled if finished is None else finished.unionByName(settled)
         if not open_groups:

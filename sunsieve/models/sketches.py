@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.times import micros_between, moment, week_start
@@ -15,8 +15,11 @@ QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 _RANK_ACCURACY = 2000
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 _HLL_BITS = 14
-# A double tells apart all decimals of this type, so the quantile sketch returns them unharmed.
-_FITS_A_DOUBLE = "decimal(15,6)"
+
+
+def _has_too_many_digits(value: Column) -> Column:
+    """Whether a value may have over 15 digits, which the doubles of a quantile sketch can lose."""
+    return (F.abs(value) >= 100) & ~value.try_cast("decimal(15,6)").eqNullSafe(value)
 
 
 def _restore_digits(readings: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def sensor_quantiles(readings: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             F.count(value).alias("value_count"),
             F.percentile_approx(value, list(QUANTILES.values()), _RANK_ACCURACY).alias("found"),
-            F.some(value.isNotNull() & ~value.try_cast(_FITS_A_DOUBLE).eqNullSafe(value)).alias("long"),
+            F.some(_has_too_many_digits(value)).alias("long"),
         )
         .where(F.col("value_count") > 0)
         .withColumns({name: F.col("found")[place] for place, name in enumerate(QUANTILES)})
@@ -87,6 +90,8 @@ def frequent_bad_values(violations: DataFrame, min_share: float = 0.01) -> DataF
         values.groupBy(F.when(value.isin(candidates), value).alias("offending_value")).count(),
         F.zeroifnull(F.sum("count")),
     )
-    return counts.where(value.isNotNull() & (F.try_divide("count", F.lit(total)) >= min_share)).select(
-        value, F.col("count").alias("estimated_count"), F.lit(total).cast("bigint").alias("total_values")
+    return counts.where(value.isNotNull() & (F.col("count") / max(total, 1) >= min_share)).select(
+        value,
+        F.col("count").alias("estimated_count"),
+        F.lit(total).cast("bigint").alias("total_values"),
     )

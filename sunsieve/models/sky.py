@@ -15,6 +15,8 @@ CREDIBLE_GHI = (0, 1500)
 # Each part of a profile is the mean over the three hours from this one.
 PROFILE_HOURS = {f"ghi_{hour:02d}": hour for hour in (6, 9, 12, 15)}
 _DAYS_PER_TASK = 200_000
+# The centres have settled once they move by less than this share of the profiles' spread.
+_SETTLED_SHARE = 0.002
 
 
 def day_profiles(readings: DataFrame, catalog: DataFrame, plants: DataFrame) -> DataFrame:
@@ -43,7 +45,10 @@ def cluster_days(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     groups, on any cluster.
     """
     profiles = materialize(profiles)
-    points, count = materialize_measuring(profiles.groupBy(*PROFILE_HOURS).count(), F.count("*"))
+    spread = F.greatest(*(F.stddev_pop(name) for name in PROFILE_HOURS))
+    points, (count, scale) = materialize_measuring(
+        profiles.groupBy(*PROFILE_HOURS).count(), F.struct(F.count("*"), spread)
+    )
     if count < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     features = array_to_vector(F.array(*PROFILE_HOURS))
@@ -52,7 +57,8 @@ def cluster_days(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         .sortWithinPartitions(*PROFILE_HOURS)
         .withColumn("features", features)
     )
-    model = KMeans(k=clusters, weightCol="count", seed=1, initSteps=5, maxIter=100).fit(training)
+    k_means = KMeans(k=clusters, weightCol="count", seed=1, initSteps=5, maxIter=100)
+    model = k_means.setTol(scale * _SETTLED_SHARE).fit(training)
     brightness = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(brightness).index(each) for each in brightness])
     return model.transform(profiles.withColumn("features", features)).select(

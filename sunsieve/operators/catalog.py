@@ -48,7 +48,32 @@ def for_each_plant(plants: DataFrame, *figures: DataFrame) -> DataFrame:
 def sensor_cells(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per reading and row of ``sensors`` of its plant, with the ``value`` there."""
     value = value_at(F.col("sensor_values"), F.col("sensor_pos"))
-    return join_lookup(readings, sensors).withColumn("value", value).drop("sensor_values")
+    return join_lookup(readings, sensors).withColumn("value", value)
+
+
+def wide_readings(readings: DataFrame, catalog: DataFrame, plant_id: int) -> DataFrame:
+    """One plant's readings with a named column for each of its sensors."""
+    of_plant = F.col("plant_id") == plant_id
+    sensors = sorted(catalog.where(of_plant).select("sensor_pos", "column_name").collect())
+    values = [value_at(F.col("sensor_values"), F.lit(pos)).alias(name) for pos, name in sensors]
+    return readings.where(of_plant).select("reading_id", "ts", *values)
+
+
+def _first_file(files: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("*"), "file_path").alias("file")
+    return files.groupBy("plant_id").agg(first).select("file.*")
+
+
+def _sample_files(landing: Landing, plants: DataFrame) -> DataFrame:
+    """Each plant's first CSV file with a header. The rest are read only if the first is blank."""
+    filled = csv_files(landing.files()).where(F.col("size_bytes") > 0)
+    candidates = join_lookup(filled, plants.select("plant_id"), spread_by="file_id")
+    scanned = CsvScan(landing, _first_file(candidates)).files()
+    blank = scanned.where(F.col("header").isNull()).select("plant_id")
+    if not blank.isEmpty():
+        others = join_lookup(candidates, blank, spread_by="file_id")
+        scanned = scanned.unionByName(CsvScan(landing, others).files())
+    return _first_file(scanned.where(F.col("header").isNotNull()))
 
 
 def infer_catalogs(landing: Landing, plants: DataFrame) -> DataFrame:
@@ -57,17 +82,12 @@ def infer_catalogs(landing: Landing, plants: DataFrame) -> DataFrame:
     A ``column_name`` is the sanitised ``label``; if it repeats an earlier one, its position is
     appended.
     """
-    candidates = csv_files(landing.files()).join(plants, "plant_id", "left_semi")
-    fields = F.posexplode(F.transform("sample.header", trim)).alias("sensor_pos", "label")
+    fields = F.posexplode(F.transform("header", trim)).alias("sensor_pos", "label")
     position = F.col("sensor_pos").cast("bigint")
     repeated = position > F.min(position).over(Window.partitionBy("plant_id", "name"))
     return (
-        CsvScan(landing, candidates)
-        .files()
-        .where(F.col("header").isNotNull())
-        .groupBy("plant_id")
-        .agg(F.min_by(F.struct("file_path", "header"), "file_path").alias("sample"))
-        .select("plant_id", "sample.file_path", fields)
+        _sample_files(landing, plants)
+        .select("plant_id", "file_path", fields)
         .where(position > 0)
         .withColumn("name", sanitize_name(F.col("label")))
         .select(

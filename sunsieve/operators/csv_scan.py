@@ -10,7 +10,6 @@ from sunsieve.operators.skew import Lookup
 from sunsieve.sources.landing import LATIN_1, Landing
 
 UTF_8 = "UTF-8"
-_LINE_END = r"\r?\n"
 
 
 def csv_files(listing: DataFrame) -> DataFrame:
@@ -34,10 +33,14 @@ def _decoded(content: Column) -> Column:
     )
 
 
+def _lines(text: Column, limit: Column | int = -1) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n", limit)
+
+
 def _outline_blocks(blocks: DataFrame) -> DataFrame:
     """Replace each block's content with the little that its file's dialect depends on."""
     text, leading_blanks = F.col("text"), F.col("leading_blanks")
-    first_line = F.get(F.split(text, _LINE_END, leading_blanks + 2), leading_blanks)
+    first_line = F.get(_lines(text, leading_blanks + 2), leading_blanks)
     return (
         blocks.withColumn("text", F.decode(_text_bytes(), LATIN_1))
         .withColumn("leading_blanks", count_of(F.regexp_extract(text, r"\A\s*+", 0), "\n"))
@@ -120,7 +123,7 @@ class CsvScan:
         if only is not None:
             contexts = Lookup(contexts.rows.drop("header").join(only, "file_id"))
             added = only.drop("file_id").columns
-        lines = F.posexplode(F.split(_decoded(_text_bytes()), _LINE_END)).alias("offset", "line")
+        lines = F.posexplode(_lines(_decoded(_text_bytes()))).alias("offset", "line")
         cells = split_fields(F.col("line"), F.col("separator"))
         return (
             contexts.join(self._contents, ["file_id", "block_no"], spread_by="block_no")

@@ -9,7 +9,7 @@ from sunsieve.operators.skew import join_lookup
 PLANT_TIME = ["plant_id", "ts"]
 
 
-def repeated_times(readings: DataFrame) -> DataFrame:
+def repeated_times(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """The times that a plant has more than once, with the ``kept_id`` of the first reading.
 
     This is an aggregate over three columns rather than a window, so a logger whose clock has
@@ -17,7 +17,7 @@ def repeated_times(readings: DataFrame) -> DataFrame:
     """
     return (
         readings.groupBy(*PLANT_TIME)
-        .agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copies"))
+        .agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copies"), *aggregates)
         .where(F.col("copies") > 1)
         .drop("copies")
     )
@@ -52,15 +52,6 @@ def keep_first(readings: DataFrame, among: DataFrame | None = None) -> DataFrame
     return marked.where(~is_duplicate()).select(*readings.columns)
 
 
-def duplicates(readings: DataFrame) -> DataFrame:
-    """The readings that ``keep_first`` leaves out, with the ``kept_id`` they give way to."""
-    return (
-        join_lookup(readings, repeated_times(readings), PLANT_TIME)
-        .where(is_duplicate())
-        .select(*readings.columns, "kept_id")
-    )
-
-
 def duplicate_conflicts(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sensors on whose value the copies of a reading disagree; null differs from a number."""
     copies = join_lookup(readings, repeated_times(readings), PLANT_TIME)

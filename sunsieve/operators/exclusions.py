@@ -9,7 +9,6 @@ from sunsieve.functions.numbers import ratio, whole_quotient
 from sunsieve.functions.times import micros_between, midnight, moment
 from sunsieve.operators.catalog import for_each_plant
 from sunsieve.operators.periods import in_window, join_periods, merge_periods, with_windows
-from sunsieve.session import materialize
 
 IN_FORCE = 0
 PROTECTED = "PROTECTED"
@@ -37,7 +36,7 @@ def purge_outcomes(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
     The ``outcome`` is ``PROTECTED`` if any acceptance covers the reading too, even a withdrawn
     one, and otherwise ``TO_DELETE``.
     """
-    readings = with_windows(validated.select("reading_id", "plant_id", "ts"), _accepting(exclusions))
+    readings = with_windows(validated, _accepting(exclusions))
     periods = _purging(exclusions).select("plant_id", "exclusion_id", "start_ts", "end_ts")
     outcome = F.when(in_window(PROTECTED), PROTECTED).otherwise(TO_DELETE)
     return join_periods(readings, periods).select(
@@ -61,7 +60,7 @@ def _disjoint_periods(exclusions: DataFrame, *aggregates: Column) -> DataFrame:
 
 def merged_periods(exclusions: DataFrame, readings: DataFrame) -> DataFrame:
     """The exclusions in force as disjoint periods, with their length and the times they cover."""
-    periods = materialize(_disjoint_periods(exclusions, F.count("*").alias("exclusion_count")))
+    periods = _disjoint_periods(exclusions, F.count("*").alias("exclusion_count"))
     covered = (
         join_periods(readings, periods.drop("exclusion_count"))
         .groupBy("plant_id", "start_ts")

@@ -8,46 +8,51 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import whole_quotient
 from sunsieve.functions.times import week_start
-from sunsieve.operators.kpis import severity_counts
+from sunsieve.operators.kpis import severity_counts, timed
 from sunsieve.operators.periods import merge_periods
 from sunsieve.operators.severity import ERROR
 from sunsieve.operators.skew import Lookup
-from sunsieve.session import materialize
 
 EPISODE_PAUSE = timedelta(minutes=30)
 _MASK_BITS = 16
 
 
-def worst_sensors(violations: DataFrame, places: int = 3) -> DataFrame:
-    """Per plant and week, the sensors with most readings in error, from timed violations."""
+def worst_sensors(violations: DataFrame, readings: DataFrame, places: int = 3) -> DataFrame:
+    """Per plant and week, the sensors with most readings in error, then in alarm."""
     sensor_week = ["plant_id", "week_start", "column_name"]
     ranking = Window.partitionBy("plant_id", "week_start").orderBy(
         F.desc("error_readings"), F.desc("alarm_readings"), "column_name"
     )
     return (
-        violations.withColumn("week_start", week_start(F.col("ts")))
+        timed(violations, readings)
+        .withColumn("week_start", week_start(F.col("ts")))
         .select(*sensor_week, "severity", "reading_id")
         .distinct()
         .groupBy(*sensor_week)
         .agg(*severity_counts("error_readings", "alarm_readings"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("plant_id", "week_start", "place", "column_name", "error_readings", "alarm_readings")
+        .select(
+            "plant_id", "week_start", "place", "column_name", "error_readings", "alarm_readings"
+        )
     )
 
 
-def violation_episodes(violations: DataFrame, pause: timedelta = EPISODE_PAUSE) -> DataFrame:
-    """Timed violations of a sensor joined into episodes, which a longer ``pause`` separates."""
+def violation_episodes(
+    violations: DataFrame, readings: DataFrame, pause: timedelta = EPISODE_PAUSE
+) -> DataFrame:
+    """The violations of each sensor joined into episodes, which a longer ``pause`` separates."""
     sensor = ["plant_id", "column_name"]
-    instants = violations.groupBy(*sensor, F.col("ts").alias("start_ts")).agg(
+    instants = timed(violations, readings).groupBy(*sensor, F.col("ts").alias("start_ts")).agg(
         F.count("*").alias("violations"),
         F.count_distinct("reading_id").alias("readings"),
         F.count_if(F.col("severity") == ERROR).alias("errors"),
     )
     return merge_periods(
-        materialize(instants).withColumn("end_ts", F.col("start_ts") + F.lit(pause)),
+        instants.withColumn("end_ts", F.col("start_ts") + F.lit(pause)),
         sensor,
         *(F.sum(name).alias(name) for name in ("violations", "readings", "errors")),
+        sized_like=violations,
     ).withColumn("end_ts", F.col("end_ts") - F.lit(pause))
 
 

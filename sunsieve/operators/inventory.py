@@ -23,9 +23,9 @@ def daily_inventory(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_inventory(inventory: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """The inventory with newly loaded readings counted in; only their dates are stamped."""
-    added = daily_inventory(readings).withColumn("touched_at", moment(as_of))
+def merge_inventory(inventory: DataFrame, loaded_days: DataFrame, as_of: datetime) -> DataFrame:
+    """The inventory with the ``daily_inventory`` of a new load counted in and stamped."""
+    added = loaded_days.withColumn("touched_at", moment(as_of))
     return (
         inventory.unionByName(added, allowMissingColumns=True)
         .groupBy(*INVENTORY_KEY)

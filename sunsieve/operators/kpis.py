@@ -34,7 +34,10 @@ def timed(violations: DataFrame, readings: DataFrame) -> DataFrame:
 def severity_counts(errors: str, alarms: str) -> list[Column]:
     """Two aggregates, under these names: the rows of each severity."""
     severity = F.col("severity")
-    return [F.count_if(severity == ERROR).alias(errors), F.count_if(severity == ALARM).alias(alarms)]
+    return [
+        F.count_if(severity == ERROR).alias(errors),
+        F.count_if(severity == ALARM).alias(alarms),
+    ]
 
 
 def count_per_plant(rows: DataFrame, name: str) -> DataFrame:
@@ -50,9 +53,10 @@ def daily_kpis(
     as_of: datetime,
 ) -> DataFrame:
     """Today's error and alarm records, validated readings, and inventory days touched."""
+    logged = logged_today(violations, as_of)
     return for_each_plant(
         plants,
-        logged_today(violations, as_of).groupBy("plant_id").agg(*severity_counts("errors", "alarms")),
+        logged.groupBy("plant_id").agg(*severity_counts("errors", "alarms")),
         count_per_plant(processed_today(validated, as_of), "validated"),
         count_per_plant(inventory.where(on_day(F.col("last_updated"), as_of)), "days_loaded"),
     ).fillna(0)

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sunsieve.operators.skew import KeySizes
+from sunsieve.operators.skew import has_hot_key
 from sunsieve.session import materialize
 
 Order = Sequence[str | Column]
+# New ids are handed out in this many interleaved lanes, so that no step needs one global order.
+ID_LANES = 1024
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,9 @@ def _across_slices(
     completed = {
         name: each.combine(F.col("carried")[name], F.col(name)) for name, each in columns.items()
     }
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _over(sliced, _earlier_rows(slice_keys, order), columns)
+        _over(sliced.repartitionById(tasks, "slice_no"), _earlier_rows(slice_keys, order), columns)
         .join(F.broadcast(carried), slice_keys, "left")
         .withColumns(completed)
         .select(*sliced.columns, *columns)
@@ -74,16 +77,21 @@ def _across_slices(
 
 
 def look_back(
-    frame: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Running]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    *passes: Mapping[str, Running],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that aggregate the earlier rows of each group of non-null ``keys``.
 
     Each pass maps new column names to aggregates and may use the columns of the passes before
     it. ``order`` should tell a group's rows apart. If a group is hot, the rows are cut into
     sorted slices of even size; each slice is scanned on its own and then completed with the
-    totals of the slices before it.
+    totals of the slices before it. Hot groups are sought in ``sized_like`` if given, a cheaper
+    frame whose groups are no smaller.
     """
-    if not KeySizes(frame, keys).any_hot():
+    if not has_hot_key(frame if sized_like is None else sized_like, keys):
         for columns in passes:
             frame = _over(frame, _earlier_rows(keys, order), columns)
         return frame
@@ -97,8 +105,30 @@ def look_back(
 
 
 def numbered(
-    frame: DataFrame, keys: Sequence[str], order: Order, name: str = "row_no", after: int = 0
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str = "row_no",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of each group, or of the whole frame, from ``after + 1``."""
-    counted = look_back(frame, keys, order, {name: sum_before(F.lit(1))})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + (after + 1))
+    """Number the rows of each group from 1."""
+    counted = look_back(frame, keys, order, {name: sum_before(F.lit(1))}, sized_like=sized_like)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
+def with_new_id(
+    frame: DataFrame,
+    after: int,
+    lane_by: Sequence[str],
+    order: Order = (),
+    amount: Column | int = 1,
+) -> DataFrame:
+    """Add a unique and repeatable ``new_id`` above ``after``.
+
+    Among rows that agree in ``lane_by``, ids rise in ``order``. A row owns ``amount`` ids, which
+    start at its own and lie ``ID_LANES`` apart.
+    """
+    laned = frame.withColumn("lane", F.pmod(F.xxhash64(*lane_by), F.lit(ID_LANES)))
+    counted = look_back(laned, ["lane"], [*lane_by, *order], {"taken": sum_before(F.lit(amount))})
+    new_id = F.zeroifnull("taken") * ID_LANES + F.col("lane") + (after + 1)
+    return counted.select(*frame.columns, new_id.alias("new_id"))

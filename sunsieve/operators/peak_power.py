@@ -72,7 +72,9 @@ def peak_power_per_reading(
     """For each reading of a plant with a base value, the power when it was measured."""
     columns = ["reading_id", "plant_id", "ts"]
     overrides = _overrides(exclusions, ignore_zero)
-    located = with_covering_periods(readings.select(*columns), overrides, ["plant_id"], "reading_id")
+    located = with_covering_periods(
+        readings.select(*columns), overrides, ["plant_id"], "reading_id"
+    )
     return join_lookup(located, _base_power(params)).select(
         *columns, _power(), "top_rank.exclusion_id"
     )

@@ -6,7 +6,7 @@ it runs backwards. A fact has ``plant_id`` and ``ts``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.operators.ordering import look_back, max_before, sum_before
@@ -14,6 +14,9 @@ from sunsieve.operators.skew import join_lookup
 from sunsieve.session import materialize
 
 PLANT_DAY = ["plant_id", "day"]
+# A period is filed under each day it touches, unless it is longer than this. Those few, such as
+# one that ends in the year 9999, are filed once under their plant.
+_MAX_FILED_DAYS = 62
 
 
 def with_day(facts: DataFrame) -> DataFrame:
@@ -22,7 +25,11 @@ def with_day(facts: DataFrame) -> DataFrame:
 
 
 def merge_periods(
-    periods: DataFrame, keys: Sequence[str], *aggregates: Column, tiebreak: Sequence[str] = ()
+    periods: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    tiebreak: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the periods of a group that share an instant, directly or through others.
 
@@ -37,62 +44,59 @@ def merge_periods(
         ["start_ts", *tiebreak],
         {"reach": max_before(F.col("end_ts"))},
         {"opened": max_before(opening)},
+        sized_like=sized_like,
     )
     return scanned.groupBy(*keys, F.coalesce(opening, "opened").alias("start_ts")).agg(
         F.max("end_ts").alias("end_ts"), *aggregates
     )
 
 
-def _day_pieces(periods: DataFrame, days: DataFrame) -> DataFrame:
-    """Repeat each period for every ``day`` it touches within its plant's span of ``days``.
-
-    The span drops the periods that cannot matter, and keeps one that ends in 9999 cheap.
-    """
-    spans = days.groupBy("plant_id").agg(F.min("day").alias("since"), F.max("day").alias("until"))
-    first = F.greatest(F.col("start_ts").cast("date"), "since")
-    last = F.least(F.col("end_ts").cast("date"), "until")
-    return (
-        join_lookup(periods, spans, spread_by="start_ts")
-        .where(first <= last)
-        .select(*periods.columns, F.explode(F.sequence(first, last)).alias("day"))
-    )
+def _file_by_day(periods: DataFrame) -> DataFrame:
+    """Repeat each period for every ``day`` it touches; a long one comes once, with a null day."""
+    first, last = F.col("start_ts").cast("date"), F.col("end_ts").cast("date")
+    days = F.when(F.datediff(last, first) < _MAX_FILED_DAYS, F.sequence(first, last))
+    return periods.where("start_ts <= end_ts").withColumn("day", F.explode_outer(days))
 
 
 def join_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per reading and period that covers it."""
-    dated = with_day(facts)
-    return (
-        join_lookup(dated, _day_pieces(periods, dated), PLANT_DAY)
-        .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-        .drop("day")
-    )
+    filed = _file_by_day(periods)
+    in_short = join_lookup(with_day(facts), filed.where("day IS NOT NULL"), PLANT_DAY)
+    in_long = join_lookup(facts, filed.where("day IS NULL"))
+    return in_short.unionByName(in_long).where("ts >= start_ts AND ts <= end_ts").drop("day")
 
 
-def daily_windows(exclusions: DataFrame, days: DataFrame) -> DataFrame:
-    """Per plant and day, the ``windows`` in which exclusions with each ``label`` apply.
+def with_windows(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Give each reading the nearby ``windows`` of periods with a ``label``, for ``in_window``.
 
-    A label's periods are merged first, so the list is bounded by the disjoint stretches that fit
-    into one day, however many exclusions overlap.
+    A label's periods are merged within each day. The list is therefore bounded by the disjoint
+    stretches that fit into a day, and overlaps never multiply rows.
     """
-    merged = merge_periods(exclusions, ["plant_id", "label"], tiebreak=["exclusion_id"])
-    return (
-        _day_pieces(merged, days)
+    cell = [*PLANT_DAY, "label"]
+    in_order = Window.partitionBy(*cell).orderBy("start_ts")
+    reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts"))
+    windows = (
+        _file_by_day(periods)
+        .repartition(*PLANT_DAY)
+        .withColumn("opening", opening)
+        .withColumn("start_ts", F.max("opening").over(in_order))
+        .groupBy(*cell, "start_ts")
+        .agg(F.max("end_ts").alias("end_ts"))
         .groupBy(*PLANT_DAY)
         .agg(F.collect_list(F.struct("label", "start_ts", "end_ts")).alias("windows"))
     )
-
-
-def with_windows(facts: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Give each reading its ``daily_windows``. Overlaps never multiply rows."""
-    dated = with_day(facts)
-    return join_lookup(dated, daily_windows(exclusions, dated), PLANT_DAY, "left").drop("day")
+    long = windows.where("day IS NULL").select("plant_id", F.col("windows").alias("long_windows"))
+    near = join_lookup(with_day(facts), windows.where("day IS NOT NULL"), PLANT_DAY, "left")
+    both = F.coalesce(F.concat("windows", "long_windows"), "windows", "long_windows")
+    return join_lookup(near, long, how="left").select(*facts.columns, both.alias("windows"))
 
 
 def in_window(label: Column | str) -> Column:
     """Whether one of a row's ``windows`` with this label covers its ``ts``."""
     covered = F.exists(
         "windows",
-        lambda each: (each["label"] == label) & F.col("ts").between(each["start_ts"], each["end_ts"]),
+        lambda it: (it["label"] == label) & F.col("ts").between(it["start_ts"], it["end_ts"]),
     )
     return F.coalesce(covered, F.lit(False))
 
@@ -169,7 +173,13 @@ def with_covering_periods(
     """
     interleaved = facts.unionByName(_timeline(periods, keys), allowMissingColumns=True)
     # Edges have no fact id and so come before the facts of the same instant.
-    scanned = look_back(interleaved, keys, ["ts", fact_id], {"latest": max_before(F.col("state"))})
+    scanned = look_back(
+        interleaved,
+        keys,
+        ["ts", fact_id],
+        {"latest": max_before(F.col("state"))},
+        sized_like=facts.select(*keys).union(periods.select(*keys)),
+    )
     return scanned.where(F.col("state").isNull()).select(
         *facts.columns,
         F.coalesce("latest.covering", F.lit(0)).alias("covering"),

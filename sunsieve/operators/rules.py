@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.text import matches
-from sunsieve.operators.catalog import sensor_cells
+from sunsieve.operators.catalog import SENSOR, sensor_cells
 from sunsieve.operators.rule_files import RULE_KEY
+from sunsieve.session import materialize
 
 
 def _matched_by() -> Column:
@@ -48,7 +49,7 @@ def fails(rule_type: Column, config: Column, value: Column) -> Column:
 def rule_failures(readings: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per reading, rule and sensor whose ``value`` fails, before any waiver."""
     checks = bind_rules(rules, catalog).select(
-        "plant_id", "rule_id", "sensor_pos", "rule_type", "rule_config"
+        *SENSOR, "column_name", "rule_id", "rule_type", "rule_config"
     )
     return sensor_cells(readings, checks).where(
         fails(F.col("rule_type"), F.col("rule_config"), F.col("value"))
@@ -58,16 +59,14 @@ def rule_failures(readings: DataFrame, rules: DataFrame, catalog: DataFrame) ->
 def rule_change_impact(
     readings: DataFrame, stored: DataFrame, merged: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """For each rule that ``merge_rules`` inserts or updates, the checks it fails before and after."""
+    """Per rule that ``merge_rules`` inserts or updates, the checks failing before and after."""
     version = F.struct("is_active", "rule_config")
-    changes = (
+    changes = materialize(
         merged.where(F.col("outcome") != "kept")
-        .select(*RULE_KEY, "rule_id", version.alias("after"))
-        .join(stored.select("rule_id", version.alias("before")), "rule_id", "left")
-    )
-    checks = _match_sensors(changes, catalog).select(
-        "plant_id", "rule_id", "rule_type", "sensor_pos", "before", "after"
+        .select(*RULE_KEY, version.alias("after"))
+        .join(stored.select(*RULE_KEY, version.alias("before")), RULE_KEY, "left")
     )
+    checks = _match_sensors(changes, catalog).select(*changes.columns, "sensor_pos")
     before, after = (
         F.col(name)["is_active"].eqNullSafe(True)
         & fails(F.col("rule_type"), F.col(name)["rule_config"], F.col("value"))
@@ -76,7 +75,7 @@ def rule_change_impact(
     counts = (
         sensor_cells(readings, checks)
         .where(before | after)
-        .groupBy("rule_id")
+        .groupBy(*RULE_KEY)
         .agg(
             F.count_if(before).alias("failures_before"),
             F.count_if(after).alias("failures_after"),
@@ -84,23 +83,22 @@ def rule_change_impact(
             F.count_if(before & ~after).alias("newly_passing"),
         )
     )
-    changed = changes.select("rule_id", *RULE_KEY)
-    return changed.join(counts, "rule_id", "left").drop("rule_id").fillna(0)
+    return changes.select(*RULE_KEY).join(counts, RULE_KEY, "left").fillna(0)
 
 
 def unchecked_sensors(validated: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sensors that no rule able to fail applies to, and the values accepted from them."""
     has_bound = F.coalesce("rule_config.min", "rule_config.max").isNotNull()
-    rule_type, sensor = F.col("rule_type"), ["plant_id", "sensor_pos"]
+    rule_type = F.col("rule_type")
     working = rules.where(rule_type.isin("not_null", "enum") | ((rule_type == "range") & has_bound))
-    unchecked = catalog.join(bind_rules(working, catalog), sensor, "left_anti")
+    unchecked = catalog.join(bind_rules(working, catalog), SENSOR, "left_anti")
     accepted = (
-        sensor_cells(validated, unchecked.select(*sensor))
-        .groupBy(*sensor)
+        sensor_cells(validated, unchecked.select(*SENSOR))
+        .groupBy(*SENSOR)
         .agg(
             F.count("value").alias("accepted_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
     )
-    return unchecked.join(accepted, sensor, "left").fillna(0, "accepted_values")
+    return unchecked.join(accepted, SENSOR, "left").fillna(0, "accepted_values")

@@ -78,13 +78,14 @@ def with_severity(
 ) -> DataFrame:
     """Add each reading's ``severity``, its ``basis``, and how many ``ghi_values`` it rests on."""
     count = F.array_size("irradiance")
+    grade = {
+        "ghi_values": count,
+        "basis": F.when(count > 0, "ghi").otherwise("clock"),
+        "severity": daylight.severity(F.col("irradiance"), F.col("ts")),
+    }
     return (
         join_lookup(readings, ghi_positions(catalog, plants), how="left")
         .withColumn("irradiance", irradiance())
-        .select(
-            *readings.drop("severity").columns,
-            count.alias("ghi_values"),
-            F.when(count > 0, "ghi").otherwise("clock").alias("basis"),
-            daylight.severity(F.col("irradiance"), F.col("ts")).alias("severity"),
-        )
+        .withColumns(grade)
+        .drop("ghi_positions", "irradiance")
     )

@@ -1,21 +1,29 @@
 """Joins that stay balanced when one plant, file or timestamp holds much of the data.
 
 Rules, catalogs and exclusions are small beside the readings, but they grow with the fleet, so
-none of them is broadcast on trust. Adaptive execution is no safety net either: it learns a side's
-size only after shuffling both, and it cannot split a skewed join that is fed by an aggregate.
+none of them is broadcast on trust. Nor is the choice left to adaptive execution, which learns that
+a side is small only after it has shuffled the readings as well.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.session import materialize_measuring
 
 HOT_KEY_SETTING = "spark.sunsieve.minHotKeyRows"
-_DEFAULT_MIN_HOT_KEY_ROWS = 20_000
+SALTS_SETTING = "spark.sunsieve.joinSalts"
+
+_DEFAULTS = {HOT_KEY_SETTING: "50000", SALTS_SETTING: "16"}
 _ROWS_SEEN_PER_HOT_KEY = 100
+# Room for what compressed files grow to once they are decoded and joined.
+_EXPANSION = 16
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, _DEFAULTS[name]))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -24,77 +32,62 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-class KeySizes:
-    """Estimated rows per key. They only steer the partitioning; no result depends on them.
-
-    A key is hot if it outweighs both an even share of a shuffle and ``HOT_KEY_SETTING``.
-    """
-
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        settings = frame.sparkSession.conf
-        self._keys = keys
-        self._partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        self._min_rows = int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_MIN_HOT_KEY_ROWS)))
-        share = min(1.0, _ROWS_SEEN_PER_HOT_KEY / self._min_rows)
-        self._sizes = (
-            frame.select(*keys)
-            .sample(share, seed=0)
-            .groupBy(*keys)
-            .agg((F.count("*") / share).alias("key_rows"))
-        )
+def _reads_little(frame: DataFrame) -> bool:
+    """Whether all of a frame's input is files so small that measuring it would be wasted work."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    room = _broadcast_limit(frame.sparkSession) / _EXPANSION
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() not in ("LogicalRelation", "LocalRelation"):
+            return False
+        room -= leaf.computeStats().sizeInBytes()
+    return room >= 0
 
-    def _fair_share(self, total_rows: float | None) -> float:
-        return max(self._min_rows, (total_rows or 0) / self._partitions)
 
-    def any_hot(self) -> bool:
-        """Whether some key is too large for one task."""
-        largest, total = self._sizes.agg(F.max("key_rows"), F.sum("key_rows")).first()
-        return (largest or 0) > self._fair_share(total)
+def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key outweighs both an even share of a shuffle and ``HOT_KEY_SETTING`` rows.
 
-    def hot_keys(self) -> DataFrame:
-        """The hot keys and the ``salts`` each needs: fewer rows than a shuffle has partitions."""
-        sizes, total = materialize_measuring(self._sizes, F.sum("key_rows"))
-        salts = F.ceil(F.col("key_rows") / self._fair_share(total))
-        return sizes.select(*self._keys, salts.alias("salts")).where(F.col("salts") > 1)
-
-
-def _salted(frame: DataFrame, hot_keys: DataFrame, salt: Column) -> DataFrame:
-    keys = hot_keys.drop("salts").columns
-    with_salts = frame.join(F.broadcast(hot_keys), keys, "left").fillna(1, "salts")
-    return with_salts.withColumn("salt", salt).drop("salts")
-
-
-def spread_by_key(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """Bring the rows of each key into one task, and those of a hot key into as few as will do."""
-    salt = F.pmod(F.xxhash64(*frame.columns), "salts")
-    salted = _salted(frame, KeySizes(frame, keys).hot_keys(), salt)
-    return salted.repartition(tasks, *keys, "salt").drop("salt")
+    Key sizes are estimated. The answer only picks a plan; no result depends on it.
+    """
+    if _reads_little(frame):
+        return False
+    spark = frame.sparkSession
+    min_rows = _setting(spark, HOT_KEY_SETTING)
+    share = min(1.0, _ROWS_SEEN_PER_HOT_KEY / min_rows)
+    sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return largest > max(min_rows * share, total / partitions)
 
 
 class Lookup:
-    """The smaller side of a join, computed once and measured."""
+    """The smaller side of a join. Unless its files are tiny, it is computed once and measured."""
 
     def __init__(self, frame: DataFrame):
-        row_bytes = F.octet_length(F.struct("*").cast("string"))
-        self.rows, size = materialize_measuring(frame, F.sum(row_bytes))
-        self._fits_broadcast = (size or 0) <= _broadcast_limit(frame.sparkSession)
+        self.rows, self._fits_broadcast = frame, _reads_little(frame)
+        if not self._fits_broadcast:
+            row_bytes = F.octet_length(F.struct("*").cast("string"))
+            self.rows, size = materialize_measuring(frame, F.sum(row_bytes))
+            self._fits_broadcast = (size or 0) <= _broadcast_limit(frame.sparkSession)
 
     def join(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "reading_id"
     ) -> DataFrame:
         """Join ``facts``, on the left, to these rows: inner, left, left semi or left anti.
 
-        Within Spark's broadcast threshold the facts are not shuffled. Beyond it, the facts of a
-        hot key are dealt over several tasks by a hash of ``spread_by``, which should tell them
-        apart; a retried task therefore deals them the same way.
+        Within Spark's broadcast threshold the facts are not shuffled. Beyond it, each key's facts
+        are dealt over several tasks by a hash of ``spread_by``, which should tell them apart; a
+        retried task therefore deals them the same way. Later operators cannot reuse a salted
+        partitioning, which leaves adaptive execution free to split any part that is still heavy.
         """
         on = list(on)
         if self._fits_broadcast:
             return facts.join(F.broadcast(self.rows), on, how)
-        hot_keys = KeySizes(facts, on).hot_keys()
-        dealt = _salted(facts, hot_keys, F.pmod(F.xxhash64(spread_by), "salts"))
-        copies = _salted(self.rows, hot_keys, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        return dealt.join(copies, [*on, "salt"], how).drop("salt")
+        if spread_by in on:
+            return facts.join(self.rows.hint("merge"), on, how)
+        salts = _setting(facts.sparkSession, SALTS_SETTING)
+        dealt = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return dealt.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def join_lookup(

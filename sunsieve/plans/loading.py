@@ -1,16 +1,18 @@
 """Steps that bring new files and readings into the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import infer_catalogs
-from sunsieve.operators.dedup import duplicates
+from sunsieve.operators.dedup import PLANT_TIME, is_duplicate, repeated_times
 from sunsieve.operators.ingest import SensorExports
-from sunsieve.operators.inventory import merge_inventory
+from sunsieve.operators.inventory import daily_inventory, merge_inventory
 from sunsieve.operators.ledger import accepted_names, extend_ledger, ledger_names, new_files
 from sunsieve.operators.skew import Lookup
+from sunsieve.session import side_by_side
 from sunsieve.sources.landing import Landing
-from sunsieve.sources.schemas import READING_TABLES
 from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import Step, VerificationError
 
@@ -23,7 +25,9 @@ def unloaded_files(tables: Tables, listing: DataFrame) -> DataFrame:
     return new_files(listing, known)
 
 
-def open_exports(tables: Tables, landing: Landing, listing: DataFrame | None = None) -> SensorExports:
+def open_exports(
+    tables: Tables, landing: Landing, listing: DataFrame | None = None
+) -> SensorExports:
     """Read the unloaded files of a landing zone, or of a part of its listing."""
     files = unloaded_files(tables, landing.files() if listing is None else listing)
     return SensorExports(landing, files, tables["sensor_catalog"])
@@ -42,7 +46,8 @@ def load_files(
     exports = open_exports(step.tables, landing, listing)
     verdicts = step.append("file_verdicts", step.stamped(exports.verdicts(min_rows)))
     readings = exports.readings(verdicts, step.last_id("raw_readings"))
-    step.append("pending_readings", step.stamped(readings.withColumn("row_status", F.lit("pending"))))
+    pending = readings.withColumn("row_status", F.lit("pending"))
+    step.append("pending_readings", step.stamped(pending))
 
 
 def commit_ledger(step: Step) -> None:
@@ -51,30 +56,44 @@ def commit_ledger(step: Step) -> None:
     step.replace("file_ledger", names.withColumnRenamed("file_name", "entry"))
 
 
+def count_loaded_days(step: Step, readings: DataFrame) -> None:
+    """Count readings into the inventory under their own dates, however late they come."""
+    merge = partial(merge_inventory, as_of=step.as_of)
+    step.merge_by_month("load_control", daily_inventory(readings), "inventory_date", merge)
+
+
 def update_inventory(step: Step) -> None:
     """Count the pending readings into the inventory, each once however long it stays pending."""
     readings = step.tables["pending_readings"]
     if _INVENTORY_MARK in step.marks:
         readings = readings.where(F.col("reading_id") > step.marks[_INVENTORY_MARK])
-    step.replace("load_control", merge_inventory(step.tables["load_control"], readings, step.as_of))
+    count_loaded_days(step, readings)
     step.marks[_INVENTORY_MARK] = step.last_id("raw_readings")
 
 
 def quarantine_duplicates(step: Step) -> None:
-    """Move every repeat of a plant's time to the quarantine. Only tables that had one are rewritten.
+    """Move every repeat of a plant's time to the quarantine.
 
-    Nothing is published unless each table lost exactly the readings that were quarantined from it.
+    The checked readings are rewritten only if they hold a repeat, which adopted ones may. Nothing
+    is published unless the readings removed are as many as those quarantined.
     """
-    repeats = duplicates(step.tables["raw_readings"])
-    moved = step.append("duplicate_readings", step.stamped(repeats, "detected_at"))
-    moved_ids = Lookup(moved.select("reading_id"))
-    moved_from = moved.agg(
-        *(F.count_if(F.expr(table.row_filter)).alias(name) for name, table in READING_TABLES.items())
-    ).first()
-    for name in filter(moved_from.asDict().get, READING_TABLES):
-        before = step.tables[name]
-        kept = step.replace(name, moved_ids.join(before, ["reading_id"], "left_anti"))
-        removed = before.count() - kept.count()
-        # The validated table may lack some of them already, after a purge.
-        if removed != moved_from[name] and name != "validated_readings":
-            raise VerificationError(f"{name}: {moved_from[name]} quarantined, {removed} removed")
+    tables = step.tables
+    last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
+    repeats = Lookup(repeated_times(tables["raw_readings"], last_checked.alias("last_checked")))
+    queue_only = repeats.rows.where(F.col("last_checked") > F.col("kept_id")).isEmpty()
+    name = "pending_readings" if queue_only else "raw_readings"
+    before, validated = tables[name], tables["validated_readings"]
+
+    def marked(readings: DataFrame) -> DataFrame:
+        return repeats.join(readings, PLANT_TIME, "left").drop("last_checked")
+
+    moved, kept = step.split(
+        step.stamped(marked(before), "detected_at"), is_duplicate(), "duplicate_readings", name
+    )
+    quarantined, total, left = side_by_side(step.spark, moved.count, before.count, kept.count)
+    if quarantined != total - left:
+        raise VerificationError(f"{quarantined} readings quarantined, but {total - left} removed")
+    step.attach("duplicate_readings")
+    step.attach(name, replace=True)
+    if not queue_only and tables.has_files("purge_log"):
+        step.replace("validated_readings", marked(validated).where(~is_duplicate()))

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from sunsieve.functions.times import moment
 from sunsieve.operators.dedup import keep_first
 from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes, survive_purge
-from sunsieve.operators.ordering import numbered
+from sunsieve.operators.ordering import with_new_id
 from sunsieve.operators.sensor_health import hourly_averages
+from sunsieve.operators.severity import with_severity
 from sunsieve.operators.skew import join_lookup
-from sunsieve.operators.validation import Policy, Rulebook, check_readings, violation_records
+from sunsieve.operators.validation import (
+    Policy,
+    Rulebook,
+    find_failures,
+    violation_records,
+    with_verdicts,
+)
+from sunsieve.session import side_by_side
 from sunsieve.sources.warehouse import Step
 
 PURGE_OPERATION = "DELETE_RANGE"
@@ -21,25 +29,34 @@ def validate_readings(step: Step, readings: DataFrame, policy: Policy = Policy()
     The readings are written once. By their new status those files serve as the history of checked
     readings, as the validated table, and as the queue of those still waiting for a rule.
     """
-    checked = check_readings(readings, Rulebook.stored(step.tables, policy))
-    processed_at = F.when(F.col("row_status") != "pending", moment(step.as_of))
-    stored = step.append("checked_readings", checked.withColumn("processed_at", processed_at))
-    step.attach("validated_readings", "checked_readings")
-    step.attach("pending_readings", "checked_readings")
-    violations = numbered(
-        violation_records(stored),
-        keys=[],
-        order=["reading_id", "rule_id", "sensor_pos"],
-        name="violation_id",
-        after=step.last_id("violation_log"),
-    )
-    step.append("violation_log", step.stamped(violations))
-
-
-def validate_pending(step: Step, policy: Policy = Policy()) -> None:
-    """Work off the queue of pending readings. Those checked earlier are not read at all."""
-    validate_readings(step, step.tables["pending_readings"], policy)
-    step.attach("pending_readings", "checked_readings", replace=True)
+    book = Rulebook.stored(step.tables, policy)
+    failures = step.keep("failures", find_failures(readings, book))
+
+    def store_readings() -> None:
+        processed_at = F.when(F.col("row_status") != "pending", moment(step.as_of))
+        judged = with_verdicts(readings, failures, book.rules)
+        step.append("raw_readings", judged.withColumn("processed_at", processed_at))
+
+    def store_violations() -> None:
+        key = ["reading_id", "rule_id", "sensor_pos"]
+        records = with_new_id(violation_records(failures), step.last_id("violation_log"), key)
+        records = records.withColumnRenamed("new_id", "violation_id")
+        step.append("violation_log", step.stamped(records))
+
+    side_by_side(step.spark, store_readings, store_violations)
+
+
+def validate_pending(step: Step, policy: Policy = Policy(), grade_all: bool = False) -> None:
+    """Work off the queue of pending readings. Those checked earlier are not read at all.
+
+    With ``grade_all``, every reading is stored with its ``severity``, even if it fails nothing.
+    """
+    tables = step.tables
+    queue = tables["pending_readings"]
+    if grade_all:
+        queue = with_severity(queue, tables["sensor_catalog"], tables["plants"], policy.daylight)
+    validate_readings(step, queue, policy)
+    step.attach("pending_readings", "raw_readings", replace=True)
 
 
 def purge_excluded(step: Step) -> None:

@@ -10,9 +10,16 @@ from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.warehouse import open_tables
 
 
+def daily_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that the stored readings really cover, from which a lost inventory is rebuilt."""
+    return inventory.daily_inventory(open_tables(spark, folder)["raw_readings"])
+
+
 def merge_inventory(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The inventory of loaded days once the pending readings are counted in."""
-    return scratch_warehouse(spark, folder).apply(loading.update_inventory, as_of)["load_control"]
+    warehouse = scratch_warehouse(spark, folder)
+    warehouse.apply(loading.update_inventory, as_of)
+    return warehouse.tables["load_control"]
 
 
 def inventory_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,9 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def file_verdicts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Whether each new file is accepted, or the first quality gate that it fails."""
     verdicts = scratch_warehouse(spark, folder).apply(judge_files, as_of)["file_verdicts"]
-    return verdicts.select("file_id", "plant_id", "file_path", "verdict", "data_lines", "clean_rows")
+    return verdicts.select(
+        "file_id", "plant_id", "file_path", "verdict", "data_lines", "clean_rows"
+    )
 
 
 def commit_file_ledger(

@@ -10,13 +10,17 @@ from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.warehouse import open_tables
 
 
-def validated_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def validated_report(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Today's validated readings in time order, formatted for Spanish-language spreadsheets."""
     tables = open_tables(spark, folder)
     return reports.validated_report(tables["validated_readings"], tables["sensor_catalog"], as_of)
 
 
-def violation_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def violation_report(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Today's violations in detail, with the reading's time and the rule's message."""
     tables = open_tables(spark, folder)
     return reports.violation_report(

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve.operators import dedup, faults, kpis, sensor_health
+from sunsieve.operators import dedup, faults, sensor_health
 from sunsieve.plans import validating
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.warehouse import open_tables
@@ -13,13 +13,13 @@ from sunsieve.sources.warehouse import open_tables
 def worst_sensors_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's three most troublesome sensors of each week."""
     tables = open_tables(spark, folder)
-    return faults.worst_sensors(kpis.timed(tables["violation_log"], tables["raw_readings"]))
+    return faults.worst_sensors(tables["violation_log"], tables["raw_readings"])
 
 
 def violation_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The logged violations of each sensor as episodes, so that one outage is one incident."""
     tables = open_tables(spark, folder)
-    return faults.violation_episodes(kpis.timed(tables["violation_log"], tables["raw_readings"]))
+    return faults.violation_episodes(tables["violation_log"], tables["raw_readings"])
 
 
 def co_failing_sensor_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,9 @@ def resolve_ghi_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return severity.ghi_sensors(tables["sensor_catalog"], tables["plants"])
 
 
-def parse_rule_files(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def parse_rule_files(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Every entry of the valid rule files as a typed rule. Invalid files are reported apart."""
     warehouse = scratch_warehouse(spark, folder)
     warehouse.apply(syncing.report_rule_files, as_of)
@@ -54,7 +56,9 @@ def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     stored = tables["validation_rules"]
     merged = rule_files.merge_rules(stored, tables["plants"])
-    return rules.rule_change_impact(tables["raw_readings"], stored, merged, tables["sensor_catalog"])
+    return rules.rule_change_impact(
+        tables["raw_readings"], stored, merged, tables["sensor_catalog"]
+    )
 
 
 def unchecked_sensors(spark: SparkSession, folder: str) -> DataFrame:

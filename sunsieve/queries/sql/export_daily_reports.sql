@@ -4,5 +4,7 @@ FROM (
     UNION ALL SELECT plant_id, 'errores', 'Datos' FROM ${violation_report}
     UNION ALL SELECT plant_id, 'exclusiones', section_name FROM ${exclusions_report}
     UNION ALL SELECT plant_id, 'dias_faltantes', 'Datos' FROM ${missing_days})
-WHERE plant_id IN (SELECT plant_id FROM ${latest_run_state} WHERE run_status != 'SIN_ACTIVIDAD')
+WHERE plant_id IN (
+    SELECT plant_id FROM run_log
+    QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY run_id DESC) <= 3 AND files_count > 0)
 GROUP BY ALL

@@ -10,12 +10,13 @@ from sunsieve.operators import dedup, forms, rule_files, rules, severity, valida
 from sunsieve.operators.validation import Rulebook
 from sunsieve.plans import loading, validating
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
+from sunsieve.session import materialize
 from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import open_tables
 
 
-def _check_pending(tables: Tables) -> DataFrame:
-    return validation.check_readings(tables["pending_readings"], Rulebook.stored(tables))
+def _pending_failures(tables: Tables) -> DataFrame:
+    return validation.find_failures(tables["pending_readings"], Rulebook.stored(tables))
 
 
 def quarantine_duplicates(
@@ -28,6 +29,12 @@ def quarantine_duplicates(
     )
 
 
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plant's time series without repeats: the first-loaded reading of every time."""
+    readings = open_tables(spark, folder)["raw_readings"]
+    return dedup.keep_first(readings.select("reading_id", "plant_id", "ts", "sensor_values"))
+
+
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Where the copies of a reading disagree, so that keeping the first discards another value."""
     tables = open_tables(spark, folder)
@@ -54,12 +61,13 @@ def rule_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def violation_records(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of pending readings that no waiver covers, graded by sunlight."""
-    return validation.violation_records(_check_pending(open_tables(spark, folder)))
+    return validation.violation_records(_pending_failures(open_tables(spark, folder)))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per plant, its pending readings by fate and their failures by waiver."""
-    return validation.validation_summary(_check_pending(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return validation.validation_summary(tables["pending_readings"], Rulebook.stored(tables))
 
 
 def validate_pending_readings(
@@ -68,7 +76,7 @@ def validate_pending_readings(
     """The verdict and new status of each pending reading, as a validation stores them."""
     stored = scratch_warehouse(spark, folder).apply(validating.validate_pending, as_of)
     status = F.col("row_status").alias("raw_status")
-    return stored["checked_readings"].select(
+    return stored["raw_readings"].select(
         "reading_id", "plant_id", "ts", "verdict", status, "violations", "waived"
     )
 
@@ -76,7 +84,7 @@ def validate_pending_readings(
 def failing_sensors_by_daylight(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors fail in the pending data, duplicates aside, and how often with the sun up."""
     tables = open_tables(spark, folder)
-    kept = dedup.keep_first(_check_pending(tables), among=tables["raw_readings"])
+    kept = dedup.keep_first(_pending_failures(tables), among=tables["raw_readings"])
     return validation.failing_sensors(kept)
 
 
@@ -87,7 +95,7 @@ def revalidate_history(spark: SparkSession, folder: str) -> DataFrame:
     submitted = forms.normalize_forms(tables["exclusion_forms"])
     synced = replace(
         stored,
-        rules=rule_files.merge_rules(stored.rules, stored.plants),
-        exclusions=forms.merge_exclusions(stored.exclusions, submitted),
+        rules=materialize(rule_files.merge_rules(stored.rules, stored.plants)),
+        exclusions=materialize(forms.merge_exclusions(stored.exclusions, submitted)),
     )
     return validation.status_changes(tables["checked_readings"], synced)

@@ -91,9 +91,9 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 def _list_folder(system: fs.FileSystem, folder: str, subfolders: bool) -> dict[str, int | None]:
     try:
         entries = system.get_file_info(fs.FileSelector(folder, recursive=subfolders))
-    except OSError:
+        return {entry.path[len(folder) + 1 :]: entry.size for entry in entries if entry.is_file}
+    except (OSError, UnicodeError):
         return {UNLISTED_FILES: None}
-    return {entry.path[len(folder) + 1 :]: entry.size for entry in entries if entry.is_file}
 
 
 def _read_lines(system: fs.FileSystem, path: str, start: int, length: int) -> bytes | None:
@@ -102,7 +102,7 @@ def _read_lines(system: fs.FileSystem, path: str, start: int, length: int) -> by
         with io.BufferedReader(system.open_input_file(path)) as file:
             if start > 0:
                 file.seek(start - 1)
-                file.readline()
+                file.readline(length + 1)
             content = file.read(max(0, start + length - file.tell()))
             return content + file.readline() if content and content[-1:] != b"\n" else content
     except OSError:

@@ -26,6 +26,10 @@ _STORED_READING = (
     "verdict string, violations bigint, waived bigint, severity string"
 )
 _RUN_METRICS = "error_count bigint, alarm_count bigint, cadence string, excluded_minutes bigint"
+_RUN_STATE = (
+    "run_id bigint, plant_id bigint, run_number bigint, run_status string, "
+    f"last_active timestamp_ntz, {_RUN_METRICS}, observation string, last_active_run bigint"
+)
 _FILE_PROBLEM = "plant_id bigint, file_path string, verdict string, description string"
 
 # What a fleet brings along: its settings and the state that earlier runs left.
@@ -97,10 +101,8 @@ OUTPUT_TABLES = {
         "created_at timestamp_ntz"
     ),
     "applied_forms": Table("plant_id bigint, sheet_row bigint, form_ts timestamp_ntz"),
-    "run_history": Table(
-        "run_id bigint, plant_id bigint, run_number bigint, run_status string, "
-        f"last_active timestamp_ntz, {_RUN_METRICS}, observation string, last_active_run bigint"
-    ),
+    "run_history": Table(_RUN_STATE),
+    "latest_runs": Table(_RUN_STATE),
     "report_lines": Table(
         "plant_id bigint, report_date date, report string, section_name string, row_no bigint, "
         "line string"

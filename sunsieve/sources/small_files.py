@@ -11,11 +11,11 @@ class SmallFiles:
     """Lists, reads and creates small text files through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        location = self._hadoop.Path(str(path))
+        location = self._path_class(str(path))
         return location.getFileSystem(self._settings), location
 
     def absolute(self, path: str) -> str:
@@ -23,6 +23,11 @@ class SmallFiles:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         system, location = self._locate(folder)
@@ -30,6 +35,11 @@ class SmallFiles:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder unless it exists."""
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
     def read(self, path: str) -> str:
         """The text of a file."""
         system, location = self._locate(path)

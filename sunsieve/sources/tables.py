@@ -1,5 +1,7 @@
 """A fleet's tables by name, wherever their Parquet files lie."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunsieve.sources.schemas import READING_TABLES, TABLES
@@ -10,20 +12,25 @@ def stored_as(name: str) -> list[str]:
     return list(READING_TABLES) if name == "raw_readings" else [name]
 
 
+@dataclass(frozen=True)
 class Tables:
-    """A fleet's tables, given the ``paths`` of each. A table without files is empty."""
+    """A fleet's tables, given the ``paths`` of each. A table without files is empty.
+
+    ``marks`` are the ids up to which jobs have numbered or counted their rows.
+    """
 
-    def __init__(self, spark: SparkSession, paths: dict[str, list[str]]):
-        self.spark = spark
-        self.paths = paths
+    spark: SparkSession
+    paths: dict[str, list[str]]
+    marks: dict[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name != "raw_readings":
             return self._read(name, self.paths.get(name))
-        queue = self.paths.get("pending_readings")
-        if queue == self.paths.get("checked_readings"):
-            return self._read(name, queue)
-        return self["checked_readings"].unionByName(self["pending_readings"])
+        # Every row in the queue's files is current, so files shared with it are read only once.
+        queue = self.paths.get("pending_readings", [])
+        history = [path for path in self.paths.get("checked_readings", []) if path not in queue]
+        readings = self._read(name, queue)
+        return readings.union(self._read("checked_readings", history)) if history else readings
 
     def has_files(self, name: str) -> bool:
         """Whether anything was written to the table since it was last cleared."""

@@ -1,24 +1,24 @@
 """A fleet's stored state: Parquet folders that are written once, and a log that names them.
 
 A job step often changes several tables, and Parquet has no transactions. So a step writes new
-folders only, and then adds one small JSON file to ``commits/`` that lists the folders of every
-table. Until that file exists nothing has happened; once it does, the step is never run again.
-Nothing is overwritten or deleted. Only one process may write at a time.
+folders only, and then adds one commit that lists the folders of every table. Until that commit
+exists nothing has happened; once it does, the step is never run again. Nothing is overwritten or
+deleted. Only one process may write at a time.
 """
 
-import json
 import logging
 import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.functions.times import moment
+from sunsieve.session import materialize_measuring
+from sunsieve.sources.commit_log import Commit, CommitLog
 from sunsieve.sources.schemas import INPUT_TABLES, TABLES
 from sunsieve.sources.small_files import SmallFiles
 from sunsieve.sources.tables import Tables, stored_as
@@ -26,23 +26,10 @@ from sunsieve.sources.tables import Tables, stored_as
 logger = logging.getLogger(__name__)
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published while a step was running."""
-
-
 class VerificationError(RuntimeError):
     """What a step read back is not what it meant to write, so it publishes nothing."""
 
 
-@dataclass
-class Commit:
-    """The state after a step: table folders, id marks, and the path and schema of its outputs."""
-
-    paths: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-    outputs: dict[str, tuple[str, str]] = field(default_factory=dict)
-
-
 class Outputs:
     """What one step wrote, by name, with any columns beyond those of the table."""
 
@@ -58,13 +45,14 @@ class Outputs:
 class Step:
     """A job's view of the warehouse. Its ``tables`` show its own changes; nobody else's do yet."""
 
-    def __init__(self, spark: SparkSession, root: str, before: Commit, as_of: datetime):
+    def __init__(self, spark: SparkSession, root: str, commit: Commit, as_of: datetime):
+        self.spark = spark
         self.as_of = as_of
-        self.commit = Commit(dict(before.paths), dict(before.marks))
-        self.tables = Tables(spark, self.commit.paths)
-        self.marks = self.commit.marks
+        self.marks = commit.marks
+        self.tables = Tables(spark, commit.paths)
+        self.outputs = Outputs(spark, commit)
+        self._commit = commit
         self._root = root
-        self.outputs = Outputs(spark, self.commit)
 
     def new_folder(self, kind: str) -> str:
         """An unused path in the warehouse."""
@@ -81,43 +69,76 @@ class Step:
             self.marks[column] = self.tables[table].agg(F.max(column)).first()[0] or 0
         return self.marks[column]
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write an output of this step and return it as read back. No table changes."""
-        path = self.new_folder(f"data/{name}")
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        path, ids = self.new_folder(f"data/{name}"), Observation()
         column = TABLES[name].id_column if name in TABLES else None
-        if column in self.marks:
-            ids = Observation()
-            rows.observe(ids, F.max(column).alias("last")).write.parquet(path)
-            self.marks[column] = max(self.marks[column], ids.get["last"] or 0)
-        else:
-            rows.write.parquet(path)
-        self.commit.outputs[name] = (path, ", ".join(map(" ".join, rows.dtypes)))
+        tracks_ids = column in self.marks
+        if tracks_ids:
+            rows = rows.observe(ids, F.max(column).alias("last"))
+        rows.write.partitionBy(*partition_by).parquet(path)
+        if tracks_ids and ids.get["last"] is not None:
+            self.marks[column] = max(self.marks[column], ids.get["last"])
+        return path
+
+    def _note_output(self, name: str, path: str, rows: DataFrame) -> DataFrame:
+        self._commit.outputs[name] = (path, ", ".join(map(" ".join, rows.dtypes)))
         return self.outputs[name]
 
-    def attach(self, table: str, output: str, replace: bool = False) -> None:
-        """Add the files of an output to a table, or make them all of it, without a second write."""
-        path, _ = self.commit.outputs[output]
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write an output of this step and return it as read back. No table changes."""
+        return self._note_output(name, self._write(name, rows), rows)
+
+    def split(self, rows: DataFrame, test: Column, passing: str, others: str) -> list[DataFrame]:
+        """``keep`` two outputs in one pass: the rows that pass ``test``, and the others."""
+        output = F.when(test, passing).otherwise(others)
+        path = self._write(others, rows.withColumn("output", output), "output")
+        folders = {name: f"{path}/output={name}" for name in (passing, others)}
+        for folder in folders.values():
+            SmallFiles(self.spark).make_folder(folder)
+        return [self._note_output(name, folder, rows) for name, folder in folders.items()]
+
+    def attach(self, table: str, output: str | None = None, replace: bool = False) -> None:
+        """Add the files of an output, by default the like-named one, to a table."""
+        path, _ = self._commit.outputs[output or table]
         for part in stored_as(table):
-            earlier = [] if replace else self.commit.paths.get(part, [])
-            self.commit.paths[part] = [*earlier, path]
+            earlier = [] if replace else self._commit.paths.get(part, [])
+            self._commit.paths[part] = [*earlier, path]
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read back."""
         written = self.keep(table, rows)
-        self.attach(table, table)
+        self.attach(table)
         return written
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of a table and return them as read back."""
         written = self.keep(table, rows)
-        self.attach(table, table, replace=True)
+        self.attach(table, replace=True)
         return written
 
+    def merge_by_month(
+        self,
+        table: str,
+        changes: DataFrame,
+        dated_by: str,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace only the months that ``changes`` touch, with ``merge(stored rows, changes)``."""
+        month = F.trunc(F.col(dated_by).cast("date"), "month").cast("string")
+        changes, touched = materialize_measuring(changes, F.collect_set(month))
+        months = {path: path.partition("/month=")[2] for path in self._commit.paths.get(table, [])}
+        outdated = [path for path, its_month in months.items() if its_month in ("", *touched)]
+        merged = merge(Tables(self.spark, {table: outdated})[table], changes)
+        folder = self._write(table, merged.withColumn("month", month), "month")
+        written = [name for name in SmallFiles(self.spark).names(folder) if "month=" in name]
+        current = [path for path in months if path not in outdated]
+        self._commit.paths[table] = current + [f"{folder}/{name}" for name in written]
+
     def clear(self, table: str) -> None:
         """Empty a table."""
         if TABLES[table].id_column:
             self.last_id(table)
-        self.commit.paths.update({part: [] for part in stored_as(table)})
+        self._commit.paths.update({part: [] for part in stored_as(table)})
 
 
 class Warehouse:
@@ -127,22 +148,24 @@ class Warehouse:
         self.spark = spark
         self._files = SmallFiles(spark)
         self.root = self._files.absolute(root)
+        self._log = CommitLog(self._files, self.root)
         self._one_step_at_a_time = threading.Lock()
 
     def exists(self) -> bool:
         """Whether anything has been published here."""
-        return bool(self._log())
+        return self._log.latest().number > 0
 
     @property
     def tables(self) -> Tables:
         """The tables as last published."""
-        return Tables(self.spark, self._latest(self._log()).paths)
+        commit = self._log.latest()
+        return Tables(self.spark, commit.paths, commit.marks)
 
     def adopt(self, tables: Tables) -> None:
         """Start from existing tables. Their files are read where they lie, and never changed."""
         if self.exists():
             raise FileExistsError(f"{self.root} already holds a warehouse")
-        self._publish([], "adopt", Commit(tables.paths))
+        self._log.publish(Commit(1, "adopt", tables.paths, tables.marks))
 
     def apply(
         self, job: Callable[..., None], as_of: datetime, *arguments: Any, key: str | None = None
@@ -154,32 +177,23 @@ class Warehouse:
         """
         name = f"{job.__name__}-{key or format(as_of, '%Y%m%dT%H%M%S.%f')}"
         with self._one_step_at_a_time:
-            log = self._log()
-            for entry in log:
-                if entry.partition("-")[2] == f"{name}.json":
-                    logger.info("%s was published before", name)
-                    return Outputs(self.spark, self._read(entry))
-            step = Step(self.spark, self.root, self._latest(log), as_of)
-            job(step, *arguments)
-            self._publish(log, name, step.commit)
-            logger.info("%s is published", name)
-            return step.outputs
-
-    def _log(self) -> list[str]:
-        names = self._files.names(f"{self.root}/commits")
-        return sorted(name for name in names if name.endswith(".json"))
-
-    def _read(self, entry: str) -> Commit:
-        return Commit(**json.loads(self._files.read(f"{self.root}/commits/{entry}")))
-
-    def _latest(self, log: list[str]) -> Commit:
-        return self._read(log[-1]) if log else Commit()
-
-    def _publish(self, log: list[str], name: str, commit: Commit) -> None:
-        if self._log() != log:
-            raise ConcurrentWriteError(f"{self.root} changed during {name}; run it again")
-        path = f"{self.root}/commits/{len(log):010d}-{name}.json"
-        self._files.create(path, json.dumps(asdict(commit), indent=1))
+            commit = self._log.find(name)
+            if commit is None:
+                commit = self._log.latest().followed_by(name)
+                job(Step(self.spark, self.root, commit, as_of), *arguments)
+                self._log.publish(commit)
+        logger.info("%s is published as commit %d", name, commit.number)
+        return Outputs(self.spark, commit)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table needs now. Between runs, their owner may remove them."""
+        data = f"{self.root}/data"
+        depth = data.count("/") + 3
+        paths = [path for paths in self.tables.paths.values() for path in paths]
+        used = {"/".join(path.split("/")[:depth]) for path in paths}
+        kinds = [f"{data}/{name}" for name in self._files.names(data)]
+        written = {f"{kind}/{name}" for kind in kinds for name in self._files.names(kind)}
+        return sorted(written - used)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -1,20 +1,21 @@
-"""What to do with each micro-batch of readings, run events or forms; see ``StreamRunner.start``.
+"""What to do with each micro-batch of readings or forms; see ``StreamRunner.start``.
 
 The state lives in warehouse tables rather than behind a watermark, because loggers deliver weeks
-late and no reading may be dropped for that. To validate a stream of readings, use
-``plans.validating.validate_readings``: it takes up the stored rules anew for every batch.
+late and no reading may be dropped for that. Three batch steps serve streams just as they are:
+
+- ``plans.validating.validate_readings`` takes up the stored rules anew for every batch;
+- ``plans.loading.count_loaded_days`` keeps the inventory current;
+- ``plans.reporting.extend_history`` advances each plant with run events in ``run_id`` order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.operators.activity import run_history
 from sunsieve.operators.dedup import is_duplicate, with_kept_id
 from sunsieve.operators.forms import normalize_forms
-from sunsieve.operators.inventory import merge_inventory
 from sunsieve.operators.periods import PLANT_DAY, with_day
 from sunsieve.operators.skew import join_lookup
-from sunsieve.operators.validation import Policy, Rulebook, check_readings, hourly_violations
+from sunsieve.operators.validation import Policy, Rulebook, hourly_violations
 from sunsieve.plans.syncing import apply_forms
 from sunsieve.sources.warehouse import Step
 
@@ -32,28 +33,23 @@ def _stored_near(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
 def deduplicate_readings(step: Step, readings: DataFrame) -> None:
     """Store the first reading of each plant and time, and quarantine every later arrival."""
-    marked = with_kept_id(readings, _stored_near(step.tables["raw_readings"], readings))
-    step.append("raw_readings", marked.where(~is_duplicate()).drop("kept_id"))
-    step.append("duplicate_readings", step.stamped(marked.where(is_duplicate()), "detected_at"))
-
+    stored = _stored_near(step.tables["raw_readings"], readings)
+    marked = step.stamped(with_kept_id(readings, stored), "detected_at")
+    step.split(marked, is_duplicate(), "duplicate_readings", "raw_readings")
+    step.attach("duplicate_readings")
+    step.attach("raw_readings")
 
-def count_loaded_days(step: Step, readings: DataFrame) -> None:
-    """Count readings into the inventory under their own dates, however late they come."""
-    step.replace("load_control", merge_inventory(step.tables["load_control"], readings, step.as_of))
 
-
-def count_hourly_violations(step: Step, readings: DataFrame, policy: Policy = Policy()) -> None:
-    """Check readings and add them to the live counts of the hours they were measured in."""
-    added = hourly_violations(check_readings(readings, Rulebook.stored(step.tables, policy)))
+def _add_hourly_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     key = ["plant_id", "hour_start"]
     totals = [F.sum(name).alias(name) for name in added.drop(*key).columns]
-    counts = step.tables["hourly_violations"].unionByName(added)
-    step.replace("hourly_violations", counts.groupBy(*key).agg(*totals))
+    return stored.unionByName(added).groupBy(*key).agg(*totals)
 
 
-def advance_activity(step: Step, runs: DataFrame) -> None:
-    """Continue each plant's history with its run events, which must come in ``run_id`` order."""
-    step.append("run_history", run_history(runs, step.tables["run_history"]))
+def count_hourly_violations(step: Step, readings: DataFrame, policy: Policy = Policy()) -> None:
+    """Check readings and add them to the live counts of the hours they were measured in."""
+    added = hourly_violations(readings, Rulebook.stored(step.tables, policy))
+    step.merge_by_month("hourly_violations", added, "hour_start", _add_hourly_counts)
 
 
 def apply_submitted_forms(step: Step, forms: DataFrame) -> None:

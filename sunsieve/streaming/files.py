@@ -1,14 +1,17 @@
 """Watching the plants' input folders, and loading and validating each export as it arrives."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sunsieve.operators.ledger import ACCEPTED
 from sunsieve.plans.fleet import RunOptions
 from sunsieve.plans.loading import commit_ledger, load_files, update_inventory
 from sunsieve.plans.validating import validate_pending
+from sunsieve.session import side_by_side
 from sunsieve.sources.landing import LandingFolders, with_file_ids
 from sunsieve.sources.small_files import SmallFiles
 from sunsieve.sources.warehouse import Step
@@ -18,7 +21,7 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 _SWEEP_SECONDS = 3600
 
 
-def arriving_files(landing: LandingFolders, files_per_batch: int) -> DataFrame:
+def arriving_files(landing: LandingFolders, files_per_batch: int = 100_000) -> DataFrame:
     """A stream of listing rows for the files that appear directly in a plant's folder."""
     root = SmallFiles(landing.spark).absolute(landing.root)
     parts = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
@@ -46,9 +49,8 @@ def validate_files(
     load_files(step, landing, options.min_rows, with_file_ids(listing))
     if step.outputs["file_verdicts"].where(F.col("verdict") == ACCEPTED).isEmpty():
         return
-    update_inventory(step)
-    validate_pending(step, options.policy)
-    commit_ledger(step)
+    side_by_side(step.spark, partial(update_inventory, step), partial(commit_ledger, step))
+    validate_pending(step, options.policy, grade_all=True)
 
 
 def sweep_hidden_files(step: Step, landing: LandingFolders, options: RunOptions) -> None:
@@ -57,14 +59,18 @@ def sweep_hidden_files(step: Step, landing: LandingFolders, options: RunOptions)
     validate_files(step, landing.files().where(hidden).drop("file_id"), landing, options)
 
 
+def stream_folders(
+    runner: StreamRunner, landing: LandingFolders, options: RunOptions = RunOptions()
+) -> StreamingQuery:
+    """Start a stream that loads and validates the files appearing in the folders."""
+    return runner.start(arriving_files(landing), validate_files, landing, options)
+
+
 def watch_folders(
-    runner: StreamRunner,
-    landing: LandingFolders,
-    options: RunOptions = RunOptions(),
-    files_per_batch: int = 100_000,
+    runner: StreamRunner, landing: LandingFolders, options: RunOptions = RunOptions()
 ) -> None:
     """Stream the folders until the runner ends, sweeping for hidden files hourly and at the end."""
-    query = runner.start(arriving_files(landing, files_per_batch), validate_files, landing, options)
+    query = stream_folders(runner, landing, options)
     try:
         finished = False
         while not finished:

@@ -1,7 +1,8 @@
 """Helpers that the tests share: building small tables, and comparing results with SQL."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -14,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunsieve.operators.skew import HOT_KEY_SETTING
+from sunsieve.operators.skew import HOT_KEY_SETTING, SALTS_SETTING
 from sunsieve.sources.schemas import INPUT_TABLES, READING_SCHEMA, TABLES
 
 # Forces the plans meant for huge data: nothing may be broadcast, and small keys count as hot.
 LARGE_FLEET_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.shuffle.partitions": "6",
     HOT_KEY_SETTING: "1",
+    SALTS_SETTING: "3",
 }
 
 
@@ -113,3 +115,16 @@ def assert_same_rows(result: DataFrame, connection: duckdb.DuckDBPyConnection, s
         assert all(map(_same, got_row, expected_row)), f"{got_row} != {expected_row}"
     assert len(got) == len(expected), f"{len(got)} rows instead of {len(expected)}"
     return len(got)
+
+
+def compare_with_sql(
+    spark: SparkSession, folder: str, queries: dict[str, tuple[Callable[..., DataFrame], str]]
+) -> dict[str, Future]:
+    """Run ``assert_same_rows`` on queries and their statements, several at once to save time."""
+
+    def compare(query: Callable[..., DataFrame], sql: str) -> int:
+        with sql_tables(folder) as connection:
+            return assert_same_rows(query(spark, folder), connection, sql)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *pair) for name, pair in queries.items()}
