@@ -90,7 +90,7 @@ def _audit(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
 
 def _purge(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
     """Remove validated readings in periods that were excluded afterwards."""
-    outcomes = warehouse.apply(validating.purge_excluded, given.as_of)["purge_outcomes"]
+    outcomes = validating.purge_report(warehouse.apply(validating.purge_excluded, given.as_of))
     return outcomes.groupBy("plant_id", "outcome").count()
 
 

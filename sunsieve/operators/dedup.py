@@ -4,40 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import sensor_cells
-from sunsieve.operators.skew import join_lookup
+from sunsieve.operators.skew import Lookup
 
 PLANT_TIME = ["plant_id", "ts"]
 
 
-def repeated_times(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """The times that a plant has more than once, with the ``kept_id`` of the first reading.
+def _repeats(readings: DataFrame, *aggregates: Column) -> Lookup:
+    counted = readings.groupBy(*PLANT_TIME).agg(F.count("*").alias("copies"), *aggregates)
+    return Lookup(counted.where(F.col("copies") > 1), matches="copies")
+
+
+def repeated_times(readings: DataFrame, *aggregates: Column) -> Lookup:
+    """The times that a plant has more than once: their ``copies`` and the first one's ``kept_id``.
 
     This is an aggregate over three columns rather than a window, so a logger whose clock has
     stopped is condensed before the shuffle.
     """
-    return (
-        readings.groupBy(*PLANT_TIME)
-        .agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copies"), *aggregates)
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    return _repeats(readings, F.min("reading_id").alias("kept_id"), *aggregates)
 
 
 def with_kept_id(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``kept_id`` to arriving readings: null unless the time is repeated or already stored."""
     stored_ids = stored.select(*PLANT_TIME, F.col("reading_id").alias("stored_id"))
-    repeats = (
-        arrivals.select(*PLANT_TIME, "reading_id")
-        .unionByName(stored_ids, allowMissingColumns=True)
-        .groupBy(*PLANT_TIME)
-        .agg(
-            F.coalesce(F.min("stored_id"), F.min("reading_id")).alias("kept_id"),
-            ((F.count("*") > 1) & (F.count("reading_id") > 0)).alias("contested"),
-        )
-        .where("contested")
-        .drop("contested")
-    )
-    return join_lookup(arrivals, repeats, PLANT_TIME, "left")
+    both = arrivals.unionByName(stored_ids, allowMissingColumns=True)
+    first = F.coalesce(F.min("stored_id"), F.min("reading_id")).alias("kept_id")
+    return _repeats(both, first).join(arrivals, PLANT_TIME, "left").drop("copies")
 
 
 def is_duplicate() -> Column:
@@ -48,13 +39,13 @@ def is_duplicate() -> Column:
 def keep_first(readings: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The readings that came first for their time, ``among`` a set that includes them if given."""
     repeats = repeated_times(readings if among is None else among)
-    marked = join_lookup(readings, repeats, PLANT_TIME, "left")
+    marked = repeats.join(readings, PLANT_TIME, "left")
     return marked.where(~is_duplicate()).select(*readings.columns)
 
 
 def duplicate_conflicts(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sensors on whose value the copies of a reading disagree; null differs from a number."""
-    copies = join_lookup(readings, repeated_times(readings), PLANT_TIME)
+    copies = repeated_times(readings).join(readings, PLANT_TIME)
     partly_null = F.col("null_copies").between(1, F.col("copies") - 1)
     return (
         sensor_cells(copies, catalog.select("plant_id", "sensor_pos"))

@@ -128,10 +128,10 @@ def _top_rank_per_edge(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "level", "block_no")
         .agg(F.max("rank").alias("rank"))
     )
+    asking = edges.select(*keys, "ts", "edge_no", "covering", _levels_up_to(F.col("edge_no")))
+    asking = asking.withColumn("block_no", _shift_right(F.col("edge_no"), F.col("level")))
     return (
-        edges.select(*keys, "ts", "edge_no", "covering", _levels_up_to(F.col("edge_no")))
-        .withColumn("block_no", _shift_right(F.col("edge_no"), F.col("level")))
-        .join(blocks, [*keys, "level", "block_no"], "left")
+        join_lookup(asking, blocks, [*keys, "level", "block_no"], "left", spread_by="edge_no")
         .groupBy(*keys, "ts", "edge_no", "covering")
         .agg(F.max("rank").alias("top_rank"))
     )
@@ -151,8 +151,8 @@ def _timeline(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
         {"edges_before": sum_before(F.lit(1)), "open_before": sum_before(F.col("change"))},
     ).withColumns(
         {
-            "edge_no": F.coalesce("edges_before", F.lit(0)) + 1,
-            "covering": F.coalesce("open_before", F.lit(0)) + F.col("change"),
+            "edge_no": F.zeroifnull("edges_before") + 1,
+            "covering": F.zeroifnull("open_before") + F.col("change"),
         }
     )
     return (
@@ -182,6 +182,6 @@ def with_covering_periods(
     )
     return scanned.where(F.col("state").isNull()).select(
         *facts.columns,
-        F.coalesce("latest.covering", F.lit(0)).alias("covering"),
+        F.zeroifnull("latest.covering").alias("covering"),
         "latest.top_rank",
     )

@@ -1,4 +1,4 @@
-"""What each sensor delivers over time. The readings given here should be free of duplicates."""
+"""What each sensor delivers over time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunsieve.functions.numbers import ratio, value_at
 from sunsieve.functions.times import hour_start
 from sunsieve.operators.catalog import SENSOR, sensor_cells
+from sunsieve.operators.dedup import keep_first
 from sunsieve.operators.ordering import look_back, max_before
 from sunsieve.operators.periods import merge_periods
 from sunsieve.operators.rules import bind_rules
@@ -19,9 +20,9 @@ def _extremes() -> list[Column]:
 
 
 def daily_availability(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per sensor and day, the share of readings in which it had a value, and its extremes."""
+    """Per sensor and day, the share of distinct times at which it had a value; its extremes."""
     return (
-        sensor_cells(readings, catalog.select(*SENSOR))
+        sensor_cells(keep_first(readings), catalog.select(*SENSOR))
         .groupBy("plant_id", F.col("ts").cast("date").alias("reading_date"), "sensor_pos")
         .agg(
             F.count("*").alias("readings"),
@@ -52,14 +53,15 @@ def stuck_runs(
 ) -> DataFrame:
     """The stretches in which a sensor under a range rule repeats one value other than 0.
 
-    Each repeat links the times of two consecutive readings, and links that touch form a run.
+    Duplicate readings aside, each repeat links two consecutive times; links that touch form a run.
     """
     measuring = bind_rules(rules.where(F.col("rule_type") == "range"), catalog)
     paired = look_back(
-        readings.select("plant_id", "reading_id", "ts", "sensor_values"),
+        keep_first(readings.select("plant_id", "reading_id", "ts", "sensor_values")),
         ["plant_id"],
         ["ts"],
         {"previous": max_before(F.struct("ts", "sensor_values"))},
+        sized_like=readings,
     )
     value, previous = F.col("value"), value_at(F.col("previous.sensor_values"), F.col("sensor_pos"))
     links = (

@@ -8,7 +8,7 @@ a side is small only after it has shuffled the readings as well.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.session import materialize_measuring
@@ -60,9 +60,14 @@ def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
 
 
 class Lookup:
-    """The smaller side of a join. Unless its files are tiny, it is computed once and measured."""
+    """The smaller side of a join. Unless its files are tiny, it is computed once and measured.
 
-    def __init__(self, frame: DataFrame):
+    ``matches`` names a column that tells how many facts each row will meet, if that is known. Only
+    the rows that need it are then salted.
+    """
+
+    def __init__(self, frame: DataFrame, matches: str | None = None):
+        self._matches = matches
         self.rows, self._fits_broadcast = frame, _reads_little(frame)
         if not self._fits_broadcast:
             row_bytes = F.octet_length(F.struct("*").cast("string"))
@@ -84,11 +89,23 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), on, how)
         if spread_by in on:
             return facts.join(self.rows.hint("merge"), on, how)
-        salts = _setting(facts.sparkSession, SALTS_SETTING)
-        dealt = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        facts, fact_salts, row_salts = self._plan_salts(facts, on, spread_by)
+        dealt = facts.withColumn("salt", F.pmod(F.hash(spread_by), fact_salts)).drop("hot_salts")
+        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), row_salts - 1)))
         return dealt.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
+    def _plan_salts(
+        self, facts: DataFrame, on: list[str], spread_by: str
+    ) -> tuple[DataFrame, Column, Column]:
+        """The facts, and the number of salts of a key as seen from a fact and from a lookup row."""
+        if self._matches is None:
+            salts = F.lit(_setting(facts.sparkSession, SALTS_SETTING))
+            return facts, salts, salts
+        salts = F.ceil(F.col(self._matches) / _setting(facts.sparkSession, HOT_KEY_SETTING))
+        hot = self.rows.where(salts > 1).select(*on, salts.alias("hot_salts"))
+        marked = join_lookup(facts, hot, on, "left", spread_by)
+        return marked, F.coalesce("hot_salts", F.lit(1)), salts
+
 
 def join_lookup(
     facts: DataFrame,

@@ -10,7 +10,6 @@ from sunsieve.operators.dedup import PLANT_TIME, is_duplicate, repeated_times
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.operators.inventory import daily_inventory, merge_inventory
 from sunsieve.operators.ledger import accepted_names, extend_ledger, ledger_names, new_files
-from sunsieve.operators.skew import Lookup
 from sunsieve.session import side_by_side
 from sunsieve.sources.landing import Landing
 from sunsieve.sources.tables import Tables
@@ -79,13 +78,13 @@ def quarantine_duplicates(step: Step) -> None:
     """
     tables = step.tables
     last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
-    repeats = Lookup(repeated_times(tables["raw_readings"], last_checked.alias("last_checked")))
+    repeats = repeated_times(tables["raw_readings"], last_checked.alias("last_checked"))
     queue_only = repeats.rows.where(F.col("last_checked") > F.col("kept_id")).isEmpty()
     name = "pending_readings" if queue_only else "raw_readings"
     before, validated = tables[name], tables["validated_readings"]
 
     def marked(readings: DataFrame) -> DataFrame:
-        return repeats.join(readings, PLANT_TIME, "left").drop("last_checked")
+        return repeats.join(readings, PLANT_TIME, "left").drop("copies", "last_checked")
 
     moved, kept = step.split(
         step.stamped(marked(before), "detected_at"), is_duplicate(), "duplicate_readings", name

@@ -9,7 +9,6 @@ from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes, survive_pur
 from sunsieve.operators.ordering import with_new_id
 from sunsieve.operators.sensor_health import hourly_averages
 from sunsieve.operators.severity import with_severity
-from sunsieve.operators.skew import join_lookup
 from sunsieve.operators.validation import (
     Policy,
     Rulebook,
@@ -18,7 +17,7 @@ from sunsieve.operators.validation import (
     with_verdicts,
 )
 from sunsieve.session import side_by_side
-from sunsieve.sources.warehouse import Step
+from sunsieve.sources.warehouse import Outputs, Step
 
 PURGE_OPERATION = "DELETE_RANGE"
 
@@ -61,14 +60,19 @@ def validate_pending(step: Step, policy: Policy = Policy(), grade_all: bool = Fa
 
 def purge_excluded(step: Step) -> None:
     """Remove validated readings in periods excluded since, and log each; raw readings stay."""
-    validated = step.tables["validated_readings"]
-    outcomes = step.keep("purge_outcomes", purge_outcomes(validated, step.tables["exclusions"]))
-    doomed = outcomes.where(F.col("outcome") == TO_DELETE)
-    if doomed.isEmpty():
-        return
-    step.append("purge_log", step.stamped(doomed.withColumn("operation", F.lit(PURGE_OPERATION))))
-    kept = join_lookup(validated, doomed.select("reading_id"), ["reading_id"], "left_anti")
-    step.replace("validated_readings", kept)
+    validated, exclusions = step.tables["validated_readings"], step.tables["exclusions"]
+    outcomes = step.stamped(purge_outcomes(validated, exclusions))
+    is_removed = F.col("outcome") == TO_DELETE
+    logged = outcomes.withColumn("operation", F.when(is_removed, PURGE_OPERATION))
+    removed, _ = step.split(logged, is_removed, "purge_log", "protected")
+    if not removed.isEmpty():
+        step.attach("purge_log")
+        step.replace("validated_readings", survive_purge(validated, exclusions))
+
+
+def purge_report(purged: Outputs) -> DataFrame:
+    """Every reading and exclusion that a ``purge_excluded`` step removed or spared."""
+    return purged["purge_log"].unionByName(purged["protected"]).drop("operation", "created_at")
 
 
 def publish_hourly_averages(step: Step) -> None:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve.operators import dedup, faults, sensor_health
+from sunsieve.operators import faults, sensor_health
 from sunsieve.plans import validating
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.warehouse import open_tables
@@ -30,15 +30,15 @@ def co_failing_sensor_groups(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
     """How often each sensor delivered a value on each day, and its extremes."""
     tables = open_tables(spark, folder)
-    readings = dedup.keep_first(tables["raw_readings"])
-    return sensor_health.daily_availability(readings, tables["sensor_catalog"])
+    return sensor_health.daily_availability(tables["raw_readings"], tables["sensor_catalog"])
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which a measuring sensor froze on one value, which range rules let pass."""
     tables = open_tables(spark, folder)
-    readings = dedup.keep_first(tables["raw_readings"])
-    return sensor_health.stuck_runs(readings, tables["validation_rules"], tables["sensor_catalog"])
+    return sensor_health.stuck_runs(
+        tables["raw_readings"], tables["validation_rules"], tables["sensor_catalog"]
+    )
 
 
 def trusted_hourly_averages(

@@ -5,7 +5,8 @@ WITH cells AS (
     FROM ${new_csv_rows}
 ), numbers AS (
     SELECT *, regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_number,
-        is_number AND coalesce(abs(try_cast(cell AS DECIMAL(38, 13))) > 9999999999999, true) AS clipped
+        is_number AND coalesce(abs(try_cast(cell AS DECIMAL(38, 13))) > 9999999999999,
+            true) AS clipped
     FROM cells WHERE sensor_pos > 0
 )
 SELECT *, CASE

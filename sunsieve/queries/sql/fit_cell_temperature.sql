@@ -10,7 +10,8 @@ WITH positions AS (
     WHERE row_status = 'success' AND sensor_values[sun] BETWEEN 50 AND 1300
         AND sensor_values[cell] BETWEEN -30 AND 130 AND sensor_values[air] BETWEEN -30 AND 130
 ), lines AS (
-    SELECT plant_id, count(*) AS samples, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
+    SELECT plant_id, count(*) AS samples, regr_intercept(y, x) AS intercept,
+        regr_slope(y, x) AS slope
     FROM points GROUP BY ALL HAVING count(*) >= 30 AND count(DISTINCT x) > 1
 )
 SELECT plant_id, samples, intercept, slope, sqrt(avg((y - intercept - slope * x) ** 2)) AS rmse

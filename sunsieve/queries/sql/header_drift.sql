@@ -6,7 +6,8 @@ WITH headers AS (
         trim(unnest(cells), E' \t\n\x0b\f\r') AS label
     FROM headers
 ), compared AS (
-    SELECT file_id, sensor_pos, plant_id, e.column_name AS expected_name, f.column_name AS found_name
+    SELECT file_id, sensor_pos, plant_id, e.column_name AS expected_name,
+        f.column_name AS found_name
     FROM ${sanitized_labels} f
     FULL JOIN (SELECT file_id, c.* FROM headers JOIN sensor_catalog c USING (plant_id)) e
         USING (file_id, plant_id, sensor_pos)

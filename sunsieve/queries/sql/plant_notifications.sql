@@ -1,7 +1,9 @@
 WITH rejected AS (
-    SELECT plant_id, count(*) AS files FROM ${file_verdicts} WHERE verdict != 'ACCEPTED' GROUP BY ALL
+    SELECT plant_id, count(*) AS files FROM ${file_verdicts} WHERE verdict != 'ACCEPTED'
+    GROUP BY ALL
 ), figures AS (
-    SELECT plant_id, coalesce(s.run_status, 'SIN_ACTIVIDAD') AS run_status, errors, alarms, validated,
+    SELECT plant_id, coalesce(s.run_status, 'SIN_ACTIVIDAD') AS run_status, errors, alarms,
+        validated,
         days_loaded, coverage_pct, coalesce(files, 0) AS file_errors,
         coalesce(list_count(emails), 0)::INT AS recipients
     FROM plants

@@ -5,7 +5,8 @@ WITH counted AS (
     FROM raw_readings r LEFT JOIN ${judged_checks} j USING (reading_id) GROUP BY ALL
 ), judged AS (
     SELECT *, CASE
-            WHEN plant_id NOT IN (SELECT plant_id FROM validation_rules WHERE is_active) THEN 'pending'
+            WHEN plant_id NOT IN (SELECT plant_id FROM validation_rules WHERE is_active)
+                THEN 'pending'
             WHEN violations > 0 THEN 'error'
             WHEN waived > 0 THEN 'waived'
             ELSE 'success'

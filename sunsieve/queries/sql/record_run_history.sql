@@ -11,7 +11,8 @@ WITH runs AS (
 )
 SELECT r.run_id, r.plant_id, run_number, run_status, active.run_at AS last_active,
     coalesce(shown.error_count, 0) AS error_count, coalesce(shown.alarm_count, 0) AS alarm_count,
-    coalesce(shown.cadence, 'N/A') AS cadence, coalesce(shown.excluded_minutes, 0) AS excluded_minutes,
+    coalesce(shown.cadence, 'N/A') AS cadence,
+    coalesce(shown.excluded_minutes, 0) AS excluded_minutes,
     'Ejecución ' || dayname(r.run_at) AS observation
 FROM runs r
 LEFT JOIN run_log active ON active.run_id = active_id

@@ -8,8 +8,10 @@ WITH newest AS (
     FROM newest
 ), commonest AS (
     SELECT plant_id, taken, gap_seconds FROM gaps GROUP BY plant_id, taken, gap_seconds
-    QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY count(gap_seconds) DESC, gap_seconds) = 1
+    QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY count(gap_seconds) DESC,
+        gap_seconds) = 1
 )
 SELECT plant_id, coalesce(taken, 0)::INT AS samples, gap_seconds,
-    coalesce(if(gap_seconds >= 60, (gap_seconds + 30) // 60 || 'm', gap_seconds || 's'), 'N/A') AS cadence
+    coalesce(if(gap_seconds >= 60, (gap_seconds + 30) // 60 || 'm', gap_seconds || 's'),
+        'N/A') AS cadence
 FROM plants LEFT JOIN commonest USING (plant_id)

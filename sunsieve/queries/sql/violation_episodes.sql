@@ -3,7 +3,8 @@ WITH marked AS (
         + INTERVAL 30 MINUTE AS opens
     FROM ${timed_violations}
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY plant_id, column_name ORDER BY ts) AS episode
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY plant_id,
+        column_name ORDER BY ts) AS episode
     FROM marked
 )
 SELECT plant_id, column_name, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS violations,

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the jobs faster and tidier.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -28,9 +30,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    merged = RECOMMENDED_SETTINGS | (settings or {})
-    return SparkSession.builder.appName("sunsieve").config(map=merged).getOrCreate()
+    """Start a session. ``SQL_DEFAULTS`` apply where ``settings`` and the cluster are silent."""
+    builder = SparkSession.builder.appName("sunsieve")
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -65,7 +65,9 @@ def test_a_new_fleet_from_settings_to_audit(spark, tmp_path):
 
     snapshot = open_tables(spark, warehouse)["snapshots"].where("plant_id = 1").first()["folder"]
     main(["restore", f"{tmp_path}/restored", snapshot])
-    assert open_tables(spark, f"{tmp_path}/restored")["validated_readings"].count() == 2
+    restored = open_tables(spark, f"{tmp_path}/restored")
+    assert restored["validated_readings"].count() == 2
+    assert restored.marks == open_tables(spark, warehouse).marks
 
 
 def test_plants_that_share_a_code_are_refused(spark, tmp_path):
