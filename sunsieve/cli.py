@@ -104,6 +104,11 @@ def _restore(warehouse: Warehouse, given: argparse.Namespace) -> None:
     warehouse.apply(archiving.restore_snapshot, given.as_of, given.snapshot)
 
 
+def _compact(warehouse: Warehouse, given: argparse.Namespace) -> None:
+    """Rewrite the tables that many small appends have scattered."""
+    warehouse.apply(archiving.compact_tables, given.as_of)
+
+
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the data folders that no table needs any more."""
     for folder in warehouse.unused_folders():
@@ -151,6 +156,7 @@ _COMMANDS = {
     "purge": (_purge, *_DATED),
     "archive": (_archive, *_DATED),
     "restore": (_restore, "snapshot"),
+    "compact": (_compact,),
     "unused": (_unused,),
     "query": (_query, "name", *_DATED),
 }
@@ -174,7 +180,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logger = logging.getLogger("sunsieve")
     logger.setLevel(logging.INFO)
     logger.info("Running as of %s", given.as_of.isoformat())
-    result = given.action(Warehouse(build_session(), given.warehouse), given)
+    warehouse = Warehouse(build_session(), given.warehouse)
+    if given.action not in (_adopt, _settings, _restore, _query) and not warehouse.exists():
+        raise SystemExit(f"No warehouse in {warehouse.root}; start one with settings or adopt")
+    result = given.action(warehouse, given)
     if result is None:
         return
     if given.output:

@@ -39,7 +39,7 @@ def sanitize_name(label: Column) -> Column:
     name = F.btrim(F.regexp_replace(name, "[^a-z0-9]+", "_"), F.lit("_"))
     fallback = F.concat(F.lit("col_raw_"), F.replace(F.substring(label, 1, 10), F.lit(" ")))
     name = F.substring(F.regexp_replace(name, r"^(?=\d)", "col_"), 1, MAX_NAME_LENGTH)
-    return F.coalesce(F.nullif(F.rtrim(name, F.lit("_")), F.lit("")), fallback)
+    return F.coalesce(F.nullif(F.btrim(name, F.lit("_")), F.lit("")), fallback)
 
 
 def plant_slug(name: Column) -> Column:

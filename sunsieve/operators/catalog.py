@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.numbers import value_at
+from sunsieve.functions.numbers import SENSOR_TYPE, value_at
 from sunsieve.functions.text import plant_slug, sanitize_name, trim
 from sunsieve.operators.csv_scan import CsvScan, csv_files
 from sunsieve.operators.skew import join_lookup
@@ -94,6 +94,7 @@ def infer_catalogs(landing: Landing, plants: DataFrame) -> DataFrame:
             "plant_id",
             position.alias("sensor_pos"),
             F.concat_ws("_", "name", F.when(repeated, position)).alias("column_name"),
+            F.lit(SENSOR_TYPE).alias("data_type"),
             "label",
             "file_path",
         )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import sensor_cells
-from sunsieve.operators.skew import Lookup
+from sunsieve.operators.periods import PLANT_DAY, with_day
+from sunsieve.operators.skew import Lookup, join_lookup
 
 PLANT_TIME = ["plant_id", "ts"]
 
@@ -23,9 +24,22 @@ def repeated_times(readings: DataFrame, *aggregates: Column) -> Lookup:
     return _repeats(readings, F.min("reading_id").alias("kept_id"), *aggregates)
 
 
+def on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored readings that the arrivals could repeat.
+
+    The arrivals' time span lets the scan skip files, and their days keep the rest out of the
+    shuffle.
+    """
+    span = arrivals.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+    in_span = stored.where(F.col("ts").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
+    days = with_day(arrivals).select(*PLANT_DAY).distinct()
+    return join_lookup(with_day(in_span), days, PLANT_DAY, "left_semi").drop("day")
+
+
 def with_kept_id(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``kept_id`` to arriving readings: null unless the time is repeated or already stored."""
-    stored_ids = stored.select(*PLANT_TIME, F.col("reading_id").alias("stored_id"))
+    nearby = on_same_days(stored, arrivals)
+    stored_ids = nearby.select(*PLANT_TIME, F.col("reading_id").alias("stored_id"))
     both = arrivals.unionByName(stored_ids, allowMissingColumns=True)
     first = F.coalesce(F.min("stored_id"), F.min("reading_id")).alias("kept_id")
     return _repeats(both, first).join(arrivals, PLANT_TIME, "left").drop("copies")

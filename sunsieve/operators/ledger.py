@@ -32,12 +32,13 @@ def new_files(listing: DataFrame, known_names: DataFrame) -> DataFrame:
     )
 
 
-def extend_ledger(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each known or accepted name once, with ``is_new``. Rejected files stay open to a retry."""
-    return (
-        ledger_names(ledger)
-        .withColumn("is_new", F.lit(False))
-        .unionByName(accepted_names(verdicts).withColumn("is_new", F.lit(True)))
-        .groupBy(*_FILE_NAME)
-        .agg(F.every("is_new").alias("is_new"))
-    )
+def new_entries(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """An entry for each accepted file that the ledger lacks. Rejected ones stay open to a retry."""
+    missing = accepted_names(verdicts).subtract(ledger_names(ledger))
+    return missing.withColumnRenamed("file_name", "entry")
+
+
+def ledger_overview(ledger: DataFrame, added: DataFrame) -> DataFrame:
+    """Each name in the ledger once, and whether it ``is_new``: among the ``added`` entries."""
+    recent = ledger_names(added).withColumn("is_new", F.lit(True))
+    return ledger_names(ledger).distinct().join(recent, _FILE_NAME, "left").fillna(False)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.times import moment
-from sunsieve.operators.periods import with_covering_periods
 from sunsieve.operators.skew import join_lookup
+from sunsieve.operators.timeline import with_covering_periods
 
 POWER_CHANGE_PREFIX = "Modificación"
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import infer_catalogs
-from sunsieve.operators.dedup import PLANT_TIME, is_duplicate, repeated_times
+from sunsieve.operators.dedup import PLANT_TIME, is_duplicate, on_same_days, repeated_times
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.operators.inventory import daily_inventory, merge_inventory
-from sunsieve.operators.ledger import accepted_names, extend_ledger, ledger_names, new_files
+from sunsieve.operators.ledger import accepted_names, ledger_names, new_entries, new_files
 from sunsieve.session import side_by_side
 from sunsieve.sources.landing import Landing
 from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import Step, VerificationError
 
 _INVENTORY_MARK = "inventoried_reading_id"
+_DEDUP_MARK = "deduplicated_reading_id"
 
 
 def unloaded_files(tables: Tables, listing: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ def load_files(
 
 def commit_ledger(step: Step) -> None:
     """Enter every accepted file in the ledger."""
-    names = extend_ledger(step.tables["file_ledger"], step.tables["file_verdicts"])
-    step.replace("file_ledger", names.withColumnRenamed("file_name", "entry"))
+    entries = new_entries(step.tables["file_ledger"], step.tables["file_verdicts"])
+    step.append("file_ledger", entries)
 
 
 def count_loaded_days(step: Step, readings: DataFrame) -> None:
@@ -73,12 +74,18 @@ def update_inventory(step: Step) -> None:
 def quarantine_duplicates(step: Step) -> None:
     """Move every repeat of a plant's time to the quarantine.
 
-    The checked readings are rewritten only if they hold a repeat, which adopted ones may. Nothing
-    is published unless the readings removed are as many as those quarantined.
+    Only the days with readings added since the last time are searched, and the checked readings
+    are rewritten only if they hold a repeat, which adopted or streamed ones may. Nothing is
+    published unless the readings removed are as many as those quarantined.
     """
     tables = step.tables
+    suspects = tables["raw_readings"]
+    if _DEDUP_MARK in step.marks:
+        added = suspects.where(F.col("reading_id") > step.marks[_DEDUP_MARK])
+        suspects = on_same_days(suspects, added)
+    step.marks[_DEDUP_MARK] = step.last_id("raw_readings")
     last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
-    repeats = repeated_times(tables["raw_readings"], last_checked.alias("last_checked"))
+    repeats = repeated_times(suspects, last_checked.alias("last_checked"))
     queue_only = repeats.rows.where(F.col("last_checked") > F.col("kept_id")).isEmpty()
     name = "pending_readings" if queue_only else "raw_readings"
     before, validated = tables[name], tables["validated_readings"]

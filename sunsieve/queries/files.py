@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve.operators import catalog, ingest
+from sunsieve.operators import catalog, ingest, ledger
 from sunsieve.operators.csv_scan import CsvScan
 from sunsieve.plans import loading
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
@@ -61,5 +61,5 @@ def commit_file_ledger(
     """The ledger once the acceptable new files are entered in it."""
     warehouse = scratch_warehouse(spark, folder)
     warehouse.apply(judge_files, as_of)
-    ledger = warehouse.apply(loading.commit_ledger, as_of)["file_ledger"]
-    return ledger.withColumnRenamed("entry", "file_name")
+    added = warehouse.apply(loading.commit_ledger, as_of)["file_ledger"]
+    return ledger.ledger_overview(warehouse.tables["file_ledger"], added)

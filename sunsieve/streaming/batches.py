@@ -12,29 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.dedup import is_duplicate, with_kept_id
-from sunsieve.operators.forms import normalize_forms
-from sunsieve.operators.periods import PLANT_DAY, with_day
-from sunsieve.operators.skew import join_lookup
+from sunsieve.operators.forms import EXCLUSION_KEY, merge_exclusions, normalize_forms
 from sunsieve.operators.validation import Policy, Rulebook, hourly_violations
-from sunsieve.plans.syncing import apply_forms
+from sunsieve.plans.syncing import fill_in_ids
 from sunsieve.sources.warehouse import Step
 
 
-def _stored_near(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored readings that a batch could repeat.
-
-    The batch's time span lets the scan skip files, and its days keep the rest out of the shuffle.
-    """
-    span = readings.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
-    in_span = F.col("ts").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    days = with_day(readings).select(*PLANT_DAY).distinct()
-    return join_lookup(with_day(stored.where(in_span)), days, PLANT_DAY, "left_semi")
-
-
 def deduplicate_readings(step: Step, readings: DataFrame) -> None:
     """Store the first reading of each plant and time, and quarantine every later arrival."""
-    stored = _stored_near(step.tables["raw_readings"], readings)
-    marked = step.stamped(with_kept_id(readings, stored), "detected_at")
+    marked = step.stamped(with_kept_id(readings, step.tables["raw_readings"]), "detected_at")
     step.split(marked, is_duplicate(), "duplicate_readings", "raw_readings")
     step.attach("duplicate_readings")
     step.attach("raw_readings")
@@ -54,4 +40,9 @@ def count_hourly_violations(step: Step, readings: DataFrame, policy: Policy = Po
 
 def apply_submitted_forms(step: Step, forms: DataFrame) -> None:
     """Upsert the valid forms into the exclusions, and note each one in ``applied_forms``."""
-    apply_forms(step, step.append("applied_forms", normalize_forms(forms)))
+
+    def merge(stored: DataFrame, valid: DataFrame) -> DataFrame:
+        return fill_in_ids(step, "exclusions", merge_exclusions(stored, valid), EXCLUSION_KEY)
+
+    applied = step.append("applied_forms", normalize_forms(forms))
+    step.merge_by_month("exclusions", applied, "form_ts", merge)

@@ -70,6 +70,12 @@ def test_a_new_fleet_from_settings_to_audit(spark, tmp_path):
     assert restored.marks == open_tables(spark, warehouse).marks
 
 
+def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No warehouse"):
+        main(["audit", str(tmp_path / "typo")])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_plants_that_share_a_code_are_refused(spark, tmp_path):
     put_files(tmp_path / "settings", {})
     with pytest.raises(ValueError, match="sol1"):

@@ -145,6 +145,19 @@ def test_a_failed_run_stops_the_cycle_and_a_failed_audit_only_warns(
     assert warehouse.tables["snapshots"].count() == 1
 
 
+def test_a_late_file_gives_way_to_readings_that_were_checked_long_ago(landing, warehouse_of):
+    checked = [reading(1, "04:00", status="error"), reading(2, "2024-01-01", status="success")]
+    warehouse = warehouse_of(**PLANT, raw_readings=checked)
+    warehouse.apply(loading.quarantine_duplicates, AS_OF)
+    history = warehouse.tables.paths["checked_readings"]
+    warehouse.apply(loading.load_files, NEXT_DAY, landing)
+    warehouse.apply(loading.quarantine_duplicates, NEXT_DAY)
+    repeats = rows_of(warehouse.tables["duplicate_readings"], "file_path", "line_no")
+    assert repeats == [("a.csv", 2), ("a.csv", 4), ("b.csv", 2)]
+    assert warehouse.tables["raw_readings"].count() == 5
+    assert warehouse.tables.paths["checked_readings"] == history
+
+
 def test_a_quarantine_that_loses_a_reading_is_not_published(warehouse_of, monkeypatch):
     warehouse = warehouse_of(
         raw_readings=[reading(1, "10:00"), reading(2, "10:00"), reading(3, "11:00")]

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from sunsieve.operators import ordering, periods
+from sunsieve.operators import ordering, periods, timeline
 from sunsieve.operators.skew import SALTS_SETTING, has_hot_key, join_lookup
 from tests.support import LARGE_FLEET_SETTINGS, at, frame, rows_of, settings
 
@@ -142,7 +142,7 @@ def test_covering_periods(either_plan):
     facts = random_facts(200)
     stop = F.col("end_ts") + F.lit(timedelta(microseconds=1))
     spans = frame(either_plan, PERIOD, random_periods()).withColumn("stop_ts", stop)
-    located = periods.with_covering_periods(
+    located = timeline.with_covering_periods(
         frame(either_plan, FACT, facts), spans, ["plant_id"], "reading_id"
     )
     expected = [(fact[0], len(covering(fact)), max(covering(fact), default=None)) for fact in facts]

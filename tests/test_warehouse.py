@@ -2,6 +2,7 @@
 
 import pytest
 
+from sunsieve.plans.archiving import compact_tables
 from sunsieve.plans.loading import count_loaded_days
 from sunsieve.sources.commit_log import ConcurrentWriteError
 from sunsieve.sources.warehouse import Warehouse, open_tables
@@ -69,14 +70,12 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse_of):
     assert warehouse.unused_folders() == []
 
 
-def test_replaced_folders_are_listed_but_not_deleted(warehouse_of):
-    def compact(step):
-        step.replace("file_ledger", step.tables["file_ledger"])
-
+def test_compacted_folders_are_listed_but_not_deleted(warehouse_of):
     warehouse = warehouse_of()
     first = warehouse.apply(remember, AS_OF, "a")
     _, written = warehouse.tables.paths["file_ledger"]
-    warehouse.apply(compact, AS_OF)
+    warehouse.apply(compact_tables, AS_OF, 1)
+    assert rows_of(warehouse.tables["file_ledger"], "entry") == [("a",)]
     assert warehouse.unused_folders() == [written]
     assert first["file_ledger"].count() == 1
 
