@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunsieve.operators.skew import has_hot_key
-from sunsieve.session import materialize
+from sunsieve.session import materialize, shuffle_partitions
 
 Order = Sequence[str | Column]
 # New ids are handed out in this many interleaved lanes, so that no step needs one global order.
@@ -67,7 +67,7 @@ def _across_slices(
     completed = {
         name: each.combine(F.col("carried")[name], F.col(name)) for name, each in columns.items()
     }
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(sliced.sparkSession)
     return (
         _over(sliced.repartitionById(tasks, "slice_no"), _earlier_rows(slice_keys, order), columns)
         .join(F.broadcast(carried), slice_keys, "left")
@@ -86,15 +86,24 @@ def look_back(
     """Add columns that aggregate the earlier rows of each group of non-null ``keys``.
 
     Each pass maps new column names to aggregates and may use the columns of the passes before
-    it. ``order`` should tell a group's rows apart. If a group is hot, the rows are cut into
-    sorted slices of even size; each slice is scanned on its own and then completed with the
-    totals of the slices before it. Hot groups are sought in ``sized_like`` if given, a cheaper
-    frame whose groups are no smaller.
+    it. ``order`` should tell a group's rows apart. If a group is hot, this is done in slices.
+    Hot groups are sought in ``sized_like`` if given, a cheaper frame whose groups are no smaller.
+    """
+    if has_hot_key(frame if sized_like is None else sized_like, keys):
+        return look_back_in_slices(frame, keys, order, *passes)
+    for columns in passes:
+        frame = _over(frame, _earlier_rows(keys, order), columns)
+    return frame
+
+
+def look_back_in_slices(
+    frame: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Running]
+) -> DataFrame:
+    """``look_back`` for groups that are known to be large, or for no keys at all.
+
+    The rows are cut into sorted slices of even size; each slice is scanned on its own and then
+    completed with the totals of the slices before it.
     """
-    if not has_hot_key(frame if sized_like is None else sized_like, keys):
-        for columns in passes:
-            frame = _over(frame, _earlier_rows(keys, order), columns)
-        return frame
     # Range boundaries differ from one evaluation to the next, so the slices are pinned.
     sliced = materialize(
         frame.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id())

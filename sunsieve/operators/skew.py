@@ -8,22 +8,33 @@ a side is small only after it has shuffled the readings as well.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsieve.session import materialize_measuring
+from sunsieve.session import materialize_measuring, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.sunsieve.minHotKeyRows"
-SALTS_SETTING = "spark.sunsieve.joinSalts"
 
-_DEFAULTS = {HOT_KEY_SETTING: "50000", SALTS_SETTING: "16"}
 _ROWS_SEEN_PER_HOT_KEY = 100
-# Room for what compressed files grow to once they are decoded and joined.
+# Room for what compressed files grow to once they are decoded.
 _EXPANSION = 16
+# Steps of a logical plan that give no more rows than they get.
+_ROW_KEEPING_STEPS = {
+    "Aggregate",
+    "Deduplicate",
+    "Filter",
+    "GlobalLimit",
+    "LocalLimit",
+    "LocalRelation",
+    "Project",
+    "Relation",
+    "Union",
+    "Window",
+}
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, _DEFAULTS[name]))
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, "50000"))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -32,8 +43,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _reads_little(frame: DataFrame) -> bool:
-    """Whether all of a frame's input is files so small that measuring it would be wasted work."""
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all of a frame's input is files that would easily fit a broadcast."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     room = _broadcast_limit(frame.sparkSession) / _EXPANSION
     for leaf in map(leaves.apply, range(leaves.size())):
@@ -43,68 +54,91 @@ def _reads_little(frame: DataFrame) -> bool:
     return room >= 0
 
 
-def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a key outweighs both an even share of a shuffle and ``HOT_KEY_SETTING`` rows.
+def _may_multiply_rows(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed().treeString()
+    return not _ROW_KEEPING_STEPS.issuperset(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
+
+
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that outweigh both an even share of a shuffle and ``HOT_KEY_SETTING`` rows, if any.
 
-    Key sizes are estimated. The answer only picks a plan; no result depends on it.
+    Their ``salts`` tell into how many such shares they divide. There are fewer of them than
+    shuffle partitions. Key sizes are estimated; they only pick a plan, never a result.
     """
-    if _reads_little(frame):
-        return False
-    spark = frame.sparkSession
-    min_rows = _setting(spark, HOT_KEY_SETTING)
+    min_rows = _min_hot_rows(frame.sparkSession)
     share = min(1.0, _ROWS_SEEN_PER_HOT_KEY / min_rows)
-    sizes = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(min_rows * share, total / partitions)
+    sizes, (largest, total) = materialize_measuring(
+        frame.select(*keys).sample(share, seed=0).groupBy(*keys).count(),
+        F.struct(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))),
+    )
+    even = max(min_rows * share, total / shuffle_partitions(frame.sparkSession))
+    if largest <= even:
+        return None
+    return sizes.select(*keys, F.ceil(F.col("count") / even).alias("salts")).where("salts > 1")
+
+
+def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for one task; see ``hot_keys``."""
+    return not reads_little(frame) and hot_keys(frame, keys) is not None
 
 
 class Lookup:
-    """The smaller side of a join. Unless its files are tiny, it is computed once and measured.
+    """The smaller side of a join, computed once and measured unless it only selects from tiny files.
 
-    ``matches`` names a column that tells how many facts each row will meet, if that is known. Only
-    the rows that need it are then salted.
+    ``matches`` names a column that tells how many facts each row will meet. If that is known, the
+    facts need not be sampled for hot keys.
     """
 
     def __init__(self, frame: DataFrame, matches: str | None = None):
         self._matches = matches
-        self.rows, self._fits_broadcast = frame, _reads_little(frame)
-        if not self._fits_broadcast:
+        self.rows = frame
+        self.fits_broadcast = reads_little(frame) and not _may_multiply_rows(frame)
+        if not self.fits_broadcast:
             row_bytes = F.octet_length(F.struct("*").cast("string"))
             self.rows, size = materialize_measuring(frame, F.sum(row_bytes))
-            self._fits_broadcast = (size or 0) <= _broadcast_limit(frame.sparkSession)
+            self.fits_broadcast = (size or 0) <= _broadcast_limit(frame.sparkSession)
 
     def join(
-        self, facts: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "reading_id"
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        spread_by: str = "reading_id",
+        sized_like: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``facts``, on the left, to these rows: inner, left, left semi or left anti.
 
-        Within Spark's broadcast threshold the facts are not shuffled. Beyond it, each key's facts
-        are dealt over several tasks by a hash of ``spread_by``, which should tell them apart; a
-        retried task therefore deals them the same way. Later operators cannot reuse a salted
-        partitioning, which leaves adaptive execution free to split any part that is still heavy.
+        Within Spark's broadcast threshold the facts are not shuffled. Beyond it, the facts of a
+        hot key are dealt over as many tasks as its size asks for, by a hash of ``spread_by``,
+        which should tell them apart; a retried task therefore deals them the same way. Only the
+        lookup rows of hot keys are copied. Hot keys are sought in ``sized_like`` if given, a
+        cheaper frame with the same keys.
         """
         on = list(on)
-        if self._fits_broadcast:
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), on, how)
-        if spread_by in on:
+        sample = facts if sized_like is None else sized_like
+        hot = None if spread_by in on else self._hot_keys(sample, on)
+        if hot is None:
             return facts.join(self.rows.hint("merge"), on, how)
-        facts, fact_salts, row_salts = self._plan_salts(facts, on, spread_by)
-        dealt = facts.withColumn("salt", F.pmod(F.hash(spread_by), fact_salts)).drop("hot_salts")
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), row_salts - 1)))
+        salts = F.coalesce("salts", F.lit(1))
+        dealt, copies = (
+            side.join(F.broadcast(hot), on, "left").withColumn("salt", salt).drop("salts")
+            for side, salt in (
+                (facts, F.pmod(F.hash(spread_by), salts)),
+                (self.rows, F.explode(F.sequence(F.lit(0), salts - 1))),
+            )
+        )
         return dealt.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
-    def _plan_salts(
-        self, facts: DataFrame, on: list[str], spread_by: str
-    ) -> tuple[DataFrame, Column, Column]:
-        """The facts, and the number of salts of a key as seen from a fact and from a lookup row."""
+    def _hot_keys(self, facts: DataFrame, on: list[str]) -> DataFrame | None:
         if self._matches is None:
-            salts = F.lit(_setting(facts.sparkSession, SALTS_SETTING))
-            return facts, salts, salts
-        salts = F.ceil(F.col(self._matches) / _setting(facts.sparkSession, HOT_KEY_SETTING))
-        hot = self.rows.where(salts > 1).select(*on, salts.alias("hot_salts"))
-        marked = join_lookup(facts, hot, on, "left", spread_by)
-        return marked, F.coalesce("hot_salts", F.lit(1)), salts
+            return hot_keys(facts, on)
+        spark, matches = facts.sparkSession, F.col(self._matches)
+        largest, total = self.rows.agg(F.max(matches), F.sum(matches)).fillna(0).first()
+        even = max(_min_hot_rows(spark), total / shuffle_partitions(spark))
+        hot = self.rows.where(matches > even).select(*on, F.ceil(matches / even).alias("salts"))
+        return hot if largest > even else None
 
 
 def join_lookup(
@@ -113,6 +147,7 @@ def join_lookup(
     on: Sequence[str] = ("plant_id",),
     how: str = "inner",
     spread_by: str = "reading_id",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a lookup that is needed only once; see ``Lookup.join``."""
-    return Lookup(lookup).join(facts, on, how, spread_by)
+    return Lookup(lookup).join(facts, on, how, spread_by, sized_like)

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
 
 # Results never depend on these settings; they only make the jobs faster and tidier.
 STARTUP_SETTINGS = {
@@ -39,6 +42,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle deals its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -64,6 +72,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_releasing(frame: DataFrame) -> DataFrame:
+    """Materialize ``frame`` and free the disk space of its shuffles at once.
+
+    Spark otherwise keeps them until its next garbage collection, so that the large shuffles of
+    successive phases add up. A DataFrame remembers the setting under which it was made.
+    """
+    settings = frame.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            releasing = frame.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(releasing)
+
+
 def materialize_measuring(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Materialize ``frame`` and take one aggregate of it in the same pass."""
     observation = Observation()

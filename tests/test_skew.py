@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunsieve.operators import ordering, periods, timeline
-from sunsieve.operators.skew import SALTS_SETTING, has_hot_key, join_lookup
+from sunsieve.operators.skew import Lookup, has_hot_key, hot_keys, join_lookup
 from tests.support import LARGE_FLEET_SETTINGS, at, frame, rows_of, settings
 
 FACT = "reading_id bigint, plant_id bigint, ts timestamp_ntz"
@@ -79,11 +79,27 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
         assert "BroadcastExchange" not in physical_plan(large)
 
 
+def test_tiny_files_that_join_or_explode_into_much_are_not_broadcast(spark, tmp_path):
+    spark.range(1000, numPartitions=1).withColumn("key", F.lit(1)).write.parquet(f"{tmp_path}/tiny")
+    tiny = spark.read.parquet(f"{tmp_path}/tiny")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert Lookup(tiny).fits_broadcast
+        assert not Lookup(tiny.join(tiny.toDF("other", "key"), "key")).fits_broadcast
+        assert not Lookup(tiny.selectExpr("*", "explode(sequence(1, 1000))")).fits_broadcast
+
+
+def test_salts_grow_with_a_key_and_cold_keys_get_none(spark):
+    key = F.when(F.col("id") < 500, -1).when(F.col("id") < 700, -2).otherwise(F.col("id"))
+    with settings(spark, LARGE_FLEET_SETTINGS | {"spark.sql.shuffle.partitions": "10"}):
+        salts = hot_keys(spark.range(1000).select(key.alias("key")), ["key"])
+        assert rows_of(salts) == [(-2, 2), (-1, 5)]
+
+
 def test_one_plant_with_all_rows_is_spread_over_tasks(spark):
     facts = spark.range(6000).select(
         F.col("id").alias("reading_id"), (F.col("id") * 0).alias("plant_id")
     )
-    with settings(spark, LARGE_FLEET_SETTINGS | {SALTS_SETTING: "16"}):
+    with settings(spark, LARGE_FLEET_SETTINGS | {"spark.sql.shuffle.partitions": "16"}):
         assert largest_task_share(join_lookup(facts, spark.range(3).toDF("plant_id"))) < 0.5
         numbered = ordering.numbered(facts, ["plant_id"], ["reading_id"])
         assert largest_task_share(numbered.where("row_no > 0")) < 0.3
