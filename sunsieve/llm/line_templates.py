@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.llm import exchange
-from sunsieve.llm.arrays import multiplicities, ranks_within, run_sums, runs, scramble
+from sunsieve.llm.arrays import multiplicities, one_of_each, ranks_within, run_sums, runs, scramble
 from sunsieve.llm.words import Words, lines_of, map_texts, matches, texts_of
 from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize_releasing
@@ -62,7 +62,8 @@ class TemplateTree:
         with half the support of the least of them.
         """
         lines = scramble(fields["doc_id"]) + fields["line_no"].astype(np.uint64)
-        fields = fields.take(np.lexsort((-fields["support"], lines)))
+        once = np.flatnonzero(one_of_each(scramble(lines) ^ fields["key"]))
+        fields = fields.take(once[np.lexsort((-fields["support"][once], lines[once]))])
         starts, lengths = runs(fields["doc_id"], fields["line_no"])
         needed = np.ceil((self.similarity * fields["width"][starts]).round(9)).astype(np.int64)
         least = fields["support"][starts + np.clip(needed, 1, lengths) - 1]
