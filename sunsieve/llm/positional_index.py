@@ -80,7 +80,7 @@ class PositionalIndex:
         With a ``slack``, each term may stand that many positions away from where the phrase's
         rarest term puts it. The ``n_lists`` rarest posting lists of a phrase are shifted by their
         offsets and intersected, so common terms are never shuffled; what remains is confirmed
-        against the text. A repeated phrase counts once, and a null or empty one occurs nowhere.
+        against the text. Repeated rows and phrases count once; a null or empty phrase is nowhere.
         """
         distinct = phrases.select("terms").where(F.size("terms") > 0).distinct()
         phrases = materialize(distinct.withColumn("phrase", F.xxhash64("terms")))
@@ -96,6 +96,7 @@ class PositionalIndex:
             .select("doc_id", "words", F.inline("candidates"))
             .where(_occurs(slack))
             .select("doc_id", "start", "terms")
+            .distinct()
         )
 
     def _rarest(self, phrases: DataFrame, n_lists: int) -> DataFrame:
