@@ -51,6 +51,8 @@ SENTENCES = {
     "cc_by_nc_sa": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
     "cc_by_nc_nd": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
 }
+# These qualify a licence, but alone are no sign of one.
+DETAILS = ("version_2", "version_2_1", "version_3", "or_later")
 
 # A sentence is looked up only if it holds one of these, in any case.
 LEGAL_WORDS = (

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.license_rules import CATEGORIES, LEGAL_WORDS, RESERVED, RULES, SENTENCES
+from sunsieve.llm.license_rules import CATEGORIES, DETAILS, LEGAL_WORDS, RESERVED, RULES, SENTENCES
 from sunsieve.llm.words import texts_of
 
 UNKNOWN = "unknown"
@@ -71,8 +71,8 @@ def scan_licenses(
 
     Returns a row per input row: ``doc_id``, the ``sentence_ids`` found, the distinct ``licenses``
     in order of appearance, and the most restrictive ``category`` among them. Without a licence
-    that is ``unknown`` if a sentence speaks of one that is not known, and ``none`` otherwise, as
-    for a null or empty text.
+    that is ``unknown`` if licence sentences occur but fit no rule, and ``none`` otherwise, as for
+    a null or empty text.
     """
     legal = "|".join(map(re.escape, legal_words))
 
@@ -85,7 +85,7 @@ def scan_licenses(
     names = F.array_join("licenses", " ")
     category = F.coalesce(
         *(F.when(names.rlike(pattern), kind) for kind, pattern in CATEGORIES.items()),
-        F.when((names != "") | F.array_contains("sentence_ids", UNKNOWN), UNKNOWN),
+        F.when(F.size(F.array_except("sentence_ids", F.lit(list(DETAILS)))) > 0, UNKNOWN),
         F.lit("none"),
     )
     licenses = F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"), rules))
