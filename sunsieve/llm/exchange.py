@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.arrays import runs
+from sunsieve.llm.arrays import runs, scramble
 from sunsieve.llm.words import map_texts
 from sunsieve.session import shuffle_partitions
 
@@ -29,6 +29,7 @@ _DOCS_PER_SAMPLED_DOC = 100
 _MIN_SAMPLED_OCCURRENCES = 8
 _MAX_FREQUENT_KEYS = 1 << 16
 _RESULTS_PER_BATCH = 64
+_RECORDS_PER_PACKING = 1 << 19
 
 
 def bucket_count(texts: DataFrame) -> int:
@@ -70,7 +71,7 @@ def pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordBa
     )
 
 
-def _unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
+def _unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     parts = []
     for mask, content in zip(rows["planes"].to_pylist(), rows["records"].to_pylist()):
         used = np.frombuffer(mask, bool)
@@ -94,6 +95,47 @@ def per_bucket(
     return packed.groupBy("bucket").applyInArrow(apply, schema)
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with equal keys, whichever batches they came in."""
+
+    def pieces() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, length in zip(*runs(*columns)):
+                yield [column[start] for column in columns], batch.slice(start, length)
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
+def back_to_documents(
+    packed: DataFrame,
+    layout: np.dtype,
+    function: Callable[[np.ndarray], np.ndarray],
+    n_buckets: int,
+) -> DataFrame:
+    """Shuffle ``PACKED`` rows, and pack what ``function`` makes of each bucket by its ``doc_id``.
+
+    The answers of several buckets are packed together, or there would be a row per pair of buckets.
+    """
+
+    def by_document(answers: list[np.ndarray]) -> pa.RecordBatch:
+        records = np.concatenate(answers)
+        return pack(records, scramble(records["doc_id"]), n_buckets)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = []
+        for rows in _groups(batches, ["bucket"]):
+            answers.append(function(_unpack(rows, layout)))
+            if sum(map(len, answers)) >= _RECORDS_PER_PACKING:
+                yield by_document(answers)
+                answers = []
+        if answers:
+            yield by_document(answers)
+
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(apply, PACKED)
+
+
 def per_group(
     frame: DataFrame,
     keys: Sequence[str],
@@ -105,16 +147,9 @@ def per_group(
     Unlike ``applyInArrow``, this sends many groups to Python at once.
     """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
-            columns = [batch[key].to_numpy() for key in keys]
-            for start, length in zip(*runs(*columns)):
-                yield [column[start] for column in columns], batch.slice(start, length)
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
-        for _, group in groupby(pieces(batches), itemgetter(0)):
-            result = function(pa.concat_batches([piece for _, piece in group]))
+        for result in map(function, _groups(batches, keys)):
             if result is not None:
                 results.append(result)
             if len(results) == _RESULTS_PER_BATCH:

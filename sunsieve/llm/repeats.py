@@ -73,11 +73,8 @@ def _deal(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordB
     return exchange.pack(records, routes, n_buckets)
 
 
-def _to_documents(records: np.ndarray, chosen: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    places = exchange.records_of(
-        _PLACE, start=records["start"][chosen], doc_id=records["doc_id"][chosen]
-    )
-    return exchange.pack(places, scramble(places["doc_id"]), n_buckets)
+def _places(records: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return exchange.records_of(_PLACE, **{name: records[name][chosen] for name in _PLACE.names})
 
 
 def _spans_around(places: DataFrame, before: int, length: int) -> DataFrame:
@@ -122,11 +119,11 @@ def _probe_anchors(texts: DataFrame, window: int, n_buckets: int) -> DataFrame:
         )
         return _deal(probes, hashes >> np.uint64(32), n_buckets)
 
-    hits = exchange.per_bucket(
+    hits = exchange.back_to_documents(
         map_texts(texts, deal_probes, exchange.PACKED),
         _PROBE,
-        lambda probes: _to_documents(probes, _hits(probes, block), n_buckets),
-        exchange.PACKED,
+        lambda probes: _places(probes, _hits(probes, block)),
+        n_buckets,
     )
     return _spans_around(hits, before=block - 1, length=block)
 
@@ -162,11 +159,11 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     n_buckets = exchange.bucket_count(texts)
     hits = _probe_anchors(texts, window, n_buckets)
     hit_texts = join_lookup(texts, hits, ["doc_id"], spread_by="doc_id")
-    repeated = exchange.per_bucket(
+    repeated = exchange.back_to_documents(
         map_texts(hit_texts, lambda batch: _extend_hits(batch, window, n_buckets), exchange.PACKED),
         _WINDOW,
-        lambda windows: _to_documents(windows, _repeats(windows), n_buckets),
-        exchange.PACKED,
+        lambda windows: _places(windows, _repeats(windows)),
+        n_buckets,
     )
     return _spans_around(repeated, before=0, length=window)
 

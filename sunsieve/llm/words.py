@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import ranks_within, runs
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
+# A word is a run of anything but ASCII white space, which is all that Java counts as such.
+WORD = r"\S+"
+SPACE = r"\s"
 # Tasks work through their texts in pieces of about this size, which bounds their memory.
 PIECE_BYTES = 2 << 20
 
