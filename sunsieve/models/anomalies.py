@@ -2,8 +2,9 @@
 
 Each plant gets a multivariate normal model, and each value is compared with what the other values
 of its reading predict. The model is refitted without the values it finds odd, so that marker
-values in the history do not widen it. Readings are packed into blocks of bounded size; tasks turn
-blocks into moments, and Spark adds those up.
+values in the history do not widen it. A short history is judged too, only more leniently: the
+fewer the values, the wider the spread and the weaker the correlations. Readings are packed into
+blocks of bounded size; tasks turn blocks into moments, and Spark adds those up.
 """
 
 from typing import NamedTuple
@@ -18,16 +19,26 @@ from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize
 
 FLAG_DEVIATIONS = 6.0
-MIN_VALUES = 50
 _TRIM_DEVIATIONS = 4.0
 _FITS = 3
 _BLOCK_READINGS = 2000
 # No combination of standardised sensors is trusted to vary less than this.
 _MIN_VARIANCE = 1e-3
+# With this many values beyond the first, a spread is doubled and a correlation about halved.
+_DOUBT_VALUES = 5
+
+
+def _spread(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(variance, (1e-3 * (1 + abs(mean))) ** 2))
+
+
+def _leniency(counts: np.ndarray) -> np.ndarray:
+    """What to widen a spread by that rests on so many values; NaN if they cannot show any."""
+    return 1 + _DOUBT_VALUES / np.where(counts > 1, counts - 1, np.nan)
 
 
 class _Model(NamedTuple):
-    """A plant's normal behaviour; ``spread`` is NaN for a sensor with too few values."""
+    """A plant's normal behaviour; ``spread`` is NaN for a sensor without two values."""
 
     mean: np.ndarray
     spread: np.ndarray
@@ -40,27 +51,43 @@ class _Model(NamedTuple):
         means = sums / np.maximum(counts, 1)
         covariance = products / np.maximum(counts, 1) - means * means.T
         mean = np.diag(means)
-        spread = np.sqrt(np.maximum(np.diag(covariance), (1e-3 * (1 + abs(mean))) ** 2))
+        spread = _spread(mean, np.diag(covariance))
         correlation = np.clip(covariance / np.outer(spread, spread), -1, 1)
+        correlation *= counts / (counts + _DOUBT_VALUES)
         np.fill_diagonal(correlation, 1)
         variances, axes = np.linalg.eigh(correlation)
         # Gaps make the estimate inconsistent; its most negative variance measures by how much.
         floor = max(_MIN_VARIANCE, -variances.min())
         repaired = (axes * np.maximum(variances, floor)) @ axes.T
-        return cls(mean, np.where(np.diag(counts) >= MIN_VALUES, spread, np.nan), repaired)
+        return cls(mean, spread * _leniency(np.diag(counts)), repaired)
 
     def judge(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the rest of its row predicts for each value, and how many deviations it is off."""
+        """What the rest of its row predicts for each value, and how many deviations it is off.
+
+        A row's gaps are taken out of the precision matrix by a Schur complement, in one batched
+        solve for all rows with equally many.
+        """
         standard = (values - self.mean) / self.spread
-        expected, deviations = values.copy(), np.zeros_like(values)
-        patterns, pattern_of_row = np.unique(~np.isnan(standard), axis=0, return_inverse=True)
-        for number, present in enumerate(patterns):
-            cells = np.ix_(pattern_of_row.ravel() == number, present)
-            precision = np.linalg.inv(self.correlation[np.ix_(present, present)])
-            residuals = standard[cells] @ precision / np.diag(precision)
-            expected[cells] -= residuals * self.spread[present]
-            deviations[cells] = abs(residuals) * np.sqrt(np.diag(precision))
-        return expected, deviations
+        missing, precision = np.isnan(standard), np.linalg.inv(self.correlation)
+        pulls = np.nan_to_num(standard) @ precision
+        weights = np.tile(np.diag(precision), (len(values), 1))
+        n_gaps = missing.sum(axis=1)
+        for count in np.unique(n_gaps[n_gaps > 0]):
+            rows = np.flatnonzero(n_gaps == count)
+            gaps = np.nonzero(missing[rows])[1].reshape(-1, count)
+            solved = np.linalg.solve(precision[gaps[:, :, None], gaps[:, None]], precision[gaps])
+            weights[rows] -= np.einsum("rgs,rgs->rs", precision[gaps], solved)
+            pulls[rows] -= np.einsum("rg,rgs->rs", pulls[rows[:, None], gaps], solved)
+        pulls[missing], weights[missing] = 0, 1
+        return values - pulls / weights * self.spread, abs(pulls) / np.sqrt(weights)
+
+
+def _stands_out(values: np.ndarray) -> np.ndarray:
+    """Whether each value is far from its sensor's others, as it may not be from all of a few."""
+    others = (~np.isnan(values)).sum(axis=0) - 1
+    mean = (np.nansum(values, axis=0) - values) / np.maximum(others, 1)
+    variance = (np.nansum(values**2, axis=0) - values**2) / np.maximum(others, 1) - mean**2
+    return abs(values - mean) > FLAG_DEVIATIONS * _spread(mean, variance) * _leniency(others)
 
 
 def _moments(values: np.ndarray) -> np.ndarray:
@@ -77,9 +104,8 @@ def _unpack(blocks: pa.Array, widths: pa.Array, moments: pa.Array):
 def _trimmed_moments(blocks: pa.Array, widths: pa.Array, moments: pa.Array) -> pa.Array:
     results = []
     for values, model in _unpack(blocks, widths, moments):
-        if model:
-            values = values[model.judge(values)[1].max(axis=1) <= _TRIM_DEVIATIONS]
-        results.append(_moments(values))
+        odd = model.judge(values)[1] > _TRIM_DEVIATIONS if model else _stands_out(values)
+        results.append(_moments(values[~odd.any(axis=1)]))
     return pa.array(results, pa.list_(pa.float64()))
 
 

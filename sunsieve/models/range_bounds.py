@@ -3,7 +3,8 @@
 One scan per clipping would read the history twenty times. Instead a scan condenses each group of
 values into a bounded histogram with exact moments, and the clipping is repeated on that for as
 long as no cut runs through a bucket. Only groups where one does are scanned again, between the
-cuts reached so far, so the result is that of clipping the values themselves.
+cuts reached so far, so the result is that of clipping the values themselves. A later scan measures
+from the lower cut, which also serves groups whose values are too close for doubles to tell apart.
 """
 
 from typing import NamedTuple
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunsieve.functions.numbers import SENSOR_TYPE
 from sunsieve.operators.catalog import SENSOR, sensor_cells
 from sunsieve.operators.severity import Daylight
 from sunsieve.session import materialize_measuring
@@ -23,6 +25,9 @@ TOLERANCE = 1e-6
 BUCKETS = 1 << 14
 
 _GROUP = [*SENSOR, "daytime"]
+_CUT_TYPE = "decimal(30,13)"
+# Doubles are trusted to place a cut if the mean is at most so many times the distance to it.
+_TRUSTED_RATIO = 1e9
 
 
 class _Progress(NamedTuple):
@@ -30,8 +35,8 @@ class _Progress(NamedTuple):
 
     settled: bool
     rounds: int
-    low: float
-    high: float
+    low: float | None
+    high: float | None
     first: int
     last: int
 
@@ -52,14 +57,17 @@ def _clip(
         mean = (weights * means[kept]).sum()
         variance = (weights * (variances[kept] + (means[kept] - mean) ** 2)).sum()
         reach = DEVIATIONS * np.sqrt(variance) + TOLERANCE
-        low, high = max(mean - reach, least[start]), min(mean + reach, greatest[stop - 1])
-        if (low, high) == (least[start], greatest[stop - 1]):
+        width = greatest[stop - 1] - least[start] + 4 * np.spacing(abs(mean))
+        if abs(mean) > _TRUSTED_RATIO * reach and width > TOLERANCE:
+            return _Progress(False, clippings, None, None, start, stop - 1)
+        low, high = mean - reach, mean + reach
+        if low <= least[start] and greatest[stop - 1] <= high:
             break
         clippings += 1
         start, stop = greatest.searchsorted(low, "left"), least.searchsorted(high, "right")
         if least[start] < low or greatest[stop - 1] > high:
             return _Progress(False, clippings, low, high, start, stop - 1)
-    return _Progress(True, clippings, least[start], greatest[stop - 1], start, stop - 1)
+    return _Progress(True, clippings, None, None, start, stop - 1)
 
 
 def _clip_histograms(histograms: pa.Array, clippings: pa.Array) -> pa.Array:
@@ -69,16 +77,22 @@ def _clip_histograms(histograms: pa.Array, clippings: pa.Array) -> pa.Array:
         _clip(*(column[start:stop] for column in columns), done)
         for start, stop, done in zip([0, *ends], ends, clippings.to_pylist())
     ]
-    return pa.StructArray.from_arrays([pa.array(it) for it in zip(*progress)], _Progress._fields)
+    kinds = (pa.bool_(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
+    return pa.array(progress, pa.struct(zip(_Progress._fields, kinds)))
 
 
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
 
+def _offset(value: Column) -> Column:
+    """How far a value lies above its group's ``anchor``, subtracted before any rounding."""
+    return (value - F.col("anchor")).cast("double")
+
+
 def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
     """Build each group's histogram and clip it as far as that goes."""
-    number = F.col("value").cast("double")
+    number = _offset(F.col("value"))
     summary = F.struct(
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
@@ -86,7 +100,7 @@ def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
         F.avg(number).alias("mean"),
         F.var_pop(number).alias("variance"),
     )
-    state = [*_GROUP, "rounds", "value_count"]
+    state = [*_GROUP, "rounds", "value_count", "anchor"]
     histograms = (
         cells.groupBy(*state, bucket)
         .agg(summary.alias("bucket"))
@@ -98,8 +112,14 @@ def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
         "settled boolean, rounds bigint, low double, high double, first bigint, last bigint",
     )
     buckets = F.col("buckets")
-    as_numbers = buckets.cast(
-        "array<struct<a: double, b: double, c: bigint, d: double, e: double>>"
+    as_numbers = F.transform(
+        buckets,
+        lambda it: F.struct(
+            _offset(it["least"]), _offset(it["greatest"]), it["count"], it["mean"], it["variance"]
+        ),
+    )
+    low, high = (
+        F.col("anchor") + F.col("progress")[cut].try_cast(_CUT_TYPE) for cut in ("low", "high")
     )
     first, last = F.col("progress.first").cast("int"), F.col("progress.last").cast("int")
     return histograms.withColumn("progress", clip(as_numbers, "rounds")).select(
@@ -107,11 +127,9 @@ def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
         F.coalesce("value_count", _total(buckets["count"])).alias("value_count"),
         _total(F.slice(buckets["count"], first + 1, last - first + 1)).alias("kept_count"),
         F.col("progress.rounds").cast("int").alias("rounds"),
-        buckets[first]["least"].alias("suggested_min"),
-        buckets[last]["greatest"].alias("suggested_max"),
+        F.greatest(buckets[first]["least"], low).cast(SENSOR_TYPE).alias("suggested_min"),
+        F.least(buckets[last]["greatest"], high).cast(SENSOR_TYPE).alias("suggested_max"),
         "progress.settled",
-        "progress.low",
-        "progress.high",
     )
 
 
@@ -120,11 +138,12 @@ def suggest_bounds(
 ) -> DataFrame:
     """Per sensor, by day and by night, the extremes of the values that survive the clipping."""
     number, by_day = F.col("value").cast("double"), daylight.by_clock(F.col("ts"))
-    low, high = F.col("low"), F.col("high")
+    low, high = F.col("suggested_min"), F.col("suggested_max")
     cells = (
         sensor_cells(readings.withColumn("daytime", by_day), catalog.select(*SENSOR))
         .where(F.col("value").isNotNull())
         .withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("bigint")})
+        .withColumn("anchor", F.lit(0))
     )
     # Until a group's range is known, buckets widen with the magnitude of the value.
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * buckets)
@@ -133,11 +152,12 @@ def suggest_bounds(
         groups, open_groups = materialize_measuring(
             _scan(cells, bucket), F.count_if(~F.col("settled"))
         )
-        settled = groups.where("settled").drop("settled", "low", "high")
+        settled = groups.where("settled").drop("settled")
         finished = settled if finished is None else finished.unionByName(settled)
         if not open_groups:
             return finished
-        cells = sensor_cells(readings, groups.where(~F.col("settled"))).where(
-            (F.col("daytime") == by_day) & number.between(low, high)
+        unsettled = groups.where(~F.col("settled")).withColumn("anchor", low)
+        cells = sensor_cells(readings, unsettled).where(
+            (F.col("daytime") == by_day) & F.col("value").between(low, high)
         )
-        bucket = F.floor(F.try_divide(number - low, high - low) * buckets)
+        bucket = F.floor(F.try_divide(_offset(F.col("value")), _offset(high)) * buckets)

@@ -9,6 +9,7 @@ from statistics import mean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sunsieve.models import anomalies, range_bounds, sketches, sky
 from sunsieve.models.daylight import DaylightModel
@@ -62,6 +63,14 @@ def test_bounds(tables):
     assert_bounds(tables["raw_readings"], tables["sensor_catalog"])
 
 
+def test_bounds_of_values_too_close_for_doubles(spark):
+    rows = [("1000000000000.00001", "-1234567890123.00001")] * 100
+    rows += [("1000000000000.00005", "-1234567890123.00005"), (None, -(9 * 10**12))]
+    readings = series(spark, rows, timedelta(seconds=1))
+    expected = assert_bounds(readings, table(spark, "sensor_catalog", *CATALOG))
+    assert [row[4:6] for row in expected] == [(100, 1), (100, 2)]
+
+
 def test_bounds_stay_exact_when_cuts_split_buckets_and_stop_after_twenty(spark):
     random = Random(0)
     rows = [(round(random.paretovariate(1.5), 9), 0) for _ in range(300)]
@@ -205,3 +214,27 @@ def test_anomalies_are_the_planted_ones(spark):
         (10, "s3", pytest.approx(47, abs=1)),
         (20, "s4", pytest.approx(1, abs=0.2)),
     ]
+
+
+@pytest.mark.parametrize("n_readings", [6, 20, 49])
+def test_a_fault_is_flagged_in_a_short_history(spark, n_readings):
+    random = Random(n_readings)
+    rows = [[random.randrange(1000), random.randrange(15, 30)] for _ in range(n_readings)]
+    rows[3][1] = -999
+    found = anomalies.find_anomalies(series(spark, rows), table(spark, "sensor_catalog", *CATALOG))
+    assert rows_of(found, "reading_id", "sensor_pos") == [(3, 2)]
+
+
+def test_spikes_in_the_sample_fleet_are_found_and_little_else(spark, sample_fleet, tmp_path):
+    tables = open_tables(spark, sample_fleet)
+    is_planted = (F.xxhash64("reading_id") % 200 == 0) & F.get("sensor_values", 0).isNotNull()
+    # Made-up spikes in the first sensor.
+    spike = is_planted.cast("int") * 50_000
+    spiked = F.transform("sensor_values", lambda value, n: value + (n == 0).cast("int") * spike)
+    readings = tables["validated_readings"]
+    faulty = readings.withColumn("sensor_values", spiked).to(readings.schema)
+    faulty.write.parquet(f"{tmp_path}/raw_readings.parquet")
+    tables["sensor_catalog"].write.parquet(f"{tmp_path}/sensor_catalog.parquet")
+    found = set(rows_of(tuning.learn_sensor_anomalies(spark, str(tmp_path)), "reading_id"))
+    assert set() < set(rows_of(readings.where(is_planted), "reading_id")) <= found
+    assert len(found) < 0.1 * readings.count()
