@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from sunsieve import queries
+from sunsieve.operators.catalog import plant_folders
 from sunsieve.operators.validation import Policy
 from sunsieve.plans import archiving, fleet, loading, reporting, syncing, validating
 from sunsieve.session import build_session
@@ -40,12 +41,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _landing(warehouse: Warehouse, given: argparse.Namespace) -> LandingFolders:
-    return LandingFolders(warehouse.spark, given.landing)
+    codes = plant_folders(warehouse.tables["plants"])
+    return LandingFolders(warehouse.spark, given.landing, codes=codes, nested=given.nested)
 
 
 def _options(given: argparse.Namespace) -> fleet.RunOptions:
     policy = Policy(blanket_waivers=given.blanket_waivers)
-    return fleet.RunOptions(given.min_rows, policy, getattr(given, "purge", False))
+    return fleet.RunOptions(given.min_rows, policy, getattr(given, "purge", False), given.settings)
 
 
 def _adopt(warehouse: Warehouse, given: argparse.Namespace) -> None:
@@ -54,11 +56,11 @@ def _adopt(warehouse: Warehouse, given: argparse.Namespace) -> None:
 
 
 def _settings(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
-    """Read the plant list, and each plant's rule file, ledger and form export."""
+    """Read the plant list, and each plant's rule file, ledger and form export; sync them."""
     read = warehouse.apply(
         syncing.import_settings, given.as_of, given.plant_list, given.plants_root
     )
-    return read["plants"].select("plant_id", "plant_code", "plant_name", "outcome")
+    return read["listed"].select("plant_id", "plant_code", "plant_name", "outcome")
 
 
 def _onboard(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
@@ -78,7 +80,7 @@ def _cycle(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
 
 
 def _watch(warehouse: Warehouse, given: argparse.Namespace) -> None:
-    """Load and validate files as a stream."""
+    """Sync, load, deduplicate and validate as files arrive; the next run reports on them."""
     runner = StreamRunner(warehouse, interval=given.every)
     watch_folders(runner, _landing(warehouse, given), _options(given))
 
@@ -100,7 +102,7 @@ def _archive(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
 
 
 def _restore(warehouse: Warehouse, given: argparse.Namespace) -> None:
-    """Start a warehouse from an archived snapshot."""
+    """Put back the rows of an archived snapshot, into this warehouse or a new one."""
     warehouse.apply(archiving.restore_snapshot, given.as_of, given.snapshot)
 
 
@@ -128,7 +130,7 @@ _ARGUMENTS = {
     "snapshot": {"help": "one plant's snapshot folder, or its parent for the whole fleet"},
     "plant_list": {"help": "the JSON file that lists the plants"},
     "plants_root": {"help": "the folder with a subfolder of settings for each plant code"},
-    "landing": {"help": "the folder with a subfolder of CSV exports for each plant id"},
+    "landing": {"help": "the folder with a subfolder of CSV exports for each plant code"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--as-of": {
         "type": datetime.fromisoformat,
@@ -140,15 +142,20 @@ _ARGUMENTS = {
         "action": "store_true",
         "help": "let exclusions without variables waive every sensor",
     },
+    "--nested": {
+        "action": "store_true",
+        "help": "read exports from <code>/input, and write reports to <code>/output",
+    },
+    "--settings": {"help": "read rule files and form exports anew from this folder first"},
     "--purge": {"action": "store_true", "help": "purge excluded periods after validating"},
     "--every": {"help": 'keep watching at this interval, such as "1 minute"'},
 }
-_VALIDATING = ("landing", "--min-rows", "--blanket-waivers")
+_VALIDATING = ("landing", "--nested", "--settings", "--min-rows", "--blanket-waivers")
 _DATED = ("--as-of", "--output")
 _COMMANDS = {
     "adopt": (_adopt, "export"),
     "settings": (_settings, "plant_list", "plants_root", *_DATED),
-    "onboard": (_onboard, "landing", *_DATED),
+    "onboard": (_onboard, "landing", "--nested", *_DATED),
     "run": (_run, *_VALIDATING, "--purge", *_DATED),
     "cycle": (_cycle, *_VALIDATING, "--purge", *_DATED),
     "watch": (_watch, *_VALIDATING, "--every"),
@@ -190,3 +197,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(given.output)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
+        logger.info("At most %d rows are shown; --output FOLDER stores them all", _SHOWN_ROWS)

@@ -26,6 +26,12 @@ def plant_code() -> Column:
     return F.coalesce(_given_code(), plant_slug(_plant_name()))
 
 
+def plant_folders(plants: DataFrame) -> DataFrame:
+    """The ``folder`` of each plant whose code can name one on any file system."""
+    named = plants.select("plant_id", plant_code().alias("folder"))
+    return named.where(F.col("folder").rlike(r"\A[A-Za-z0-9_-]+\z"))
+
+
 def plant_registry(plants: DataFrame) -> DataFrame:
     """The plants with their defaults: a name, a code derived from it, and no recipients."""
     return plants.select(

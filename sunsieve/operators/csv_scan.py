@@ -1,15 +1,18 @@
 """Reading CSV files of mixed encodings and separators in one job."""
 
 import codecs
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.functions.fields import count_of, split_fields
 from sunsieve.operators.skew import Lookup
+from sunsieve.session import materialize_measuring
 from sunsieve.sources.landing import LATIN_1, Landing
 
 UTF_8 = "UTF-8"
+_TASK_BYTES = 64 << 20
 
 
 def csv_files(listing: DataFrame) -> DataFrame:
@@ -47,6 +50,7 @@ def _outline_blocks(blocks: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "readable": F.col("content").isNotNull(),
+                "checksum": F.xxhash64("content"),
                 "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
                 "has_bom": _starts_with_bom(),
                 "line_ends": count_of(text, "\n"),
@@ -96,13 +100,16 @@ class CsvScan:
 
     A file is UTF-8 if all its bytes allow it, else Latin-1. Its header is its first non-blank
     line, and its separator is a comma only if the header holds more commas than semicolons.
+    Only an outline of each block is kept. Its lines are read from the source when they are needed,
+    and a checksum shows whether they are still the same.
     """
 
     def __init__(self, landing: Landing, files: DataFrame):
-        blocks = landing.blocks(files)
-        self._listed = files.columns
-        self._contents = blocks.select("file_id", "block_no", "content")
-        self._contexts = Lookup(_block_contexts(blocks))
+        files, total_bytes = materialize_measuring(files, F.sum("size_bytes"))
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, math.ceil((total_bytes or 0) / _TASK_BYTES))
+        self._landing, self._listed = landing, files.columns
+        self._contexts = Lookup(_block_contexts(landing.blocks(files, self._tasks)))
 
     def files(self) -> DataFrame:
         """The listing, with each file's dialect and its ``header`` fields, null if it has none."""
@@ -117,18 +124,22 @@ class CsvScan:
     def rows(self, only: DataFrame | None = None) -> DataFrame:
         """The listing repeated for each non-blank line after a header: ``line_no``, ``cells``.
 
-        ``only`` narrows the files by ``file_id`` and adds its other columns to their rows.
+        ``only`` narrows the files by ``file_id`` and adds its other columns to their rows. A block
+        that has changed since it was outlined gives one row with null cells.
         """
         contexts, added = self._contexts, []
         if only is not None:
             contexts = Lookup(contexts.rows.drop("header").join(only, "file_id"))
             added = only.drop("file_id").columns
-        lines = F.posexplode(_lines(_decoded(_text_bytes()))).alias("offset", "line")
-        cells = split_fields(F.col("line"), F.col("separator"))
+        intact = F.xxhash64("content") == F.col("checksum")
+        lines = F.when(intact, _lines(_decoded(_text_bytes()))).otherwise(F.array(F.lit(None)))
+        line = F.col("line")
+        is_data = (F.col("line_no") > F.col("header_line_no")) & line.rlike(r"\S")
+        cells = split_fields(line, F.col("separator"))
         return (
-            contexts.join(self._contents, ["file_id", "block_no"], spread_by="block_no")
-            .select("*", lines)
+            self._landing.reread(contexts, self._tasks)
+            .select("*", F.posexplode(lines).alias("offset", "line"))
             .withColumn("line_no", F.col("lines_before") + F.col("offset") + 1)
-            .where((F.col("line_no") > F.col("header_line_no")) & F.col("line").rlike(r"\S"))
+            .where(line.isNull() | is_data)
             .select(*self._listed, *added, "line_no", cells.alias("cells"))
         )

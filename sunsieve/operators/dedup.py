@@ -1,13 +1,20 @@
 """Readings sent more than once. Of those sharing plant and time, the first one loaded stands."""
 
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import sensor_cells
 from sunsieve.operators.periods import PLANT_DAY, with_day
-from sunsieve.operators.skew import Lookup, join_lookup
+from sunsieve.operators.skew import Lookup
 
 PLANT_TIME = ["plant_id", "ts"]
+# A filter on more stretches of time than this bridges the shortest gaps between them.
+_MAX_STRETCHES = 32
 
 
 def _repeats(readings: DataFrame, *aggregates: Column) -> Lookup:
@@ -24,16 +31,31 @@ def repeated_times(readings: DataFrame, *aggregates: Column) -> Lookup:
     return _repeats(readings, F.min("reading_id").alias("kept_id"), *aggregates)
 
 
+def with_ts_date(readings: DataFrame) -> DataFrame:
+    """Set the column by which scans of stored readings skip files."""
+    return readings.withColumn("ts_date", F.col("ts").cast("date"))
+
+
+def _around(days: list[date]) -> Column:
+    """A test that reaches the Parquet statistics, and that readings of these sorted days pass."""
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    ends = sorted([*days[:1], *(day for gap in widest for day in gap), *days[-1:]])
+    bounds = [F.lit(day.isoformat()).cast("date") for day in ends]
+    stretches = map(F.col("ts_date").between, bounds[::2], bounds[1::2])
+    return reduce(or_, stretches, F.col("ts_date").isNull())
+
+
 def on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored readings that the arrivals could repeat.
 
-    The arrivals' time span lets the scan skip files, and their days keep the rest out of the
-    shuffle.
+    The arrivals' dates, which the calendar bounds, let the scan skip the files of other days, even
+    if one clock is decades off. Each plant's own days keep the rest out of the shuffle.
     """
-    span = arrivals.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
-    in_span = stored.where(F.col("ts").between(*(F.lit(end).cast("timestamp_ntz") for end in span)))
-    days = with_day(arrivals).select(*PLANT_DAY).distinct()
-    return join_lookup(with_day(in_span), days, PLANT_DAY, "left_semi").drop("day")
+    days = Lookup(with_day(arrivals).select(*PLANT_DAY).distinct())
+    dates = days.rows.agg(F.sort_array(F.collect_set("day"))).first()[0]
+    nearby = with_day(stored.where(_around(dates)))
+    return days.join(nearby, PLANT_DAY, "left_semi").drop("day")
 
 
 def with_kept_id(arrivals: DataFrame, stored: DataFrame) -> DataFrame:

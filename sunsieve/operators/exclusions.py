@@ -2,67 +2,62 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import ratio, whole_quotient
 from sunsieve.functions.times import micros_between, midnight, moment
 from sunsieve.operators.catalog import for_each_plant
-from sunsieve.operators.periods import in_window, join_periods, merge_periods, with_windows
+from sunsieve.operators.periods import join_periods, merge_periods, with_cover
+from sunsieve.operators.skew import join_lookup
+from sunsieve.session import materialize
 
 IN_FORCE = 0
 PROTECTED = "PROTECTED"
 TO_DELETE = "TO_DELETE"
 
+_FACT = ["reading_id", "plant_id", "ts"]
+
 
 def in_force(exclusions: DataFrame) -> DataFrame:
     """The exclusions that have not been withdrawn."""
     return exclusions.where(F.col("flag") == IN_FORCE)
 
 
-def _purging(exclusions: DataFrame) -> DataFrame:
-    marks_period = F.trim("exclusion_type").ilike("exclusi%n de periodo marcado")
-    return in_force(exclusions).where(marks_period).withColumn("label", F.lit(TO_DELETE))
-
-
-def _accepting(exclusions: DataFrame) -> DataFrame:
-    accepts = F.col("exclusion_type").ilike("%aceptaci%n%")
-    return exclusions.where(accepts).withColumn("label", F.lit(PROTECTED))
-
-
 def purge_outcomes(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
     """One row per reading and marked period in force that covers it.
 
     The ``outcome`` is ``PROTECTED`` if any acceptance covers the reading too, even a withdrawn
     one, and otherwise ``TO_DELETE``.
     """
-    readings = with_windows(validated, _accepting(exclusions))
-    periods = _purging(exclusions).select("plant_id", "exclusion_id", "start_ts", "end_ts")
-    outcome = F.when(in_window(PROTECTED), PROTECTED).otherwise(TO_DELETE)
-    return join_periods(readings, periods).select(
+    kind = F.col("exclusion_type")
+    marked = in_force(exclusions).where(F.trim(kind).ilike("exclusi%n de periodo marcado"))
+    periods = marked.select("plant_id", "exclusion_id", "start_ts", "end_ts")
+    hits = materialize(join_periods(validated.select(*_FACT), periods))
+    outcome = F.when(F.col("covered"), PROTECTED).otherwise(TO_DELETE)
+    return with_cover(hits, exclusions.where(kind.ilike("%aceptaci%n%"))).select(
         "reading_id", "exclusion_id", "plant_id", "ts", outcome.alias("outcome")
     )
 
 
-def survive_purge(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The readings that ``purge_outcomes`` does not mark ``TO_DELETE``."""
-    periods = _purging(exclusions).unionByName(_accepting(exclusions))
-    return (
-        with_windows(validated, periods)
-        .where(~in_window(TO_DELETE) | in_window(PROTECTED))
-        .select(*validated.columns)
-    )
+def without_purged(readings: DataFrame, removals: DataFrame) -> DataFrame:
+    """The readings whose ``reading_id`` is not among the removals."""
+    ids = removals.select("reading_id")
+    return join_lookup(readings, ids, ["reading_id"], "left_anti").select(*readings.columns)
 
 
-def _disjoint_periods(exclusions: DataFrame, *aggregates: Column) -> DataFrame:
-    return merge_periods(in_force(exclusions), ["plant_id"], *aggregates, tiebreak=["exclusion_id"])
+def survive_purge(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The readings that ``purge_outcomes`` does not mark ``TO_DELETE``."""
+    removals = purge_outcomes(validated, exclusions).where(F.col("outcome") == TO_DELETE)
+    return without_purged(validated, removals)
 
 
 def merged_periods(exclusions: DataFrame, readings: DataFrame) -> DataFrame:
     """The exclusions in force as disjoint periods, with their length and the times they cover."""
-    periods = _disjoint_periods(exclusions, F.count("*").alias("exclusion_count"))
+    members = F.count("*").alias("exclusion_count")
+    periods = merge_periods(in_force(exclusions), ["plant_id"], members, tiebreak=["exclusion_id"])
     covered = (
-        join_periods(readings, periods.drop("exclusion_count"))
+        join_periods(readings.select(*_FACT), periods.drop("exclusion_count"))
         .groupBy("plant_id", "start_ts")
         .agg(F.count_distinct("ts").alias("covered_times"))
     )
@@ -79,7 +74,8 @@ def excluded_minutes(
 ) -> DataFrame:
     """Per plant, the time in exclusions in force, counted by distinct reading times."""
     counts = (
-        join_periods(readings, _disjoint_periods(exclusions))
+        with_cover(readings.select(*_FACT), in_force(exclusions))
+        .where("covered")
         .groupBy("plant_id")
         .agg((F.count_distinct("ts") * minutes_per_sample).alias("excluded_minutes"))
     )

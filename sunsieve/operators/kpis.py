@@ -90,16 +90,16 @@ def violations_by_column(violations: DataFrame, as_of: datetime) -> DataFrame:
     return bars.withColumn("bar_no", F.row_number().over(chart))
 
 
-def daytime_shares(violations: DataFrame, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """Each sensor's share of today's daytime violations of a severity.
+def daytime_shares(violations: DataFrame, as_of: datetime) -> DataFrame:
+    """Each sensor's share of today's daytime violations of a severity, from ``timed`` ones.
 
     Lone violations are left out, and so is a chart that would then show a single sensor.
     """
-    daytime = readings.where(time_of_day(F.col("ts")).between(*CHART_HOURS))
+    daytime = violations.where(time_of_day(F.col("ts")).between(*CHART_HOURS))
     chart = Window.partitionBy("plant_id", "severity")
     share = ratio(F.col("violations") * 100, F.sum("violations").over(chart), "decimal(4,1)")
     return (
-        _count_by_sensor(timed(logged_today(violations, as_of), daytime))
+        _count_by_sensor(logged_today(daytime, as_of))
         .where(F.col("violations") > 1)
         .withColumns({"share_pct": share, "sensors": F.count("*").over(chart)})
         .where(F.col("sensors") > 1)

@@ -25,7 +25,7 @@ def accepted_names(verdicts: DataFrame) -> DataFrame:
 def new_files(listing: DataFrame, known_names: DataFrame) -> DataFrame:
     """The listed CSV files whose name their plant does not know, whatever they contain."""
     return (
-        csv_files(listing)
+        csv_files(listing.dropna(subset="plant_id"))
         .withColumn("file_name", trim(F.col("file_path")))
         .join(known_names.distinct(), _FILE_NAME, "left_anti")
         .select(*listing.columns)
@@ -42,3 +42,28 @@ def ledger_overview(ledger: DataFrame, added: DataFrame) -> DataFrame:
     """Each name in the ledger once, and whether it ``is_new``: among the ``added`` entries."""
     recent = ledger_names(added).withColumn("is_new", F.lit(True))
     return ledger_names(ledger).distinct().join(recent, _FILE_NAME, "left").fillna(False)
+
+
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One verdict for each file that was tried several times: its acceptance, or else the last."""
+    standing = F.struct(F.col("verdict") == ACCEPTED, "created_at")
+    latest = F.max_by(F.struct("*"), standing).alias("latest")
+    return verdicts.groupBy("plant_id", "file_path").agg(latest).select("latest.*")
+
+
+def stray_folders(listing: DataFrame) -> DataFrame:
+    """Each ``folder`` that no single plant owns, with that ``verdict`` and its ``files``."""
+    strays = listing.select("folder", F.col("folder_verdict").alias("verdict")).dropna()
+    return strays.groupBy("folder", "verdict").agg(F.count("*").alias("files"))
+
+
+def file_routes(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """What became of every file in the folders. One that a load did not take up is ``SKIPPED``."""
+    key = ["plant_id", "file_path"]
+    return listing.join(verdicts.select(*key, "verdict", "clean_rows"), key, "left").select(
+        "folder",
+        "file_path",
+        "plant_id",
+        F.coalesce("folder_verdict", "verdict", F.lit("SKIPPED")).alias("verdict"),
+        F.zeroifnull("clean_rows").alias("loaded_rows"),
+    )

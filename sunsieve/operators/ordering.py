@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sunsieve.operators.skew import has_hot_key
+from sunsieve.operators.skew import hot_keys, reads_little
 from sunsieve.session import materialize, shuffle_partitions
 
 Order = Sequence[str | Column]
@@ -86,11 +86,26 @@ def look_back(
     """Add columns that aggregate the earlier rows of each group of non-null ``keys``.
 
     Each pass maps new column names to aggregates and may use the columns of the passes before
-    it. ``order`` should tell a group's rows apart. If a group is hot, this is done in slices.
-    Hot groups are sought in ``sized_like`` if given, a cheaper frame whose groups are no smaller.
+    it. ``order`` should tell a group's rows apart. Hot groups, and only those, are scanned in
+    slices. They are sought in ``sized_like`` if given, a cheaper frame whose groups are no smaller.
     """
-    if has_hot_key(frame if sized_like is None else sized_like, keys):
-        return look_back_in_slices(frame, keys, order, *passes)
+    sample = frame if sized_like is None else sized_like
+    hot = None if reads_little(sample) else hot_keys(sample, keys)
+    if hot is None:
+        return look_back_by_group(frame, keys, order, *passes)
+    cold_rows, hot_rows = (
+        frame.join(F.broadcast(hot), list(keys), how).select(*frame.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return look_back_by_group(cold_rows, keys, order, *passes).unionByName(
+        look_back_in_slices(hot_rows, keys, order, *passes)
+    )
+
+
+def look_back_by_group(
+    frame: DataFrame, keys: Sequence[str], order: Order, *passes: Mapping[str, Running]
+) -> DataFrame:
+    """``look_back`` for groups that are known to fit one task."""
     for columns in passes:
         frame = _over(frame, _earlier_rows(keys, order), columns)
     return frame

@@ -66,15 +66,12 @@ def effective_peak_power(
     )
 
 
-def peak_power_per_reading(
+def with_peak_power(
     readings: DataFrame, params: DataFrame, exclusions: DataFrame, ignore_zero: bool = False
 ) -> DataFrame:
-    """For each reading of a plant with a base value, the power when it was measured."""
-    columns = ["reading_id", "plant_id", "ts"]
+    """The readings of plants with a base value, with the power when each was measured."""
     overrides = _overrides(exclusions, ignore_zero)
-    located = with_covering_periods(
-        readings.select(*columns), overrides, ["plant_id"], "reading_id"
-    )
-    return join_lookup(located, _base_power(params)).select(
-        *columns, _power(), "top_rank.exclusion_id"
+    located = with_covering_periods(readings, overrides, ["plant_id"], "reading_id")
+    return join_lookup(located, _base_power(params), sized_like=readings).select(
+        *readings.columns, _power(), "top_rank.exclusion_id"
     )

@@ -1,21 +1,23 @@
 """Matching points in time with periods, without comparing every point to every period.
 
 A period has ``plant_id``, ``start_ts`` and ``end_ts``. It covers both ends, and nothing at all if
-it runs backwards. A fact has ``plant_id`` and ``ts``.
+it runs backwards. A fact has ``plant_id``, ``ts`` and ``reading_id``.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunsieve.functions.times import micros_between, moment
 from sunsieve.operators.ordering import look_back, max_before
-from sunsieve.operators.skew import join_lookup
+from sunsieve.operators.skew import Lookup
 
 PLANT_DAY = ["plant_id", "day"]
-# A period is filed under each day it touches, unless it is longer than this. Those few, such as
-# one that ends in the year 9999, are filed once under their plant.
-_MAX_FILED_DAYS = 62
+# Time is cut into cells of 2 ** scale microseconds: from about a minute to about seventy years.
+_SCALES = (26, 31, 36, 41, 46, 51)
+_CELLS_PER_PERIOD = 32
 
 
 def with_day(facts: DataFrame) -> DataFrame:
@@ -50,51 +52,55 @@ def merge_periods(
     )
 
 
-def _file_by_day(periods: DataFrame) -> DataFrame:
-    """Repeat each period for every ``day`` it touches; a long one comes once, with a null day."""
-    first, last = F.col("start_ts").cast("date"), F.col("end_ts").cast("date")
-    days = F.when(F.datediff(last, first) < _MAX_FILED_DAYS, F.sequence(first, last))
-    return periods.where("start_ts <= end_ts").withColumn("day", F.explode_outer(days))
+def with_cover(
+    facts: DataFrame, periods: DataFrame, keys: Sequence[str] = ("plant_id",)
+) -> DataFrame:
+    """Add ``covered``: whether a period with the same ``keys`` covers the fact.
 
+    Facts and starts are sorted together, and a fact is covered if a period that started before it
+    reaches it. So the work does not depend on how many, long or overlapping the periods are.
+    """
+    starts = periods.select(*keys, F.col("start_ts").alias("ts"), F.col("end_ts").alias("until"))
+    swept = look_back(
+        facts.unionByName(starts.dropna(subset="until"), allowMissingColumns=True),
+        keys,
+        ["ts", F.asc_nulls_first("reading_id")],
+        {"reach": max_before(F.col("until"))},
+    )
+    covered = F.coalesce(F.col("reach") >= F.col("ts"), F.lit(False))
+    return swept.where(F.col("until").isNull()).select(*facts.columns, covered.alias("covered"))
 
-def join_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
-    """One row per reading and period that covers it."""
-    filed = _file_by_day(periods)
-    in_short = join_lookup(with_day(facts), filed.where("day IS NOT NULL"), PLANT_DAY)
-    in_long = join_lookup(facts, filed.where("day IS NULL"))
-    return in_short.unionByName(in_long).where("ts >= start_ts AND ts <= end_ts").drop("day")
 
+def _cell(ts: str, scale: Column | int) -> Column:
+    micros = micros_between(moment(datetime(1970, 1, 1)), F.col(ts))
+    return F.call_function("shiftright", micros, F.lit(scale))
 
-def with_windows(facts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Give each reading the nearby ``windows`` of periods with a ``label``, for ``in_window``.
 
-    A label's periods are merged within each day. The list is therefore bounded by the disjoint
-    stretches that fit into a day, and overlaps never multiply rows.
+def join_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """One row per fact and period that covers it.
+
+    A period is filed under the cells that it touches, at the finest scale at which they are few.
+    A fact looks into its own cell at each scale, where it meets only periods that cover it or end
+    nearby. If the facts must be shuffled, those that nothing covers are dropped first.
     """
-    cell = [*PLANT_DAY, "label"]
-    in_order = Window.partitionBy(*cell).orderBy("start_ts")
-    reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("start_ts") <= reach, None).otherwise(F.col("start_ts"))
-    windows = (
-        _file_by_day(periods)
-        .repartition(*PLANT_DAY)
-        .withColumn("opening", opening)
-        .withColumn("start_ts", F.max("opening").over(in_order))
-        .groupBy(*cell, "start_ts")
-        .agg(F.max("end_ts").alias("end_ts"))
-        .groupBy(*PLANT_DAY)
-        .agg(F.collect_list(F.struct("label", "start_ts", "end_ts")).alias("windows"))
+    scale = F.coalesce(
+        *(
+            F.when(_cell("end_ts", scale) - _cell("start_ts", scale) <= _CELLS_PER_PERIOD, scale)
+            for scale in _SCALES[:-1]
+        ),
+        F.lit(_SCALES[-1]),
     )
-    long = windows.where("day IS NULL").select("plant_id", F.col("windows").alias("long_windows"))
-    near = join_lookup(with_day(facts), windows.where("day IS NOT NULL"), PLANT_DAY, "left")
-    both = F.coalesce(F.concat("windows", "long_windows"), "windows", "long_windows")
-    return join_lookup(near, long, how="left").select(*facts.columns, both.alias("windows"))
-
-
-def in_window(label: Column | str) -> Column:
-    """Whether one of a row's ``windows`` with this label covers its ``ts``."""
-    covered = F.exists(
-        "windows",
-        lambda it: (it["label"] == label) & F.col("ts").between(it["start_ts"], it["end_ts"]),
+    cells = F.sequence(_cell("start_ts", F.col("scale")), _cell("end_ts", F.col("scale")))
+    forward = periods.where("start_ts <= end_ts")
+    filed = Lookup(forward.withColumn("scale", scale).withColumn("cell", F.explode(cells)))
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        at_all_scales = rows.withColumn("scale", F.explode(F.lit(list(_SCALES))))
+        return at_all_scales.withColumn("cell", _cell("ts", F.col("scale")))
+
+    asking = facts if filed.fits_broadcast else with_cover(facts, forward).where("covered")
+    return (
+        filed.join(in_cells(asking), ["plant_id", "scale", "cell"], sized_like=in_cells(facts))
+        .where("ts >= start_ts AND ts <= end_ts")
+        .drop("scale", "cell", "covered")
     )
-    return F.coalesce(covered, F.lit(False))

@@ -46,12 +46,15 @@ def fails(rule_type: Column, config: Column, value: Column) -> Column:
     )
 
 
+def rule_checks(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a reading is held against: each bound rule's sensor, type and settings."""
+    columns = [*SENSOR, "column_name", "rule_id", "rule_type", "rule_config"]
+    return bind_rules(rules, catalog).select(*columns)
+
+
 def rule_failures(readings: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per reading, rule and sensor whose ``value`` fails, before any waiver."""
-    checks = bind_rules(rules, catalog).select(
-        *SENSOR, "column_name", "rule_id", "rule_type", "rule_config"
-    )
-    return sensor_cells(readings, checks).where(
+    return sensor_cells(readings, rule_checks(rules, catalog)).where(
         fails(F.col("rule_type"), F.col("rule_config"), F.col("value"))
     )
 

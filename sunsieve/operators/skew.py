@@ -33,7 +33,8 @@ _ROW_KEEPING_STEPS = {
 }
 
 
-def _min_hot_rows(spark: SparkSession) -> int:
+def min_hot_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task takes without ado."""
     return int(spark.conf.get(HOT_KEY_SETTING, "50000"))
 
 
@@ -65,7 +66,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Their ``salts`` tell into how many such shares they divide. There are fewer of them than
     shuffle partitions. Key sizes are estimated; they only pick a plan, never a result.
     """
-    min_rows = _min_hot_rows(frame.sparkSession)
+    min_rows = min_hot_rows(frame.sparkSession)
     share = min(1.0, _ROWS_SEEN_PER_HOT_KEY / min_rows)
     sizes, (largest, total) = materialize_measuring(
         frame.select(*keys).sample(share, seed=0).groupBy(*keys).count(),
@@ -77,13 +78,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return sizes.select(*keys, F.ceil(F.col("count") / even).alias("salts")).where("salts > 1")
 
 
-def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows for one task; see ``hot_keys``."""
-    return not reads_little(frame) and hot_keys(frame, keys) is not None
-
-
 class Lookup:
-    """The smaller side of a join, computed once and measured unless it only selects from tiny files.
+    """The smaller side of a join: computed once and measured, unless it just selects tiny files.
 
     ``matches`` names a column that tells how many facts each row will meet. If that is known, the
     facts need not be sampled for hot keys.
@@ -136,7 +132,7 @@ class Lookup:
             return hot_keys(facts, on)
         spark, matches = facts.sparkSession, F.col(self._matches)
         largest, total = self.rows.agg(F.max(matches), F.sum(matches)).fillna(0).first()
-        even = max(_min_hot_rows(spark), total / shuffle_partitions(spark))
+        even = max(min_hot_rows(spark), total / shuffle_partitions(spark))
         hot = self.rows.where(matches > even).select(*on, F.ceil(matches / even).alias("salts"))
         return hot if largest > even else None
 

@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import infer_catalogs
-from sunsieve.operators.dedup import PLANT_TIME, is_duplicate, on_same_days, repeated_times
+from sunsieve.operators.dedup import (
+    PLANT_TIME,
+    is_duplicate,
+    on_same_days,
+    repeated_times,
+    with_ts_date,
+)
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.operators.inventory import daily_inventory, merge_inventory
-from sunsieve.operators.ledger import accepted_names, ledger_names, new_entries, new_files
+from sunsieve.operators.ledger import (
+    accepted_names,
+    ledger_names,
+    new_entries,
+    new_files,
+    stray_folders,
+)
 from sunsieve.session import side_by_side
 from sunsieve.sources.landing import Landing
 from sunsieve.sources.tables import Tables
@@ -42,12 +54,28 @@ def onboard_plants(step: Step, landing: Landing) -> None:
 def load_files(
     step: Step, landing: Landing, min_rows: int = 0, listing: DataFrame | None = None
 ) -> None:
-    """Store a verdict on each new file, and the rows of the accepted ones as pending readings."""
-    exports = open_exports(step.tables, landing, listing)
-    verdicts = step.append("file_verdicts", step.stamped(exports.verdicts(min_rows)))
-    readings = exports.readings(verdicts, step.last_id("raw_readings"))
-    pending = readings.withColumn("row_status", F.lit("pending"))
-    step.append("pending_readings", step.stamped(pending))
+    """Store a verdict on each new file, and the rows of the accepted ones as pending readings.
+
+    Lines without a time or a value go to ``dropped_lines``, and folders without a single owner to
+    ``folder_errors``. The verdicts also wait in ``unrecorded_verdicts`` for the next recorded run.
+    """
+    listing = landing.files() if listing is None else listing
+
+    def load() -> None:
+        exports = open_exports(step.tables, landing, listing)
+        verdicts = step.append("file_verdicts", step.stamped(exports.verdicts(min_rows)))
+        step.attach("unrecorded_verdicts", "file_verdicts")
+        lines = step.stamped(exports.lines(verdicts, step.last_id("raw_readings")))
+        lines = with_ts_date(lines).withColumn("row_status", F.lit("pending"))
+        step.split(lines, F.col("drop_reason").isNotNull(), "dropped_lines", "pending_readings")
+        step.attach("dropped_lines")
+        step.attach("pending_readings")
+
+    def report_folders() -> None:
+        if "folder" in listing.columns:
+            step.append("folder_errors", step.stamped(stray_folders(listing)))
+
+    side_by_side(step.spark, load, report_folders)
 
 
 def commit_ledger(step: Step) -> None:
@@ -62,9 +90,9 @@ def count_loaded_days(step: Step, readings: DataFrame) -> None:
     step.merge_by_month("load_control", daily_inventory(readings), "inventory_date", merge)
 
 
-def update_inventory(step: Step) -> None:
-    """Count the pending readings into the inventory, each once however long it stays pending."""
-    readings = step.tables["pending_readings"]
+def update_inventory(step: Step, pending: DataFrame | None = None) -> None:
+    """Count the ``pending`` readings into the inventory, each once however long it stays so."""
+    readings = step.tables["pending_readings"] if pending is None else pending
     if _INVENTORY_MARK in step.marks:
         readings = readings.where(F.col("reading_id") > step.marks[_INVENTORY_MARK])
     count_loaded_days(step, readings)
@@ -74,9 +102,9 @@ def update_inventory(step: Step) -> None:
 def quarantine_duplicates(step: Step) -> None:
     """Move every repeat of a plant's time to the quarantine.
 
-    Only the days with readings added since the last time are searched, and the checked readings
-    are rewritten only if they hold a repeat, which adopted or streamed ones may. Nothing is
-    published unless the readings removed are as many as those quarantined.
+    Only the days with readings added since the last time are searched. The queue is rewritten only
+    if something repeats, and the checked readings only if they hold a repeat, which adopted ones
+    may. Nothing is published unless the readings removed are as many as those quarantined.
     """
     tables = step.tables
     suspects = tables["raw_readings"]
@@ -86,7 +114,11 @@ def quarantine_duplicates(step: Step) -> None:
     step.marks[_DEDUP_MARK] = step.last_id("raw_readings")
     last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
     repeats = repeated_times(suspects, last_checked.alias("last_checked"))
-    queue_only = repeats.rows.where(F.col("last_checked") > F.col("kept_id")).isEmpty()
+    checked_stay = F.coalesce(F.col("last_checked") <= F.col("kept_id"), F.lit(True))
+    n_repeats, queue_only = repeats.rows.agg(F.count("*"), F.every(checked_stay)).first()
+    if not n_repeats:
+        step.keep("duplicate_readings", tables["duplicate_readings"].limit(0))
+        return
     name = "pending_readings" if queue_only else "raw_readings"
     before, validated = tables[name], tables["validated_readings"]
 

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions.times import moment
 from sunsieve.operators.dedup import keep_first
-from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes, survive_purge
+from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes, survive_purge, without_purged
 from sunsieve.operators.ordering import with_new_id
 from sunsieve.operators.sensor_health import hourly_averages
 from sunsieve.operators.severity import with_severity
 from sunsieve.operators.validation import (
     Policy,
     Rulebook,
-    find_failures,
+    check_readings,
     violation_records,
     with_verdicts,
 )
 from sunsieve.session import side_by_side
+from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import Outputs, Step
 
 PURGE_OPERATION = "DELETE_RANGE"
@@ -28,17 +29,17 @@ def validate_readings(step: Step, readings: DataFrame, policy: Policy = Policy()
     The readings are written once. By their new status those files serve as the history of checked
     readings, as the validated table, and as the queue of those still waiting for a rule.
     """
-    book = Rulebook.stored(step.tables, policy)
-    failures = step.keep("failures", find_failures(readings, book))
+    findings = step.keep("findings", check_readings(readings, Rulebook.stored(step.tables, policy)))
 
     def store_readings() -> None:
         processed_at = F.when(F.col("row_status") != "pending", moment(step.as_of))
-        judged = with_verdicts(readings, failures, book.rules)
+        judged = with_verdicts(readings, findings)
         step.append("raw_readings", judged.withColumn("processed_at", processed_at))
 
     def store_violations() -> None:
         key = ["reading_id", "rule_id", "sensor_pos"]
-        records = with_new_id(violation_records(failures), step.last_id("violation_log"), key)
+        records = violation_records(findings.where("has_rules"))
+        records = with_new_id(records, step.last_id("violation_log"), key)
         records = records.withColumnRenamed("new_id", "violation_id")
         step.append("violation_log", step.stamped(records))
 
@@ -67,7 +68,7 @@ def purge_excluded(step: Step) -> None:
     removed, _ = step.split(logged, is_removed, "purge_log", "protected")
     if not removed.isEmpty():
         step.attach("purge_log")
-        step.replace("validated_readings", survive_purge(validated, exclusions))
+        step.replace("validated_readings", without_purged(validated, removed))
 
 
 def purge_report(purged: Outputs) -> DataFrame:
@@ -75,9 +76,13 @@ def purge_report(purged: Outputs) -> DataFrame:
     return purged["purge_log"].unionByName(purged["protected"]).drop("operation", "created_at")
 
 
-def publish_hourly_averages(step: Step) -> None:
-    """Store hourly averages of the validated readings that are neither duplicates nor purged."""
-    tables = step.tables
+def trusted_readings(tables: Tables) -> DataFrame:
+    """The validated readings that are neither duplicates nor in a period that purges them."""
     surviving = survive_purge(tables["validated_readings"], tables["exclusions"])
-    trusted = keep_first(surviving, among=tables["raw_readings"])
-    step.replace("hourly_averages", hourly_averages(trusted, tables["sensor_catalog"]))
+    return keep_first(surviving, among=tables["raw_readings"])
+
+
+def publish_hourly_averages(step: Step) -> None:
+    """Store hourly averages of the ``trusted_readings``."""
+    averages = hourly_averages(trusted_readings(step.tables), step.tables["sensor_catalog"])
+    step.replace("hourly_averages", averages)

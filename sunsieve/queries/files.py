@@ -33,7 +33,7 @@ def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
 def detect_timestamp_formats(spark: SparkSession, folder: str) -> DataFrame:
     """The timestamp format of each new file, the lines it parses, and the times they span."""
     rows = _scan_new_files(open_tables(spark, folder)).rows()
-    return ingest.timestamp_formats(rows).drop("clean_rows")
+    return ingest.timestamp_formats(rows).drop("clean_rows", "changed")
 
 
 def numeric_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +55,17 @@ def file_verdicts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS
     )
 
 
+def quarantine_dropped_lines(
+    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The lines that a load drops from accepted files, which are never read again, and why."""
+    warehouse = scratch_warehouse(spark, folder)
+    landing = LandingTable(warehouse.tables["landing_files"])
+    return warehouse.apply(loading.load_files, as_of, landing)["dropped_lines"].select(
+        "file_id", "line_no", "plant_id", "file_path", "drop_reason", "ts", "cells"
+    )
+
+
 def commit_file_ledger(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -23,9 +23,9 @@ def violation_report(
 ) -> DataFrame:
     """Today's violations in detail, with the reading's time and the rule's message."""
     tables = open_tables(spark, folder)
-    return reports.violation_report(
-        tables["violation_log"], tables["raw_readings"], tables["validation_rules"], as_of
-    )
+    log = tables["violation_log"]
+    violations = kpis.timed(log, tables["raw_readings"])
+    return reports.violation_report(violations, tables["validation_rules"], as_of, sized_like=log)
 
 
 def exclusions_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,8 @@ def exclusions_report(spark: SparkSession, folder: str) -> DataFrame:
 def error_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's sunlit errors, newest reading first, with short values for its message."""
     tables = open_tables(spark, folder)
-    return reports.error_preview(tables["violation_log"], tables["raw_readings"])
+    log = tables["violation_log"]
+    return reports.error_preview(kpis.timed(log, tables["raw_readings"]), sized_like=log)
 
 
 def violations_by_column(
@@ -51,7 +52,7 @@ def daytime_violation_share(
 ) -> DataFrame:
     """Each sensor's share of today's daytime errors and alarms, for bar and pie charts."""
     tables = open_tables(spark, folder)
-    return kpis.daytime_shares(tables["violation_log"], tables["raw_readings"], as_of)
+    return kpis.daytime_shares(kpis.timed(tables["violation_log"], tables["raw_readings"]), as_of)
 
 
 def export_daily_reports(

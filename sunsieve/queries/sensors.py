@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve.operators import faults, sensor_health
+from sunsieve.operators import energy, faults, sensor_health
 from sunsieve.plans import validating
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.warehouse import open_tables
@@ -47,3 +47,11 @@ def trusted_hourly_averages(
     """Hourly averages from only the readings that passed validation and survive exclusions."""
     published = scratch_warehouse(spark, folder).apply(validating.publish_hourly_averages, as_of)
     return published["hourly_averages"]
+
+
+def daily_performance_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plant's daily energy from trusted readings, against what the sunlight should give."""
+    tables = open_tables(spark, folder)
+    settings = (tables[name] for name in ("sensor_catalog", "plant_params", "exclusions"))
+    power = energy.usable_power(validating.trusted_readings(tables), *settings)
+    return energy.daily_performance(power)

@@ -27,6 +27,7 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }

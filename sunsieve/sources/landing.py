@@ -7,7 +7,6 @@ of millions of files are new.
 """
 
 import io
-import math
 import os
 import re
 from abc import ABC, abstractmethod
@@ -15,23 +14,28 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import whole_quotient
-from sunsieve.operators.skew import join_lookup
-from sunsieve.session import materialize, materialize_measuring
+from sunsieve.operators.skew import Lookup, join_lookup
+from sunsieve.session import materialize
 
 # Decoding as Latin-1 never fails and can be undone, so it lets string functions work on bytes.
 LATIN_1 = "ISO-8859-1"
 BLOCK_BYTES = 1 << 20
-_TASK_BYTES = 64 << 20
 # Stands in the listing, without a size, for the files of a folder that could not be listed.
 UNLISTED_FILES = "*.csv"
+UNKNOWN_FOLDER = "UNKNOWN_FOLDER"
+SHARED_FOLDER = "SHARED_FOLDER"
+# In the nested layout, a plant's folder has one subfolder for its exports and one for its reports.
+INPUT_FOLDER, OUTPUT_FOLDER = "input", "output"
 
 
 class Landing(ABC):
-    """The input folders of a fleet."""
+    """The input folders of a fleet. If reports go back into them, ``report_root`` holds them."""
+
+    report_root: str | None = None
 
     def __init__(self, block_bytes: int):
         self._block_bytes = block_bytes
@@ -41,19 +45,16 @@ class Landing(ABC):
         """The listing: ``file_id``, ``plant_id``, relative ``file_path`` and ``size_bytes``."""
 
     @abstractmethod
-    def _cut(self, files: DataFrame, tasks: int) -> DataFrame:
-        """The blocks of ``files``, spread over this many tasks."""
-
-    def blocks(self, files: DataFrame) -> DataFrame:
+    def blocks(self, files: DataFrame, tasks: int) -> DataFrame:
         """Repeat rows of the listing for each ``block_no``, from 0, with its ``content``.
 
-        Every file has a block, and content that cannot be read is null. The files are read once,
-        so all later passes see the same bytes.
+        Every file has a block, and content that cannot be read is null. Nothing is copied: each
+        use of the result reads the files, in this many tasks.
         """
-        files, total_bytes = materialize_measuring(files, F.sum("size_bytes"))
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil((total_bytes or 0) / _TASK_BYTES))
-        return materialize(self._cut(files, tasks))
+
+    @abstractmethod
+    def reread(self, blocks: Lookup, tasks: int) -> DataFrame:
+        """Add the ``content`` again to rows that describe blocks."""
 
 
 class LandingTable(Landing):
@@ -68,7 +69,7 @@ class LandingTable(Landing):
         listing = self._table.select("file_id", "plant_id", "file_path", size)
         return listing if subfolders else listing.where(~F.col("file_path").contains("/"))
 
-    def _cut(self, files: DataFrame, tasks: int) -> DataFrame:
+    def blocks(self, files: DataFrame, tasks: int) -> DataFrame:
         whole_lines = rf"(?s)\A\z|.{{1,{self._block_bytes}}}+[^\n]*+\n?"
         blocks = F.regexp_extract_all(F.decode("file_bytes", LATIN_1), F.lit(whole_lines), 0)
         contents = self._table.select("file_id", "file_bytes")
@@ -79,6 +80,10 @@ class LandingTable(Landing):
             .repartition(tasks, "file_id", "block_no")
         )
 
+    def reread(self, blocks: Lookup, tasks: int) -> DataFrame:
+        contents = self.blocks(blocks.rows.where("block_no = 0").select("file_id"), tasks)
+        return blocks.join(contents, ["file_id", "block_no"], spread_by="block_no")
+
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a local path or URI, and the path within it."""
@@ -109,55 +114,98 @@ def _read_lines(system: fs.FileSystem, path: str, start: int, length: int) -> by
         return None
 
 
-def with_file_ids(listing: DataFrame) -> DataFrame:
-    """Give listed files a ``file_id``, which holds for this listing only."""
-    return materialize(listing.select(F.monotonically_increasing_id().alias("file_id"), "*"))
+def _owner() -> Column:
+    """The one plant that has a ``folder`` as its code; if none has, the name may be a plant id."""
+    folder = F.col("folder")
+    as_id = F.when(folder.rlike(r"\A(0|-?[1-9][0-9]*)\z"), folder.try_cast("bigint"))
+    return F.when(F.col("owners") == 1, F.col("owner")).when(F.col("owners").isNull(), as_id)
 
 
 class LandingFolders(Landing):
-    """A landing zone laid out as ``<root>/<plant_id>/<file>``, listed and read by the executors."""
-
-    def __init__(self, spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES):
+    """A landing zone with a folder per plant, listed and read by the executors.
+
+    ``codes`` gives each ``plant_id`` the name of its ``folder``. Files lie directly in a plant's
+    folder or, if ``nested``, in its ``INPUT_FOLDER``. The listing also has each file's ``folder``.
+    Where no single plant owns that, ``plant_id`` is null and ``folder_verdict`` says why.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        block_bytes: int = BLOCK_BYTES,
+        codes: DataFrame | None = None,
+        nested: bool = False,
+    ):
         super().__init__(block_bytes)
         self.root = root
         self.spark = spark
+        self.inbox = f"/{INPUT_FOLDER}" if nested else ""
+        self.report_root = root if nested else None
         self._system, self._path = open_folder(root)
+        self._codes = codes
 
-    def _plant_folders(self) -> DataFrame:
+    def _folder_names(self) -> list[str]:
         entries = self._system.get_file_info(fs.FileSelector(self._path))
-        names = [entry.base_name for entry in entries if not entry.is_file]
-        plant_ids = [int(name) for name in names if re.fullmatch("0|-?[1-9][0-9]*", name)]
-        return self.spark.createDataFrame(pa.table({"plant_id": pa.array(plant_ids, pa.int64())}))
+        return [entry.base_name for entry in entries if not entry.is_file]
+
+    def listing_of(self, found: DataFrame) -> DataFrame:
+        """The listing of files given by ``folder``, ``file_path`` and ``size_bytes``.
+
+        Its ``file_id`` holds for this listing only.
+        """
+        if self._codes is None:
+            owned = found.withColumns(dict.fromkeys(["owner", "owners"], F.lit(None).cast("long")))
+        else:
+            claims = F.min("plant_id").alias("owner"), F.count("*").alias("owners")
+            owners = self._codes.groupBy("folder").agg(*claims)
+            owned = join_lookup(found, owners, ["folder"], "left", spread_by="file_path")
+        verdict = F.when(F.col("owners") > 1, SHARED_FOLDER).when(_owner().isNull(), UNKNOWN_FOLDER)
+        return materialize(
+            owned.select(
+                F.monotonically_increasing_id().alias("file_id"),
+                _owner().alias("plant_id"),
+                "file_path",
+                "size_bytes",
+                "folder",
+                verdict.alias("folder_verdict"),
+            )
+        )
 
     def files(self, subfolders: bool = False) -> DataFrame:
-        system, root = self._system, self._path
+        system, root, inbox = self._system, self._path, self.inbox
 
-        def list_plants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            schema = pa.schema({"plant_id": "int64", "file_path": "string", "size_bytes": "int64"})
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            schema = pa.schema({"folder": "string", "file_path": "string", "size_bytes": "int64"})
             for batch in batches:
-                for plant_id in batch["plant_id"].to_pylist():
-                    sizes = _list_folder(system, f"{root}/{plant_id}", subfolders)
-                    columns = [[plant_id] * len(sizes), list(sizes), list(sizes.values())]
+                for folder in batch["folder"].to_pylist():
+                    sizes = _list_folder(system, f"{root}/{folder}{inbox}", subfolders)
+                    columns = [[folder] * len(sizes), list(sizes), list(sizes.values())]
                     yield pa.record_batch(columns, schema=schema)
 
-        columns = "plant_id bigint, file_path string, size_bytes bigint"
-        return with_file_ids(self._plant_folders().mapInArrow(list_plants, columns))
+        names = pa.table({"folder": pa.array(self._folder_names(), pa.string())})
+        columns = "folder string, file_path string, size_bytes bigint"
+        return self.listing_of(self.spark.createDataFrame(names).mapInArrow(list_folders, columns))
+
+    def blocks(self, files: DataFrame, tasks: int) -> DataFrame:
+        last = whole_quotient(F.greatest(F.col("size_bytes") - 1, F.lit(0)), self._block_bytes)
+        block_no = F.explode(F.sequence(F.lit(0), last.cast("int")))
+        return self._with_content(files.withColumn("block_no", block_no), tasks)
+
+    def reread(self, blocks: Lookup, tasks: int) -> DataFrame:
+        return self._with_content(blocks.rows, tasks)
 
-    def _cut(self, files: DataFrame, tasks: int) -> DataFrame:
+    def _with_content(self, blocks: DataFrame, tasks: int) -> DataFrame:
         system, root, block_bytes = self._system, self._path, self._block_bytes
 
         @F.arrow_udf("binary")
         def read_blocks(paths: pa.Array, block_numbers: pa.Array) -> pa.Array:
-            blocks = [
+            contents = [
                 _read_lines(system, f"{root}/{path}", block_no * block_bytes, block_bytes)
                 for path, block_no in zip(paths.to_pylist(), block_numbers.to_pylist())
             ]
-            return pa.array(blocks, pa.binary())
+            return pa.array(contents, pa.binary())
 
-        last_block = whole_quotient(F.greatest(F.col("size_bytes") - 1, F.lit(0)), block_bytes)
-        path = F.concat_ws("/", "plant_id", "file_path")
-        return (
-            files.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block.cast("int"))))
-            .repartition(tasks, "file_id", "block_no")
-            .withColumn("content", read_blocks(path, "block_no"))
-        )
+        path = F.concat("folder", F.lit(f"{self.inbox}/"), "file_path")
+        spread = blocks.repartition(tasks, "file_id", "block_no")
+        return spread.withColumn("content", read_blocks(path, "block_no"))

@@ -21,8 +21,9 @@ READING_SCHEMA = (
     "row_status string, created_at timestamp_ntz, processed_at timestamp_ntz"
 )
 # Where a stored reading came from and what its check found; null in adopted readings.
+# ``ts_date`` is there because Spark skips Parquet files by dates, but not by wall-clock times.
 _STORED_READING = (
-    f"{READING_SCHEMA}, file_path string, line_no bigint, "
+    f"{READING_SCHEMA}, ts_date date, file_path string, line_no bigint, "
     "verdict string, violations bigint, waived bigint, severity string"
 )
 _RUN_METRICS = "error_count bigint, alarm_count bigint, cadence string, excluded_minutes bigint"
@@ -31,6 +32,7 @@ _RUN_STATE = (
     f"last_active timestamp_ntz, {_RUN_METRICS}, observation string, last_active_run bigint"
 )
 _FILE_PROBLEM = "plant_id bigint, file_path string, verdict string, description string"
+_FILE_VERDICT = f"{_FILE_PROBLEM}, data_lines bigint, clean_rows bigint, created_at timestamp_ntz"
 
 # What a fleet brings along: its settings and the state that earlier runs left.
 INPUT_TABLES = {
@@ -68,6 +70,7 @@ INPUT_TABLES = {
         "peak_text string, flag_text string, "
         "other_answers array<struct<question: string, answer: string>>"
     ),
+    "form_exports": Table("plant_id bigint, file_bytes binary"),
     "load_control": Table(
         "plant_id bigint, inventory_date date, first_ts timestamp_ntz, last_ts timestamp_ntz, "
         "row_total bigint, last_updated timestamp_ntz"
@@ -91,8 +94,15 @@ READING_TABLES = {
 
 # What the jobs produce.
 OUTPUT_TABLES = {
-    "file_verdicts": Table(
-        f"{_FILE_PROBLEM}, data_lines bigint, clean_rows bigint, created_at timestamp_ntz"
+    "file_verdicts": Table(_FILE_VERDICT),
+    "unrecorded_verdicts": Table(_FILE_VERDICT),
+    "dropped_lines": Table(
+        "plant_id bigint, file_path string, line_no bigint, drop_reason string, ts timestamp_ntz, "
+        "cells array<string>, created_at timestamp_ntz"
+    ),
+    "folder_errors": Table("folder string, verdict string, files bigint, created_at timestamp_ntz"),
+    "sheet_verdicts": Table(
+        "plant_id bigint, verdict string, problem string, created_at timestamp_ntz"
     ),
     "rule_file_errors": Table("plant_id bigint, problem string, created_at timestamp_ntz"),
     "duplicate_readings": Table(f"{_STORED_READING}, kept_id bigint, detected_at timestamp_ntz"),

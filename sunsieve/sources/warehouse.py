@@ -9,7 +9,7 @@ deleted. Only one process may write at a time.
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -54,9 +54,13 @@ class Step:
         self._commit = commit
         self._root = root
 
+    def new_name(self) -> str:
+        """A name for a folder that tells the time of this step and that nothing else has."""
+        return f"{self.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
     def new_folder(self, kind: str) -> str:
         """An unused path in the warehouse."""
-        return f"{self._root}/{kind}/{self.as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        return f"{self._root}/{kind}/{self.new_name()}"
 
     def stamped(self, rows: DataFrame, column: str = "created_at") -> DataFrame:
         """Add the time of this step."""
@@ -88,10 +92,14 @@ class Step:
         """Write an output of this step and return it as read back. No table changes."""
         return self._note_output(name, self._write(name, rows), rows)
 
-    def split(self, rows: DataFrame, test: Column, passing: str, others: str) -> list[DataFrame]:
+    def split(
+        self, rows: DataFrame, test: Column, passing: str, others: str, order: Sequence[str] = ()
+    ) -> list[DataFrame]:
         """``keep`` two outputs in one pass: the rows that pass ``test``, and the others."""
-        output = F.when(test, passing).otherwise(others)
-        path = self._write(others, rows.withColumn("output", output), "output")
+        routed = rows.withColumn("output", F.when(test, passing).otherwise(others))
+        if order:
+            routed = routed.sortWithinPartitions("output", *order)
+        path = self._write(others, routed, "output")
         folders = {name: f"{path}/output={name}" for name in (passing, others)}
         for folder in folders.values():
             SmallFiles(self.spark).make_folder(folder)

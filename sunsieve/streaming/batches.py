@@ -11,7 +11,7 @@ late and no reading may be dropped for that. Three batch steps serve streams jus
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.operators.dedup import is_duplicate, with_kept_id
+from sunsieve.operators.dedup import is_duplicate, with_kept_id, with_ts_date
 from sunsieve.operators.forms import EXCLUSION_KEY, merge_exclusions, normalize_forms
 from sunsieve.operators.validation import Policy, Rulebook, hourly_violations
 from sunsieve.plans.syncing import fill_in_ids
@@ -19,9 +19,13 @@ from sunsieve.sources.warehouse import Step
 
 
 def deduplicate_readings(step: Step, readings: DataFrame) -> None:
-    """Store the first reading of each plant and time, and quarantine every later arrival."""
+    """Store the first reading of each plant and time, and quarantine every later arrival.
+
+    Readings are stored by day and in time order, so that later batches can skip most of them.
+    """
     marked = step.stamped(with_kept_id(readings, step.tables["raw_readings"]), "detected_at")
-    step.split(marked, is_duplicate(), "duplicate_readings", "raw_readings")
+    by_day = with_ts_date(marked).hint("rebalance", "ts_date")
+    step.split(by_day, is_duplicate(), "duplicate_readings", "raw_readings", order=["ts"])
     step.attach("duplicate_readings")
     step.attach("raw_readings")
 

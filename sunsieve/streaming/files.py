@@ -1,6 +1,7 @@
 """Watching the plants' input folders, and loading and validating each export as it arrives."""
 
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,23 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunsieve.operators.ledger import ACCEPTED
-from sunsieve.plans.fleet import RunOptions
+from sunsieve.plans.fleet import RunOptions, tidy_readings
 from sunsieve.plans.loading import commit_ledger, load_files, update_inventory
+from sunsieve.plans.syncing import sync_settings
 from sunsieve.plans.validating import validate_pending
 from sunsieve.session import side_by_side
-from sunsieve.sources.landing import LandingFolders, with_file_ids
+from sunsieve.sources.landing import LandingFolders
 from sunsieve.sources.small_files import SmallFiles
 from sunsieve.sources.warehouse import Step
 from sunsieve.streaming.runner import StreamRunner
 
+FileJob = Callable[[Step, DataFrame, LandingFolders, RunOptions], None]
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FOUND = ["folder", "file_path", "size_bytes"]
 _SWEEP_SECONDS = 3600
 
 
 def arriving_files(landing: LandingFolders, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of listing rows for the files that appear directly in a plant's folder."""
+    """A stream of the ``folder``, ``file_path`` and ``size_bytes`` of the exports that appear."""
     root = SmallFiles(landing.spark).absolute(landing.root)
-    parts = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
+    relative, layout = F.substr("path", F.lit(len(root) + 2)), rf"\A[^/]+{landing.inbox}/[^/]+\z"
     return (
         landing.spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
@@ -32,51 +37,77 @@ def arriving_files(landing: LandingFolders, files_per_batch: int = 100_000) -> D
         # A copied export keeps its old modification time and must not be skipped for it.
         .option("maxFileAge", "36500d")
         .load(root)
-        .where(F.size(parts) == 2)
-        .select(
-            parts[0].try_cast("bigint").alias("plant_id"),
-            parts[1].alias("file_path"),
-            F.col("length").alias("size_bytes"),
-        )
-        .dropna(subset="plant_id")
+        .where(relative.rlike(layout))
+        .select(F.substring_index(relative, "/", 1), F.substring_index(relative, "/", -1), "length")
+        .toDF(*_FOUND)
     )
 
 
+def _hidden_files(landing: LandingFolders) -> DataFrame:
+    """The files that no Spark file stream shows: empty ones and those under hidden names."""
+    is_hidden = F.col("file_path").rlike("^[_.]") | F.col("folder").rlike("^[_.]")
+    return landing.files().where((F.zeroifnull("size_bytes") == 0) | is_hidden)
+
+
+def _accepted_any(step: Step) -> bool:
+    return not step.outputs["file_verdicts"].where(F.col("verdict") == ACCEPTED).isEmpty()
+
+
 def validate_files(
-    step: Step, listing: DataFrame, landing: LandingFolders, options: RunOptions
+    step: Step, found: DataFrame, landing: LandingFolders, options: RunOptions
 ) -> None:
-    """Load, count, validate and remember the new files among these, all in one step."""
-    load_files(step, landing, options.min_rows, with_file_ids(listing))
-    if step.outputs["file_verdicts"].where(F.col("verdict") == ACCEPTED).isEmpty():
-        return
-    side_by_side(step.spark, partial(update_inventory, step), partial(commit_ledger, step))
-    validate_pending(step, options.policy, grade_all=True)
+    """Load the new files among these and grade every line, repeats too, under the stored rules."""
+    load_files(step, landing, options.min_rows, landing.listing_of(found))
+    if _accepted_any(step):
+        side_by_side(step.spark, partial(update_inventory, step), partial(commit_ledger, step))
+        validate_pending(step, options.policy, grade_all=True)
+
 
+def process_files(
+    step: Step, found: DataFrame, landing: LandingFolders, options: RunOptions
+) -> None:
+    """Do what a run does before it reports: sync the settings, load, deduplicate and validate.
 
-def sweep_hidden_files(step: Step, landing: LandingFolders, options: RunOptions) -> None:
-    """Handle the files that no Spark file stream shows: empty ones and those with hidden names."""
-    hidden = (F.zeroifnull("size_bytes") == 0) | F.col("file_path").rlike("^[_.]")
-    validate_files(step, landing.files().where(hidden).drop("file_id"), landing, options)
+    Hidden files that were never tried come along, so that they keep their place in the load order.
+    """
+    tables = step.tables
+    tried = tables["file_verdicts"].select("plant_id", "file_path")
+    hidden = _hidden_files(landing).where(F.col("size_bytes") > 0)
+    untried = hidden.join(tried, tried.columns, "left_anti").select(*_FOUND)
+    listing = landing.listing_of(found.union(untried).dropDuplicates(["folder", "file_path"]))
+    side_by_side(
+        step.spark,
+        partial(load_files, step, landing, options.min_rows, listing),
+        partial(sync_settings, step, options.settings_root, tables.has_files("form_exports")),
+    )
+    if _accepted_any(step):
+        side_by_side(step.spark, partial(tidy_readings, step), partial(commit_ledger, step))
+        validate_pending(step, options.policy)
 
 
 def stream_folders(
-    runner: StreamRunner, landing: LandingFolders, options: RunOptions = RunOptions()
+    runner: StreamRunner,
+    landing: LandingFolders,
+    options: RunOptions = RunOptions(),
+    job: FileJob = process_files,
 ) -> StreamingQuery:
-    """Start a stream that loads and validates the files appearing in the folders."""
-    return runner.start(arriving_files(landing), validate_files, landing, options)
+    """Start a stream that hands the files appearing in the folders to ``job``, batch by batch."""
+    return runner.start(arriving_files(landing), job, landing, options)
 
 
 def watch_folders(
-    runner: StreamRunner, landing: LandingFolders, options: RunOptions = RunOptions()
+    runner: StreamRunner,
+    landing: LandingFolders,
+    options: RunOptions = RunOptions(),
+    job: FileJob = process_files,
 ) -> None:
     """Stream the folders until the runner ends, sweeping for hidden files hourly and at the end."""
-    query = stream_folders(runner, landing, options)
+    query = stream_folders(runner, landing, options, job)
     try:
         finished = False
         while not finished:
             finished = query.awaitTermination(_SWEEP_SECONDS)
-            runner.warehouse.apply(
-                sweep_hidden_files, runner.clock(), landing, options, key=uuid.uuid4().hex
-            )
+            hidden, key = _hidden_files(landing).select(*_FOUND), uuid.uuid4().hex
+            runner.warehouse.apply(job, runner.clock(), hidden, landing, options, key=key)
     finally:
         query.stop()

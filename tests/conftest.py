@@ -1,13 +1,11 @@
 """Fixtures for all tests."""
 
-import os
-
 import pytest
 
 from sunsieve.session import build_session
 from sunsieve.sources.warehouse import Warehouse, open_tables
 from tests.odd_fleet import odd_tables
-from tests.support import write_export
+from tests.support import sample_folder, write_export
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +28,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_fleet():
     """The smallest of the sample exports."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")

@@ -7,9 +7,9 @@ import json
 import pytest
 
 from sunsieve.cli import main
-from sunsieve.sources.settings import FORM_QUESTIONS
+from sunsieve.operators.form_sheets import FORM_QUESTIONS
 from sunsieve.sources.warehouse import open_tables
-from tests.small_plant import EXPORT, put_files
+from tests.small_plant import EXPORT, HEADER, put_files
 from tests.support import rows_of
 
 RULES = [
@@ -26,7 +26,7 @@ def form_export():
     typed = ["20/3/2024 8:00", "19/3/2024", "12:01", "19/3/2024", "13:00", "2 Temp [°C]", "", "0"]
     answers = {"¿Motivo?": 'Poda,\n"urgente"'} | dict(zip(FORM_QUESTIONS.values(), typed))
     text = io.StringIO()
-    csv.writer(text).writerows([[f"{question} " for question in answers], answers.values()])
+    csv.writer(text).writerows([answers, answers.values()])
     return text.getvalue()
 
 
@@ -70,6 +70,37 @@ def test_a_new_fleet_from_settings_to_audit(spark, tmp_path):
     assert restored.marks == open_tables(spark, warehouse).marks
 
 
+def test_watching_a_new_fleet_in_folders_named_by_plant_code(spark, tmp_path):
+    warehouse, landing = str(tmp_path / "warehouse"), tmp_path / "landing"
+    folders = [str(landing), "--nested"]
+    settings = {
+        "huerta/rules.json": json.dumps(RULES),
+        "huerta/exclusions.csv": form_export(),
+        "sierra/exclusions.csv": 'a made-up sheet,"cut off',
+    }
+    settings_root = put_files(tmp_path / "settings", settings)
+    put_files(landing, {"huerta/input/a.csv": EXPORT, "Huerta/input/a.csv": EXPORT})
+    import_settings(tmp_path, {"nombre": "Huerta"}, {"nombre": "Sierra"})
+    main(["onboard", warehouse, *folders])
+    main(["watch", warehouse, *folders])
+    tables = open_tables(spark, warehouse)
+    assert rows_of(tables["violation_log"], "severity") == [("alarm",), ("error",)]
+    assert rows_of(tables["folder_errors"], "folder", "verdict") == [("Huerta", "UNKNOWN_FOLDER")]
+    assert rows_of(tables["sheet_verdicts"], "verdict") == [("SYNCED",), ("UNREADABLE",)]
+
+    stricter = [RULES[0] | {"rule_config": {"max": 10}}]
+    put_files(tmp_path / "settings", {"huerta/rules.json": json.dumps(stricter)})
+    put_files(landing, {"huerta/input/b.csv": HEADER + "2024-03-19 20:00;0;20"})
+    main(["watch", warehouse, *folders, "--settings", settings_root])
+    assert open_tables(spark, warehouse)["violation_log"].count() == 3
+
+    main(["run", warehouse, *folders])
+    statuses = rows_of(open_tables(spark, warehouse)["run_history"], "plant_id", "run_status")
+    assert statuses == [(1, "ACTIVA"), (2, "SIN_ACTIVIDAD")]
+    reports = {path.name.split("_")[1] for path in (landing / "huerta" / "output").rglob("*.csv")}
+    assert reports == {"archivos", "dias", "errores", "validados"}
+
+
 def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):
     with pytest.raises(SystemExit, match="No warehouse"):
         main(["audit", str(tmp_path / "typo")])

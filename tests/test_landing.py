@@ -1,12 +1,14 @@
 """Reading input folders: blocks, dialects, and the verdict on each file."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from sunsieve.operators.catalog import infer_catalogs
+from sunsieve.operators.catalog import infer_catalogs, plant_folders
 from sunsieve.operators.csv_scan import CsvScan
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.plans.loading import open_exports, unloaded_files
 from sunsieve.queries.definitions import definition
+from sunsieve.session import materialize
 from sunsieve.sources.landing import LandingFolders, LandingTable
 from sunsieve.sources.warehouse import open_tables
 from tests.small_plant import CATALOG, EXPORT, HEADER, put_files
@@ -61,7 +63,7 @@ def test_each_file_meets_its_own_gate(spark, tmp_path, monkeypatch):
     }
     landing = LandingFolders(spark, put_files(tmp_path, files))
     # Plant 3's folder is gone by the time that it is listed.
-    monkeypatch.setattr(landing, "_plant_folders", lambda: spark.range(1, 4).toDF("plant_id"))
+    monkeypatch.setattr(landing, "_folder_names", lambda: ["1", "2", "3"])
     listing = landing.files()
     (tmp_path / "1" / "vanishing.csv").unlink()
     exports = SensorExports(landing, listing, table(spark, "sensor_catalog", *CATALOG))
@@ -77,6 +79,34 @@ def test_each_file_meets_its_own_gate(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_file_that_changes_between_passes_is_never_loaded_in_part(spark, tmp_path):
+    landing = LandingFolders(spark, put_files(tmp_path, {"1/a.csv": EXPORT, "1/b.csv": EXPORT}))
+    exports = SensorExports(landing, landing.files(), table(spark, "sensor_catalog", *CATALOG))
+    put_files(tmp_path, {"1/a.csv": EXPORT.replace("58", "85")})
+    verdicts = materialize(exports.verdicts())
+    assert rows_of(verdicts, "file_path", "description") == [
+        ("a.csv", "The file changed while it was read"),
+        ("b.csv", None),
+    ]
+    put_files(tmp_path, {"1/b.csv": HEADER})
+    with pytest.raises(SparkRuntimeException, match="b.csv changed"):
+        exports.readings(verdicts).collect()
+
+
+def test_a_folder_belongs_to_the_one_plant_with_exactly_its_code(spark, tmp_path):
+    codes = [{"plant_name": "Huerta"}, {"plant_code": "1"}, *[{"plant_code": "twins"}] * 2]
+    plants = table(spark, "plants", *(code | {"plant_id": n} for n, code in enumerate(codes, 1)))
+    root = put_files(tmp_path, {f"{name}/a.csv": "" for name in "huerta HUERTA 1 7 twins".split()})
+    listing = LandingFolders(spark, root, codes=plant_folders(plants)).files()
+    assert rows_of(listing, "folder", "plant_id", "folder_verdict") == [
+        ("1", 2, None),
+        ("7", 7, None),
+        ("HUERTA", None, "UNKNOWN_FOLDER"),
+        ("huerta", 1, None),
+        ("twins", None, "SHARED_FOLDER"),
+    ]
+
+
 def test_a_catalog_comes_from_the_first_file_with_a_header(spark, tmp_path):
     files = {
         "1/0/a.csv": "t;x",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunsieve.operators import ordering, periods, timeline
-from sunsieve.operators.skew import Lookup, has_hot_key, hot_keys, join_lookup
+from sunsieve.operators.skew import Lookup, hot_keys, join_lookup
 from tests.support import LARGE_FLEET_SETTINGS, at, frame, rows_of, settings
 
 FACT = "reading_id bigint, plant_id bigint, ts timestamp_ntz"
@@ -107,8 +107,8 @@ def test_one_plant_with_all_rows_is_spread_over_tasks(spark):
 
 def test_evenly_spread_keys_are_not_hot(spark):
     with settings(spark, LARGE_FLEET_SETTINGS):
-        assert not has_hot_key(spark.range(1000).select((F.col("id") % 50).alias("key")), ["key"])
-        assert not has_hot_key(spark.range(0), ["id"])
+        assert hot_keys(spark.range(1000).select((F.col("id") % 50).alias("key")), ["key"]) is None
+        assert hot_keys(spark.range(0), ["id"]) is None
 
 
 def test_numbering_in_descending_order(either_plan):
@@ -144,14 +144,25 @@ def test_join_periods(either_plan):
     assert rows_of(pairs, "reading_id", "rank") == expected
 
 
-def test_windows(either_plan):
+def test_cover_by_periods_with_the_same_keys(either_plan):
     facts = random_facts(200)
-    labelled = frame(either_plan, PERIOD, random_periods()).withColumn(
-        "label", F.pmod("rank", F.lit(2))
+    located = periods.with_cover(
+        frame(either_plan, FACT, facts).withColumn("label", F.lit(1)),
+        frame(either_plan, PERIOD, random_periods()).withColumn("label", F.pmod("rank", F.lit(2))),
+        ["plant_id", "label"],
     )
-    located = periods.with_windows(frame(either_plan, FACT, facts), labelled)
     expected = [(fact[0], any(rank % 2 for rank in covering(fact))) for fact in facts]
-    assert rows_of(located.select("reading_id", periods.in_window(F.lit(1)))) == expected
+    assert rows_of(located, "reading_id", "covered") == expected
+
+
+def test_periods_of_every_length_keep_both_ends_and_readings_are_scanned_once(spark, tmp_path):
+    start, tick = at("1969-12-31 23:59:30"), timedelta(microseconds=1)
+    spans = [(power, power, start, start + 7**power * tick) for power in range(21)]
+    times = [(n, ts) for n, _, _, end in spans for ts in (start - tick, start, end, end + tick)]
+    frame(spark, FACT, [(n, *time) for n, time in enumerate(times)]).write.parquet(f"{tmp_path}/in")
+    pairs = periods.join_periods(spark.read.parquet(f"{tmp_path}/in"), frame(spark, PERIOD, spans))
+    assert physical_plan(pairs).count("FileScan") == 1
+    assert rows_of(pairs, "reading_id") == [(n,) for n in range(len(times)) if n % 4 in (1, 2)]
 
 
 def test_covering_periods(either_plan):
