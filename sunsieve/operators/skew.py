@@ -5,19 +5,24 @@ none of them is broadcast on trust. Nor is the choice left to adaptive execution
 a side is small only after it has shuffled the readings as well.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.session import materialize_measuring, shuffle_partitions
+from sunsieve.sources.small_files import SmallFiles
 
 HOT_KEY_SETTING = "spark.sunsieve.minHotKeyRows"
 
 _ROWS_SEEN_PER_HOT_KEY = 100
 # Room for what compressed files grow to once they are decoded.
 _EXPANSION = 16
+# A checkpoint with more files than this is not worth listing for its size.
+_MAX_LISTED_FILES = 1000
 # Steps of a logical plan that give no more rows than they get.
 _ROW_KEEPING_STEPS = {
     "Aggregate",
@@ -26,6 +31,7 @@ _ROW_KEEPING_STEPS = {
     "GlobalLimit",
     "LocalLimit",
     "LocalRelation",
+    "LogicalRDD",
     "Project",
     "Relation",
     "Union",
@@ -44,15 +50,21 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def reads_little(frame: DataFrame) -> bool:
-    """Whether all of a frame's input is files that would easily fit a broadcast."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    room = _broadcast_limit(frame.sparkSession) / _EXPANSION
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() not in ("LogicalRelation", "LocalRelation"):
-            return False
-        room -= leaf.computeStats().sizeInBytes()
-    return room >= 0
+def _stored_bytes(spark: SparkSession, leaf: JavaObject) -> float:
+    kind = leaf.nodeName()
+    if kind in ("LogicalRelation", "LocalRelation"):
+        return leaf.computeStats().sizeInBytes()
+    if kind == "LogicalRDD" and leaf.rdd().getNumPartitions() <= _MAX_LISTED_FILES:
+        folder = leaf.rdd().getCheckpointFile()
+        return SmallFiles(spark).size(folder.get()) if folder.isDefined() else math.inf
+    return math.inf
+
+
+def reads_little(frame: DataFrame, expansion: int = 1) -> bool:
+    """Whether the files and checkpoints that a frame reads would fit a broadcast so many times."""
+    spark, leaves = frame.sparkSession, frame._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(_stored_bytes(spark, leaves.apply(number)) for number in range(leaves.size()))
+    return stored * expansion <= _broadcast_limit(spark)
 
 
 def _may_multiply_rows(frame: DataFrame) -> bool:
@@ -88,7 +100,7 @@ class Lookup:
     def __init__(self, frame: DataFrame, matches: str | None = None):
         self._matches = matches
         self.rows = frame
-        self.fits_broadcast = reads_little(frame) and not _may_multiply_rows(frame)
+        self.fits_broadcast = reads_little(frame, _EXPANSION) and not _may_multiply_rows(frame)
         if not self.fits_broadcast:
             row_bytes = F.octet_length(F.struct("*").cast("string"))
             self.rows, size = materialize_measuring(frame, F.sum(row_bytes))

@@ -113,10 +113,6 @@ OUTPUT_TABLES = {
     "applied_forms": Table("plant_id bigint, sheet_row bigint, form_ts timestamp_ntz"),
     "run_history": Table(_RUN_STATE),
     "latest_runs": Table(_RUN_STATE),
-    "report_lines": Table(
-        "plant_id bigint, report_date date, report string, section_name string, row_no bigint, "
-        "line string"
-    ),
     "report_manifest": Table(
         "plant_id bigint, report string, section_name string, report_date date, "
         "row_total bigint, folder string"

@@ -35,6 +35,11 @@ class SmallFiles:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder unless it exists."""
         system, location = self._locate(folder)

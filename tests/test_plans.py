@@ -8,7 +8,7 @@ from sunsieve.operators.skew import HOT_KEY_SETTING
 from sunsieve.plans.validating import validate_pending
 from sunsieve.streaming.batches import deduplicate_readings
 from tests.small_plant import AS_OF, PLANT, reading
-from tests.support import at, settings, table
+from tests.support import LARGE_FLEET_SETTINGS, at, settings, table
 
 NO_BROADCASTS = {
     "spark.sql.adaptive.enabled": "false",
@@ -54,7 +54,7 @@ def test_the_cadence_shuffles_no_old_readings(spark):
 
 def test_one_wrong_clock_does_not_reopen_the_stored_days_in_between(spark, warehouse_of):
     warehouse = warehouse_of()
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, LARGE_FLEET_SETTINGS | {"spark.sql.shuffle.partitions": "31"}):
         warehouse.apply(deduplicate_readings, AS_OF, table(spark, "raw_readings", *hourly(72)))
     with settings(spark, NO_BROADCASTS):
         late = [reading(100, "1970-01-01"), reading(101, "2024-03-21 10:00")]
