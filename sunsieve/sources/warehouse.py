@@ -25,6 +25,9 @@ from sunsieve.sources.tables import Tables, stored_as
 
 logger = logging.getLogger(__name__)
 
+# Readings are wide. Short row groups let scans skip days, and let several tasks share a file.
+_READING_LAYOUT = {"parquet.block.row.count.limit": 1 << 15}
+
 
 class VerificationError(RuntimeError):
     """What a step read back is not what it meant to write, so it publishes nothing."""
@@ -79,7 +82,8 @@ class Step:
         tracks_ids = column in self.marks
         if tracks_ids:
             rows = rows.observe(ids, F.max(column).alias("last"))
-        rows.write.partitionBy(*partition_by).parquet(path)
+        layout = _READING_LAYOUT if "sensor_values" in rows.columns else {}
+        rows.write.options(**layout).partitionBy(*partition_by).parquet(path)
         if tracks_ids and ids.get["last"] is not None:
             self.marks[column] = max(self.marks[column], ids.get["last"])
         return path
