@@ -131,5 +131,10 @@ def test_watched_files_are_loaded_once_and_bad_ones_recorded(spark, warehouse_of
         ("bad.csv", "ERROR_COLUMNAS"),
         ("empty.csv", "ERROR_LECTURA"),
     ]
-    assert warehouse.tables["validated_readings"].count() == 4
+    validated, repeats = (
+        rows_of(warehouse.tables[name], "file_path", "line_no")
+        for name in ("validated_readings", "duplicate_readings")
+    )
+    assert validated == [("_hidden.csv", 2), ("a 1%.csv", 6)]
+    assert repeats == [("a 1%.csv", 4), ("b.csv", 2)]
     assert warehouse.tables["violation_log"].count() == 3
