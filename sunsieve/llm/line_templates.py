@@ -115,14 +115,13 @@ def line_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
         routes[counted] = scramble(fields["doc_id"][counted])
         return exchange.pack(fields, routes, n_buckets)
 
-    def supported_fields(fields: np.ndarray) -> pa.RecordBatch:
+    def supported_fields(fields: np.ndarray) -> np.ndarray:
         uncounted = fields["support"] == 0
         fields["support"][uncounted] = multiplicities(fields["key"][uncounted])
-        fields = fields.compress(fields["support"] >= tree.min_docs)
-        return exchange.pack(fields, scramble(fields["doc_id"]), n_buckets)
+        return fields.compress(fields["support"] >= tree.min_docs)
 
     by_field = map_texts(texts, deal_fields, exchange.PACKED)
-    by_doc = exchange.per_bucket(by_field, _FIELD, supported_fields, exchange.PACKED)
+    by_doc = exchange.back_to_documents(by_field, _FIELD, supported_fields, n_buckets)
     schema = "doc_id bigint, line_no int, template bigint"
     return exchange.per_bucket(by_doc, _FIELD, tree.templates, schema)
 
