@@ -24,7 +24,6 @@ from sunsieve.session import shuffle_partitions
 PACKED = "bucket bigint, planes binary, records binary"
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_MIN_BUCKETS_PER_TASK = 4
 _DOCS_PER_SAMPLED_DOC = 100
 _MIN_SAMPLED_OCCURRENCES = 8
 _MAX_FREQUENT_KEYS = 1 << 16
@@ -33,10 +32,10 @@ _RECORDS_PER_PACKING = 1 << 19
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """How many buckets these texts need for one record per word."""
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    least = _MIN_BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    return max(least, math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    """How many buckets these texts need for one record per word: equally many for every task."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    return n_tasks * math.ceil(size / _TEXT_BYTES_PER_BUCKET / n_tasks)
 
 
 def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -71,7 +70,7 @@ def pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordBa
     )
 
 
-def _unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+def _unpack(rows: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     parts = []
     for mask, content in zip(rows["planes"].to_pylist(), rows["records"].to_pylist()):
         used = np.frombuffer(mask, bool)
@@ -81,20 +80,6 @@ def _unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     return np.concatenate(parts).view(layout).ravel()
 
 
-def per_bucket(
-    packed: DataFrame,
-    layout: np.dtype,
-    function: Callable[[np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Shuffle ``PACKED`` rows and apply ``function`` to the records of each bucket."""
-
-    def apply(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([function(_unpack(rows, layout))])
-
-    return packed.groupBy("bucket").applyInArrow(apply, schema)
-
-
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The runs of rows with equal keys, whichever batches they came in."""
 
@@ -108,6 +93,30 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
         yield pa.concat_batches([piece for _, piece in group])
 
 
+def _map_buckets(
+    packed: DataFrame,
+    layout: np.dtype,
+    function: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(_unpack(rows, layout) for rows in _groups(batches, ["bucket"]))
+
+    n_tasks = shuffle_partitions(packed.sparkSession)
+    dealt = packed.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(apply, schema)
+
+
+def per_bucket(
+    packed: DataFrame,
+    layout: np.dtype,
+    function: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Shuffle ``PACKED`` rows and apply ``function`` to the records of each bucket."""
+    return _map_buckets(packed, layout, lambda buckets: map(function, buckets), schema)
+
+
 def back_to_documents(
     packed: DataFrame,
     layout: np.dtype,
@@ -123,17 +132,17 @@ def back_to_documents(
         records = np.concatenate(answers)
         return pack(records, scramble(records["doc_id"]), n_buckets)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(buckets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         answers = []
-        for rows in _groups(batches, ["bucket"]):
-            answers.append(function(_unpack(rows, layout)))
+        for records in buckets:
+            answers.append(function(records))
             if sum(map(len, answers)) >= _RECORDS_PER_PACKING:
                 yield by_document(answers)
                 answers = []
         if answers:
             yield by_document(answers)
 
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(apply, PACKED)
+    return _map_buckets(packed, layout, apply, PACKED)
 
 
 def per_group(
