@@ -1,5 +1,11 @@
-"""Near-duplicate embeddings: vectors meet in the spherical caps they share and are verified."""
+"""Near-duplicate embeddings: vectors meet in the spherical caps they share and are verified.
 
+Each vector is first checked against its leader, the least id that it shares a cap with. Those
+within half the link angle of one leader form a ball, in which all are linked without further
+comparison. So a huge group of near copies costs one comparison each.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +17,11 @@ from pyspark.sql import functions as F
 from sunsieve.llm.cap_filters import CapFilters, unit_rows
 from sunsieve.llm.linking import CopyClasses, link_in_tiles, overlaps
 from sunsieve.operators.skew import Lookup
-from sunsieve.session import materialize, materialize_measuring
+from sunsieve.session import materialize, materialize_measuring, materialize_releasing
+
+# Narrows a ball by more than floating point can be off, while squared lengths are in this range.
+_MARGIN = 1e-9
+_SAFE_SQUARES = (1e-100, 1e100)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -38,19 +48,79 @@ def _postings(vectors: DataFrame, filters: CapFilters) -> DataFrame:
     return vectors.select("id", "embedding").mapInArrow(decode, "id bigint, filter bigint")
 
 
-def _cap_members(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-    """A row for each vector and ``filter`` in which it has company, with its ``earlier`` ones."""
-    shared = Lookup(postings.groupBy("filter").count().where("count > 1"), matches="count")
+def _cosine(one: str, other: str) -> Column:
+    """The cosine of two vectors; null if it cannot be trusted."""
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    squares = dot(one, one), dot(other, other)
+    is_safe = squares[0].between(*_SAFE_SQUARES) & squares[1].between(*_SAFE_SQUARES)
+    return F.when(is_safe, F.try_divide(dot(one, other), F.sqrt(squares[0] * squares[1])))
+
+
+def _in_balls(vectors: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:
+    """The vectors that share some ``filters``, each with the id at the centre of its ``ball``."""
+    caps = postings.groupBy("filter").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+    shared = (
+        Lookup(caps.where("count > 1"), matches="count")
+        .join(postings, ["filter"], spread_by="id")
+        .groupBy("id")
+        .agg(F.collect_list("filter").alias("filters"), F.min("first").alias("leader"))
+    )
+    sharing = materialize_releasing(vectors.join(shared.hint("merge"), "id"))
+    centres = sharing.select(F.col("id").alias("leader"), F.col("embedding").alias("centre"))
+    leaders = Lookup(centres.join(sharing.groupBy("leader").count(), "leader"), matches="count")
+    inside = _cosine("embedding", "centre") >= math.cos(math.acos(min_cosine) / 2) + _MARGIN
+    ball = F.when(inside, F.col("leader")).otherwise(F.col("id")).alias("ball")
+    led = leaders.join(sharing, ["leader"], spread_by="id")
+    return materialize(led.select(*vectors.columns, "filters", ball))
+
+
+def _links_within_balls(placed: DataFrame) -> DataFrame:
+    sizes = F.count("*").alias("count"), F.sum("copies").alias("total")
+    balls = Lookup(placed.groupBy("ball").agg(*sizes).where("count > 1"), matches="count")
+    members = balls.join(placed, ["ball"], spread_by="id")
+    return members.select("id", F.col("total") - F.col("copies"), "ball")
+
+
+def _cap_members(placed: DataFrame, block_size: int) -> DataFrame:
+    """A row for each vector and ``filter`` that holds several balls, with its ``earlier`` ones.
+
+    A filter's largest ball is its ``core``. Of filters with the very same vectors, one is enough.
+    """
+    postings = placed.select("id", "ball", F.explode("filters").alias("filter"))
+    contested = (
+        postings.groupBy("filter", "ball")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("holders"))
+        .groupBy("filter")
+        .agg(
+            F.sum("size").alias("count"),
+            F.max(F.struct("size", "ball")).alias("largest"),
+            F.bit_xor("holders").alias("holders"),
+        )
+        .where("count > largest.size")
+        .groupBy("holders", "count", "largest")
+        .agg(F.min("filter").alias("filter"))
+    )
+    cap = F.struct(
+        "filter",
+        (F.col("ball") == F.col("largest.ball")).alias("core"),
+        F.ceil(F.col("largest.size") / block_size).alias("core_blocks"),
+        F.ceil((F.col("count") - F.col("largest.size")) / block_size).alias("rim_blocks"),
+    )
     caps = (
-        shared.join(postings, ["filter"], spread_by="id")
+        Lookup(contested, matches="count")
+        .join(postings, ["filter"], spread_by="id")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("filter", "count"))).alias("caps"))
+        .agg(F.sort_array(F.collect_list(cap)).alias("caps"))
     )
-    earlier = F.slice("caps.filter", 1, F.col("rank"))
+    earlier = F.slice("caps.filter", 1, F.col("rank")).alias("earlier")
     return (
-        vectors.join(caps.hint("merge"), "id")
+        placed.join(caps.hint("merge"), "id")
         .select("*", F.posexplode("caps").alias("rank", "cap"))
-        .select(*vectors.columns, "cap.*", earlier.alias("earlier"))
+        .select("id", "copies", "embedding", "ball", "cap.*", earlier, F.lit(True).alias("home"))
     )
 
 
@@ -83,23 +153,16 @@ def link_embeddings(
         F.struct(F.count("*"), F.zeroifnull(F.max(F.size(vector)))),
     )
     filters = CapFilters(dimensions, n_vectors, min_cosine, recall, seed)
-    members = _cap_members(vectors, materialize(_postings(vectors, filters)))
+    placed = _in_balls(vectors, materialize(_postings(vectors, filters)), min_cosine)
 
     def verify(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
-        """A pair counts only in the first filter that it shares."""
+        """A pair from different balls counts only in the first filter that it shares."""
         close = unit_rows(_matrix(left)) @ unit_rows(_matrix(right)).T >= min_cosine
-        close &= np.not_equal.outer(left["id"].to_numpy(), right["id"].to_numpy())
+        close &= np.not_equal.outer(left["ball"].to_numpy(), right["ball"].to_numpy())
         return close & (overlaps(left["earlier"], right["earlier"]) == 0) if close.any() else close
 
-    n_blocks = F.ceil(F.col("count") / block_size)
-    links = link_in_tiles(
-        members.withColumn("home", F.lit(True)),
-        "filter",
-        block=F.pmod(F.hash("id"), n_blocks),
-        n_partner_blocks=n_blocks,
-        compare=verify,
-    )
-    return classes.resolve(links).select(
+    verified = link_in_tiles(_cap_members(placed, block_size), "filter", verify)
+    return classes.resolve(verified.union(_links_within_balls(placed))).select(
         F.col("id").alias("vec_id"),
         "n_links",
         "component_id",

@@ -176,22 +176,15 @@ def _regions(members: DataFrame, block_size: int) -> Lookup:
 
 def _join_within(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Summaries of the links in final regions. Only pairs with a member of the rim are compared."""
-    core, rim_blocks, core_blocks = map(F.col, ("core", "rim_blocks", "core_blocks"))
 
     def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         shared, united = _shared_and_united(left, right)
         return shared * threshold.denominator >= united * threshold.numerator
 
-    first_block = F.when(core, rim_blocks).otherwise(0)
-    compared = link_in_tiles(
-        members.select(*_SET, "region", "home", core, rim_blocks, core_blocks),
-        "region",
-        block=first_block + F.pmod(F.hash("id"), F.when(core, core_blocks).otherwise(rim_blocks)),
-        n_partner_blocks=F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks),
-        compare=compare,
-    )
+    tiled = members.select(*_SET, "region", "home", "core", "rim_blocks", "core_blocks")
+    compared = link_in_tiles(tiled, "region", compare)
     others = F.when(F.col("home"), F.col("core_copies") - F.col("copies")).otherwise(0)
-    return compared.union(members.where(core).select("id", others, "core_root"))
+    return compared.union(members.where("core").select("id", others, "core_root"))
 
 
 def jaccard_join(

@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.llm.components import connected_components, least_reachable
@@ -67,35 +67,32 @@ def _summarize(left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray)
 
 
 def link_in_tiles(
-    members: DataFrame,
-    group: str,
-    block: Column,
-    n_partner_blocks: Column,
-    compare: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray],
+    members: DataFrame, group: str, compare: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 ) -> DataFrame:
-    """Compare each ``block`` of a ``group`` with its first ``n_partner_blocks``.
+    """Compare the members of each ``group``, but no two of its ``core``, whose links are known.
 
+    The core is cut into ``core_blocks`` and the rest into ``rim_blocks``.
     Members have an ``id``, stand for so many ``copies``, and count their links only where they are
     at ``home``. ``compare`` tells which left members link with which right ones. The result has
     rows of an ``id``, a part of its ``n_links``, and a ``root`` that it is connected to.
     """
 
     def link(tile: pa.RecordBatch) -> pa.RecordBatch | None:
+        if len(tile) < 2:
+            return None
         low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-        if low == high:
-            left = right = tile
-            linked = np.triu(compare(left, right), 1)
-        else:
-            is_low = tile["block"].to_numpy() == low
-            left, right = tile.filter(is_low), tile.filter(~is_low)
-            if not (len(left) and len(right)):
-                return None
-            linked = compare(left, right)
+        left, right = (tile.filter(tile["block"].to_numpy() == block) for block in (low, high))
+        if not (len(left) and len(right)):
+            return None
+        linked = np.triu(compare(left, right), 1) if low == high else compare(left, right)
         return _summarize(left, right, linked) if linked.any() else None
 
+    core, rim_blocks, core_blocks = map(F.col, ("core", "rim_blocks", "core_blocks"))
+    among_own = F.pmod(F.hash("id"), F.when(core, core_blocks).otherwise(rim_blocks))
+    n_partner_blocks = rim_blocks + F.when(core, 0).otherwise(core_blocks)
     tiles = (
-        members.where(n_partner_blocks > 0)
-        .withColumn("block", block)
+        members.where(rim_blocks > 0)
+        .withColumn("block", F.when(core, rim_blocks).otherwise(0) + among_own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partner_blocks - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))

@@ -7,6 +7,7 @@ import numpy as np
 
 from sunsieve.llm.cap_filters import CapFilters, ProductCode, unit_rows
 from sunsieve.llm.embedding_dedup import link_embeddings
+from sunsieve.llm.linking import link_in_tiles
 from sunsieve.llm.queries import near_duplicate_embeddings, read_table
 from tests.llm.corpus import all_pairs_links, with_clashing_columns
 from tests.support import LARGE_FLEET_SETTINGS, frame, rows_of, sample_folder, settings
@@ -86,3 +87,17 @@ def test_sample_embeddings(spark):
 
 def test_no_vectors(spark):
     assert link_embeddings(frame(spark, VECTOR, [])).isEmpty()
+
+
+def test_a_large_group_of_near_copies_is_linked_without_tiles(spark, monkeypatch):
+    random, tiled = np.random.default_rng(4), []
+    vectors = at_cosine(random, unit_rows(np.ones((1500, 64))), 0.999)
+
+    def noting_members(members, *rest):
+        tiled.append(members.count())
+        return link_in_tiles(members, *rest)
+
+    monkeypatch.setattr("sunsieve.llm.embedding_dedup.link_in_tiles", noting_members)
+    linked = link_embeddings(frame(spark, VECTOR, list(enumerate(vectors.tolist()))))
+    assert rows_of(linked) == [(number, 1499, 0, number == 0) for number in range(1500)]
+    assert tiled == [0]
