@@ -34,15 +34,25 @@ def _having_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return join_lookup(postings, distinct, ["term"], "left_semi", spread_by="doc_id")
 
 
-def _occurs(slack: int) -> Column:
-    """Whether each of the ``terms`` is among the ``words`` near its place after ``start``."""
+def _confirmed(text: Column, candidates: Column, slack: int) -> Column:
+    """The candidates whose ``terms`` are each near their place after ``start`` in the text.
 
-    def is_near(term: Column, offset: Column) -> Column:
-        first = F.greatest(F.col("start") + offset - slack, F.lit(0))
-        length = F.greatest(F.col("start") + offset + slack + 1 - first, F.lit(0))
-        return F.array_contains(F.slice("words", first + 1, length), term)
+    They are tested within their document's row, so that no candidate carries all of its words.
+    """
+
+    def occurs(candidate: Column, words: Column) -> Column:
+        def is_near(term: Column, offset: Column) -> Column:
+            place = candidate["start"] + offset
+            near = F.sequence(place - slack, place + slack)
+            return F.exists(near, lambda position: F.get(words, position).eqNullSafe(term))
+
+        return F.array_min(F.transform(candidate["terms"], is_near))
 
-    return F.array_min(F.transform("terms", is_near))
+    # The one-element array makes Spark split a text once, and not once for each candidate.
+    return F.transform(
+        F.array(terms_of(text)),
+        lambda words: F.filter(candidates, lambda candidate: occurs(candidate, words)),
+    )[0]
 
 
 @dataclass(frozen=True)
@@ -92,10 +102,7 @@ class PositionalIndex:
         )
         return (
             join_lookup(self.texts, by_doc, ["doc_id"], spread_by="doc_id")
-            .select("doc_id", terms_of(F.col("text")).alias("words"), "candidates")
-            .select("doc_id", "words", F.inline("candidates"))
-            .where(_occurs(slack))
-            .select("doc_id", "start", "terms")
+            .select("doc_id", F.inline(_confirmed(F.col("text"), F.col("candidates"), slack)))
             .distinct()
         )
 
