@@ -1,6 +1,6 @@
 """A plant's daily energy, against what its peak power and the measured sunlight should give."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import value_at
@@ -17,7 +17,11 @@ RATED_IRRADIANCE = 1000
 MAX_IRRADIANCE = 1500
 MAX_PEAK_MULTIPLE = 2
 MAX_INTERVAL_HOURS = 1
+# A ratio is falling if it loses this much a week, after allowing for so many standard errors.
+MIN_WEEKLY_LOSS = 0.001
+DRIFT_ERRORS = 3
 
+_DAYS_PER_WEEK = 7
 _KW_PER_MW = 1000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -75,3 +79,43 @@ def daily_performance(power: DataFrame) -> DataFrame:
         )
         .withColumn("performance_ratio", F.try_divide("energy_kwh", "expected_kwh"))
     )
+
+
+def performance_drift(days: DataFrame) -> DataFrame:
+    """Per plant, the straight line through its ``daily_performance`` ratios, by least squares.
+
+    A day weighs as much as its expected energy, so a few readings at dusk cannot tilt the line,
+    and a day without sunlight, which has no ratio, counts nowhere. ``weekly_change`` is null with
+    one day; its ``standard_error`` and ``is_falling`` are null with under three. Few days tell
+    their own scatter badly, so the allowance for it is widened by ``days / (days - 2)``.
+    The calendar bounds a plant's rows here, however many readings it has.
+    """
+    plant, weight = Window.partitionBy("plant_id"), F.col("expected_kwh")
+    week, ratio, n_days = F.col("week"), F.col("ratio"), F.col("days")
+
+    def total(value: Column) -> Column:
+        return F.sum(weight * value).over(plant)
+
+    def centred(value: Column) -> Column:
+        return value - total(value) / total(F.lit(1))
+
+    slope = F.try_divide(total(week * ratio), total(week * week))
+    scatter = F.try_divide(F.sum(weight * (ratio - F.col("slope") * week) ** 2), F.count("*") - 2)
+    variance = F.when(F.count("*") > 2, F.try_divide(scatter, F.sum(weight * week * week)))
+    allowance = DRIFT_ERRORS * F.col("standard_error") * F.try_divide(n_days, n_days - 2)
+    return (
+        days.where(weight > 0)
+        .withColumn("week", centred(F.unix_date("reading_date") / _DAYS_PER_WEEK))
+        .withColumn("ratio", centred(F.col("performance_ratio")))
+        .withColumn("slope", F.when(F.count("*").over(plant) > 1, slope))
+        .groupBy("plant_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.min("reading_date").alias("first_date"),
+            F.max("reading_date").alias("last_date"),
+            (F.sum("energy_kwh") / F.sum(weight)).alias("performance_ratio"),
+            F.max("slope").alias("weekly_change"),
+            F.sqrt(variance).alias("standard_error"),
+        )
+        .withColumn("is_falling", F.col("weekly_change") + allowance <= -MIN_WEEKLY_LOSS)
+    )

@@ -55,3 +55,8 @@ def daily_performance_ratio(spark: SparkSession, folder: str) -> DataFrame:
     settings = (tables[name] for name in ("sensor_catalog", "plant_params", "exclusions"))
     power = energy.usable_power(validating.trusted_readings(tables), *settings)
     return energy.daily_performance(power)
+
+
+def performance_ratio_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose performance ratio falls week by week, which points at soiling or a drifting sensor."""
+    return energy.performance_drift(daily_performance_ratio(spark, folder))
