@@ -74,3 +74,28 @@ def struct_lists(lengths: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Lis
     """An Arrow column with a list of structs for each consecutive run of the fields."""
     structs = pa.record_batch(fields).to_struct_array()
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), structs)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive integers from each start, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, end to end, and the bounds between them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def byte_strings(lengths: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column with the bytes of each consecutive run of the values."""
+    bounds = np.append(0, np.cumsum(lengths)) * values.itemsize
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def columns_of(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Some columns without nulls, as numpy arrays."""
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.arrays import runs, scramble
+from sunsieve.llm.arrays import columns_of, runs, scramble
 from sunsieve.llm.words import map_texts
 from sunsieve.session import shuffle_partitions
 
@@ -170,6 +170,29 @@ def per_group(
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
+def over_sorted_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Like ``per_group``, but ``function`` gets many whole groups at once, each in ``order``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            last_group = runs(*columns_of(batch, *keys))[0][-1]
+            if last_group:
+                yield function(pa.concat_batches([*unfinished, batch[:last_group]]))
+                unfinished = []
+            unfinished.append(batch[last_group:])
+        if unfinished:
+            yield function(pa.concat_batches(unfinished))
+
+    return frame.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+
+
 class KeyCounts:
     """Counts of a bounded set of hashes, small enough to travel with every task."""
 

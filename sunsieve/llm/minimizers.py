@@ -1,6 +1,6 @@
 """Groups the overlapping byte strings of texts so that equal strings fall into equal groups.
 
-The anchor of a string is the one with the least hash among its substrings of half its length, so
+The anchor of a string is the one with the least hash among its substrings of a given width, so
 equal strings have equal anchors. Neighbouring strings mostly share theirs, and form one run.
 """
 
@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from sunsieve.llm.arrays import runs
+from sunsieve.llm.arrays import flat_bytes, runs
 
 # Texts are hashed in chunks of this many strings, whatever their own length.
 _CHUNK = 1 << 15
@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class AnchoredRuns(NamedTuple):
-    """Runs of ``count`` strings from ``start`` in the text of a ``row``, and their anchor's hash."""
+    """Runs of ``count`` strings from ``start`` in a ``row``'s text, and their anchor's hash."""
 
     row: np.ndarray
     start: np.ndarray
@@ -27,14 +27,6 @@ class AnchoredRuns(NamedTuple):
     anchor: np.ndarray
 
 
-def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some texts, end to end, and the bounds between them."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
@@ -48,10 +40,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchored_runs(texts: pa.Array, length: int) -> Iterator[AnchoredRuns]:
+def anchored_runs(texts: pa.Array, length: int, width: int) -> Iterator[AnchoredRuns]:
     """Every string of ``length`` bytes within one of these non-null texts, in exactly one run."""
     data, bounds = flat_bytes(texts)
-    width, span = (length + 1) // 2, _CHUNK + length - 1
+    span = _CHUNK + length - 1
     rising, falling = _powers(_BASE, span + width + 1), _powers(pow(_BASE, -1, 1 << 64), span)
     places, place_bits = np.arange(span, dtype=np.uint64), np.uint64((1 << span.bit_length()) - 1)
     for first in range(0, len(data) - length + 1, _CHUNK):
