@@ -1,9 +1,11 @@
 """The operators applied, with production settings, to a folder of ``<table>.parquet``."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsieve.llm import chat, language, mixing, quality
+from sunsieve.llm import chat, importance, language, mixing, quality, vector_codes
 from sunsieve.llm.decontamination import find_contamination
 from sunsieve.llm.embedding_dedup import link_embeddings
 from sunsieve.llm.jaccard import jaccard_join
@@ -11,8 +13,10 @@ from sunsieve.llm.licenses import scan_licenses
 from sunsieve.llm.line_templates import drop_template_lines
 from sunsieve.llm.positional_index import written_terms
 from sunsieve.llm.repeats import remove_repeats
+from sunsieve.llm.suffix_array import remove_repeated_bytes
 from sunsieve.llm.words import texts_of, words_of
 from sunsieve.operators.ordering import look_back_in_slices, sum_before
+from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize
 
 # Sources take these weights in turn, in the order of their names.
@@ -146,17 +150,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words every document loses to twenty-word repeats, and a digest of the rest."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    n_removed = F.aggregate(
+def _n_removed() -> Column:
+    return F.aggregate(
         "removed_spans",
         F.lit(0).cast("long"),
         lambda total, span: total + span["end"] - span["start"],
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to twenty-word repeats, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return (
         remove_repeats(docs, window=20)
-        .select("doc_id", words_of("text").alias("kept"), n_removed.alias("n_removed"))
+        .select("doc_id", words_of("text").alias("kept"), _n_removed().alias("n_removed"))
         .select(
             "doc_id",
             (F.size("kept") + F.col("n_removed")).alias("n_words"),
@@ -164,3 +171,43 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
             F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
         )
     )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank in a draw of a tenth of them."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    weights = importance.importance_weights(docs, target, importance.Features(longest=1))
+    drawn = importance.resample(weights, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes every document loses to 400-byte repeats, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.coalesce("kept_bytes", F.lit(b""))
+    return remove_repeated_bytes(docs, min_bytes=400).select(
+        "doc_id",
+        (F.length(kept) + _n_removed()).alias("n_bytes"),
+        _n_removed().alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of eight entries out of sixteen, with its own and its label's error."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    compressed = vector_codes.compress_vectors(embeddings)
+    components = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    # Structs are equal even where their fields are null.
+    labels = compressed.vectors.select("vec_id", F.struct("label").alias("label"))
+    coded = materialize(compressed.codes.join(labels, "vec_id"))
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*"))
+    errors = Lookup(errors.toDF("label", "label_error", "vectors"), matches="vectors")
+    return errors.join(coded, ["label"], spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
