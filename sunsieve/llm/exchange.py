@@ -4,36 +4,42 @@ A Spark row per word would cost several times the text itself. So a task packs t
 are bound for one bucket into one row, Spark shuffles those rows, and numpy works through a bucket
 at a time. The number of buckets grows with the corpus, so their size does not. Keys that would
 swell a bucket are found beforehand, and the operators route them by document instead.
+
+A task that packed for millions of buckets would be back at a row per record. So it packs for a
+bounded number of *spans* of buckets, and further shuffles divide the spans until each is one.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from functools import cached_property
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.arrays import columns_of, runs, scramble
+from sunsieve.llm.arrays import byte_strings, columns_of, flat_bytes, runs, scramble
 from sunsieve.llm.words import map_texts
 from sunsieve.session import shuffle_partitions
 
-PACKED = "bucket bigint, planes binary, records binary"
+PACKED = "bucket bigint, planes binary, records binary, offsets binary"
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _DOCS_PER_SAMPLED_DOC = 100
 _MIN_SAMPLED_OCCURRENCES = 8
-_MAX_FREQUENT_KEYS = 1 << 16
+_FAN_OUT = 1024
+# So many of the commonest keys are kept out of the buckets, and any other with so many records.
+_COMMONEST_KEYS, _MAX_KEY_RECORDS = 1 << 16, 1 << 22
+_LEADING_BITS = 20
 _RESULTS_PER_BATCH = 64
 _RECORDS_PER_PACKING = 1 << 19
 
 
-def bucket_count(texts: DataFrame) -> int:
+def bucket_count(texts: DataFrame, column: str = "text") -> int:
     """How many buckets these texts need for one record per word: equally many for every task."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 1
     n_tasks = shuffle_partitions(texts.sparkSession)
     return n_tasks * math.ceil(size / _TEXT_BYTES_PER_BUCKET / n_tasks)
 
@@ -46,30 +52,48 @@ def records_of(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """``PACKED`` rows that bring records with equal ``routes``, which are hashes, together.
+def _spans(n_buckets: int) -> list[int]:
+    """How many buckets a row may be bound for, in each shuffle on its way."""
+    spans = [1]
+    while spans[0] * _FAN_OUT < n_buckets:
+        spans.insert(0, spans[0] * _FAN_OUT)
+    return spans
+
+
+def _pack_spans(records: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """A row for each span, under its first ``bucket``, with each record's ``offsets`` from that.
 
     A row holds the first bytes of all its records, then the second bytes, and so on, which
     compresses well. Later planes that are zero throughout are left out.
     """
-    buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
+    targets = buckets // span
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     ordered = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     planes = np.ascontiguousarray(ordered.T)
     used = planes.any(axis=1)
     used[0] = True
     planes = planes[used]
-    starts, lengths = runs(buckets[order])
+    starts, lengths = runs(targets[order])
     rows = [planes[:, start : start + length].tobytes() for start, length in zip(starts, lengths)]
+    offsets = pa.nulls(len(rows), pa.binary())
+    if span > 1:
+        offsets = byte_strings(lengths, (buckets[order] % span).astype(np.min_scalar_type(span)))
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": targets[order[starts]] * span,
             "planes": pa.repeat(used.tobytes(), len(rows)),
             "records": pa.array(rows, pa.binary()),
+            "offsets": offsets,
         }
     )
 
 
+def pack(records: np.ndarray, routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """``PACKED`` rows that bring records with equal ``routes``, which are hashes, together."""
+    buckets = (routes % np.uint64(n_buckets)).view(np.int64)
+    return _pack_spans(records, buckets, _spans(n_buckets)[0])
+
+
 def _unpack(rows: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     parts = []
     for mask, content in zip(rows["planes"].to_pylist(), rows["records"].to_pylist()):
@@ -93,15 +117,38 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
         yield pa.concat_batches([piece for _, piece in group])
 
 
+def _divide_spans(
+    packed: DataFrame, layout: np.dtype, n_buckets: int, span: int, next_span: int
+) -> DataFrame:
+    """Pack the records anew for shorter spans. Any number of tasks can share one long span."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch["bucket"].to_numpy()
+            for start, length in zip(*runs(firsts)):
+                rows = batch.slice(start, length)
+                offsets = flat_bytes(rows["offsets"])[0].view(np.min_scalar_type(span))
+                yield _pack_spans(_unpack(rows, layout), firsts[start] + offsets, next_span)
+
+    n_tasks = shuffle_partitions(packed.sparkSession)
+    some_bucket = F.col("bucket") + F.pmod(F.xxhash64("records"), F.lit(span))
+    task = (some_bucket / n_buckets * n_tasks % n_tasks).cast("int")
+    dealt = packed.repartitionById(n_tasks, task)
+    return dealt.sortWithinPartitions("bucket").mapInArrow(repack, PACKED)
+
+
 def _map_buckets(
     packed: DataFrame,
     layout: np.dtype,
     function: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
     schema: str,
+    n_buckets: int,
 ) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(_unpack(rows, layout) for rows in _groups(batches, ["bucket"]))
 
+    for span, next_span in pairwise(_spans(n_buckets)):
+        packed = _divide_spans(packed, layout, n_buckets, span, next_span)
     n_tasks = shuffle_partitions(packed.sparkSession)
     dealt = packed.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
     return dealt.sortWithinPartitions("bucket").mapInArrow(apply, schema)
@@ -112,9 +159,10 @@ def per_bucket(
     layout: np.dtype,
     function: Callable[[np.ndarray], pa.RecordBatch],
     schema: str,
+    n_buckets: int,
 ) -> DataFrame:
     """Shuffle ``PACKED`` rows and apply ``function`` to the records of each bucket."""
-    return _map_buckets(packed, layout, lambda buckets: map(function, buckets), schema)
+    return _map_buckets(packed, layout, lambda buckets: map(function, buckets), schema, n_buckets)
 
 
 def back_to_documents(
@@ -142,7 +190,7 @@ def back_to_documents(
         if answers:
             yield by_document(answers)
 
-    return _map_buckets(packed, layout, apply, PACKED)
+    return _map_buckets(packed, layout, apply, PACKED, n_buckets)
 
 
 def per_group(
@@ -194,19 +242,35 @@ def over_sorted_groups(
 
 
 class KeyCounts:
-    """Counts of a bounded set of hashes, small enough to travel with every task."""
+    """Counts of the hashes that no bucket should take, few enough to travel with every task.
+
+    Beyond a fixed number, each stands for millions of records: under 100 MB for 100 TB of text.
+    """
 
     def __init__(self, counted: DataFrame):
-        table = counted.orderBy(F.desc("count"), "key").limit(_MAX_FREQUENT_KEYS).toArrow()
-        self._keys = table["key"].to_numpy().view(np.uint64)
-        self._counts = np.append(table["count"].to_numpy(), 0)
+        table = counted.orderBy(F.desc("count"), "key").limit(_COMMONEST_KEYS).toArrow()
+        if len(table) == _COMMONEST_KEYS and table["count"][-1].as_py() > _MAX_KEY_RECORDS:
+            table = counted.where(F.col("count") > _MAX_KEY_RECORDS).toArrow()
+        keys = table["key"].to_numpy().view(np.uint64)
+        self._keys, self._counts = np.sort(keys), table["count"].to_numpy()[np.argsort(keys)]
 
     def __len__(self) -> int:
         return len(self._keys)
 
+    @cached_property
+    def _occupied(self) -> np.ndarray:
+        """Which leading bits some key has. This spares most hashes the search."""
+        occupied = np.zeros(1 << _LEADING_BITS, bool)
+        occupied[self._keys >> np.uint64(64 - _LEADING_BITS)] = True
+        return occupied
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key; 0 for those outside the set."""
-        return self._counts[pc.index_in(keys, pa.array(self._keys)).fill_null(-1).to_numpy()]
+        leading = (keys >> np.uint64(64 - _LEADING_BITS)).view(np.int64)
+        near, counts = np.flatnonzero(self._occupied[leading]), np.zeros(len(keys), np.int64)
+        places = np.searchsorted(self._keys, keys[near]).clip(max=len(self) - 1)
+        counts[near] = self._counts[places] * (self._keys[places] == keys[near])
+        return counts
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:

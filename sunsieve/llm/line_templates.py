@@ -123,7 +123,7 @@ def line_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     by_field = map_texts(texts, deal_fields, exchange.PACKED)
     by_doc = exchange.back_to_documents(by_field, _FIELD, supported_fields, n_buckets)
     schema = "doc_id bigint, line_no int, template bigint"
-    return exchange.per_bucket(by_doc, _FIELD, tree.templates, schema)
+    return exchange.per_bucket(by_doc, _FIELD, tree.templates, schema, n_buckets)
 
 
 def drop_template_lines(

@@ -77,7 +77,7 @@ def _places(records: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return exchange.records_of(_PLACE, **{name: records[name][chosen] for name in _PLACE.names})
 
 
-def _spans_around(places: DataFrame, before: int, length: int) -> DataFrame:
+def _spans_around(places: DataFrame, before: int, length: int, n_buckets: int) -> DataFrame:
     """Each document's merged ``spans`` of ``length``, starting ``before`` each of its places."""
 
     def merge(records: np.ndarray) -> pa.RecordBatch:
@@ -92,7 +92,7 @@ def _spans_around(places: DataFrame, before: int, length: int) -> DataFrame:
         )
         return pa.record_batch({"doc_id": ids[firsts[doc_firsts]], "spans": spans})
 
-    return materialize_releasing(exchange.per_bucket(places, _PLACE, merge, _SPANS))
+    return materialize_releasing(exchange.per_bucket(places, _PLACE, merge, _SPANS, n_buckets))
 
 
 def _probe_anchors(texts: DataFrame, window: int, n_buckets: int) -> DataFrame:
@@ -125,7 +125,7 @@ def _probe_anchors(texts: DataFrame, window: int, n_buckets: int) -> DataFrame:
         lambda probes: _places(probes, _hits(probes, block)),
         n_buckets,
     )
-    return _spans_around(hits, before=block - 1, length=block)
+    return _spans_around(hits, before=block - 1, length=block, n_buckets=n_buckets)
 
 
 def _extend_hits(batch: pa.RecordBatch, window: int, n_buckets: int) -> pa.RecordBatch:
@@ -165,7 +165,7 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         lambda windows: _places(windows, _repeats(windows)),
         n_buckets,
     )
-    return _spans_around(repeated, before=0, length=window)
+    return _spans_around(repeated, before=0, length=window, n_buckets=n_buckets)
 
 
 def _without_spans(text: bytes | None, spans: list[dict] | None) -> bytes | None:

@@ -108,8 +108,9 @@ class ShingleSets:
             return exchange.pack(postings, postings["shingle"], n_buckets)
 
         postings = map_texts(self._texts, deal_postings, exchange.PACKED)
+        schema = f"id bigint, {_ENTRY}"
         shared = (
-            exchange.per_bucket(postings, _POSTING, _shared_entries, f"id bigint, {_ENTRY}")
+            exchange.per_bucket(postings, _POSTING, _shared_entries, schema, n_buckets)
             .repartition("id")
             .groupBy("id", "frequency", "key")
             .agg(F.sum("weight").alias("weight"))
