@@ -22,6 +22,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sunsieve.llm.arrays import (
     byte_strings,
@@ -31,6 +32,7 @@ from sunsieve.llm.arrays import (
     one_of_each,
     opens_run,
     ranges,
+    ranks_within,
     run_sums,
     runs,
     struct_lists,
@@ -51,6 +53,9 @@ _DIAGONAL = ["rank_doc", "next_doc", "gap", "cell"]
 _CELL_RANKS = 256
 _RUNS_PER_GROUP = 1024
 
+# Gives each position of some runs a small integer, the same one to equal prefixes.
+_Naming = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
     """Each document's maximal ``spans`` that strings of ``length`` from these runs cover."""
@@ -128,23 +133,24 @@ def _rerank(batch: pa.RecordBatch, names: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(ranked).filter(is_tied[opening] & ~is_witness[owners[opening]])
 
 
-def _witnesses(salted: DataFrame, keys: list[str], content_at_offset: Column) -> DataFrame:
+def _witnesses(
+    salted: DataFrame, keys: list[str], content_at_offset: Column, names_of: _Naming
+) -> DataFrame:
     """For each prefix that several salts of a group hold, its first position, sent to them all."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    held = materialize_releasing(
-        salted.groupBy(*keys, "salt", "content", "count")
-        .agg(first)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)))
-        .select(
-            *keys,
-            "salt",
-            content_at_offset.alias("content"),
-            "first.doc_id",
-            (F.col("first.start") + F.col("offset")).alias("start"),
-        )
-        .groupBy(*keys, "content", "salt")
-        .agg(first)
-    )
+    group, place = [*keys, "salt"], ["doc_id", "start"]
+
+    def first_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, counts = names_of(batch), batch["count"].to_numpy()
+        owners = np.repeat(np.arange(len(batch)), counts)
+        groups = np.cumsum(opens_run(*columns_of(batch, *group)))
+        _, firsts = np.unique(groups[owners] * (names.max() + 1) + names, return_index=True)
+        offsets = pa.array(ranks_within(counts)[firsts], pa.int32())
+        return batch.take(owners[firsts]).append_column("offset", offsets)
+
+    schema = StructType([*salted.schema]).add("offset", "integer")
+    first = F.struct("doc_id", (F.col("start") + F.col("offset")).alias("start")).alias("first")
+    found = over_sorted_groups(salted, group, place, first_of_each, schema.toDDL())
+    held = materialize_releasing(found.select(*group, content_at_offset.alias("content"), first))
     prefixes = held.groupBy(*keys, "content").agg(F.min("first").alias("first"), F.count("*"))
     shared = prefixes.toDF(*keys, "content", "first", "holders").where("holders > 1")
     asking = held.select(*keys, "content", F.col("salt").alias("holder"))
@@ -157,10 +163,7 @@ def _witnesses(salted: DataFrame, keys: list[str], content_at_offset: Column) ->
 
 
 def _ranked(
-    prefixes: DataFrame,
-    keys: list[str],
-    content_at_offset: Column,
-    names_of: Callable[[pa.RecordBatch], np.ndarray],
+    prefixes: DataFrame, keys: list[str], content_at_offset: Column, names_of: _Naming
 ) -> DataFrame:
     """Sort runs, of which only those with equal ``keys`` can tie, and rank the tied positions.
 
@@ -177,7 +180,7 @@ def _ranked(
     else:
         salted = crowded.join(rows, keys, "left", spread_by="place")
         salted = salted.withColumn("salt", F.zeroifnull(F.pmod("place", "n_salts")))
-        witnesses = _witnesses(salted.where("n_salts > 1"), keys, content_at_offset)
+        witnesses = _witnesses(salted.where("n_salts > 1"), keys, content_at_offset, names_of)
         rows = salted.drop("place", "n_runs", "n_salts").unionByName(witnesses)
     return materialize_releasing(
         over_sorted_groups(
