@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sunsieve.llm import exchange
 from sunsieve.llm.arrays import (
     byte_strings,
     columns_of,
@@ -35,6 +36,7 @@ from sunsieve.llm.arrays import (
     ranks_within,
     run_sums,
     runs,
+    scramble,
     struct_lists,
 )
 from sunsieve.llm.exchange import over_sorted_groups
@@ -47,11 +49,14 @@ from sunsieve.session import materialize_releasing
 # A run is ``count`` consecutive positions from ``start``.
 _RUN = "doc_id bigint, start bigint, count bigint"
 _RANKS = f"{_RUN}, rank_doc bigint, rank_start bigint"
+_RANK = np.dtype([(column.split()[0], "i8") for column in _RANKS.split(",")])
 # Runs can hold equal pairs only if they agree in these: the documents of both ranks, the distance
 # between the ranks, and the cell of consecutive ranks in which the first ones lie.
 _DIAGONAL = ["rank_doc", "next_doc", "gap", "cell"]
 _CELL_RANKS = 256
-_RUNS_PER_GROUP = 1024
+# Larger groups are dealt over salts. Their sizes are estimated from one row in so many, and
+# stretches of text are cut into rows of so many positions.
+_RUNS_PER_GROUP, _ROWS_PER_SAMPLED_ROW, _STRETCH_POSITIONS = 1024, 16, 4096
 
 # Gives each position of some runs a small integer, the same one to equal prefixes.
 _Naming = Callable[[pa.RecordBatch], np.ndarray]
@@ -77,8 +82,11 @@ def _bytes_between(start: Column, end: Column) -> Column:
     return F.substr(F.col("bytes"), (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _open_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``content`` from each ``start`` that is covered by strings with a repeated anchor."""
+def _open_stretches(texts: DataFrame, min_bytes: int, length: int) -> DataFrame:
+    """The ``content`` from each ``start`` that is covered by strings with a repeated anchor.
+
+    Consecutive rows overlap so that each prefix of ``length`` bytes lies in exactly one.
+    """
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,36 +109,52 @@ def _open_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
         .withColumn("holders", F.count("*").over(Window.partitionBy("anchor")))
         .where("seen OR holders > 1")
     )
-    stretches = F.transform(
-        "spans",
-        lambda span: F.struct(
-            span["start"].alias("start"),
-            _bytes_between(span["start"], span["end"]).alias("content"),
-        ),
-    )
+
+    def stretches(span: Column) -> Column:
+        def stretch(start: Column) -> Column:
+            end = F.least(span["end"], start + (_STRETCH_POSITIONS + length - 1))
+            return F.struct(start.alias("start"), _bytes_between(start, end).alias("content"))
+
+        starts = F.sequence(span["start"], span["end"] - length, F.lit(_STRETCH_POSITIONS))
+        return F.transform(starts, stretch)
+
     return materialize_releasing(
         join_lookup(texts, _merged_spans(repeated, min_bytes), ["doc_id"], spread_by="doc_id")
         .select("doc_id", "spans", F.explode(F.array(F.col("text").cast("binary"))).alias("bytes"))
-        .select("doc_id", F.inline(stretches))
+        .select("doc_id", F.inline(F.flatten(F.transform("spans", stretches))))
     )
 
 
-def _rerank(batch: pa.RecordBatch, names: np.ndarray) -> pa.RecordBatch:
-    """The ranks of the positions in sorted runs whose name, a small integer, is not unique."""
+def _rerank(batch: pa.RecordBatch, names: np.ndarray) -> np.ndarray:
+    """The ranks of the positions in sorted runs whose name is not unique."""
     ids, starts, counts, is_witness = columns_of(batch, "doc_id", "start", "count", "is_witness")
-    owners, places = np.repeat(np.arange(len(batch)), counts), ranges(starts, counts)
-    numbers, firsts = np.arange(len(names)), np.full(names.max() + 1, len(names))
+    owners = np.repeat(np.arange(len(batch), dtype=np.int32), counts)
+    numbers = np.arange(len(names), dtype=np.int32)
+    firsts = np.full(names.max() + 1, len(names), np.int32)
     np.minimum.at(firsts, names, numbers)
     ranks, is_tied = firsts[names], (np.bincount(names) > 1)[names]
     opening, lengths = runs(owners, owners[ranks], ranks - numbers, is_tied)
-    ranked = {
-        "doc_id": ids[owners[opening]],
-        "start": places[opening],
-        "count": lengths,
-        "rank_doc": ids[owners[ranks[opening]]],
-        "rank_start": places[ranks[opening]],
-    }
-    return pa.record_batch(ranked).filter(is_tied[opening] & ~is_witness[owners[opening]])
+    own, first, shifts = owners[opening], owners[ranks[opening]], starts + counts - counts.cumsum()
+    ranked = exchange.records_of(
+        _RANK,
+        doc_id=ids[own],
+        start=opening + shifts[own],
+        count=lengths,
+        rank_doc=ids[first],
+        rank_start=ranks[opening] + shifts[first],
+    )
+    return ranked.compress(is_tied[opening] & ~is_witness[own])
+
+
+def _joined_up(ranks: np.ndarray) -> pa.RecordBatch:
+    """The ranks of whole documents, in as few runs as they allow."""
+    docs = pa.array(ranks["doc_id"]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    ranks = ranks.take(np.argsort(docs << 32 | ranks["start"]))
+    gaps = ranks["start"] + ranks["count"] - ranks["count"].cumsum()
+    distances = ranks["rank_start"] - ranks["start"]
+    opening, n_runs = runs(ranks["doc_id"], gaps, ranks["rank_doc"], distances)
+    joined = {name: ranks[name][opening] for name in _RANK.names}
+    return pa.record_batch(joined | {"count": run_sums(ranks["count"], n_runs)})
 
 
 def _witnesses(
@@ -162,16 +186,31 @@ def _witnesses(
     )
 
 
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.where(F.pmod(F.hash("doc_id", "start"), F.lit(_ROWS_PER_SAMPLED_ROW)) == 0)
+
+
 def _ranked(
-    prefixes: DataFrame, keys: list[str], content_at_offset: Column, names_of: _Naming
+    prefixes: DataFrame,
+    sample: DataFrame,
+    keys: list[str],
+    content_at_offset: Column,
+    names_of: _Naming,
+    n_buckets: int,
 ) -> DataFrame:
     """Sort runs, of which only those with equal ``keys`` can tie, and rank the tied positions.
 
-    The ``content`` of a run tells its positions' prefixes. A large group is dealt over salts, and
-    each salt is told where the prefixes that it shares with others first occur.
+    The ``content`` of a run tells its positions' prefixes. A group that is large in the ``sample``
+    is dealt over salts, and each is told where the prefixes that it shares with others first occur.
     """
-    salts = F.ceil(F.count("*") / _RUNS_PER_GROUP).alias("n_salts")
-    sizes = prefixes.groupBy(*keys).agg(F.count("*").alias("n_runs"), salts)
+
+    def rerank(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ranks = _rerank(batch, names_of(batch))
+        return exchange.pack(ranks, scramble(ranks["doc_id"]), n_buckets)
+
+    n_runs = F.count("*") * _ROWS_PER_SAMPLED_ROW
+    salts = F.ceil(n_runs / _RUNS_PER_GROUP).alias("n_salts")
+    sizes = sample.groupBy(*keys).agg(n_runs.alias("n_runs"), salts)
     crowded = Lookup(materialize_releasing(sizes.where("n_salts > 1")), matches="n_runs")
     place = F.xxhash64("doc_id", "start")
     rows = prefixes.withColumns({"place": place, "is_witness": F.lit(False)})
@@ -182,27 +221,22 @@ def _ranked(
         salted = salted.withColumn("salt", F.zeroifnull(F.pmod("place", "n_salts")))
         witnesses = _witnesses(salted.where("n_salts > 1"), keys, content_at_offset, names_of)
         rows = salted.drop("place", "n_runs", "n_salts").unionByName(witnesses)
-    return materialize_releasing(
-        over_sorted_groups(
-            rows,
-            [*keys, "salt"],
-            ["doc_id", "start"],
-            lambda batch: _rerank(batch, names_of(batch)),
-            _RANKS,
-        )
-    )
+    packed = over_sorted_groups(rows, [*keys, "salt"], ["doc_id", "start"], rerank, exchange.PACKED)
+    return materialize_releasing(exchange.per_bucket(packed, _RANK, _joined_up, _RANKS, n_buckets))
 
 
-def _seed_ranks(stretches: DataFrame, length: int) -> DataFrame:
+def _seed_ranks(stretches: DataFrame, length: int, n_buckets: int) -> DataFrame:
     """Rank the positions of the stretches by their first ``length`` bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = flat_bytes(batch["content"])
             ids, starts = columns_of(batch, "doc_id", "start")
+            ahead = sliding_window_view(np.pad(data, (0, 2 * length)), 2 * length)
             for found in anchored_runs(batch["content"], length, (length + 2) // 3):
                 sizes = found.count + length - 1
-                content = data[ranges(bounds[found.row] + found.start, sizes)]
+                within = np.arange(2 * length) < sizes[:, None]
+                content = ahead[bounds[found.row] + found.start][within]
                 pieces = {
                     "doc_id": ids[found.row],
                     "start": starts[found.row] + found.start,
@@ -218,28 +252,25 @@ def _seed_ranks(stretches: DataFrame, length: int) -> DataFrame:
         strings = byte_strings(np.full(len(prefixes), length), prefixes.ravel())
         return strings.dictionary_encode().indices.to_numpy()
 
-    pieces = stretches.mapInArrow(cut, f"{_RUN}, anchor bigint, content binary")
+    schema = f"{_RUN}, anchor bigint, content binary"
+    pieces, sample = (rows.mapInArrow(cut, schema) for rows in (stretches, _sampled(stretches)))
     one_prefix = F.substr(F.col("content"), F.col("offset") + 1, F.lit(length))
-    return _ranked(pieces, ["anchor"], one_prefix, names_of)
+    return _ranked(pieces, sample, ["anchor"], one_prefix, names_of, n_buckets)
 
 
 def _pair_up(batch: pa.RecordBatch, offset: int) -> pa.RecordBatch:
     """Pair the ranks of whole documents with those ``offset`` further on, where both are tied."""
     ids, starts, counts, rank_docs, rank_starts = columns_of(batch, *batch.column_names)
     # The documents are laid far apart on one line, so that no pair reaches from one into the next.
-    places = np.cumsum(opens_run(ids)) * (1 << 33) + starts
-    gaps = places - (np.cumsum(counts) - counts)
-    opening, n_runs = runs(gaps, rank_docs, rank_starts - places)
-    firsts = places[opening]
-    ends = firsts + run_sums(counts, n_runs)
-
-    cuts = np.unique(np.concatenate([firsts, ends, firsts - offset, ends - offset]))
-    cuts = cuts[cuts >= firsts[0]]
+    firsts = np.cumsum(opens_run(ids)) * (1 << 33) + starts
+    ends = firsts + counts
+    cuts = np.sort(np.concatenate([firsts, ends, firsts - offset, ends - offset]))
+    cuts = cuts[opens_run(cuts) & (cuts >= firsts[0])]
     own, later = (np.searchsorted(firsts, cuts + step, side="right") - 1 for step in (0, offset))
     paired = np.flatnonzero((cuts < ends[own]) & (cuts + offset < ends[later]))
-    own, later, lengths = opening[own[paired]], opening[later[paired]], np.diff(cuts)[paired]
-    lows = rank_starts[own] + cuts[paired] - places[own]
-    next_lows = rank_starts[later] + cuts[paired] + offset - places[later]
+    own, later, lengths = own[paired], later[paired], np.diff(cuts)[paired]
+    lows = rank_starts[own] + cuts[paired] - firsts[own]
+    next_lows = rank_starts[later] + cuts[paired] + offset - firsts[later]
 
     n_cells = (lows + lengths - 1) // _CELL_RANKS - lows // _CELL_RANKS + 1
     pair, cells = np.repeat(np.arange(len(lows)), n_cells), ranges(lows // _CELL_RANKS, n_cells)
@@ -257,7 +288,7 @@ def _pair_up(batch: pa.RecordBatch, offset: int) -> pa.RecordBatch:
     return pa.record_batch(pairs)
 
 
-def _doubled(ranks: DataFrame, offset: int) -> DataFrame:
+def _doubled(ranks: DataFrame, offset: int, n_buckets: int) -> DataFrame:
     """The ranks of prefixes that are ``offset`` bytes longer."""
 
     def names_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -268,17 +299,20 @@ def _doubled(ranks: DataFrame, offset: int) -> DataFrame:
     schema = ", ".join([_RUN, *(f"{name} bigint" for name in (*_DIAGONAL, "content"))])
     pair_up = partial(_pair_up, offset=offset)
     pairs = materialize_releasing(over_sorted_groups(ranks, ["doc_id"], ["start"], pair_up, schema))
-    return _ranked(pairs, _DIAGONAL, F.col("content") + F.col("offset"), names_of)
+    one_pair = F.col("content") + F.col("offset")
+    return _ranked(pairs, _sampled(pairs), _DIAGONAL, one_pair, names_of, n_buckets)
 
 
 def _tied_suffixes(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     if min(min_bytes, seed_bytes) < 1:
         raise ValueError("Prefixes must have at least one byte")
     length = min(seed_bytes, min_bytes)
-    ranks = _seed_ranks(_open_stretches(texts, min_bytes), length)
+    stretches = _open_stretches(texts, min_bytes, length)
+    n_buckets = exchange.bucket_count(stretches, "content")
+    ranks = _seed_ranks(stretches, length, n_buckets)
     while length < min_bytes and not ranks.isEmpty():
         offset = min(length, min_bytes - length)
-        ranks, length = _doubled(ranks, offset), length + offset
+        ranks, length = _doubled(ranks, offset, n_buckets), length + offset
     return ranks
 
 

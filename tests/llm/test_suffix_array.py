@@ -91,10 +91,10 @@ def test_crowded_groups_are_dealt_over_salts_without_losing_a_tie(spark, monkeyp
     assert ranks == tied_places(texts, 12)
 
 
-def test_a_long_copy_travels_in_few_runs(spark):
+def test_a_long_copy_is_one_run(spark):
     text = " ".join(prose(Random(2), 15_000))
     ranks = suffix_ranks(documents(spark, {1: text, 2: f"> {text}"}))
-    assert ranks.count() < len(text) / 100
+    assert rows_of(ranks) == [(1, 0, len(text) - 399, 1, 0), (2, 2, len(text) - 399, 1, 0)]
 
 
 def test_of_two_texts_under_one_id_the_greater_counts(spark):
