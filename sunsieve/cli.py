@@ -6,16 +6,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from sunsieve import queries
 from sunsieve.operators.catalog import plant_folders
 from sunsieve.operators.validation import Policy
-from sunsieve.plans import archiving, fleet, loading, reporting, syncing, validating
+from sunsieve.plans import archiving, consolidating, fleet, loading, reporting, syncing, validating
 from sunsieve.session import build_session
-from sunsieve.sources.landing import LandingFolders
+from sunsieve.sources.landing import ExportStyle, LandingFolders
 from sunsieve.sources.warehouse import Warehouse, open_tables
 from sunsieve.streaming.files import watch_folders
 from sunsieve.streaming.runner import StreamRunner
@@ -42,7 +42,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _landing(warehouse: Warehouse, given: argparse.Namespace) -> LandingFolders:
     codes = plant_folders(warehouse.tables["plants"])
-    return LandingFolders(warehouse.spark, given.landing, codes=codes, nested=given.nested)
+    style = ExportStyle(given.multiline, getattr(given, "drop_empty_columns", False))
+    return LandingFolders(
+        warehouse.spark, given.landing, codes=codes, nested=given.nested, style=style
+    )
 
 
 def _options(given: argparse.Namespace) -> fleet.RunOptions:
@@ -79,6 +82,19 @@ def _cycle(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
     return fleet.daily_cycle(warehouse, _landing(warehouse, given), given.as_of, _options(given))
 
 
+def _catch_up(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
+    """Run a cycle for every day since a first time, each over the files modified by then."""
+    days = range(max((given.as_of - given.since).days, 0) + 1)
+    times = [given.since + timedelta(days=number) for number in days]
+    return fleet.catch_up(warehouse, _landing(warehouse, given), times, _options(given))
+
+
+def _consolidate(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
+    """Fold new archives, readings and exclusions into the long history."""
+    folded = warehouse.apply(consolidating.consolidate_archives, given.as_of)["folded_readings"]
+    return folded.groupBy("plant_id", "standing").count()
+
+
 def _watch(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Sync, load, deduplicate and validate as files arrive; the next run reports on them."""
     runner = StreamRunner(warehouse, interval=given.every)
@@ -131,6 +147,7 @@ _ARGUMENTS = {
     "plant_list": {"help": "the JSON file that lists the plants"},
     "plants_root": {"help": "the folder with a subfolder of settings for each plant code"},
     "landing": {"help": "the folder with a subfolder of CSV exports for each plant code"},
+    "since": {"type": datetime.fromisoformat, "help": "the time of the first cycle"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--as-of": {
         "type": datetime.fromisoformat,
@@ -146,22 +163,30 @@ _ARGUMENTS = {
         "action": "store_true",
         "help": "read exports from <code>/input, and write reports to <code>/output",
     },
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+    "--drop-empty-columns": {
+        "action": "store_true",
+        "help": "ignore columns that are empty throughout a file; later ones move left",
+    },
     "--settings": {"help": "read rule files and form exports anew from this folder first"},
     "--purge": {"action": "store_true", "help": "purge excluded periods after validating"},
     "--every": {"help": 'keep watching at this interval, such as "1 minute"'},
 }
-_VALIDATING = ("landing", "--nested", "--settings", "--min-rows", "--blanket-waivers")
+_FOLDERS = ("landing", "--nested", "--multiline")
+_VALIDATING = (*_FOLDERS, "--drop-empty-columns", "--settings", "--min-rows", "--blanket-waivers")
 _DATED = ("--as-of", "--output")
 _COMMANDS = {
     "adopt": (_adopt, "export"),
     "settings": (_settings, "plant_list", "plants_root", *_DATED),
-    "onboard": (_onboard, "landing", "--nested", *_DATED),
+    "onboard": (_onboard, *_FOLDERS, *_DATED),
     "run": (_run, *_VALIDATING, "--purge", *_DATED),
     "cycle": (_cycle, *_VALIDATING, "--purge", *_DATED),
+    "catch-up": (_catch_up, *_VALIDATING, "since", "--purge", *_DATED),
     "watch": (_watch, *_VALIDATING, "--every"),
     "audit": (_audit, *_DATED),
     "purge": (_purge, *_DATED),
     "archive": (_archive, *_DATED),
+    "consolidate": (_consolidate, *_DATED),
     "restore": (_restore, "snapshot"),
     "compact": (_compact,),
     "unused": (_unused,),

@@ -7,12 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.functions.fields import count_of, split_fields
+from sunsieve.operators.quoted_lines import record_cuts, record_lines, whole_records
 from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize_measuring
 from sunsieve.sources.landing import LATIN_1, Landing
 
 UTF_8 = "UTF-8"
 _TASK_BYTES = 64 << 20
+# What spreadsheets and data frames write in a cell that has no value.
+_NO_VALUE = [
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+]
 
 
 def csv_files(listing: DataFrame) -> DataFrame:
@@ -36,14 +42,27 @@ def _decoded(content: Column) -> Column:
     )
 
 
-def _lines(text: Column, limit: Column | int = -1) -> Column:
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n", limit)
+def _lines(text: Column, multiline: bool, limit: Column | int = -1) -> Column:
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n", limit)
+    return F.when(text.contains('"'), record_lines(text)).otherwise(lines) if multiline else lines
 
 
-def _outline_blocks(blocks: DataFrame) -> DataFrame:
+def _occupied_only(fields: Column) -> Column:
+    """The fields at the file's ``occupied`` places; a line that is too short has empty ones."""
+    # The one-element array makes Spark split a line once, and not once for each field.
+    return F.transform(
+        F.array(fields),
+        lambda each: F.when(
+            each.isNotNull(),
+            F.transform("occupied", lambda place: F.coalesce(F.get(each, place), F.lit(""))),
+        ),
+    )[0]
+
+
+def _outline_blocks(blocks: DataFrame, multiline: bool) -> DataFrame:
     """Replace each block's content with the little that its file's dialect depends on."""
     text, leading_blanks = F.col("text"), F.col("leading_blanks")
-    first_line = F.get(_lines(text, leading_blanks + 2), leading_blanks)
+    first_line = F.get(_lines(text, multiline, leading_blanks + 2), leading_blanks)
     return (
         blocks.withColumn("text", F.decode(_text_bytes(), LATIN_1))
         .withColumn("leading_blanks", count_of(F.regexp_extract(text, r"\A\s*+", 0), "\n"))
@@ -61,7 +80,7 @@ def _outline_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _block_contexts(blocks: DataFrame) -> DataFrame:
+def _block_contexts(blocks: DataFrame, multiline: bool) -> DataFrame:
     """For each block, its file's dialect and header and the number of lines before it.
 
     The windows see one short row per block, never the lines themselves.
@@ -71,7 +90,7 @@ def _block_contexts(blocks: DataFrame) -> DataFrame:
     first_line_no = F.col("lines_before") + F.col("leading_blanks") + 1
     header = _decoded(F.col("header_bytes"))
     return (
-        _outline_blocks(blocks)
+        _outline_blocks(blocks, multiline)
         .withColumn("lines_before", F.sum("line_ends").over(earlier) - F.col("line_ends"))
         .withColumn("first_line_no", F.when(F.col("first_line").isNotNull(), first_line_no))
         .withColumns(
@@ -101,7 +120,8 @@ class CsvScan:
     A file is UTF-8 if all its bytes allow it, else Latin-1. Its header is its first non-blank
     line, and its separator is a comma only if the header holds more commas than semicolons.
     Only an outline of each block is kept. Its lines are read from the source when they are needed,
-    and a checksum shows whether they are still the same.
+    and a checksum shows whether they are still the same. In a ``multiline`` landing zone, a record
+    has the number of the line on which it begins.
     """
 
     def __init__(self, landing: Landing, files: DataFrame):
@@ -109,7 +129,32 @@ class CsvScan:
         cores = files.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(cores, math.ceil((total_bytes or 0) / _TASK_BYTES))
         self._landing, self._listed = landing, files.columns
-        self._contexts = Lookup(_block_contexts(landing.blocks(files, self._tasks)))
+        if landing.style.multiline:
+            blocks = self._reread(record_cuts(landing, files, _text_bytes(), self._tasks))
+        else:
+            blocks = landing.blocks(files, self._tasks)
+        self._contexts = Lookup(_block_contexts(blocks, landing.style.multiline))
+        if landing.style.drop_empty_columns:
+            self._contexts = Lookup(self._without_empty_columns())
+
+    def _reread(self, blocks: Lookup) -> DataFrame:
+        read = self._landing.reread(blocks, self._tasks)
+        return whole_records(read) if self._landing.style.multiline else read
+
+    def _without_empty_columns(self) -> DataFrame:
+        """The contexts with the places under each file's header that are ``occupied`` somewhere."""
+        filled = F.transform("cells", lambda cell, place: F.when(~cell.isin(_NO_VALUE), place))
+        places = (
+            self.rows()
+            .select("file_id", F.explode(filled).alias("place"))
+            .groupBy("file_id")
+            .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        )
+        headed = F.filter("places", lambda place: place < F.array_size("header"))
+        masks = self.files().join(places, "file_id", "left")
+        masks = masks.select("file_id", F.coalesce(headed, F.array()).alias("occupied"))
+        contexts = self._contexts.rows.join(masks, "file_id")
+        return contexts.withColumn("header", _occupied_only(F.col("header")))
 
     def files(self) -> DataFrame:
         """The listing, with each file's dialect and its ``header`` fields, null if it has none."""
@@ -132,12 +177,15 @@ class CsvScan:
             contexts = Lookup(contexts.rows.drop("header").join(only, "file_id"))
             added = only.drop("file_id").columns
         intact = F.xxhash64("content") == F.col("checksum")
-        lines = F.when(intact, _lines(_decoded(_text_bytes()))).otherwise(F.array(F.lit(None)))
+        lines = _lines(_decoded(_text_bytes()), self._landing.style.multiline)
+        lines = F.when(intact, lines).otherwise(F.array(F.lit(None)))
         line = F.col("line")
         is_data = (F.col("line_no") > F.col("header_line_no")) & line.rlike(r"\S")
         cells = split_fields(line, F.col("separator"))
+        if "occupied" in contexts.rows.columns:
+            cells = _occupied_only(cells)
         return (
-            self._landing.reread(contexts, self._tasks)
+            self._reread(contexts)
             .select("*", F.posexplode(lines).alias("offset", "line"))
             .withColumn("line_no", F.col("lines_before") + F.col("offset") + 1)
             .where(line.isNull() | is_data)

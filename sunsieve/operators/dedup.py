@@ -17,18 +17,35 @@ PLANT_TIME = ["plant_id", "ts"]
 _MAX_STRETCHES = 32
 
 
-def _repeats(readings: DataFrame, *aggregates: Column) -> Lookup:
+def repeats_of(readings: DataFrame, *aggregates: Column) -> Lookup:
+    """The times that a plant has more than once, with their ``copies`` and these aggregates.
+
+    This is an aggregate over a few columns rather than a window, so a logger whose clock has
+    stopped is condensed before the shuffle.
+    """
     counted = readings.groupBy(*PLANT_TIME).agg(F.count("*").alias("copies"), *aggregates)
     return Lookup(counted.where(F.col("copies") > 1), matches="copies")
 
 
-def repeated_times(readings: DataFrame, *aggregates: Column) -> Lookup:
-    """The times that a plant has more than once: their ``copies`` and the first one's ``kept_id``.
+def _repeats_with_archive(
+    readings: DataFrame, resent: DataFrame | None, *aggregates: Column
+) -> Lookup:
+    """``repeats_of``, where each ``resent`` time counts as one more copy and is marked so."""
+    if resent is None:
+        return repeats_of(readings, F.lit(False).alias("resent"), *aggregates)
+    both = readings.unionByName(resent.withColumn("resent", F.lit(True)), allowMissingColumns=True)
+    return repeats_of(both, (F.count("resent") > 0).alias("resent"), *aggregates)
 
-    This is an aggregate over three columns rather than a window, so a logger whose clock has
-    stopped is condensed before the shuffle.
+
+def repeated_times(
+    readings: DataFrame, *aggregates: Column, resent: DataFrame | None = None
+) -> Lookup:
+    """The times that a plant has more than once, with the first one's ``kept_id``.
+
+    The ``resent`` times, which an archive holds, are among them even if they are here only once.
     """
-    return _repeats(readings, F.min("reading_id").alias("kept_id"), *aggregates)
+    first = F.min("reading_id").alias("kept_id")
+    return _repeats_with_archive(readings, resent, first, *aggregates)
 
 
 def with_ts_date(readings: DataFrame) -> DataFrame:
@@ -58,13 +75,16 @@ def on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return days.join(nearby, PLANT_DAY, "left_semi").drop("day")
 
 
-def with_kept_id(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``kept_id`` to arriving readings: null unless the time is repeated or already stored."""
+def with_kept_id(
+    arrivals: DataFrame, stored: DataFrame, resent: DataFrame | None = None
+) -> DataFrame:
+    """Add ``kept_id`` and ``resent`` to arriving readings; null unless the time is repeated."""
     nearby = on_same_days(stored, arrivals)
     stored_ids = nearby.select(*PLANT_TIME, F.col("reading_id").alias("stored_id"))
     both = arrivals.unionByName(stored_ids, allowMissingColumns=True)
     first = F.coalesce(F.min("stored_id"), F.min("reading_id")).alias("kept_id")
-    return _repeats(both, first).join(arrivals, PLANT_TIME, "left").drop("copies")
+    repeats = _repeats_with_archive(both, resent, first)
+    return repeats.join(arrivals, PLANT_TIME, "left").drop("copies")
 
 
 def is_duplicate() -> Column:
@@ -72,6 +92,12 @@ def is_duplicate() -> Column:
     return F.coalesce(F.col("kept_id") != F.col("reading_id"), F.lit(False))
 
 
+def with_archive_first(marked: DataFrame, gives_way: Column | bool = True) -> DataFrame:
+    """Let the readings that ``gives_way`` names yield to the archive where their time is resent."""
+    resent = F.coalesce(F.col("resent") & gives_way, F.lit(False))
+    return marked.withColumns({"resent": resent, "kept_id": F.when(~resent, F.col("kept_id"))})
+
+
 def keep_first(readings: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The readings that came first for their time, ``among`` a set that includes them if given."""
     repeats = repeated_times(readings if among is None else among)

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import ratio, whole_quotient
@@ -24,18 +24,28 @@ def in_force(exclusions: DataFrame) -> DataFrame:
     return exclusions.where(F.col("flag") == IN_FORCE)
 
 
+def is_purging() -> Column:
+    """Whether an exclusion marks a period, and is in force."""
+    marks_period = F.trim("exclusion_type").ilike("exclusi%n de periodo marcado")
+    return marks_period & (F.col("flag") == IN_FORCE)
+
+
+def is_acceptance() -> Column:
+    """Whether an exclusion accepts the readings of its period, in force or not."""
+    return F.col("exclusion_type").ilike("%aceptaci%n%")
+
+
 def purge_outcomes(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
     """One row per reading and marked period in force that covers it.
 
     The ``outcome`` is ``PROTECTED`` if any acceptance covers the reading too, even a withdrawn
     one, and otherwise ``TO_DELETE``.
     """
-    kind = F.col("exclusion_type")
-    marked = in_force(exclusions).where(F.trim(kind).ilike("exclusi%n de periodo marcado"))
+    marked = exclusions.where(is_purging())
     periods = marked.select("plant_id", "exclusion_id", "start_ts", "end_ts")
     hits = materialize(join_periods(validated.select(*_FACT), periods))
     outcome = F.when(F.col("covered"), PROTECTED).otherwise(TO_DELETE)
-    return with_cover(hits, exclusions.where(kind.ilike("%aceptaci%n%"))).select(
+    return with_cover(hits, exclusions.where(is_acceptance())).select(
         "reading_id", "exclusion_id", "plant_id", "ts", outcome.alias("outcome")
     )
 

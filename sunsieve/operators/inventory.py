@@ -16,11 +16,16 @@ SOLAR_DAY = (timedelta(hours=5), timedelta(hours=19))
 BAND_LIMITS = {"green": 6, "amber": 10}
 
 
+def day_totals() -> list[Column]:
+    """Aggregates for the first and last time of some readings, and their number."""
+    first, last = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    return [first, last, F.count("*").alias("row_total")]
+
+
 def daily_inventory(readings: DataFrame) -> DataFrame:
-    """Per plant and date of measurement: first and last time and number of readings."""
-    return readings.groupBy("plant_id", F.col("ts").cast("date").alias("inventory_date")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("row_total")
-    )
+    """The ``day_totals`` of each plant and date of measurement."""
+    day = F.col("ts").cast("date").alias("inventory_date")
+    return readings.groupBy("plant_id", day).agg(*day_totals())
 
 
 def merge_inventory(inventory: DataFrame, loaded_days: DataFrame, as_of: datetime) -> DataFrame:

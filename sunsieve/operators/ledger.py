@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions.text import trim
 from sunsieve.operators.csv_scan import csv_files
+from sunsieve.operators.skew import join_lookup
 
 ACCEPTED = "ACCEPTED"
 _FILE_NAME = ["plant_id", "file_name"]
@@ -22,19 +23,22 @@ def accepted_names(verdicts: DataFrame) -> DataFrame:
     return accepted.select("plant_id", trim(F.col("file_path")).alias("file_name"))
 
 
+def _unknown(named: DataFrame, known_names: DataFrame) -> DataFrame:
+    """The rows whose name is not known. A few rows sift the known names without shuffling them."""
+    asked = join_lookup(known_names, named.select(*_FILE_NAME), _FILE_NAME, "semi", "file_name")
+    return named.join(asked.distinct(), _FILE_NAME, "left_anti")
+
+
 def new_files(listing: DataFrame, known_names: DataFrame) -> DataFrame:
     """The listed CSV files whose name their plant does not know, whatever they contain."""
-    return (
-        csv_files(listing.dropna(subset="plant_id"))
-        .withColumn("file_name", trim(F.col("file_path")))
-        .join(known_names.distinct(), _FILE_NAME, "left_anti")
-        .select(*listing.columns)
-    )
+    owned = csv_files(listing.dropna(subset="plant_id"))
+    named = owned.withColumn("file_name", trim(F.col("file_path")))
+    return _unknown(named, known_names).select(*listing.columns)
 
 
 def new_entries(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     """An entry for each accepted file that the ledger lacks. Rejected ones stay open to a retry."""
-    missing = accepted_names(verdicts).subtract(ledger_names(ledger))
+    missing = _unknown(accepted_names(verdicts), ledger_names(ledger)).distinct()
     return missing.withColumnRenamed("file_name", "entry")
 
 

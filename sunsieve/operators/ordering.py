@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sunsieve.operators.skew import hot_keys, reads_little
+from sunsieve.operators.skew import Lookup, hot_keys, reads_little
 from sunsieve.session import materialize, shuffle_partitions
 
 Order = Sequence[str | Column]
@@ -140,6 +140,25 @@ def numbered(
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
+def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's number of ``samples`` and their ``median``, the mean of the middle two if even.
+
+    Spark's own ``median`` gathers a group's values in one task. Here equal values are counted
+    first, and the running counts are taken in slices where a group is hot.
+    """
+    counted = materialize(frame.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    sizes = counted.groupBy(*keys).agg(F.sum("copies").alias("samples"), F.count("*").alias("rows"))
+    ranked = look_back(counted, keys, [value], {"below": sum_before(F.col("copies"))})
+    below, samples = F.zeroifnull("below"), F.col("samples")
+    return (
+        Lookup(sizes, matches="rows")
+        .join(ranked, keys, spread_by=value)
+        .where((2 * below <= samples) & (2 * (below + F.col("copies")) >= samples))
+        .groupBy(*keys, "samples")
+        .agg(F.avg(value).alias("median"))
+    )
+
+
 def with_new_id(
     frame: DataFrame,
     after: int,

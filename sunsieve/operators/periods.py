@@ -4,8 +4,10 @@ A period has ``plant_id``, ``start_ts`` and ``end_ts``. It covers both ends, and
 it runs backwards. A fact has ``plant_id``, ``ts`` and ``reading_id``.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,33 @@ def with_day(facts: DataFrame) -> DataFrame:
     return facts.withColumn("day", F.col("ts").cast("date"))
 
 
+def instants(facts: DataFrame) -> DataFrame:
+    """The facts' times as periods without a length or a plant."""
+    return facts.select(F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts"))
+
+
+class Dates:
+    """The ISO dates that any of some periods touch. The calendar bounds what is collected."""
+
+    def __init__(self, periods: DataFrame):
+        first, last = (F.col(end).cast("date") for end in ("start_ts", "end_ts"))
+        spans = periods.where("start_ts <= end_ts").groupBy(first).agg(F.max(last))
+        texts = sorted(spans.select(*(spans[n].cast("string") for n in range(2))).collect())
+        self._firsts = [start for start, _ in texts]
+        self._reach = ["", *accumulate((end for _, end in texts), max)]
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> "Dates":
+        """The dates of some facts."""
+        return cls(instants(facts))
+
+    def __contains__(self, day: str) -> bool:
+        return day <= self._reach[bisect_right(self._firsts, day)]
+
+    def __bool__(self) -> bool:
+        return bool(self._firsts)
+
+
 def merge_periods(
     periods: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.operators.catalog import infer_catalogs
@@ -11,38 +11,24 @@ from sunsieve.operators.dedup import (
     is_duplicate,
     on_same_days,
     repeated_times,
+    with_archive_first,
     with_ts_date,
 )
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.operators.inventory import daily_inventory, merge_inventory
-from sunsieve.operators.ledger import (
-    accepted_names,
-    ledger_names,
-    new_entries,
-    new_files,
-    stray_folders,
-)
-from sunsieve.session import side_by_side
-from sunsieve.sources.landing import Landing
+from sunsieve.operators.ledger import new_entries, stray_folders
+from sunsieve.plans.discovery import Arrivals, unloaded_files
+from sunsieve.plans.memory import resent_times
+from sunsieve.session import materialize, side_by_side
+from sunsieve.sources.landing import Landing, LandingFolders
+from sunsieve.sources.schemas import ARCHIVED_MARK, DEDUP_MARK, INVENTORY_MARK
 from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import Step, VerificationError
 
-_INVENTORY_MARK = "inventoried_reading_id"
-_DEDUP_MARK = "deduplicated_reading_id"
-
-
-def unloaded_files(tables: Tables, listing: DataFrame) -> DataFrame:
-    """The listed CSV files not loaded yet, also by a run that stopped before its ledger step."""
-    known = ledger_names(tables["file_ledger"]).union(accepted_names(tables["file_verdicts"]))
-    return new_files(listing, known)
-
 
-def open_exports(
-    tables: Tables, landing: Landing, listing: DataFrame | None = None
-) -> SensorExports:
-    """Read the unloaded files of a landing zone, or of a part of its listing."""
-    files = unloaded_files(tables, landing.files() if listing is None else listing)
-    return SensorExports(landing, files, tables["sensor_catalog"])
+def open_exports(tables: Tables, landing: Landing) -> SensorExports:
+    """Read the unloaded files among all those of a landing zone."""
+    return SensorExports(landing, unloaded_files(tables, landing.files()), tables["sensor_catalog"])
 
 
 def onboard_plants(step: Step, landing: Landing) -> None:
@@ -51,31 +37,53 @@ def onboard_plants(step: Step, landing: Landing) -> None:
     step.append("sensor_catalog", infer_catalogs(landing, new_plants))
 
 
+def _store_verdicts(step: Step, exports: SensorExports, min_rows: int) -> DataFrame:
+    verdicts = step.append("file_verdicts", step.stamped(exports.verdicts(min_rows)))
+    step.attach("unrecorded_verdicts", "file_verdicts")
+    return verdicts
+
+
+def _store_lines(step: Step, exports: SensorExports, verdicts: DataFrame) -> None:
+    lines = step.stamped(exports.lines(verdicts, step.last_id("raw_readings")))
+    lines = with_ts_date(lines).withColumn("row_status", F.lit("pending"))
+    step.split(lines, F.col("drop_reason").isNotNull(), "dropped_lines", "pending_readings")
+    step.attach("dropped_lines")
+    step.attach("pending_readings")
+
+
 def load_files(
-    step: Step, landing: Landing, min_rows: int = 0, listing: DataFrame | None = None
+    step: Step, landing: Landing, min_rows: int = 0, watched: DataFrame | None = None
 ) -> None:
     """Store a verdict on each new file, and the rows of the accepted ones as pending readings.
 
-    Lines without a time or a value go to ``dropped_lines``, and folders without a single owner to
-    ``folder_errors``. The verdicts also wait in ``unrecorded_verdicts`` for the next recorded run.
+    In folders, the new files are the ``Arrivals``. Lines without a time or a value go to
+    ``dropped_lines``, and folders without a single owner to ``folder_errors``. The verdicts also
+    wait in ``unrecorded_verdicts`` for the next recorded run.
     """
-    listing = landing.files() if listing is None else listing
+    if not isinstance(landing, LandingFolders):
+        exports = open_exports(step.tables, landing)
+        _store_lines(step, exports, _store_verdicts(step, exports, min_rows))
+        return
+    arrivals, _ = side_by_side(
+        step.spark, partial(Arrivals, step, landing, watched), partial(step.last_id, "raw_readings")
+    )
 
     def load() -> None:
-        exports = open_exports(step.tables, landing, listing)
-        verdicts = step.append("file_verdicts", step.stamped(exports.verdicts(min_rows)))
-        step.attach("unrecorded_verdicts", "file_verdicts")
-        lines = step.stamped(exports.lines(verdicts, step.last_id("raw_readings")))
-        lines = with_ts_date(lines).withColumn("row_status", F.lit("pending"))
-        step.split(lines, F.col("drop_reason").isNotNull(), "dropped_lines", "pending_readings")
-        step.attach("dropped_lines")
-        step.attach("pending_readings")
+        if not arrivals.n_owned:
+            arrivals.store_waiting(step.outputs["file_verdicts"])
+            return
+        owned = arrivals.due.dropna(subset="plant_id")
+        exports = SensorExports(landing, owned, step.tables["sensor_catalog"])
+        verdicts = _store_verdicts(step, exports, min_rows)
+        store_lines = partial(_store_lines, step, exports, verdicts)
+        side_by_side(step.spark, store_lines, partial(arrivals.store_waiting, verdicts))
 
-    def report_folders() -> None:
-        if "folder" in listing.columns:
-            step.append("folder_errors", step.stamped(stray_folders(listing)))
+    def record_folders() -> None:
+        arrivals.store_cursors()
+        if arrivals.n_strays:
+            step.append("folder_errors", step.stamped(stray_folders(arrivals.due)))
 
-    side_by_side(step.spark, load, report_folders)
+    side_by_side(step.spark, load, record_folders)
 
 
 def commit_ledger(step: Step) -> None:
@@ -84,51 +92,64 @@ def commit_ledger(step: Step) -> None:
     step.append("file_ledger", entries)
 
 
+def add_to_inventory(step: Step, loaded_days: DataFrame) -> None:
+    """Add to the inventory's rows of these plants and days, and write only those."""
+    stored = step.current("load_control", loaded_days)
+    step.revise("load_control", merge_inventory(stored, loaded_days, step.as_of))
+
+
 def count_loaded_days(step: Step, readings: DataFrame) -> None:
     """Count readings into the inventory under their own dates, however late they come."""
-    merge = partial(merge_inventory, as_of=step.as_of)
-    step.merge_by_month("load_control", daily_inventory(readings), "inventory_date", merge)
+    add_to_inventory(step, materialize(daily_inventory(readings)))
 
 
 def update_inventory(step: Step, pending: DataFrame | None = None) -> None:
     """Count the ``pending`` readings into the inventory, each once however long it stays so."""
     readings = step.tables["pending_readings"] if pending is None else pending
-    if _INVENTORY_MARK in step.marks:
-        readings = readings.where(F.col("reading_id") > step.marks[_INVENTORY_MARK])
-    count_loaded_days(step, readings)
-    step.marks[_INVENTORY_MARK] = step.last_id("raw_readings")
+    count_loaded_days(step, readings.where(_added_since(step, INVENTORY_MARK)))
+    step.marks[INVENTORY_MARK] = step.last_id("raw_readings")
+
+
+def _added_since(step: Step, mark: str) -> Column:
+    return F.col("reading_id") > step.marks[mark] if mark in step.marks else F.lit(True)
 
 
 def quarantine_duplicates(step: Step) -> None:
-    """Move every repeat of a plant's time to the quarantine.
+    """Move every repeat of a plant's time to the quarantine, and every new reading that is resent.
 
     Only the days with readings added since the last time are searched. The queue is rewritten only
     if something repeats, and the checked readings only if they hold a repeat, which adopted ones
     may. Nothing is published unless the readings removed are as many as those quarantined.
     """
-    tables = step.tables
+    tables, is_added = step.tables, _added_since(step, DEDUP_MARK)
     suspects = tables["raw_readings"]
-    if _DEDUP_MARK in step.marks:
-        added = suspects.where(F.col("reading_id") > step.marks[_DEDUP_MARK])
-        suspects = on_same_days(suspects, added)
-    step.marks[_DEDUP_MARK] = step.last_id("raw_readings")
+    if DEDUP_MARK in step.marks:
+        suspects = on_same_days(suspects, suspects.where(is_added))
+    # A reading that was restored from an archive has not been sent again.
+    is_new = is_added & _added_since(step, ARCHIVED_MARK) & (F.col("row_status") == "pending")
+    resent = resent_times(step, tables["pending_readings"].where(is_new))
     last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
-    repeats = repeated_times(suspects, last_checked.alias("last_checked"))
+    repeats, step.marks[DEDUP_MARK] = side_by_side(
+        step.spark,
+        partial(repeated_times, suspects, last_checked.alias("last_checked"), resent=resent),
+        partial(step.last_id, "raw_readings"),
+    )
     checked_stay = F.coalesce(F.col("last_checked") <= F.col("kept_id"), F.lit(True))
     n_repeats, queue_only = repeats.rows.agg(F.count("*"), F.every(checked_stay)).first()
     if not n_repeats:
-        step.keep("duplicate_readings", tables["duplicate_readings"].limit(0))
         return
     name = "pending_readings" if queue_only else "raw_readings"
     before, validated = tables[name], tables["validated_readings"]
 
     def marked(readings: DataFrame) -> DataFrame:
-        return repeats.join(readings, PLANT_TIME, "left").drop("copies", "last_checked")
+        joined = repeats.join(readings, PLANT_TIME, "left").drop("copies", "last_checked")
+        return with_archive_first(joined, is_new)
 
-    moved, kept = step.split(
-        step.stamped(marked(before), "detected_at"), is_duplicate(), "duplicate_readings", name
+    judged, leaves = step.stamped(marked(before), "detected_at"), is_duplicate() | F.col("resent")
+    (moved, kept), total = side_by_side(
+        step.spark, partial(step.split, judged, leaves, "duplicate_readings", name), before.count
     )
-    quarantined, total, left = side_by_side(step.spark, moved.count, before.count, kept.count)
+    quarantined, left = side_by_side(step.spark, moved.count, kept.count)
     if quarantined != total - left:
         raise VerificationError(f"{quarantined} readings quarantined, but {total - left} removed")
     step.attach("duplicate_readings")

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions.times import moment
 from sunsieve.operators.dedup import keep_first
-from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes, survive_purge, without_purged
+from sunsieve.operators.exclusions import (
+    TO_DELETE,
+    is_purging,
+    purge_outcomes,
+    survive_purge,
+    without_purged,
+)
 from sunsieve.operators.ordering import with_new_id
+from sunsieve.operators.periods import Dates
 from sunsieve.operators.sensor_health import hourly_averages
 from sunsieve.operators.severity import with_severity
 from sunsieve.operators.validation import (
@@ -60,15 +67,21 @@ def validate_pending(step: Step, policy: Policy = Policy(), grade_all: bool = Fa
 
 
 def purge_excluded(step: Step) -> None:
-    """Remove validated readings in periods excluded since, and log each; raw readings stay."""
-    validated, exclusions = step.tables["validated_readings"], step.tables["exclusions"]
-    outcomes = step.stamped(purge_outcomes(validated, exclusions))
+    """Remove validated readings in periods excluded since, and log each; raw readings stay.
+
+    Only the dates that such periods touch are read, and only those that lose a reading are written.
+    Adopted files are laid out by date with the first removal.
+    """
+    tables, exclusions = step.tables, step.tables["exclusions"]
+    suspects = tables.on_dates("validated_readings", Dates(exclusions.where(is_purging())))
+    outcomes = step.stamped(purge_outcomes(suspects, exclusions))
     is_removed = F.col("outcome") == TO_DELETE
     logged = outcomes.withColumn("operation", F.when(is_removed, PURGE_OPERATION))
     removed, _ = step.split(logged, is_removed, "purge_log", "protected")
-    if not removed.isEmpty():
+    if dates := Dates.of(removed):
         step.attach("purge_log")
-        step.replace("validated_readings", without_purged(validated, removed))
+        survivors = without_purged(tables.on_dates("validated_readings", dates), removed)
+        step.replace_dates("validated_readings", dates, survivors)
 
 
 def purge_report(purged: Outputs) -> DataFrame:

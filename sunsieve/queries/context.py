@@ -1,10 +1,12 @@
 """What the queries share: their default reporting time, and a place to try jobs out."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from sunsieve.session import scratch_folder
+from sunsieve.sources.tables import Tables
 from sunsieve.sources.warehouse import Warehouse, open_tables
 
 # Queries never read the clock, so that they are repeatable. Pass ``as_of`` for any other time.
@@ -12,7 +14,17 @@ DEFAULT_AS_OF = datetime(2024, 3, 20, 12)
 
 
 def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse in the shared folder that starts from the tables in ``folder``."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt(open_tables(spark, folder))
+    """A new warehouse in the shared folder that starts from the tables in ``folder``.
+
+    A question about one day must not pay for indexing years of exported archives, so those do not
+    make a reading a duplicate here.
+    """
+    tables = open_tables(spark, folder)
+    return warehouse_from(replace(tables, paths=tables.paths | {"unindexed_archives": []}))
+
+
+def warehouse_from(tables: Tables) -> Warehouse:
+    """A new warehouse in the shared folder that starts from exactly these tables."""
+    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
+    warehouse.adopt(tables)
     return warehouse

@@ -49,8 +49,7 @@ def missing_days(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_
 
 def sampling_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's current sampling interval, from its newest readings."""
-    tables = open_tables(spark, folder)
-    return cadence.sampling_cadence(tables["plants"], tables["raw_readings"])
+    return cadence.current_cadence(open_tables(spark, folder))
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:

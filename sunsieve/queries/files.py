@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunsieve.operators import catalog, ingest, ledger
 from sunsieve.operators.csv_scan import CsvScan
-from sunsieve.plans import loading
+from sunsieve.plans import discovery, loading
 from sunsieve.queries.context import DEFAULT_AS_OF, scratch_warehouse
 from sunsieve.sources.landing import LandingTable
 from sunsieve.sources.tables import Tables
@@ -15,7 +15,7 @@ from sunsieve.sources.warehouse import Step, open_tables
 
 def _scan_new_files(tables: Tables) -> CsvScan:
     landing = LandingTable(tables["landing_files"])
-    return CsvScan(landing, loading.unloaded_files(tables, landing.files()))
+    return CsvScan(landing, discovery.unloaded_files(tables, landing.files()))
 
 
 def judge_files(step: Step) -> None:
@@ -27,7 +27,7 @@ def judge_files(step: Step) -> None:
 def discover_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files directly in a plant's input folder that no run has accepted."""
     tables = open_tables(spark, folder)
-    return loading.unloaded_files(tables, LandingTable(tables["landing_files"]).files())
+    return discovery.unloaded_files(tables, LandingTable(tables["landing_files"]).files())
 
 
 def detect_timestamp_formats(spark: SparkSession, folder: str) -> DataFrame:

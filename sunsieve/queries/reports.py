@@ -60,4 +60,4 @@ def export_daily_reports(
 ) -> DataFrame:
     """Write the reports of every active plant, and list the records found in the files."""
     exported = scratch_warehouse(spark, folder).apply(reporting.export_reports, as_of)
-    return exported["report_manifest"].drop("folder")
+    return exported["report_manifest"].drop("folder", "created_at")

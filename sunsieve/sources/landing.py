@@ -6,11 +6,14 @@ files and names that start with ``_``, hide byte-order marks, and cannot be told
 of millions of files are new.
 """
 
+import copy
 import io
 import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import whole_quotient
+from sunsieve.functions.times import moment
 from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize
+from sunsieve.sources.stamps import modified_after
 
 # Decoding as Latin-1 never fails and can be undone, so it lets string functions work on bytes.
 LATIN_1 = "ISO-8859-1"
@@ -32,13 +37,32 @@ SHARED_FOLDER = "SHARED_FOLDER"
 INPUT_FOLDER, OUTPUT_FOLDER = "input", "output"
 
 
+@dataclass(frozen=True)
+class ExportStyle:
+    """How a fleet's exports are read. Each choice costs a further pass over the new files.
+
+    With ``multiline``, a quoted field may hold line breaks. With ``drop_empty_columns``, a column
+    without any value in a file is taken out before sensors are bound by position. That copes with
+    spacer columns, but a sensor that was dead all day gets its file rejected or its neighbour's
+    values.
+    """
+
+    multiline: bool = False
+    drop_empty_columns: bool = False
+
+
 class Landing(ABC):
     """The input folders of a fleet. If reports go back into them, ``report_root`` holds them."""
 
     report_root: str | None = None
 
-    def __init__(self, block_bytes: int):
+    def __init__(self, block_bytes: int, style: ExportStyle):
         self._block_bytes = block_bytes
+        self.style = style
+
+    @abstractmethod
+    def until(self, as_of: datetime) -> "Landing":
+        """The landing zone for a load that leaves the files delivered after ``as_of`` for later."""
 
     @abstractmethod
     def files(self, subfolders: bool = False) -> DataFrame:
@@ -60,10 +84,19 @@ class Landing(ABC):
 class LandingTable(Landing):
     """A landing zone kept as the ``landing_files`` table."""
 
-    def __init__(self, landing_files: DataFrame, block_bytes: int = BLOCK_BYTES):
-        super().__init__(block_bytes)
+    def __init__(
+        self,
+        landing_files: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        style: ExportStyle = ExportStyle(),
+    ):
+        super().__init__(block_bytes, style)
         self._table = landing_files
 
+    def until(self, as_of: datetime) -> "LandingTable":
+        arrived = self._table.where(F.col("arrived_at") <= moment(as_of))
+        return LandingTable(arrived, self._block_bytes, self.style)
+
     def files(self, subfolders: bool = False) -> DataFrame:
         size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
         listing = self._table.select("file_id", "plant_id", "file_path", size)
@@ -81,7 +114,7 @@ class LandingTable(Landing):
         )
 
     def reread(self, blocks: Lookup, tasks: int) -> DataFrame:
-        contents = self.blocks(blocks.rows.where("block_no = 0").select("file_id"), tasks)
+        contents = self.blocks(blocks.rows.select("file_id").distinct(), tasks)
         return blocks.join(contents, ["file_id", "block_no"], spread_by="block_no")
 
 
@@ -93,6 +126,12 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
+def folder_names(system: fs.FileSystem, root: str) -> list[str]:
+    """The names of the folders directly under ``root``."""
+    entries = system.get_file_info(fs.FileSelector(root))
+    return [entry.base_name for entry in entries if not entry.is_file]
+
+
 def _list_folder(system: fs.FileSystem, folder: str, subfolders: bool) -> dict[str, int | None]:
     try:
         entries = system.get_file_info(fs.FileSelector(folder, recursive=subfolders))
@@ -126,7 +165,8 @@ class LandingFolders(Landing):
 
     ``codes`` gives each ``plant_id`` the name of its ``folder``. Files lie directly in a plant's
     folder or, if ``nested``, in its ``INPUT_FOLDER``. The listing also has each file's ``folder``.
-    Where no single plant owns that, ``plant_id`` is null and ``folder_verdict`` says why.
+    Where no single plant owns that, ``plant_id`` is null and ``folder_verdict`` says why. A
+    ``file_id`` holds for one listing only, and a file was delivered when it was last modified.
     """
 
     def __init__(
@@ -136,41 +176,45 @@ class LandingFolders(Landing):
         block_bytes: int = BLOCK_BYTES,
         codes: DataFrame | None = None,
         nested: bool = False,
+        style: ExportStyle = ExportStyle(),
     ):
-        super().__init__(block_bytes)
+        super().__init__(block_bytes, style)
         self.root = root
         self.spark = spark
         self.inbox = f"/{INPUT_FOLDER}" if nested else ""
         self.report_root = root if nested else None
         self._system, self._path = open_folder(root)
-        self._codes = codes
+        self.location = self._path if isinstance(self._system, fs.LocalFileSystem) else root
+        self._codes, self._as_of = codes, None
 
     def _folder_names(self) -> list[str]:
-        entries = self._system.get_file_info(fs.FileSelector(self._path))
-        return [entry.base_name for entry in entries if not entry.is_file]
+        return folder_names(self._system, self._path)
 
-    def listing_of(self, found: DataFrame) -> DataFrame:
-        """The listing of files given by ``folder``, ``file_path`` and ``size_bytes``.
+    def folders(self) -> DataFrame:
+        """The name of each ``folder``."""
+        names = pa.array(self._folder_names(), pa.string())
+        return self.spark.createDataFrame(pa.table({"folder": names}))
 
-        Its ``file_id`` holds for this listing only.
-        """
+    def until(self, as_of: datetime) -> "LandingFolders":
+        earlier = copy.copy(self)
+        earlier._as_of = as_of
+        return earlier
+
+    def is_ahead(self, stamp: Column) -> Column:
+        """Whether a file with this stamp is left for a later load; see ``until``."""
+        return F.lit(False) if self._as_of is None else modified_after(stamp, self._as_of)
+
+    def with_owners(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the ``plant_id`` and ``folder_verdict`` of each row's ``folder``."""
         if self._codes is None:
-            owned = found.withColumns(dict.fromkeys(["owner", "owners"], F.lit(None).cast("long")))
+            owned = rows.withColumns(dict.fromkeys(["owner", "owners"], F.lit(None).cast("long")))
         else:
             claims = F.min("plant_id").alias("owner"), F.count("*").alias("owners")
             owners = self._codes.groupBy("folder").agg(*claims)
-            owned = join_lookup(found, owners, ["folder"], "left", spread_by="file_path")
+            owned = join_lookup(rows, owners, ["folder"], "left", spread_by)
         verdict = F.when(F.col("owners") > 1, SHARED_FOLDER).when(_owner().isNull(), UNKNOWN_FOLDER)
-        return materialize(
-            owned.select(
-                F.monotonically_increasing_id().alias("file_id"),
-                _owner().alias("plant_id"),
-                "file_path",
-                "size_bytes",
-                "folder",
-                verdict.alias("folder_verdict"),
-            )
-        )
+        owner = _owner().alias("plant_id"), verdict.alias("folder_verdict")
+        return owned.select(*rows.columns, *owner)
 
     def files(self, subfolders: bool = False) -> DataFrame:
         system, root, inbox = self._system, self._path, self.inbox
@@ -183,9 +227,9 @@ class LandingFolders(Landing):
                     columns = [[folder] * len(sizes), list(sizes), list(sizes.values())]
                     yield pa.record_batch(columns, schema=schema)
 
-        names = pa.table({"folder": pa.array(self._folder_names(), pa.string())})
         columns = "folder string, file_path string, size_bytes bigint"
-        return self.listing_of(self.spark.createDataFrame(names).mapInArrow(list_folders, columns))
+        listing = self.with_owners(self.folders().mapInArrow(list_folders, columns), "file_path")
+        return materialize(listing.withColumn("file_id", F.monotonically_increasing_id()))
 
     def blocks(self, files: DataFrame, tasks: int) -> DataFrame:
         last = whole_quotient(F.greatest(F.col("size_bytes") - 1, F.lit(0)), self._block_bytes)

@@ -9,13 +9,28 @@ POWER_TYPE = "decimal(12,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, its serial id if it has one, and which rows of its files belong to it."""
+    """A table's columns, its serial id if it has one, and which rows of its files belong to it.
+
+    Its files are laid out by the date of ``dated_by`` if it has that. If it has a ``key``, rows
+    can be revised by that.
+    """
 
     schema: str
     id_column: str | None = None
     row_filter: str = "true"
+    dated_by: str | None = None
+    key: tuple[str, ...] = ()
+
+
+# The ids up to which readings were counted, deduplicated, sampled for the cadence, and archived.
+INVENTORY_MARK = "inventoried_reading_id"
+DEDUP_MARK = "deduplicated_reading_id"
+SAMPLED_MARK = "sampled_reading_id"
+ARCHIVED_MARK = "archived_reading_id"
 
+TRUSTED, LATER_COPY = "trusted", "later_copy"
 
+_PLANT = ("plant_id",)
 READING_SCHEMA = (
     f"reading_id bigint, plant_id bigint, ts timestamp_ntz, sensor_values array<{SENSOR_TYPE}>, "
     "row_status string, created_at timestamp_ntz, processed_at timestamp_ntz"
@@ -26,6 +41,19 @@ _STORED_READING = (
     f"{READING_SCHEMA}, ts_date date, file_path string, line_no bigint, "
     "verdict string, violations bigint, waived bigint, severity string"
 )
+# An archived reading has a ``reading_id`` only if it once lay in this warehouse's store.
+_ARCHIVED_READING = (
+    "archived_id bigint, plant_id bigint, archive_date date, ts timestamp_ntz, "
+    f"sensor_values array<{SENSOR_TYPE}>, reading_id bigint"
+)
+_FOLDED_READING = (
+    "plant_id bigint, ts timestamp_ntz, archive_date date, source_id bigint, "
+    f"sensor_values array<{SENSOR_TYPE}>, later_copies bigint, reading_id bigint, "
+    "validated boolean, standing string, first struct<archive_date: date, source_id: bigint>"
+)
+_ARCHIVE = "plant_id bigint, archive_date date, is_expired boolean"
+_OWNED_FOLDER = "folder string, plant_id bigint, folder_verdict string"
+_DIGEST = "plant_id bigint, stamp string, digest string"
 _RUN_METRICS = "error_count bigint, alarm_count bigint, cadence string, excluded_minutes bigint"
 _RUN_STATE = (
     "run_id bigint, plant_id bigint, run_number bigint, run_status string, "
@@ -38,7 +66,8 @@ _FILE_VERDICT = f"{_FILE_PROBLEM}, data_lines bigint, clean_rows bigint, created
 INPUT_TABLES = {
     "plants": Table(
         "plant_id bigint, plant_name string, plant_code string, emails array<string>, "
-        "ghi_pattern string, rules_json string"
+        "ghi_pattern string, rules_json string",
+        key=_PLANT,
     ),
     "sensor_catalog": Table("plant_id bigint, sensor_pos bigint, column_name string"),
     "landing_files": Table(
@@ -46,12 +75,13 @@ INPUT_TABLES = {
         "file_bytes binary"
     ),
     "file_ledger": Table("plant_id bigint, entry string"),
-    "raw_readings": Table(_STORED_READING, "reading_id"),
+    "raw_readings": Table(_STORED_READING, "reading_id", dated_by="ts"),
     "validation_rules": Table(
         "rule_id bigint, plant_id bigint, column_pattern string, rule_type string, "
         f"rule_config struct<min: {SENSOR_TYPE}, max: {SENSOR_TYPE}, "
         f"allowed_values: array<{SENSOR_TYPE}>>, error_message string, is_active boolean",
         "rule_id",
+        key=("plant_id", "column_pattern", "rule_type"),
     ),
     "violation_log": Table(
         "violation_id bigint, plant_id bigint, reading_id bigint, rule_id bigint, "
@@ -63,17 +93,20 @@ INPUT_TABLES = {
         "end_ts timestamp_ntz, exclusion_type string, flag int, reason string, remark string, "
         f"peak_kw {POWER_TYPE}, variable_names array<string>",
         "exclusion_id",
+        key=("plant_id", "form_ts"),
     ),
     "exclusion_forms": Table(
         "plant_id bigint, sheet_row bigint, submitted string, start_date string, "
         "start_time string, end_date string, end_time string, variables_text string, "
         "peak_text string, flag_text string, "
-        "other_answers array<struct<question: string, answer: string>>"
+        "other_answers array<struct<question: string, answer: string>>",
+        key=_PLANT,
     ),
-    "form_exports": Table("plant_id bigint, file_bytes binary"),
+    "form_exports": Table("plant_id bigint, file_bytes binary", key=_PLANT),
     "load_control": Table(
         "plant_id bigint, inventory_date date, first_ts timestamp_ntz, last_ts timestamp_ntz, "
-        "row_total bigint, last_updated timestamp_ntz"
+        "row_total bigint, last_updated timestamp_ntz",
+        key=("plant_id", "inventory_date"),
     ),
     "run_log": Table(
         f"run_id bigint, plant_id bigint, run_at timestamp_ntz, files_count int, {_RUN_METRICS}",
@@ -82,6 +115,7 @@ INPUT_TABLES = {
     "plant_params": Table(
         f"param_id bigint, plant_id bigint, peak_kw {POWER_TYPE}, created_at timestamp_ntz"
     ),
+    "archived_readings": Table(_ARCHIVED_READING),
 }
 
 # ``raw_readings`` is kept as a queue and a history, so that a run rewrites only the queue. The
@@ -89,7 +123,7 @@ INPUT_TABLES = {
 READING_TABLES = {
     "pending_readings": Table(_STORED_READING, "reading_id", "row_status = 'pending'"),
     "checked_readings": Table(_STORED_READING, "reading_id", "row_status != 'pending'"),
-    "validated_readings": Table(_STORED_READING, "reading_id", "row_status = 'success'"),
+    "validated_readings": Table(_STORED_READING, "reading_id", "row_status = 'success'", "ts"),
 }
 
 # What the jobs produce.
@@ -102,20 +136,26 @@ OUTPUT_TABLES = {
     ),
     "folder_errors": Table("folder string, verdict string, files bigint, created_at timestamp_ntz"),
     "sheet_verdicts": Table(
-        "plant_id bigint, verdict string, problem string, created_at timestamp_ntz"
+        "plant_id bigint, verdict string, problem string, created_at timestamp_ntz", key=_PLANT
     ),
     "rule_file_errors": Table("plant_id bigint, problem string, created_at timestamp_ntz"),
-    "duplicate_readings": Table(f"{_STORED_READING}, kept_id bigint, detected_at timestamp_ntz"),
+    # A reading is ``resent`` if an archive holds its time. Any other names the one that was kept.
+    "duplicate_readings": Table(
+        f"{_STORED_READING}, kept_id bigint, resent boolean, detected_at timestamp_ntz"
+    ),
     "purge_log": Table(
         "plant_id bigint, exclusion_id bigint, reading_id bigint, operation string, "
         "created_at timestamp_ntz"
     ),
     "applied_forms": Table("plant_id bigint, sheet_row bigint, form_ts timestamp_ntz"),
     "run_history": Table(_RUN_STATE),
-    "latest_runs": Table(_RUN_STATE),
+    "latest_runs": Table(_RUN_STATE, key=_PLANT),
+    "recent_times": Table(
+        "plant_id bigint, samples int, gap_seconds bigint, times array<timestamp_ntz>", key=_PLANT
+    ),
     "report_manifest": Table(
         "plant_id bigint, report string, section_name string, report_date date, "
-        "row_total bigint, folder string"
+        "row_total bigint, folder string, created_at timestamp_ntz"
     ),
     "chart_data": Table(
         "plant_id bigint, severity string, column_name string, sensor_no bigint, "
@@ -124,7 +164,8 @@ OUTPUT_TABLES = {
     "outbox": Table(
         "plant_id bigint, plant_name string, emails array<string>, run_status string, "
         "errors bigint, alarms bigint, validated bigint, days_loaded bigint, "
-        "coverage_pct decimal(5,2), file_errors bigint, created_at timestamp_ntz"
+        "coverage_pct decimal(5,2), file_errors bigint, report_folder string, "
+        "created_at timestamp_ntz"
     ),
     "outbox_rejected_files": Table(f"{_FILE_PROBLEM}, created_at timestamp_ntz"),
     "outbox_error_previews": Table(
@@ -134,7 +175,8 @@ OUTPUT_TABLES = {
     "fleet_audits": Table(
         "plant_id bigint, run_status string, badge string, errors bigint, alarms bigint, "
         "validated bigint, cadence string, excluded_minutes bigint, complete_days int, "
-        "gap_days int, coverage_pct decimal(5,2), band string, created_at timestamp_ntz"
+        "gap_days int, coverage_pct decimal(5,2), band string, report_folder string, "
+        "created_at timestamp_ntz"
     ),
     "hourly_averages": Table(
         "plant_id bigint, hour_start timestamp_ntz, sensor_pos bigint, value_count bigint, "
@@ -142,10 +184,62 @@ OUTPUT_TABLES = {
     ),
     "hourly_violations": Table(
         "plant_id bigint, hour_start timestamp_ntz, readings bigint, rejected_readings bigint, "
-        "errors bigint, alarms bigint"
+        "errors bigint, alarms bigint",
+        key=("plant_id", "hour_start"),
     ),
+}
+
+# The archive itself: its snapshots, the times that they hold, and the history folded from them.
+ARCHIVE_TABLES = {
     "snapshots": Table("plant_id bigint, archived_at timestamp_ntz, folder string"),
     "expired_snapshots": Table("plant_id bigint, archived_at timestamp_ntz, folder string"),
+    "archived_readings": INPUT_TABLES["archived_readings"],
+    "unindexed_archives": Table(_ARCHIVED_READING),
+    "unfolded_archives": Table(_ARCHIVED_READING),
+    "seen_times": Table("plant_id bigint, slot timestamp_ntz, minutes bigint", dated_by="slot"),
+    "folded_readings": Table(_FOLDED_READING, dated_by="ts"),
+    "reading_history": Table(_FOLDED_READING, row_filter=f"standing = '{TRUSTED}'"),
+    "history_quarantine": Table(_FOLDED_READING, row_filter=f"standing = '{LATER_COPY}'"),
+    "history_purge_log": Table(
+        "plant_id bigint, ts timestamp_ntz, source_id bigint, exclusion_id bigint, "
+        "operation string, created_at timestamp_ntz",
+        dated_by="ts",
+    ),
+    "folded_exclusions": Table(
+        "exclusion_id bigint, plant_id bigint, form_ts timestamp_ntz, start_ts timestamp_ntz, "
+        "end_ts timestamp_ntz, exclusion_type string, flag int",
+        key=("plant_id", "form_ts"),
+    ),
+    "all_archives": Table(_ARCHIVE),
+    "expired_archives": Table(_ARCHIVE, row_filter="is_expired"),
+}
+
+# What jobs note in order not to do their work again. Emptying them all only costs that work.
+CACHE_TABLES = {
+    "rule_file_digests": Table(_DIGEST, key=_PLANT),
+    "sheet_digests": Table(_DIGEST, key=_PLANT),
+    "folder_cursors": Table(
+        f"{_OWNED_FOLDER}, stamp string, last_name string, checksum bigint", key=("folder",)
+    ),
+    "waiting_files": Table(f"{_OWNED_FOLDER}, file_path string, stamp string"),
 }
 
-TABLES = INPUT_TABLES | READING_TABLES | OUTPUT_TABLES
+# How much of each day a stream has counted into the inventory. It goes with the stream's state.
+STREAM_TABLES = {
+    "streamed_days": Table(
+        "plant_id bigint, inventory_date date, stream string, row_total bigint",
+        key=("plant_id", "inventory_date", "stream"),
+    )
+}
+
+TABLES = (
+    INPUT_TABLES | READING_TABLES | OUTPUT_TABLES | ARCHIVE_TABLES | CACHE_TABLES | STREAM_TABLES
+)
+
+# What is written to one of these tables becomes part of all those listed, which share the files.
+PARTS = {
+    "raw_readings": list(READING_TABLES),
+    "archived_readings": ["archived_readings", "unindexed_archives", "unfolded_archives"],
+    "folded_readings": ["folded_readings", "reading_history", "history_quarantine"],
+    "all_archives": ["all_archives", "expired_archives"],
+}

@@ -1,15 +1,27 @@
-"""A fleet's tables by name, wherever their Parquet files lie."""
+"""A fleet's tables by name, wherever their Parquet files lie.
 
+Two layouts keep a change from rewriting a whole table. A ``dated`` table has a subfolder for each
+date of measurement. A table with a ``key`` may have numbered revisions, whose rows replace all
+earlier ones with the same key.
+"""
+
+from collections.abc import Container
 from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from sunsieve.sources.schemas import PARTS, TABLES
+from sunsieve.sources.small_files import SmallFiles
 
-from sunsieve.sources.schemas import READING_TABLES, TABLES
+# How the folders of the two layouts are named.
+BY_DATE, DAY, REVISION = "/by_date", "day", "/revision="
 
 
 def stored_as(name: str) -> list[str]:
     """The tables that hold the rows of ``name``."""
-    return list(READING_TABLES) if name == "raw_readings" else [name]
+    return PARTS.get(name, [name])
 
 
 @dataclass(frozen=True)
@@ -25,19 +37,62 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name != "raw_readings":
-            return self._read(name, self.paths.get(name))
+            return self.read(name, self.paths.get(name, []))
         # Every row in the queue's files is current, so files shared with it are read only once.
         queue = self.paths.get("pending_readings", [])
         history = [path for path in self.paths.get("checked_readings", []) if path not in queue]
-        readings = self._read(name, queue)
-        return readings.union(self._read("checked_readings", history)) if history else readings
+        readings = self.read(name, queue)
+        return readings.union(self.read("checked_readings", history)) if history else readings
 
     def has_files(self, name: str) -> bool:
         """Whether anything was written to the table since it was last cleared."""
         return any(self.paths.get(part) for part in stored_as(name))
 
-    def _read(self, name: str, paths: list[str] | None) -> DataFrame:
+    def only(self, *names: str) -> "Tables":
+        """These tables, with all others empty."""
+        parts = [part for name in names for part in stored_as(name)]
+        return Tables(self.spark, {part: self.paths.get(part, []) for part in parts})
+
+    def divide(self, name: str, dates: Container[str]) -> tuple[list[str], list[str]]:
+        """The folders of a table that may hold readings of these ISO dates, and the others."""
+        wanted, others = [], []
+        for path in self.paths.get(name, []):
+            folders = [path]
+            if path.endswith(BY_DATE):
+                names = SmallFiles(self.spark).names(path)
+                folders = [f"{path}/{it}" for it in sorted(names) if it.startswith(DAY)]
+            spared = [it for it in folders if BY_DATE in it and it.rpartition("=")[2] not in dates]
+            wanted += [folder for folder in folders if folder not in spared]
+            others += [path] if spared == folders else spared
+        return wanted, others
+
+    def on_dates(self, name: str, dates: Container[str]) -> DataFrame:
+        """A table without the folders of other dates. Files that are not laid out by date stay."""
+        return self.read(name, self.divide(name, dates)[0])
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows of a table that lie in these of its folders."""
         table = TABLES[name]
-        if not paths:
+        revisions = [path for path in paths if REVISION in path]
+        dated = [path for path in paths if BY_DATE in path]
+        plain = [path for path in paths if REVISION not in path and BY_DATE not in path]
+
+        def scan(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(table.schema)
+            return reader.parquet(*folders, recursiveFileLookup=folders is dated)
+
+        scans = [scan(folders).where(table.row_filter) for folders in (plain, dated) if folders]
+        if revisions:
+            number = F.regexp_extract("_metadata.file_path", rf".*{REVISION}(\d+)/", 1).cast("int")
+            revised = (
+                scan(revisions)
+                .withColumn("revision", number)
+                .withColumn("newest", F.max("revision").over(Window.partitionBy(*table.key)))
+                .where("revision = newest" if len(revisions) > 1 else "true")
+                .drop("revision", "newest")
+            )
+            keys = scan(revisions).select(*table.key)
+            scans = [revised, *(rows.join(keys, list(table.key), "left_anti") for rows in scans)]
+        if not scans:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths).where(table.row_filter)
+        return reduce(DataFrame.unionByName, scans)

@@ -9,7 +9,7 @@ deleted. Only one process may write at a time.
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.functions.times import moment
-from sunsieve.session import materialize_measuring
+from sunsieve.operators.skew import join_lookup
 from sunsieve.sources.commit_log import Commit, CommitLog
 from sunsieve.sources.schemas import INPUT_TABLES, TABLES
 from sunsieve.sources.small_files import SmallFiles
-from sunsieve.sources.tables import Tables, stored_as
+from sunsieve.sources.tables import BY_DATE, DAY, REVISION, Tables, stored_as
 
 logger = logging.getLogger(__name__)
 
 # Readings are wide. Short row groups let scans skip days, and let several tasks share a file.
 _READING_LAYOUT = {"parquet.block.row.count.limit": 1 << 15}
+_MAX_REVISIONS = 16
 
 
 class VerificationError(RuntimeError):
@@ -34,15 +35,17 @@ class VerificationError(RuntimeError):
 
 
 class Outputs:
-    """What one step wrote, by name, with any columns beyond those of the table."""
+    """What one step wrote, by name, with any further columns. Other tables are empty here."""
 
     def __init__(self, spark: SparkSession, commit: Commit):
         self._spark = spark
         self._commit = commit
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in TABLES and name not in self._commit.outputs:
+            return Tables(self._spark, {})[name]
         path, schema = self._commit.outputs[name]
-        return self._spark.read.schema(schema).parquet(path)
+        return self._spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 class Step:
@@ -52,7 +55,7 @@ class Step:
         self.spark = spark
         self.as_of = as_of
         self.marks = commit.marks
-        self.tables = Tables(spark, commit.paths)
+        self.tables = Tables(spark, commit.paths, commit.marks)
         self.outputs = Outputs(spark, commit)
         self._commit = commit
         self._root = root
@@ -76,8 +79,8 @@ class Step:
             self.marks[column] = self.tables[table].agg(F.max(column)).first()[0] or 0
         return self.marks[column]
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        path, ids = self.new_folder(f"data/{name}"), Observation()
+    def _write(self, name: str, rows: DataFrame, *partition_by: str, subfolder: str = "") -> str:
+        path, ids = self.new_folder(f"data/{name}") + subfolder, Observation()
         column = TABLES[name].id_column if name in TABLES else None
         tracks_ids = column in self.marks
         if tracks_ids:
@@ -92,9 +95,17 @@ class Step:
         self._commit.outputs[name] = (path, ", ".join(map(" ".join, rows.dtypes)))
         return self.outputs[name]
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write an output of this step and return it as read back. No table changes."""
-        return self._note_output(name, self._write(name, rows), rows)
+    def keep(self, name: str, rows: DataFrame, gather_dates: bool = False) -> DataFrame:
+        """Write an output of this step and return it as read back. No table changes.
+
+        For a dated table, ``gather_dates`` spends a shuffle to spare each task a file per date.
+        """
+        dated_by = TABLES[name].dated_by if name in TABLES else None
+        if dated_by is None:
+            return self._note_output(name, self._write(name, rows), rows)
+        by_day = rows.withColumn(DAY, F.col(dated_by).cast("date"))
+        by_day = by_day.hint("rebalance", DAY) if gather_dates else by_day
+        return self._note_output(name, self._write(name, by_day, DAY, subfolder=BY_DATE), rows)
 
     def split(
         self, rows: DataFrame, test: Column, passing: str, others: str, order: Sequence[str] = ()
@@ -109,16 +120,18 @@ class Step:
             SmallFiles(self.spark).make_folder(folder)
         return [self._note_output(name, folder, rows) for name, folder in folders.items()]
 
-    def attach(self, table: str, output: str | None = None, replace: bool = False) -> None:
-        """Add the files of an output, by default the like-named one, to a table."""
+    def attach(
+        self, table: str, output: str | None = None, replace: bool = False, but_for: str = ""
+    ) -> None:
+        """Add the files of an output, by default the like-named one, to a table and its parts."""
         path, _ = self._commit.outputs[output or table]
-        for part in stored_as(table):
+        for part in set(stored_as(table)) - {but_for}:
             earlier = [] if replace else self._commit.paths.get(part, [])
             self._commit.paths[part] = [*earlier, path]
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, gather_dates: bool = False) -> DataFrame:
         """Add rows to a table and return them as read back."""
-        written = self.keep(table, rows)
+        written = self.keep(table, rows, gather_dates)
         self.attach(table)
         return written
 
@@ -128,23 +141,32 @@ class Step:
         self.attach(table, replace=True)
         return written
 
-    def merge_by_month(
-        self,
-        table: str,
-        changes: DataFrame,
-        dated_by: str,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    def replace_dates(
+        self, table: str, dates: Container[str], rows: DataFrame, gather_dates: bool = False
     ) -> None:
-        """Replace only the months that ``changes`` touch, with ``merge(stored rows, changes)``."""
-        month = F.trunc(F.col(dated_by).cast("date"), "month").cast("string")
-        changes, touched = materialize_measuring(changes, F.collect_set(month))
-        months = {path: path.partition("/month=")[2] for path in self._commit.paths.get(table, [])}
-        outdated = [path for path, its_month in months.items() if its_month in ("", *touched)]
-        merged = merge(Tables(self.spark, {table: outdated})[table], changes)
-        folder = self._write(table, merged.withColumn("month", month), "month")
-        written = [name for name in SmallFiles(self.spark).names(folder) if "month=" in name]
-        current = [path for path in months if path not in outdated]
-        self._commit.paths[table] = current + [f"{folder}/{name}" for name in written]
+        """Put ``rows`` in place of what ``Tables.on_dates`` gives. Other files stay as they are."""
+        _, others = self.tables.divide(table, dates)
+        self.keep(table, rows, gather_dates)
+        self._commit.paths.update(dict.fromkeys(stored_as(table), others))
+        self.attach(table)
+
+    def current(self, table: str, changes: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of these changes."""
+        key = list(TABLES[table].key)
+        return join_lookup(self.tables[table], changes.select(*key), key, "left_semi", key[0])
+
+    def revise(self, table: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of those with the same key, writing only them, and return them."""
+        paths = self._commit.paths.get(table)
+        if not paths:
+            return self.append(table, rows)
+        revisions = [path for path in paths if REVISION in path]
+        if len(revisions) >= _MAX_REVISIONS:
+            paths, merged = paths[: -len(revisions)], self.tables.read(table, revisions)
+            paths.append(self._write(table, merged, subfolder=f"{REVISION}{len(paths)}"))
+        path = self._write(table, rows, subfolder=f"{REVISION}{len(paths)}")
+        self._commit.paths[table] = [*paths, path]
+        return self._note_output(table, path, rows)
 
     def clear(self, table: str) -> None:
         """Empty a table."""

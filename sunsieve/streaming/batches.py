@@ -1,31 +1,33 @@
 """What to do with each micro-batch of readings or forms; see ``StreamRunner.start``.
 
 The state lives in warehouse tables rather than behind a watermark, because loggers deliver weeks
-late and no reading may be dropped for that. Three batch steps serve streams just as they are:
-
-- ``plans.validating.validate_readings`` takes up the stored rules anew for every batch;
-- ``plans.loading.count_loaded_days`` keeps the inventory current;
-- ``plans.reporting.extend_history`` advances each plant with run events in ``run_id`` order.
+late and no reading may be dropped for that. ``plans.validating.validate_readings`` serves a stream
+just as it is, and takes up the stored rules anew for every batch. See also ``stateful``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.operators.dedup import is_duplicate, with_kept_id, with_ts_date
-from sunsieve.operators.forms import EXCLUSION_KEY, merge_exclusions, normalize_forms
+from sunsieve.operators.dedup import is_duplicate, with_archive_first, with_kept_id, with_ts_date
+from sunsieve.operators.forms import normalize_forms
 from sunsieve.operators.validation import Policy, Rulebook, hourly_violations
-from sunsieve.plans.syncing import fill_in_ids
+from sunsieve.plans.memory import resent_times
+from sunsieve.plans.syncing import revise_exclusions
+from sunsieve.session import materialize
 from sunsieve.sources.warehouse import Step
 
 
 def deduplicate_readings(step: Step, readings: DataFrame) -> None:
     """Store the first reading of each plant and time, and quarantine every later arrival.
 
-    Readings are stored by day and in time order, so that later batches can skip most of them.
+    A time stays taken after it was archived. Readings are stored by day and in time order, so that
+    later batches can skip most of them.
     """
-    marked = step.stamped(with_kept_id(readings, step.tables["raw_readings"]), "detected_at")
-    by_day = with_ts_date(marked).hint("rebalance", "ts_date")
-    step.split(by_day, is_duplicate(), "duplicate_readings", "raw_readings", order=["ts"])
+    marked = with_kept_id(readings, step.tables["raw_readings"], resent_times(step, readings))
+    judged = step.stamped(with_archive_first(marked), "detected_at")
+    by_day = with_ts_date(judged).hint("rebalance", "ts_date")
+    leaves = is_duplicate() | F.col("resent")
+    step.split(by_day, leaves, "duplicate_readings", "raw_readings", order=["ts"])
     step.attach("duplicate_readings")
     step.attach("raw_readings")
 
@@ -38,15 +40,11 @@ def _add_hourly_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def count_hourly_violations(step: Step, readings: DataFrame, policy: Policy = Policy()) -> None:
     """Check readings and add them to the live counts of the hours they were measured in."""
-    added = hourly_violations(readings, Rulebook.stored(step.tables, policy))
-    step.merge_by_month("hourly_violations", added, "hour_start", _add_hourly_counts)
+    added = materialize(hourly_violations(readings, Rulebook.stored(step.tables, policy)))
+    stored = step.current("hourly_violations", added)
+    step.revise("hourly_violations", _add_hourly_counts(stored, added))
 
 
 def apply_submitted_forms(step: Step, forms: DataFrame) -> None:
     """Upsert the valid forms into the exclusions, and note each one in ``applied_forms``."""
-
-    def merge(stored: DataFrame, valid: DataFrame) -> DataFrame:
-        return fill_in_ids(step, "exclusions", merge_exclusions(stored, valid), EXCLUSION_KEY)
-
-    applied = step.append("applied_forms", normalize_forms(forms))
-    step.merge_by_month("exclusions", applied, "form_ts", merge)
+    revise_exclusions(step, step.append("applied_forms", normalize_forms(forms)))

@@ -1,4 +1,8 @@
-"""Watching the plants' input folders, and loading and validating each export as it arrives."""
+"""Watching the plants' input folders, and loading and validating each export as it arrives.
+
+A batch works on what has changed: the new names in folders that were written to, and the rule
+files and sheets that were edited. If there is neither, it writes nothing.
+"""
 
 import uuid
 from collections.abc import Callable
@@ -11,74 +15,41 @@ from pyspark.sql.streaming import StreamingQuery
 from sunsieve.operators.ledger import ACCEPTED
 from sunsieve.plans.fleet import RunOptions, tidy_readings
 from sunsieve.plans.loading import commit_ledger, load_files, update_inventory
-from sunsieve.plans.syncing import sync_settings
+from sunsieve.plans.syncing import sync_edited_settings
 from sunsieve.plans.validating import validate_pending
 from sunsieve.session import side_by_side
 from sunsieve.sources.landing import LandingFolders
-from sunsieve.sources.small_files import SmallFiles
 from sunsieve.sources.warehouse import Step
+from sunsieve.streaming.folder_source import changing_folders
 from sunsieve.streaming.runner import StreamRunner
 
 FileJob = Callable[[Step, DataFrame, LandingFolders, RunOptions], None]
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_FOUND = ["folder", "file_path", "size_bytes"]
 _SWEEP_SECONDS = 3600
 
 
-def arriving_files(landing: LandingFolders, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the ``folder``, ``file_path`` and ``size_bytes`` of the exports that appear."""
-    root = SmallFiles(landing.spark).absolute(landing.root)
-    relative, layout = F.substr("path", F.lit(len(root) + 2)), rf"\A[^/]+{landing.inbox}/[^/]+\z"
-    return (
-        landing.spark.readStream.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # A copied export keeps its old modification time and must not be skipped for it.
-        .option("maxFileAge", "36500d")
-        .load(root)
-        .where(relative.rlike(layout))
-        .select(F.substring_index(relative, "/", 1), F.substring_index(relative, "/", -1), "length")
-        .toDF(*_FOUND)
-    )
-
-
-def _hidden_files(landing: LandingFolders) -> DataFrame:
-    """The files that no Spark file stream shows: empty ones and those under hidden names."""
-    is_hidden = F.col("file_path").rlike("^[_.]") | F.col("folder").rlike("^[_.]")
-    return landing.files().where((F.zeroifnull("size_bytes") == 0) | is_hidden)
-
-
 def _accepted_any(step: Step) -> bool:
     return not step.outputs["file_verdicts"].where(F.col("verdict") == ACCEPTED).isEmpty()
 
 
 def validate_files(
-    step: Step, found: DataFrame, landing: LandingFolders, options: RunOptions
+    step: Step, folders: DataFrame, landing: LandingFolders, options: RunOptions
 ) -> None:
-    """Load the new files among these and grade every line, repeats too, under the stored rules."""
-    load_files(step, landing, options.min_rows, landing.listing_of(found))
+    """Load these folders' new files and grade every line, repeats too, under the stored rules."""
+    load_files(step, landing, options.min_rows, folders)
     if _accepted_any(step):
         side_by_side(step.spark, partial(update_inventory, step), partial(commit_ledger, step))
         validate_pending(step, options.policy, grade_all=True)
 
 
 def process_files(
-    step: Step, found: DataFrame, landing: LandingFolders, options: RunOptions
+    step: Step, folders: DataFrame, landing: LandingFolders, options: RunOptions
 ) -> None:
-    """Do what a run does before it reports: sync the settings, load, deduplicate and validate.
-
-    Hidden files that were never tried come along, so that they keep their place in the load order.
-    """
-    tables = step.tables
-    tried = tables["file_verdicts"].select("plant_id", "file_path")
-    hidden = _hidden_files(landing).where(F.col("size_bytes") > 0)
-    untried = hidden.join(tried, tried.columns, "left_anti").select(*_FOUND)
-    listing = landing.listing_of(found.union(untried).dropDuplicates(["folder", "file_path"]))
+    """Do what a run does before it reports: sync the settings, load, deduplicate and validate."""
     side_by_side(
         step.spark,
-        partial(load_files, step, landing, options.min_rows, listing),
-        partial(sync_settings, step, options.settings_root, tables.has_files("form_exports")),
+        partial(load_files, step, landing, options.min_rows, folders),
+        partial(sync_edited_settings, step, options.settings_root),
     )
     if _accepted_any(step):
         side_by_side(step.spark, partial(tidy_readings, step), partial(commit_ledger, step))
@@ -91,8 +62,8 @@ def stream_folders(
     options: RunOptions = RunOptions(),
     job: FileJob = process_files,
 ) -> StreamingQuery:
-    """Start a stream that hands the files appearing in the folders to ``job``, batch by batch."""
-    return runner.start(arriving_files(landing), job, landing, options)
+    """Start a stream that hands the folders to ``job`` whenever files have appeared in them."""
+    return runner.start(changing_folders(landing), job, landing, options, name="folders")
 
 
 def watch_folders(
@@ -101,13 +72,17 @@ def watch_folders(
     options: RunOptions = RunOptions(),
     job: FileJob = process_files,
 ) -> None:
-    """Stream the folders until the runner ends, sweeping for hidden files hourly and at the end."""
+    """Stream the folders until the runner ends.
+
+    An edit in place, of a rejected file or of the settings, changes no input folder. So the job
+    also runs hourly and at the end.
+    """
     query = stream_folders(runner, landing, options, job)
     try:
         finished = False
         while not finished:
-            finished = query.awaitTermination(_SWEEP_SECONDS)
-            hidden, key = _hidden_files(landing).select(*_FOUND), uuid.uuid4().hex
-            runner.warehouse.apply(job, runner.clock(), hidden, landing, options, key=key)
+            finished, key = query.awaitTermination(_SWEEP_SECONDS), uuid.uuid4().hex
+            arguments = landing.folders(), landing, options
+            runner.warehouse.apply(job, runner.clock(), *arguments, key=key)
     finally:
         query.stop()

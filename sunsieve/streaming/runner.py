@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sunsieve.session import materialize
 from sunsieve.sources.schemas import TABLES
 from sunsieve.sources.warehouse import Warehouse
 
@@ -30,20 +31,29 @@ class StreamRunner:
     interval: str | None = None
 
     def start(
-        self, stream: DataFrame, job: Callable[..., None], *arguments: Any, name: str = "main"
+        self,
+        stream: DataFrame,
+        job: Callable[..., None],
+        *arguments: Any,
+        name: str = "main",
+        stateful: bool = False,
     ) -> StreamingQuery:
         """Run ``job(step, batch, *arguments)`` on each batch, resuming where it last stopped.
 
-        ``name`` tells apart streams that feed the same job.
+        ``name`` tells apart streams that feed the same job. The batches of a ``stateful`` stream
+        are the rows that changed. Computing one advances the state, so that happens exactly once,
+        even if the job has published it before.
         """
 
         def publish(batch: DataFrame, batch_no: int) -> None:
-            self.warehouse.apply(job, self.clock(), batch, *arguments, key=f"{name}-{batch_no}")
+            rows = materialize(batch) if stateful else batch
+            self.warehouse.apply(job, self.clock(), rows, *arguments, key=f"{name}-{batch_no}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(publish)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{job.__name__}-{name}")
+            .outputMode("update" if stateful else "append")
             .trigger(**trigger)
             .start()
         )

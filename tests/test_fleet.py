@@ -26,7 +26,8 @@ def crash(*_):
 
 def contents(warehouse):
     tables = warehouse.tables
-    return {name: rows_of(tables[name].drop("folder")) for name in TABLES}
+    filled = filter(tables.has_files, TABLES)
+    return {name: rows_of(tables[name].drop("folder", "report_folder")) for name in filled}
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,11 @@ def test_a_run_fills_every_table(finished):
     ]
 
 
+def test_a_message_links_to_its_plants_reports(finished):
+    ((folder,),) = rows_of(finished.tables["outbox"], "report_folder")
+    assert "reporte_errores_Datos_0001.csv" in SmallFiles(finished.spark).names(folder)
+
+
 def test_a_replay_changes_nothing_and_gives_the_same_summary(finished, landing):
     before = finished.tables.paths
     summary = fleet.run_fleet(finished, landing, AS_OF)

@@ -6,7 +6,8 @@ from pyspark.errors import SparkRuntimeException
 from sunsieve.operators.catalog import infer_catalogs, plant_folders
 from sunsieve.operators.csv_scan import CsvScan
 from sunsieve.operators.ingest import SensorExports
-from sunsieve.plans.loading import open_exports, unloaded_files
+from sunsieve.plans.discovery import unloaded_files
+from sunsieve.plans.loading import open_exports
 from sunsieve.queries.definitions import definition
 from sunsieve.session import materialize
 from sunsieve.sources.landing import LandingFolders, LandingTable

@@ -1,17 +1,17 @@
 """Streams keep their state across restarts, and a batch that is offered twice counts once."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sunsieve.plans.loading import count_loaded_days
 from sunsieve.plans.reporting import extend_history
 from sunsieve.plans.syncing import sync_rules
 from sunsieve.plans.validating import validate_readings
 from sunsieve.sources.landing import LandingFolders
 from sunsieve.sources.warehouse import Warehouse
-from sunsieve.streaming import batches
+from sunsieve.streaming import batches, stateful
 from sunsieve.streaming.files import watch_folders
 from sunsieve.streaming.runner import StreamRunner, arriving_rows
 from tests.small_plant import AS_OF, EXPORT, HEADER, PLANT, exclusion, put_files, reading
@@ -35,9 +35,12 @@ def deliver(spark, tmp_path):
         table(spark, name, *rows).write.mode("append").parquet(inbox)
         stream = arriving_rows(spark, inbox, name)
         doomed = StreamRunner(DiesAfterPublishing(spark, warehouse.root), lambda: AS_OF)
+        start = job if job.__module__ == stateful.__name__ else partial(StreamRunner.start, job=job)
         with pytest.raises(StreamingQueryException, match="ConnectionError"):
-            doomed.start(stream, job).awaitTermination()
-        StreamRunner(warehouse, lambda: AS_OF).start(stream, job).awaitTermination()
+            start(doomed, stream).awaitTermination()
+        query = start(StreamRunner(warehouse, lambda: AS_OF), stream)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -55,13 +58,18 @@ def test_a_stored_time_wins_over_any_later_arrival(warehouse_of, deliver):
 
 
 def test_late_readings_update_their_own_day(warehouse_of, deliver):
-    warehouse, job = warehouse_of(), count_loaded_days
-    deliver(warehouse, job, "raw_readings", reading(1, "10:00"))
-    deliver(warehouse, job, "raw_readings", reading(2, "04:00"), reading(3, "2001-01-01"))
-    assert rows_of(warehouse.tables["load_control"], "inventory_date", "first_ts", "row_total") == [
-        (date(2001, 1, 1), at("2001-01-01"), 1),
-        (date(2024, 3, 19), at("04:00"), 2),
+    day = {"inventory_date": date(2024, 3, 19), "first_ts": at("09:00"), "row_total": 100}
+    warehouse, job = warehouse_of(load_control=[day]), stateful.stream_inventory
+    deliver(warehouse, job, "raw_readings", reading(1, "23:59"), reading(2, "2024-03-10 02:30"))
+    query = deliver(warehouse, job, "raw_readings", reading(3, "04:00"), reading(4, "1960-01-01"))
+    tables = warehouse.tables
+    assert rows_of(tables["load_control"], "inventory_date", "first_ts", "row_total") == [
+        (date(1960, 1, 1), at("1960-01-01"), 1),
+        (date(2024, 3, 10), at("2024-03-10 02:30"), 1),
+        (date(2024, 3, 19), at("04:00"), 102),
     ]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert tables.read("load_control", tables.paths["load_control"][-1:]).count() == 2
 
 
 def test_hourly_counts_add_up(warehouse_of, deliver):
@@ -92,9 +100,16 @@ def test_activity_carries_over_from_batch_to_batch(warehouse_of, deliver):
         {"run_id": number, "run_at": AS_OF, "files_count": files, "error_count": 10 + number}
         for number, files in enumerate([0, 2, 0, 0, 0, 1])
     ]
-    deliver(warehouse, extend_history, "run_log", *runs[:3])
-    deliver(warehouse, extend_history, "run_log", *runs[2:])
-    assert rows_of(warehouse.tables["run_history"], "run_number", "run_status", "error_count") == [
+    other_plant = runs[1] | {"plant_id": 2, "run_id": 9, "error_count": 2**60 + 1}
+    warehouse.apply(extend_history, AS_OF, table(warehouse.spark, "run_log", *runs[:2]))
+    deliver(warehouse, stateful.stream_activity, "run_log", other_plant, *runs[2::-1])
+    deliver(warehouse, stateful.stream_activity, "run_log", *runs[2:])
+    tables = warehouse.tables
+    last_written = tables.read("latest_runs", tables.paths["latest_runs"][-1:])
+    assert rows_of(last_written, "plant_id") == [(1,)]
+    assert rows_of(tables["latest_runs"], "plant_id", "run_number") == [(1, 6), (2, 1)]
+    assert rows_of(tables["run_history"], "run_number", "run_status", "error_count") == [
+        (1, "ACTIVA", 2**60 + 1),
         (1, "SIN_ACTIVIDAD", 0),
         (2, "ACTIVA", 11),
         (3, "PRESERVADA", 11),

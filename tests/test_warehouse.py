@@ -59,15 +59,18 @@ def test_ids_are_not_reused_after_a_table_is_cleared(warehouse_of):
     warehouse.apply(inspect, AS_OF)
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse_of):
+def test_a_revision_writes_only_its_own_rows_and_the_newest_wins(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr("sunsieve.sources.warehouse._MAX_REVISIONS", 2)
     warehouse, march = warehouse_of(), reading(1, "10:00")
-    states = []
-    for key, rows in {"first": [march, reading(2, "2024-01-05")], "second": [march]}.items():
-        warehouse.apply(count_loaded_days, AS_OF, table(spark, "raw_readings", *rows), key=key)
-        states.append(set(warehouse.tables.paths["load_control"]))
-    assert [path.rpartition("/")[2] for path in states[0] & states[1]] == ["month=2024-01-01"]
-    assert rows_of(warehouse.tables["load_control"], "row_total") == [(1,), (2,)]
-    assert warehouse.unused_folders() == []
+    for key, rows in enumerate([[march, reading(2, "2024-03-05")], [march], [march]], 1):
+        readings = table(spark, "raw_readings", *rows)
+        written = warehouse.apply(count_loaded_days, AS_OF, readings, key=key)["load_control"]
+    assert rows_of(written, "row_total") == [(3,)]
+    assert len(warehouse.tables.paths["load_control"]) == 3
+    assert rows_of(warehouse.tables["load_control"], "row_total") == [(1,), (3,)]
+    warehouse.apply(compact_tables, AS_OF)
+    assert len(warehouse.tables.paths["load_control"]) == 1
+    assert rows_of(warehouse.tables["load_control"], "row_total") == [(1,), (3,)]
 
 
 def test_compacted_folders_are_listed_but_not_deleted(warehouse_of):
