@@ -2,5 +2,7 @@
 
 Each takes DataFrames and reads only the columns that it names, so further columns never matter,
 whatever they are called. An empty table gives an empty result. ``doc_id`` and ``vec_id`` identify a
-text or vector: rows without one are left out, and rows that share one are taken to be repeats.
+text or vector: rows without one are left out. Where operators compare documents, rows that share an
+id are one document, with the greatest of their texts (see ``identity``). A text is read whole,
+however long, so it must fit the memory of one task some tens of times.
 """

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.llm.cap_filters import CapFilters, unit_rows
+from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.linking import CopyClasses, link_in_tiles, overlaps
 from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize, materialize_measuring, materialize_releasing
@@ -138,18 +139,20 @@ def link_embeddings(
     with the number ``n_links`` of other vectors linked with it, the least id that links lead to as
     ``component_id``, and whether it is that one as ``kept``. An ``embedding`` that is null, empty
     or zero, or has a null or non-finite component, links with nothing; nor do vectors of different
-    lengths link. A task compares two blocks of about ``block_size`` vectors at a time.
+    lengths link. A task compares two blocks of about ``block_size`` vectors at a time. Rows without
+    an id go, and of several vectors under one id the greatest counts.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     vector = F.col("embedding")
     usable = _has_direction(vector)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), vector).dropna(subset="id")
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), vector)
+    rows = one_per_id(rows, "id", "embedding")
     hashes = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
     fingerprints = rows.select("id", F.when(usable, hashes).alias("fingerprint"))
-    classes = CopyClasses(materialize(fingerprints.dropDuplicates(["id"])))
+    classes = CopyClasses(materialize(fingerprints))
     vectors, (n_vectors, dimensions) = materialize_measuring(
-        rows.where(usable).dropDuplicates(["id"]).join(classes.representatives, "id"),
+        rows.where(usable).join(classes.representatives, "id"),
         F.struct(F.count("*"), F.zeroifnull(F.max(F.size(vector)))),
     )
     filters = CapFilters(dimensions, n_vectors, min_cosine, recall, seed)

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.operators.skew import Lookup
+from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize_releasing
 
 
+def _shared_ids(rows: DataFrame, id_column: str) -> Lookup:
+    return Lookup(rows.groupBy(id_column).count().where("count > 1").select(id_column))
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """One row for each non-null id: that with the greatest ``content``, null being the least.
 
@@ -14,7 +18,7 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
     an id repeats, only the ids are shuffled.
     """
     rows = rows.where(F.col(id_column).isNotNull())
-    shared = Lookup(rows.groupBy(id_column).count().where("count > 1").select(id_column))
+    shared = _shared_ids(rows, id_column)
     if shared.rows.isEmpty():
         return rows
 
@@ -28,3 +32,16 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
         return greatest(rows)
     alone, rivals = (shared.join(rows, [id_column], how) for how in ("left_anti", "left_semi"))
     return alone.unionByName(greatest(rivals)).select(*(f"`{name}`" for name in rows.columns))
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """All rows that have a ``doc_id``. Those that share one get the greatest of their texts."""
+    docs = docs.where(F.col("doc_id").isNotNull())
+    shared = _shared_ids(docs, "doc_id")
+    if shared.rows.isEmpty():
+        return docs
+    rivals = shared.join(docs.select("doc_id", "text"), ["doc_id"], "left_semi", "doc_id")
+    greatest = rivals.groupBy("doc_id").agg(F.max("text").alias("greatest"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    settled = F.col("row").withField("text", F.coalesce("greatest", "row.text")).alias("row")
+    return join_lookup(rows, greatest, ["doc_id"], "left", "doc_id").select(settled).select("row.*")

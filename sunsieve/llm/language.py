@@ -175,6 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score``; and the ``spans`` of one language, in words that hold a letter, counted from 0 with
     the ``end`` excluded. A tie goes to the first language by name. A text that is null or has no
     letter is ``UNDETERMINED`` with score 0, and so is every text if the model knows no language.
+    A row without an id gives none.
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     if not model.languages:

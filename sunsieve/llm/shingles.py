@@ -22,6 +22,7 @@ from sunsieve.llm.arrays import (
     scramble,
     struct_lists,
 )
+from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.words import Words, map_texts, texts_of
 from sunsieve.session import materialize_releasing
 
@@ -68,7 +69,7 @@ class ShingleSets:
     """
 
     def __init__(self, docs: DataFrame, width: int):
-        self._texts, self._width = texts_of(docs), width
+        self._texts, self._width = one_per_id(texts_of(docs)), width
         frequent = exchange.frequent_keys(self._texts, lambda batch: _shingles(batch, width)[0])
 
         def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,7 +90,7 @@ class ShingleSets:
             }
             return pa.record_batch(described)
 
-        described = map_texts(self._texts, describe, _SETS).dropDuplicates(["id"])
+        described = map_texts(self._texts, describe, _SETS)
         self._frequent, self._sets = frequent, materialize_releasing(described)
         self.sizes = self._sets.drop("frequent")
 
