@@ -3,7 +3,8 @@
 Each source's documents are laid end to end in a seeded order and cut into equal blocks. The seats
 of the mix go to the highest quotients of a source's target over 1, 3, 5, and so on. Consecutive
 seats form a shard, so every shard, and every run of first shards, has close to the target shares.
-Each source then fills its seats with its blocks, from a seeded start in each epoch.
+Each source then fills its seats with its blocks, from a seeded start in each epoch. Its last seat
+takes only what its target still lacks, so targets are met whatever the size of a block.
 """
 
 from dataclasses import dataclass
@@ -12,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import whole_quotient
+from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.words import SPACE, WORD, word_count
 from sunsieve.operators.ordering import look_back_in_slices, sum_before
 from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize
 
-# Blocks shrink in a small mix, so that the mean source gets this many and rounding costs little.
-_MIN_MEAN_BLOCKS = 1000
 _SEATS_PER_ROW = 1024
 
 
@@ -26,7 +26,7 @@ _SEATS_PER_ROW = 1024
 class Recipe:
     """A mix has ``ratio`` times the tokens of its input, and takes none over ``max_epochs`` times.
 
-    A block has up to ``block_tokens``, and a shard ``shard_blocks``.
+    A block has ``block_tokens``, and a shard ``shard_blocks``.
     """
 
     ratio: float = 1.5
@@ -52,9 +52,12 @@ class Mix:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words. A null text has none; repeats count once."""
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
-    return materialize(sizes.dropna(subset="doc_id").dropDuplicates(["doc_id"]))
+    """``doc_id``, ``source`` and ``size`` in words. A null text has none.
+
+    Rows without an id go, and each id counts once (see ``one_per_id``).
+    """
+    size = word_count("text").alias("size")
+    return materialize(one_per_id(docs).select("doc_id", "source", size))
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -73,22 +76,27 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _apportion(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each ``seat`` of the mix with its source, and which ``turn`` of that source it is."""
-    votes = F.col("target") / F.col("source_size") * F.col("n_blocks")
-    standing = sources.where("target > 0").withColumn("votes", votes)
-    n_seats = round(standing.agg(F.zeroifnull(F.sum(votes.cast("decimal(28, 6)")))).first()[0])
-    last = F.least(F.col("n_blocks") * recipe.max_epochs, F.lit(max(n_seats, 1))) - 1
+    """Each ``seat`` of the mix with its source, and which ``turn`` of that source it is.
+
+    A source stands for seats until they hold its ``tokens``.
+    """
+    tokens, size = F.col("tokens"), F.col("source_size")
+    in_whole_epochs = whole_quotient(tokens, size) * F.col("n_blocks")
+    last = in_whole_epochs + F.ceil(tokens % size / recipe.block_tokens) - 1
     claims = (
-        standing.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_ROW))))
+        sources.withColumn("tokens", F.round("target").cast("long"))
+        .where(tokens > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_ROW))))
         .repartition("key", "first")
         .withColumn("last", F.least(F.col("first") + _SEATS_PER_ROW - 1, last))
-        .select("key", "n_blocks", "votes", F.explode(F.sequence("first", "last")).alias("turn"))
-        .withColumn("quotient", F.col("votes") / (2 * F.col("turn") + 1))
+        .withColumn("turn", F.explode(F.sequence("first", "last")))
+        .withColumn("quotient", F.col("target") / (2 * F.col("turn") + 1))
+        .select("key", "source_size", "n_blocks", "tokens", "turn", "quotient")
     )
     ranked = look_back_in_slices(
         claims, [], [F.desc("quotient"), "key", "turn"], {"seat": sum_before(F.lit(1))}
     )
-    return ranked.fillna(0, "seat").where(F.col("seat") < n_seats)
+    return ranked.fillna(0, "seat")
 
 
 def _block_pieces(sizes: DataFrame, block_tokens: int, seed: int) -> DataFrame:
@@ -104,6 +112,7 @@ def _block_pieces(sizes: DataFrame, block_tokens: int, seed: int) -> DataFrame:
         "key",
         "block",
         "doc_id",
+        start.alias("block_start"),
         F.greatest(start, F.lit(0)).alias("start"),
         F.least(start + block_tokens, size).alias("end"),
     )
@@ -114,7 +123,8 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     Null is a source like any other. One without a positive weight or without tokens gets nothing,
     and one listed twice gets the sum. Equal quotients go to the first source by name. A source's
-    last block may be short. The same input and seed give the same mix under any partitioning.
+    last block and last seat may be short, so it gets its target to the nearest token. The same
+    input and seed give the same mix under any partitioning.
     """
     # Structs are equal even where their fields are null.
     key = F.struct("source").alias("key")
@@ -123,21 +133,27 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     totals = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
     weighted = totals.join(shares.toDF("key", "weight"), "key", "left").fillna(0, "weight")
     targets = _targets(materialize(weighted), recipe)
-    mean_target = targets.where("target > 0").agg(F.avg(F.floor("target"))).first()[0] or 0
-    block_tokens = max(1, min(recipe.block_tokens, int(mean_target / _MIN_MEAN_BLOCKS)))
-    sources = Lookup(targets.withColumn("n_blocks", F.ceil(F.col("source_size") / block_tokens)))
+    block_tokens, size = recipe.block_tokens, F.col("source_size")
+    sources = Lookup(targets.withColumn("n_blocks", F.ceil(size / block_tokens)))
 
-    epoch = F.floor(F.col("turn") / F.col("n_blocks"))
-    first_block = F.pmod(F.xxhash64("key", epoch, F.lit(recipe.seed)), "n_blocks")
+    # An epoch goes round the source's whole blocks, and ends with its short one.
+    epoch, step = whole_quotient(F.col("turn"), F.col("n_blocks")), F.pmod("turn", "n_blocks")
+    n_whole = whole_quotient(size, block_tokens)
+    first_block = F.pmod(F.xxhash64("key", epoch, F.lit(recipe.seed)), n_whole)
     seats = _apportion(sources.rows, recipe).select(
         "key",
         "seat",
         whole_quotient(F.col("seat"), recipe.shard_blocks).alias("shard"),
         epoch.alias("epoch"),
-        F.pmod(first_block + F.col("turn"), "n_blocks").alias("block"),
+        F.when(step < n_whole, F.pmod(first_block + step, n_whole)).otherwise(step).alias("block"),
+        (F.col("tokens") - epoch * size - step * block_tokens).alias("lacking"),
     )
     blocks = _block_pieces(sizes, block_tokens, recipe.seed)
-    pieces = seats.join(blocks.hint("merge"), ["key", "block"])
+    pieces = (
+        seats.join(blocks.hint("merge"), ["key", "block"])
+        .withColumn("end", F.least("end", F.col("block_start") + F.col("lacking")))
+        .where(F.col("start") < F.col("end"))
+    )
     taken = pieces.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
     documents = sources.join(sizes, ["key"], spread_by="doc_id").join(taken, "doc_id", "left")
     return Mix(
@@ -156,12 +172,11 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     placing = mix.pieces.drop("doc_id").columns
     by_doc = mix.pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*placing)).alias("pieces"))
-    rows = docs.drop(*placing).select("doc_id", F.struct("*").alias("row"))
+    rows = one_per_id(docs).drop(*placing).select("doc_id", F.struct("*").alias("row"))
     start, end = F.col("start").cast("int"), F.col("end").cast("int")
     text = F.array_join(F.slice("words", start + 1, end - start), "")
     return (
-        rows.dropDuplicates(["doc_id"])
-        .join(by_doc.hint("merge"), "doc_id")
+        rows.join(by_doc.hint("merge"), "doc_id")
         .withColumn("words", F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
         .select("row", "words", F.inline("pieces"))
         .withColumn("row", F.col("row").withField("text", text))

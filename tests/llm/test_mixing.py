@@ -44,7 +44,8 @@ def test_shard_quotas_are_those_of_giving_out_seats_one_by_one(spark):
     votes = {"a": 53, "b": 24, "c": 24, "d": 19}
     docs = sources_of(spark, dict.fromkeys([*votes, "unweighted"], [96]))
     weights = frame(spark, WEIGHT, [*votes.items(), ("absent", 9), ("a", None)])
-    mix = mix_sources(document_sizes(docs), weights, Recipe(ratio=0.25, shard_blocks=7))
+    recipe = Recipe(ratio=0.25, block_tokens=1, shard_blocks=7)
+    mix = mix_sources(document_sizes(docs), weights, recipe)
     won, quotas = Counter(), Counter()
     for seat in range(120):
         source = max(votes, key=lambda name: votes[name] / (2 * won[name] + 1))
@@ -73,12 +74,20 @@ def test_pieces_fill_equal_blocks_and_no_word_is_taken_too_often(spark):
         assert rows_of(again.pieces) == rows_of(mix.pieces)
 
 
+@pytest.mark.parametrize("n_docs", [4, 40_000])
+def test_blocks_have_the_given_size_in_a_corpus_of_any_size(spark, n_docs):
+    sizes = spark.range(n_docs).selectExpr("id AS doc_id", "'a' AS source", "1024L AS size")
+    pieces = mix_sources(sizes, frame(spark, WEIGHT, [("a", 1)])).pieces
+    seats = pieces.groupBy("seat").agg(F.sum(F.col("end") - F.col("start")).alias("tokens"))
+    assert rows_of(seats.groupBy("tokens").count()) == [(2048, n_docs * 3 // 4)]
+
+
 def test_sample_documents(spark):
     sources = source_mix(spark, sample_folder()).groupBy("source", "source_size", "target")
     rows = rows_of(sources.agg(F.sum("taken"), F.every(F.expr("taken <= 2 * size"))))
     _, sizes, targets, taken, within_cap = zip(*rows)
     assert sum(targets) == pytest.approx(1.5 * sum(sizes))
-    assert taken == pytest.approx(targets, rel=0.01)
+    assert taken == pytest.approx(targets, abs=0.5)
     assert all(within_cap)
 
 
