@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm import exchange
 from sunsieve.llm.arrays import multiplicities, one_of_each, ranks_within, run_sums, runs, scramble
+from sunsieve.llm.identity import one_text_per_id
 from sunsieve.llm.words import Words, lines_of, map_texts, matches, texts_of
 from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize_releasing
@@ -34,21 +35,24 @@ _FIELD = np.dtype(
 class TemplateTree:
     """A tree in which ``depth`` leading tokens lead to a leaf.
 
-    A template fixes at least ``similarity`` of its tokens, and is boilerplate once it occurs in
-    ``min_docs`` documents.
+    A template fixes at least ``similarity`` of its tokens, not all of them masked, and is
+    boilerplate once it occurs in ``min_docs`` documents.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_docs: int = 10
 
+    def _needed(self, widths: np.ndarray) -> np.ndarray:
+        return np.ceil((self.similarity * widths).round(9)).astype(np.int64)
+
     def field_hashes(self, tokens: Words) -> np.ndarray:
         """For each token of some lines, a hash of its line's leaf, its position and itself."""
         variable = matches(tokens.vocabulary, _VARIABLE_TOKEN)[tokens.codes]
         n_variable = np.bincount(tokens.owners[variable], minlength=len(tokens.counts))
         hashes = tokens.hashes()
-        # Masking would leave nothing to know a row of mere numbers by, so it stays as it is.
-        hashes[variable & (n_variable < tokens.counts)[tokens.owners]] = 0
+        # Masks alone would make a template of any row of figures, so such a row stays as it is.
+        hashes[variable & (n_variable < self._needed(tokens.counts))[tokens.owners]] = 0
         leaves, starts = scramble(tokens.counts), np.cumsum(tokens.counts) - tokens.counts
         for level in range(self.depth):
             deeper = tokens.counts > level
@@ -65,7 +69,7 @@ class TemplateTree:
         once = np.flatnonzero(one_of_each(scramble(lines) ^ fields["key"]))
         fields = fields.take(once[np.lexsort((-fields["support"][once], lines[once]))])
         starts, lengths = runs(fields["doc_id"], fields["line_no"])
-        needed = np.ceil((self.similarity * fields["width"][starts]).round(9)).astype(np.int64)
+        needed = self._needed(fields["width"][starts])
         least = fields["support"][starts + np.clip(needed, 1, lengths) - 1]
         fixed = 2 * fields["support"] >= np.repeat(least, lengths)
         templates = {
@@ -135,7 +139,9 @@ def drop_template_lines(
     column of that name. With ``keep_first``, the document with the least id keeps its lines of
     each template, so that a much-copied text is not lost altogether. Null texts and blank lines
     stay as they are. A repeated row counts as one document, and each repeat is cleaned alike.
+    Rows without an id go, and those that share one get the same text (see ``one_text_per_id``).
     """
+    docs = one_text_per_id(docs.drop("dropped_lines"))
     lines = materialize_releasing(line_templates(docs, tree))
     templates = lines.groupBy("template").agg(
         F.count_distinct("doc_id").alias("n_docs"),
@@ -149,7 +155,6 @@ def drop_template_lines(
     dropped = boilerplate.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
     )
-    identified = docs.where(F.col("doc_id").isNotNull()).drop("dropped_lines")
     # The one-element array makes Spark split a text once, and not once for each of its lines.
     kept_lines = F.transform(
         F.array(F.split("text", "\n")),
@@ -159,7 +164,7 @@ def drop_template_lines(
         ),
     )[0]
     touched = F.col("dropped_lines").isNotNull()
-    return join_lookup(identified, dropped, ["doc_id"], "left", spread_by="doc_id").withColumns(
+    return join_lookup(docs, dropped, ["doc_id"], "left", spread_by="doc_id").withColumns(
         {
             "text": F.when(touched, F.array_join(kept_lines, "\n")).otherwise(F.col("text")),
             "dropped_lines": F.coalesce("dropped_lines", F.array()),

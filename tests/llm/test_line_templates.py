@@ -11,16 +11,16 @@ from tests.llm.corpus import documents, prose, split_words
 from tests.support import LARGE_FLEET_SETTINGS, rows_of, sample_folder, settings
 
 
-def fields_of(line, depth):
+def fields_of(line, tree):
     tokens = split_words(line)
     masked = [None if re.search("[0-9]|.@.|://", token) else token for token in tokens]
-    tokens = masked if any(masked) else tokens
-    return [(len(tokens), *tokens[:depth], *field) for field in enumerate(tokens)]
+    tokens = masked if masked.count(None) < math.ceil(tree.similarity * len(tokens)) else tokens
+    return [(len(tokens), *tokens[: tree.depth], *field) for field in enumerate(tokens)]
 
 
 def brute_force(texts, tree):
     lines = {
-        (doc_id, line_no): fields_of(line, tree.depth)
+        (doc_id, line_no): fields_of(line, tree)
         for doc_id, text in texts.items()
         for line_no, line in enumerate(text.split("\n"))
     }
@@ -63,6 +63,13 @@ def test_templates_by_hand(spark):
     ]
 
 
+def test_rows_of_figures_stay_and_a_counter_goes(spark):
+    towns = "Oslo Lima Bern Riga Doha Suva Apia Baku Kyiv Male Rome Oslo".split()
+    rows = {n: f"{1917 + n} 0.{569 - n} {1033 * n} {town}" for n, town in enumerate(towns)}
+    texts = {n: f"{row}\nViewed {n} times since Monday" for n, row in rows.items()}
+    assert dict(rows_of(drop_template_lines(documents(spark, texts)), "doc_id", "text")) == rows
+
+
 def test_a_hot_template_with_recurring_values_stays_in_its_first_document_only(spark):
     random = Random(0)
     own = {number: " ".join(prose(random, 8)) for number in range(3000)}
