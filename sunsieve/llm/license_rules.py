@@ -1,29 +1,19 @@
 """Known sentences of public licence notices, and the sequences of them that name a licence."""
 
-# The words that lead up to the name of a licence.
-_GRANTED = (
-    r"(?:(?<!not )(?<!no longer )(?:licensed|released|distributed|available|published|provided)"
-    r"(?: to you)? under (?:the terms of )?(?:the |an? )?"
-    r"|modify it under the terms of the "
-    r"|governed by (?:the|an?) "
-    r"|license (?:identifier )?)"
-)
-_CREATIVE_COMMONS = rf"{_GRANTED}(?:cc by|creative commons (?:by|attribution))"
+_CREATIVE_COMMONS = r"(?:cc by|creative commons (?:by|attribution))"
 _NON_COMMERCIAL, _SHARE_ALIKE = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)"
 _NO_DERIVATIVES = r"(?:nd|no ?deriv\w+)"
-_NO_MORE_TERMS = rf"(?! (?:{_NON_COMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)"
+_VERSION, _OF_NOTHING_ELSE = r"(?:version |v |(?<=license |_NAMED ))", r"(?! of (?!the license))"
 
 # Patterns by identifier. They are sought in sentences of lower-case words between single spaces,
 # without punctuation but for the point in a version number, and with "licence" spelled "license".
+# In this order, each match gives way to its identifier in capitals, which later patterns can see.
 SENTENCES = {
     "reserved": r"all rights reserved",
     "public_domain": r"(?:released into|dedicated to|placed in(?:to)?) the public domain",
     "unlicense_grant": r"this is free and unencumbered software",
-    "cc0_named": rf"{_GRANTED}(?:cc0|creative commons (?:cc0|zero))",
-    "mit_named": rf"{_GRANTED}mit",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice shall be included",
-    "isc_named": rf"{_GRANTED}isc",
     "isc_grant": r"distribute this software for any purpose with or without fee is hereby granted",
     "as_is": r"software is provided (?:by [\w ]{1,80} )?as is",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification",
@@ -31,28 +21,66 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
-    "bsd2_named": rf"{_GRANTED}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "bsd3_named": rf"{_GRANTED}(?:bsd 3 clause|3 clause bsd|new bsd)",
-    "apache_named": rf"{_GRANTED}apache",
-    "mpl_named": rf"(?:{_GRANTED}|subject to the terms of the )(?:mozilla public license|mpl)",
-    "epl_named": rf"{_GRANTED}(?:eclipse public license|epl)",
-    "gpl_named": rf"{_GRANTED}(?:gnu )?(?:general public license|gpl)",
-    "lgpl_named": rf"{_GRANTED}(?:gnu )?(?:(?:lesser|library) general public license|lgpl)",
-    "agpl_named": rf"{_GRANTED}(?:gnu )?(?:affero general public license|agpl)",
-    "gfdl_named": rf"(?:{_GRANTED}|document under the terms of the )gnu free documentation license",
-    "version_2": r"(?:version |v |(?<=license |apache |pl ))2(?:\.0)?(?!\.\d)",
-    "version_2_1": r"(?:version |v |(?<=license |pl ))2\.1",
-    "version_3": r"(?:version |v |(?<=license |pl ))3(?:\.0)?(?!\.\d)",
-    "or_later": r"or (?:at your option )?(?:any )?later",
-    "cc_by": rf"{_CREATIVE_COMMONS}{_NO_MORE_TERMS}",
-    "cc_by_sa": rf"{_CREATIVE_COMMONS} {_SHARE_ALIKE}",
-    "cc_by_nd": rf"{_CREATIVE_COMMONS} {_NO_DERIVATIVES}",
-    "cc_by_nc": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL}{_NO_MORE_TERMS}",
-    "cc_by_nc_sa": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
-    "cc_by_nc_nd": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
+    "apache_opening": r"terms and conditions for use reproduction and distribution",
+    "gpl3_opening": r"general public license is a free copyleft license for software and other",
+    "gnu_opening": r"permitted to copy and distribute verbatim copies of this license document",
+    "gpl_closing": r"general public license instead of this license",
+    "lgpl_closing": r"a library for tweaking knobs",
+    "cc0_named": r"creative commons (?:cc0|zero)|cc0",
+    "mit_named": r"mit",
+    "isc_named": r"isc",
+    "bsd2_named": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "bsd3_named": r"bsd 3 clause|3 clause bsd|new bsd",
+    "apache_named": r"apache",
+    "mpl_named": r"mozilla public license(?: mpl)?|mpl",
+    "epl_named": r"eclipse public license(?: epl)?|epl",
+    "lgpl_named": r"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)",
+    "agpl_named": r"(?:gnu )?(?:affero general public license(?: agpl)?|agpl)",
+    "gpl_named": r"(?:gnu )?(?:general public license(?: gpl)?|gpl)",
+    "gfdl_named": r"gnu free documentation license(?: gfdl)?|gfdl",
+    "cc_by_nc_sa_named": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
+    "cc_by_nc_nd_named": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
+    "cc_by_nc_named": rf"{_CREATIVE_COMMONS} {_NON_COMMERCIAL}",
+    "cc_by_sa_named": rf"{_CREATIVE_COMMONS} {_SHARE_ALIKE}",
+    "cc_by_nd_named": rf"{_CREATIVE_COMMONS} {_NO_DERIVATIVES}",
+    "cc_by_named": _CREATIVE_COMMONS,
+    "version_2_1": rf"{_VERSION}2\.1{_OF_NOTHING_ELSE}",
+    "version_2": rf"{_VERSION}2(?:\.0)?{_OF_NOTHING_ELSE}",
+    "version_3": rf"{_VERSION}3(?:\.0)?{_OF_NOTHING_ELSE}",
+    "or_later": r"or (?:at your option )?(?:any )?later(?: version)?",
+}
+# Identifiers that qualify the licence named before them in their sentence, and nothing else.
+DETAIL = r"version_\w+|or_later"
+
+_NAME = r" [A-Z0-9_]+_NAMED"
+_AFTER_NAME = r"(?<=_NAMED|_[123]|_LATER)(?: (?:licenses?|only|international|unported|[\d.]+)\b)*"
+_UNDER = r" under(?: either(?: of)?)?(?: the terms(?: and conditions)? of)?(?: either| both)?"
+_MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*"
+
+# What makes a name more than a mention: a list that it continues, a grant or its denial, or the
+# title of a licence's own text. These are sought after all of the above, and take the space before.
+CONTEXTS = {
+    "also": (
+        rf"{_AFTER_NAME}(?: with [\w. ]{{1,40}}? exception(?: [\d.]+)?)?(?: and| n?or| with)*"
+        rf"(?: at your option)?(?:{_UNDER})?(?: the| an?)?(?={_NAME})"
+    ),
+    "also other_named": rf"{_AFTER_NAME}(?<=spdx [\w. ]{{1,200}}) (?:and|or) [a-z]\w*",
+    "grant": (
+        r"(?: (?:(?:re)?licensed|released|distributed|available|published|provided|modify it"
+        rf"|this document)(?: to you)?{_UNDER}| governed by| subject to the terms of"
+        rf"| license(?: identifier)?)(?: the| an?)?(?={_NAME})"
+    ),
+    "denied": (
+        r"(?: (?:not|never|no longer|neither|nor|cannot|[a-z]+n t)(?! only)"
+        r"(?: (?:to|be|been|being|yet|ever|[a-z]+ly))*| (?:nothing|none|no part)(?: [a-z]+){0,6})"
+        r"(?= GRANT| PUBLIC_DOMAIN)"
+    ),
+    "title": (
+        rf"^(?: the)?(?={_NAME}(?: license)?(?: VERSION_\w+)?(?: license)?(?: ALSO{_NAME})?"
+        rf"(?:$| copyright))|(?<!GRANT|ALSO)(?={_NAME}(?: license)? (?:VERSION_\w+|version [\d.]+)"
+        rf"(?: \d+)? {_MONTH} \d{{4}})"
+    ),
 }
-# These qualify a licence, but alone are no sign of one.
-DETAILS = ("version_2", "version_2_1", "version_3", "or_later")
 
 # A sentence is looked up only if it holds one of these, in any case.
 LEGAL_WORDS = (
@@ -68,11 +96,16 @@ LEGAL_WORDS = (
     "available",
     "provided",
     "governed",
+    "disclaims",
 )
 
-# Licences, mostly by SPDX name, and their sentences in order; "?" marks an optional one. A rule
-# uses up the sentences that it matches, so the more specific ones come first.
+# Licences, mostly by SPDX name, and their sentences in order; "?" marks an optional one, and "..."
+# stands for any. A rule uses up the sentences that it matches, so the more specific ones come
+# first: a licence's whole text names others, and ends in a sample notice.
 RULES = (
+    ("GPL-3.0-only", "title gpl_named version_3 gnu_opening ... gpl_closing"),
+    ("GPL-2.0-only", "title gpl_named version_2 gnu_opening ... gpl_closing"),
+    ("LGPL-2.1-only", "title lgpl_named version_2_1 gnu_opening ... lgpl_closing"),
     ("BSD-4-Clause", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement as_is?"),
     ("BSD-3-Clause", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is?"),
     ("BSD-2-Clause", "bsd_grant bsd_source bsd_binary as_is?"),
@@ -84,6 +117,7 @@ RULES = (
     ("ISC", "isc_grant as_is?"),
     ("ISC", "isc_named"),
     ("Apache-2.0", "apache_named version_2"),
+    ("Apache-2.0", "apache_named? apache_opening"),
     ("Apache", "apache_named"),
     ("MPL-2.0", "mpl_named version_2"),
     ("MPL", "mpl_named"),
@@ -101,17 +135,19 @@ RULES = (
     ("GPL-3.0-only", "gpl_named version_3"),
     ("GPL-2.0-or-later", "gpl_named version_2 or_later"),
     ("GPL-2.0-only", "gpl_named version_2"),
+    ("GPL-3.0-only", "gpl_named? gnu_opening? gpl3_opening"),
     ("GPL", "gpl_named"),
     ("GFDL", "gfdl_named"),
-    ("CC-BY-NC-SA", "cc_by_nc_sa"),
-    ("CC-BY-NC-ND", "cc_by_nc_nd"),
-    ("CC-BY-NC", "cc_by_nc"),
-    ("CC-BY-ND", "cc_by_nd"),
-    ("CC-BY-SA", "cc_by_sa"),
-    ("CC-BY", "cc_by"),
+    ("CC-BY-NC-SA", "cc_by_nc_sa_named"),
+    ("CC-BY-NC-ND", "cc_by_nc_nd_named"),
+    ("CC-BY-NC", "cc_by_nc_named"),
+    ("CC-BY-ND", "cc_by_nd_named"),
+    ("CC-BY-SA", "cc_by_sa_named"),
+    ("CC-BY", "cc_by_named"),
     ("CC0-1.0", "cc0_named"),
     ("Unlicense", "unlicense_grant public_domain"),
     ("Public-Domain", "public_domain"),
+    ("Other", "other_named"),
 )
 RESERVED = "All-Rights-Reserved"
 
@@ -120,6 +156,7 @@ CATEGORIES = {
     "proprietary": RESERVED,
     "restricted": r"CC-BY-N",
     "copyleft": r"GPL|GFDL|MPL|EPL|CC-BY-SA",
+    "unknown": r"Other",
     "permissive": r"BSD|MIT|ISC|Apache|CC-BY",
     "public_domain": r"CC0|Unlicense|Public-Domain",
 }

@@ -10,7 +10,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.license_rules import CATEGORIES, DETAILS, LEGAL_WORDS, RESERVED, RULES, SENTENCES
+from sunsieve.llm.license_rules import (
+    CATEGORIES,
+    CONTEXTS,
+    DETAIL,
+    LEGAL_WORDS,
+    RESERVED,
+    RULES,
+    SENTENCES,
+)
 from sunsieve.llm.words import texts_of
 
 UNKNOWN = "unknown"
@@ -18,9 +26,17 @@ UNKNOWN = "unknown"
 # Notices are wrapped, so only a blank line ends a sentence without punctuation. "v." ends none.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r]*+\n"
 _STATES_LICENSE = r"\blicensed (?:\w+ ){0,2}under\b|\bunder the [\w. ]{1,60} license\b|\bspdx\b"
+# In a sequence of identifiers: names that nothing leads up to and details that follow no name, and
+# what a denial takes back.
+_NAMES = rf" \w+_named(?: (?:{DETAIL}|also \w+_named)\b)*+"
+_MERE_MENTION = (
+    rf"(?<! grant| title| also){_NAMES}|(?<!_named|_[123]|_later)(?: (?:{DETAIL})\b)++"
+)
+_DENIAL = rf" denied (?:public_domain|grant{_NAMES})"
 # Replacements that normalise a sentence in lower case.
 _NORMAL_FORM = (
     (r"licenc", "licens"),
+    (r"(?<=\d)\+", " or later "),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"(?:\b|(?<=gpl))v(?=\d)", " v "),
     (r"[^a-z0-9.]+", " "),
@@ -35,26 +51,26 @@ def _normalized(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     """The known sentences in one sentence, in order, or null: clauses often lack a full stop."""
-    places = F.array(
-        *(
-            F.struct(
-                F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"),
-                F.lit(name).alias("name"),
-            )
-            for name, pattern in known.items()
-        )
-    )
-    found = F.sort_array(F.filter(places, lambda each: each["place"] > 0))["name"]
-    return F.regexp_substr(F.array_join(found, " "), F.lit(".+"))
+    marked = F.concat(F.lit(" "), sentence)
+    spaced = {name: f" (?:{pattern})" for name, pattern in known.items()}
+    for name, pattern in (spaced | CONTEXTS).items():
+        marked = F.regexp_replace(marked, rf"(?:{pattern})(?= |$)", f" {name.upper()}")
+    found = F.lower(F.regexp_replace(marked, r" [^A-Z ]\S*", ""))
+    return F.regexp_substr(F.regexp_replace(found, _MERE_MENTION, ""), F.lit(r"\S.*"))
+
+
+def _step_pattern(step: str) -> str:
+    if step == "...":
+        return r"(?:(?! title\b)[\w ])*?"
+    return rf"(?: {step.rstrip('?')}\b){'?' * step.endswith('?')}"
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The licences in a sequence of identifiers. Each match is rewritten to ``[licence]``."""
     sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "))
+    sequence = F.regexp_replace(sequence, _DENIAL, " denied")
     for name, steps in rules:
-        pattern = "".join(
-            rf"(?: {step.rstrip('?')}\b){'?' * step.endswith('?')}" for step in steps.split()
-        )
+        pattern = "".join(map(_step_pattern, steps.split()))
         sequence = F.regexp_replace(sequence, pattern, f" [{name}]")
     # Rights that are reserved just before a licence is granted are part of that notice.
     sequence = F.regexp_replace(sequence, r" reserved\b(?! reserved\b| \[)", f" [{RESERVED}]")
@@ -69,10 +85,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Recognise the licences that each whole text states; see ``license_rules`` for the tables.
 
-    Returns a row per input row: ``doc_id``, the ``sentence_ids`` found, the distinct ``licenses``
-    in order of appearance, and the most restrictive ``category`` among them. Without a licence
-    that is ``unknown`` if licence sentences occur but fit no rule, and ``none`` otherwise, as for
-    a null or empty text.
+    Returns a row per input row that has a ``doc_id``: the ``sentence_ids`` found, the distinct
+    ``licenses`` in order of appearance, and the most restrictive ``category`` among them, even
+    where the text offers a choice. Without a licence that is ``unknown`` if licence sentences occur
+    but are denied or fit no rule, and ``none`` otherwise, as for a null or empty text.
     """
     legal = "|".join(map(re.escape, legal_words))
 
@@ -85,7 +101,7 @@ def scan_licenses(
     names = F.array_join("licenses", " ")
     category = F.coalesce(
         *(F.when(names.rlike(pattern), kind) for kind, pattern in CATEGORIES.items()),
-        F.when(F.size(F.array_except("sentence_ids", F.lit(list(DETAILS)))) > 0, UNKNOWN),
+        F.when(F.size("sentence_ids") > 0, UNKNOWN),
         F.lit("none"),
     )
     licenses = F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"), rules))

@@ -1,10 +1,12 @@
 """Licence notices are recognised by the order of their sentences."""
 
 import re
+from pathlib import Path
+from random import Random
 
 import pytest
 
-from sunsieve.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from sunsieve.llm.license_rules import CATEGORIES, CONTEXTS, RESERVED, RULES, SENTENCES
 from sunsieve.llm.licenses import scan_licenses
 from sunsieve.llm.queries import document_licenses, read_table
 from tests.llm.corpus import documents, runs_python
@@ -26,6 +28,14 @@ the terms of the GNU General
 Public License as published by the Free Software Foundation; either version 2 of the License,
 or (at your option) any later version."""
 
+GPL_OPENING = """      GNU GENERAL PUBLIC LICENSE
+         Version 3, 29 June 2007
+
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+GPL_CLOSING = "Use the GNU Lesser General Public License instead of this License."
+APACHE_TITLE = "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"
+
 CASES = [
     (None, [], "none"),
     ("", [], "none"),
@@ -51,6 +61,25 @@ CASES = [
         "restricted",
     ),
     ("This is not licensed under the MIT License.", [], "unknown"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND Example-1.0", ["MIT", "Other"], "unknown"),
+    (
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR GPL-3.0",
+        ["GPL-2.0-or-later", "GPL-3.0-only"],
+        "copyleft",
+    ),
+    ("Licensed under the MIT License or the GPL version 3.", ["MIT", "GPL-3.0-only"], "copyleft"),
+    ("Licensed under the MIT License, which is compatible with the GPL.", ["MIT"], "permissive"),
+    ("The MIT License and the GPL version 3 are popular licences.", [], "none"),
+    ("MIT License\n\nCopyright (c) 2020 Example Ltd", ["MIT"], "permissive"),
+    ("The MIT License (MIT)\nCopyright (c) 2020 Example Ltd", ["MIT"], "permissive"),
+    (APACHE_TITLE, ["Apache-2.0"], "permissive"),
+    (GPL_OPENING, ["GPL-3.0-only"], "copyleft"),
+    ("\n\n".join([GPL_OPENING, GPL, GPL_CLOSING]), ["GPL-3.0-only"], "copyleft"),
+    ("This was never released under the MIT License or the ISC License.", [], "unknown"),
+    ("This work is not placed in the public domain.", [], "unknown"),
+    ("It isn't licensed under MIT but released under the AGPL.", ["AGPL"], "copyleft"),
+    ("Licensed under the GPL.\n\nHello.\n\nVersion 2 software is out.", ["GPL"], "copyleft"),
     ("Licensed under the Example Company Licence.", [], "unknown"),
     ("Some words. " * 200_000 + "placed in the public domain", ["Public-Domain"], "public_domain"),
 ]
@@ -69,11 +98,72 @@ def test_notice(scanned, number):
 
 
 def test_rules_use_known_sentences_and_have_a_category():
+    known = {*SENTENCES, *" ".join(CONTEXTS).split(), "..."}
     for name, steps in RULES:
-        assert {step.rstrip("?") for step in steps.split()} <= SENTENCES.keys()
+        assert {step.rstrip("?") for step in steps.split()} <= known
         assert re.search("|".join(CATEGORIES.values()), name)
 
 
+def test_whole_licence_files(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.exists():
+        pytest.skip("This system keeps no licence texts")
+    expected = {
+        "Apache-2.0": "Apache-2.0",
+        "BSD": "BSD-3-Clause",
+        "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only",
+        "LGPL-2.1": "LGPL-2.1-only",
+        "LGPL-3": "LGPL-3.0-only",
+        "MPL-2.0": "MPL-2.0",
+    }
+    docs = documents(spark, {n: (folder / name).read_text() for n, name in enumerate(expected)})
+    found = dict(rows_of(scan_licenses(docs), "doc_id", "licenses"))
+    assert list(found.values()) == [[name] for name in expected.values()]
+
+
+def end_of_match(steps, found, place):
+    """Where these steps end if they match from this place, trying every way, or else None."""
+    if not steps:
+        return place
+    (step, *rest), here = steps, (found + ["["])[place]
+    ways = [(rest, place + 1)] if here == step.rstrip("?") else []
+    if step.endswith(("?", "...")):
+        ways.append((rest, place))
+    if step == "..." and here != "title" and not here.startswith("["):
+        ways.append((steps, place + 1))
+    ends = (end_of_match(way, found, onwards) for way, onwards in ways)
+    return next((end for end in ends if end is not None), None)
+
+
+def plain_licenses(identifiers):
+    found, denying = [], False
+    for before, name in zip([None, *identifiers], identifiers):
+        continues = before == "denied" or re.fullmatch(r"also|version_.*|or_later|.*_named", name)
+        denying = name == "denied" or (denying and continues)
+        found += [name] if name == "denied" or not denying else []
+    for name, steps in RULES:
+        place = 0
+        while place < len(found):
+            if (end := end_of_match(steps.split(), found, place)) is not None:
+                found[place:end] = [f"[{name}"]
+            place += 1
+    names = [
+        name[1:] if name[0] == "[" else RESERVED
+        for name, following in zip(found, [*found[1:], "end"])
+        if name[0] == "[" or (name == "reserved" != following and following[0] != "[")
+    ]
+    return list(dict.fromkeys(names))
+
+
+def test_rules_match_as_a_plain_matcher_does_on_shuffled_sentences(spark):
+    random = Random(0)
+    parts = [GRANT, SOURCE, BINARY, NAME, GPL_CLOSING] * 4 + [it or "" for it, _, _ in CASES[:-1]]
+    texts = {number: "\n\n".join(random.choices(parts, k=number % 8)) for number in range(500)}
+    scanned = rows_of(scan_licenses(documents(spark, texts)), "sentence_ids", "licenses")
+    assert scanned == [(found, plain_licenses(found)) for found, _ in scanned]
+
+
 def test_sample_documents(spark):
     phrases = {
         "MIT License": "MIT",
