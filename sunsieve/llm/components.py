@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize, materialize_measuring, scratch_folder
 
-# A checkpoint inherits the size estimate of its plan, which every join multiplies. Writing a table
-# now and then resets it.
 _PASSES_PER_TABLE = 4
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a table in the shared folder, for loops of joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies. This does not.
+    """
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``n_nodes`` numbered nodes, the least one that these edges connect it to."""
     roots = np.arange(n_nodes)
@@ -63,6 +71,4 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if not moved:
             return edges.toDF("id", "component_id")
         if number % _PASSES_PER_TABLE == 0:
-            folder = scratch_folder(pairs.sparkSession, "edges")
-            edges.write.parquet(folder)
-            edges = pairs.sparkSession.read.parquet(folder)
+            edges = stored(edges, "edges")

@@ -7,6 +7,8 @@ link distance of the pivot are all linked without being compared; the others are
 
 Unrelated texts are all at distance 1 from each other, where no pivot can tell them apart. So the
 recursion starts from neighbourhoods, between which no link is possible, and draws its pivots there.
+A few pivots cover next to nothing of a long chain of texts. What they leave is divided by local
+pivots, whose number grows with the region, and each of which meets only the documents near it.
 """
 
 from fractions import Fraction
@@ -19,26 +21,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import scramble
-from sunsieve.llm.components import connected_components
+from sunsieve.llm.components import connected_components, stored
 from sunsieve.llm.exchange import per_group
 from sunsieve.llm.linking import CopyClasses, link_in_tiles, overlaps
 from sunsieve.llm.shingles import ShingleSets
-from sunsieve.operators.skew import Lookup
+from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize, materialize_releasing
 
 _SET = ["id", "copies", "size", "keys", "weights"]
 _MEMBER = (
     "id bigint, copies bigint, size bigint, keys array<bigint>, weights array<bigint>,"
-    " region bigint, home boolean, core boolean, parent_members bigint"
+    " region bigint, home boolean, core boolean, parent_members bigint, cell_kind int"
 )
 # A set with this many keys counts as one more member when a region is cut into blocks.
 _KEYS_PER_MEMBER = 1000
-# A region that keeps more of its parent's members than this is not worth dividing again.
-_USEFUL_SHRINKAGE = 0.75
+# A cell lies around a pivot, or beyond all sampled pivots, or beyond all local ones.
+_AROUND_PIVOT, _BEYOND_SAMPLED, _BEYOND_LOCAL = range(3)
+# Sampled and local pivots are of no more use in a cell that keeps these shares of its parent.
+_SAMPLED_SHRINKAGE, _LOCAL_SHRINKAGE = 0.75, 0.95
+# A shingle leads to at most this many local pivots, which keeps their search linear.
+_PIVOTS_PER_KEY = 64
 # Widens windows and narrows cores by more than floating point can be off.
 _MARGIN = 1e-9
 
 
+def _total(weights: Column | str) -> Column:
+    return F.aggregate(weights, F.lit(0).cast("long"), lambda total, each: total + each)
+
+
+def _rarest(slack: Column) -> Column:
+    """How many of a set's first keys hold more than ``slack`` of its shingles."""
+    return F.aggregate(
+        "weights",
+        F.struct(slack.alias("slack"), F.lit(0).alias("count")),
+        lambda taken, weight: F.struct(
+            (taken["slack"] - weight).alias("slack"),
+            (taken["count"] + (taken["slack"] >= 0).cast("int")).alias("count"),
+        ),
+    )["count"]
+
+
+def _reach(radius: float) -> float:
+    """How far a pivot's own cell extends."""
+    return (1 - radius) / 2
+
+
 def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that may have a partner, each in a ``region`` that holds all of its partners.
 
@@ -47,20 +74,12 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """
     size, weights = F.col("size"), F.col("profile.weight")
     spare = threshold.denominator - threshold.numerator
-    private = size - F.aggregate(weights, F.lit(0).cast("long"), lambda total, each: total + each)
+    private = size - _total(weights)
     slack = F.call_function("div", size * spare, F.lit(threshold.denominator)) - private
-    rarest = F.aggregate(
-        "weights",
-        F.struct("slack", F.lit(0).alias("count")),
-        lambda taken, weight: F.struct(
-            (taken["slack"] - weight).alias("slack"),
-            (taken["count"] + (taken["slack"] >= 0).cast("int")).alias("count"),
-        ),
-    )["count"]
     sets = materialize_releasing(
         profiles.withColumns({"slack": slack, "keys": F.col("profile.key"), "weights": weights})
         .where("slack >= 0")
-        .select(*_SET, rarest.alias("rarest"))
+        .select(*_SET, _rarest(F.col("slack")).alias("rarest"))
     )
     prefixes = sets.select("id", F.explode(F.slice("keys", 1, F.col("rarest"))).alias("key"))
     holders = prefixes.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("count"))
@@ -72,6 +91,7 @@ def _neighbourhoods(profiles: DataFrame, threshold: Fraction) -> DataFrame:
         F.lit(True).alias("home"),
         F.lit(False).alias("core"),
         F.lit(None).cast("long").alias("parent_members"),
+        F.lit(_AROUND_PIVOT).alias("cell_kind"),
     )
 
 
@@ -106,16 +126,19 @@ def _pivots(sample: pa.RecordBatch, spacing: float) -> pa.RecordBatch:
     return pa.record_batch({"keys": pa.array(keys, pa.list_(pa.int64())), "size": sizes})
 
 
-def _assign(rows: pa.RecordBatch, radius: float) -> pa.RecordBatch:
+def _assign(rows: pa.RecordBatch, radius: float, local: bool = False) -> pa.RecordBatch:
     """Put a block of a region's members into the cells of its pivots.
 
     Sets beyond the ``reach`` of every pivot share one last cell, or they would be in every window.
+    ``local`` pivots come as they are, and their cells are known by their ids.
     """
     is_sample = rows["is_sample"].to_numpy(zero_copy_only=False)
-    members, reach = rows.filter(~is_sample), (1 - radius) / 2
-    distances = np.ones((len(members), 1))
-    if is_sample.any():
-        distances = _distances(members, _pivots(rows.filter(is_sample), min(2 * radius, reach)))
+    members, sample, reach = rows.filter(~is_sample), rows.filter(is_sample), _reach(radius)
+    distances, names = np.ones((len(members), 1)), np.arange(1)
+    if len(sample):
+        pivots = sample if local else _pivots(sample, min(2 * radius, reach))
+        names = pivots["id"].to_numpy() if local else np.arange(len(pivots))
+        distances = _distances(members, pivots)
     nearest = distances.min(axis=1)
     own = np.where(nearest <= reach, distances.argmin(axis=1), distances.shape[1])
     window = np.minimum(nearest + 2 * radius, reach + radius) + _MARGIN
@@ -123,7 +146,8 @@ def _assign(rows: pa.RecordBatch, radius: float) -> pa.RecordBatch:
     central = np.column_stack([distances <= radius / 2 - _MARGIN, np.zeros(len(members), bool)])
     numbers, cells = np.nonzero(present)
     placed = members.take(numbers)
-    regions = scramble(scramble(placed["region"].to_numpy()) + cells.astype(np.uint64))
+    names, beyond = np.append(scramble(names), np.uint64(0)), cells == len(names)
+    regions = scramble(scramble(scramble(placed["region"].to_numpy())) + names[cells])
     return pa.record_batch(
         {name: placed[name] for name in _SET}
         | {
@@ -131,6 +155,7 @@ def _assign(rows: pa.RecordBatch, radius: float) -> pa.RecordBatch:
             "home": placed["home"].to_numpy(zero_copy_only=False) & (cells == own[numbers]),
             "core": central[numbers, cells],
             "parent_members": placed["members"],
+            "cell_kind": beyond * np.int32(_BEYOND_LOCAL if local else _BEYOND_SAMPLED),
         }
     )
 
@@ -149,15 +174,46 @@ def _divide(members: DataFrame, radius: float, n_pivots: int, level: int) -> Dat
     return per_group(rows, ["region", "block"], lambda block: _assign(block, radius), _MEMBER)
 
 
+def _divide_locally(members: DataFrame, radius: float, level: int) -> DataFrame:
+    """Like ``_divide``, with a pivot among the sets of each rarest shingle.
+
+    A set in a pivot's window holds one of the pivot's rarest shingles, so a join on those brings
+    each block just the pivots that matter to it. Pivots that crowd on a shingle are not used.
+    """
+    size = _total("weights")
+    sought = F.slice("keys", 1, _rarest(F.floor(size * (_reach(radius) + radius + _MARGIN))))
+    pivots = materialize(
+        members.groupBy("region", F.get("keys", 0))
+        .agg(F.min_by(F.struct(*_SET, "members"), F.xxhash64("id", F.lit(level))).alias("pivot"))
+        .select("region", "pivot.*")
+        .withColumn("size", size)
+    )
+    leads, key = pivots.select("region", "id", F.explode(sought).alias("key")), ["region", "key"]
+    crowded = leads.groupBy(*key).count().where(F.col("count") > _PIVOTS_PER_KEY)
+    crowding = join_lookup(leads, crowded, key, "left_semi", spread_by="id")
+    near = leads.join(crowding, ["region", "id"], "left_anti").groupBy(*key)
+    near = near.agg(F.collect_list("id").alias("pivots"))
+    # A member may bring some pivots of its own, so these blocks have fewer members.
+    n_blocks = (F.col("rim_blocks") + F.col("core_blocks")) * 8
+    dealt = members.withColumn("block", F.pmod(F.hash("id"), n_blocks))
+    held = dealt.select("region", "block", F.explode("keys").alias("key")).distinct()
+    wanted = join_lookup(held, near, key, spread_by="block")
+    wanted = wanted.select("region", "block", F.explode("pivots").alias("id")).distinct()
+    sent = join_lookup(wanted, pivots, ["region", "id"], spread_by="block")
+    rows = dealt.select(*sent.columns, "home", F.lit(False).alias("is_sample"))
+    rows = rows.unionByName(sent.withColumns({"home": F.lit(False), "is_sample": F.lit(True)}))
+    return per_group(rows, ["region", "block"], lambda block: _assign(block, radius, True), _MEMBER)
+
+
 def _regions(members: DataFrame, block_size: int) -> Lookup:
-    """The regions in which a link is possible, and whether they are ``final``."""
+    """The regions where a link is possible: ``final`` ones, and those for ``local`` pivots."""
     core = F.col("core")
 
     def blocks(chosen: Column) -> Column:
         load = F.when(chosen, F.size("keys") + _KEYS_PER_MEMBER).otherwise(0)
         return F.ceil(F.sum(load) / (_KEYS_PER_MEMBER * block_size))
 
-    regions = members.groupBy("region", "parent_members").agg(
+    regions = members.groupBy("region", "parent_members", "cell_kind").agg(
         F.count("*").alias("members"),
         F.bool_or("home").alias("inhabited"),
         blocks(core).alias("core_blocks"),
@@ -165,13 +221,38 @@ def _regions(members: DataFrame, block_size: int) -> Lookup:
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("id"))).alias("core_root"),
     )
-    final = F.col("parent_members").isNotNull() & (
+    kind, kept = F.col("cell_kind"), F.col("members") / F.col("parent_members")
+    final = kept.isNotNull() & (
         (F.col("members") <= block_size)
-        | (F.col("members") > _USEFUL_SHRINKAGE * F.col("parent_members"))
         | (F.col("rim_blocks") == 0)
+        | ((kind == _AROUND_PIVOT) & (kept > _SAMPLED_SHRINKAGE))
+        | ((kind == _BEYOND_LOCAL) & (kept > _LOCAL_SHRINKAGE))
     )
-    regions = regions.where("inhabited AND members > 1").withColumn("final", final)
-    return Lookup(regions.drop("parent_members", "inhabited"), matches="members")
+    local = (kind == _BEYOND_LOCAL) | ((kind == _BEYOND_SAMPLED) & (kept > _SAMPLED_SHRINKAGE))
+    regions = regions.where("inhabited AND members > 1")
+    regions = regions.withColumns({"final": final, "local": local})
+    return Lookup(regions.drop("parent_members", "cell_kind", "inhabited"), matches="members")
+
+
+def _final_regions(members: DataFrame, radius: float, n_pivots: int, block_size: int) -> DataFrame:
+    """Divide regions level by level, and return the members of those that are final."""
+    finished, ways = [], []
+    for level in count():
+        members = stored(members, "members") if any(ways) else materialize(members)
+        regions = _regions(members, block_size)
+        members = regions.join(members, ["region"], spread_by="id")
+        (ways,) = regions.rows.where("NOT final").agg(F.collect_set("local")).first()
+        if level or not ways:
+            finished.append(members.where("final"))
+        if not ways:
+            return reduce(DataFrame.unionByName, finished)
+        divided = [
+            _divide_locally(members.where("NOT final AND local"), radius, level)
+            if local
+            else _divide(members.where("NOT final AND NOT local"), radius, n_pivots, level)
+            for local in ways
+        ]
+        members = reduce(DataFrame.union, divided)
 
 
 def _join_within(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -201,24 +282,16 @@ def jaccard_join(
     ``component_id``. See ``ShingleSets`` for the sets; null and blank texts link with nothing.
     The threshold is compared exactly, as the decimal that it is written as. ``n_pivots`` sets are
     sampled from a region, and a task holds about ``block_size``; neither affects the result.
+    Rows without an id go, and of several texts under one id the greatest counts.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     sets = ShingleSets(docs, shingle_words)
     classes = CopyClasses(sets.sizes)
-    members, finished = _neighbourhoods(sets.profiles(classes.representatives), exact), []
-    for level in count():
-        members = materialize(members)
-        regions = _regions(members, block_size)
-        members = regions.join(members, ["region"], spread_by="id")
-        done = regions.rows.where("NOT final").count() == 0
-        if level or done:
-            finished.append(members.where("final"))
-        if done:
-            break
-        members = _divide(members.where("NOT final"), float(1 - exact), n_pivots, level)
-    linked = classes.resolve(_join_within(reduce(DataFrame.unionByName, finished), exact))
+    members = _neighbourhoods(sets.profiles(classes.representatives), exact)
+    members = _final_regions(members, float(1 - exact), n_pivots, block_size)
+    linked = classes.resolve(_join_within(members, exact))
     return linked.select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from sunsieve.llm import jaccard
 from sunsieve.llm.jaccard import jaccard_join
 from sunsieve.llm.queries import near_duplicate_documents, read_table
 from tests.llm.corpus import all_pairs_links, documents, edited, lower_ascii, prose, split_words
@@ -64,6 +65,23 @@ def test_hot_groups_of_copies_and_near_copies(spark):
     ]
 
 
+def test_a_long_sparse_chain_ends_in_small_regions(spark, monkeypatch):
+    n_docs, join_within, sizes = 8000, jaccard._join_within, []
+
+    def measuring(members, threshold):
+        sizes.extend(size for _, size in members.groupBy("region").count().collect())
+        return join_within(members, threshold)
+
+    monkeypatch.setattr(jaccard, "_join_within", measuring)
+    track = prose(Random(2), 5 * n_docs + 60)
+    texts = {number: " ".join(track[5 * number : 5 * number + 64]) for number in range(n_docs)}
+    assert rows_of(jaccard_join(documents(spark, texts)), "doc_id", "n_links", "component_id") == [
+        (number, 1 if number in (0, n_docs - 1) else 2, 0) for number in range(n_docs)
+    ]
+    assert max(sizes) <= 512
+    assert sum(sizes) < 4 * n_docs
+
+
 def test_sample_documents(spark):
     texts = dict(rows_of(read_table(spark, sample_folder(), "documents"), "doc_id", "text"))
     joined = near_duplicate_documents(spark, sample_folder())
