@@ -20,6 +20,12 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def index_for(docs: DataFrame, benchmark: DataFrame) -> PositionalIndex:
+    """A new index in the shared folder, which holds only the terms of these items."""
+    terms = benchmark.select(F.explode(terms_of(F.col("text"))))
+    return PositionalIndex.build(docs, scratch_folder(docs.sparkSession, "index"), only=terms)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -36,20 +42,14 @@ def find_contamination(
     Without an ``index`` of the documents, one is built in the shared folder for these items.
     """
     windows = item_windows(benchmark, window)
-    if index is None:
-        folder = scratch_folder(docs.sparkSession, "postings")
-        index = PositionalIndex.build(docs, folder, only=windows.select(F.explode("terms")))
-    found = materialize_releasing(index.search(windows, slack))
-    items = windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids"))
-    covered = F.sequence("start", F.col("start") + F.size("terms") - 1)
+    found = materialize_releasing((index or index_for(docs, benchmark)).search(windows, slack))
+    hits = F.collect_set(F.struct("start", F.size("terms").alias("length")))
+    covered = F.transform(hits, lambda it: F.sequence(it["start"], it["start"] + it["length"] - 1))
+    positions = F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions")
+    phrases = found.select("doc_id", "terms").distinct()
     return (
-        join_lookup(found, items, ["terms"], spread_by="doc_id")
-        .withColumn("positions", covered)
+        join_lookup(phrases, windows, ["terms"], spread_by="doc_id")
         .groupBy("doc_id")
-        .agg(
-            *(
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-                for name in ("item_ids", "positions")
-            )
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .join(found.groupBy("doc_id").agg(positions), "doc_id")
     )

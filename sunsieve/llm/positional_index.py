@@ -6,12 +6,18 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.words import texts_of
 from sunsieve.operators.skew import join_lookup
 from sunsieve.session import materialize
 
 # A term is a run of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# No term is empty, so this one can close every text. Its position is the text's length.
+_END_OF_TEXT = ""
+# Short row groups let a scan skip to the terms that it is given, of which there may be so many.
+_LAYOUT = {"parquet.block.row.count.limit": 1 << 17}
+_MAX_SOUGHT_TERMS = 256
 
 
 def written_terms(text: Column | str) -> Column:
@@ -59,30 +65,50 @@ def _confirmed(text: Column, candidates: Column, slack: int) -> Column:
 class PositionalIndex:
     """``postings`` has a row for each ``term``, as a hash, at each ``doc_id`` and ``position``.
 
-    ``texts`` are the indexed texts, against which matches are confirmed.
+    Each file is sorted by term, so that a search reads only the pages of the lists that it needs.
+    ``lengths`` has the ``count`` of each list. Matches are confirmed against the ``texts``.
     """
 
     postings: DataFrame
+    lengths: DataFrame
     texts: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, only: DataFrame | None = None) -> "PositionalIndex":
-        """Write the postings of the documents to a new folder.
+        """Write the postings of the documents to a new folder. Each id counts once.
 
         An index for one known set of phrases may hold ``only`` their terms, given as one column.
         """
-        written = F.posexplode(written_terms("text")).alias("position", "written")
+        spark, texts = docs.sparkSession, one_per_id(texts_of(docs))
+        closed = F.array_append(written_terms("text"), _END_OF_TEXT)
+        written = F.posexplode(closed).alias("position", "written")
         term = F.xxhash64(_lower_ascii(F.col("written"))).alias("term")
-        postings = texts_of(docs).select("doc_id", written).select(term, "doc_id", "position")
+        postings = texts.select("doc_id", written).select(term, "doc_id", "position")
         if only is not None:
-            postings = _having_terms(postings, only.toDF("written").select(term))
-        postings.write.parquet(path)
-        return cls.open(docs, path)
+            wanted = only.toDF("written").union(spark.range(1).select(F.lit(_END_OF_TEXT)))
+            postings = _having_terms(postings, wanted.select(term))
+        postings.sortWithinPartitions("term").write.options(**_LAYOUT).parquet(f"{path}/postings")
+        postings = spark.read.parquet(f"{path}/postings")
+        postings.groupBy("term").count().write.parquet(f"{path}/lengths")
+        return cls(postings, spark.read.parquet(f"{path}/lengths"), texts)
 
     @classmethod
     def open(cls, docs: DataFrame, path: str) -> "PositionalIndex":
         """The index that was built at ``path`` from these documents."""
-        return cls(docs.sparkSession.read.parquet(path), texts_of(docs))
+        parts = (docs.sparkSession.read.parquet(f"{path}/{it}") for it in ("postings", "lengths"))
+        return cls(*parts, one_per_id(texts_of(docs)))
+
+    def word_counts(self) -> DataFrame:
+        """Each ``doc_id`` with its number of terms, ``n_words``."""
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END_OF_TEXT)))
+        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
+
+    def lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of these hashed terms. If they are few, the scan skips all other pages."""
+        few = [term for (term,) in terms.distinct().limit(_MAX_SOUGHT_TERMS + 1).collect()]
+        if len(few) > _MAX_SOUGHT_TERMS:
+            return _having_terms(self.postings, terms)
+        return self.postings.where(F.col("term").isin(few))
 
     def search(self, phrases: DataFrame, slack: int = 0, n_lists: int = 2) -> DataFrame:
         """Each ``doc_id`` and ``start`` at which the ``terms`` of a phrase occur, with those terms.
@@ -100,8 +126,10 @@ class PositionalIndex:
             .groupBy("doc_id")
             .agg(F.collect_set(F.struct("start", "terms")).alias("candidates"))
         )
+        suspects = candidates.select("doc_id").distinct()
+        texts = join_lookup(self.texts, suspects, ["doc_id"], "left_semi", spread_by="doc_id")
         return (
-            join_lookup(self.texts, by_doc, ["doc_id"], spread_by="doc_id")
+            join_lookup(texts, by_doc, ["doc_id"], spread_by="doc_id")
             .select("doc_id", F.inline(_confirmed(F.col("text"), F.col("candidates"), slack)))
             .distinct()
         )
@@ -110,7 +138,7 @@ class PositionalIndex:
         """Each ``phrase`` with its ``rarest`` terms and their offsets; a short one repeats some."""
         terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
         terms = terms.withColumn("term", F.xxhash64("term"))
-        lengths = _having_terms(self.postings, terms.select("term")).groupBy("term").count()
+        lengths = _having_terms(self.lengths, terms.select("term"))
         ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
         return materialize(
             join_lookup(terms, lengths, ["term"], "left", spread_by="phrase")
@@ -122,7 +150,7 @@ class PositionalIndex:
     def _intersect(self, plans: DataFrame, slack: int, n_lists: int) -> DataFrame:
         """The ``doc_id`` and ``start`` at which the rarest terms of each ``phrase`` line up."""
         ranked = [F.col("rarest")[rank] for rank in range(n_lists)]
-        first, *others = (_having_terms(self.postings, plans.select(it["term"])) for it in ranked)
+        first, *others = (self.lists(plans.select(each["term"])) for each in ranked)
         candidates = join_lookup(
             first, plans.withColumn("term", ranked[0]["term"]), ["term"], spread_by="doc_id"
         ).withColumn("start", F.col("position") - ranked[0]["offset"])

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.llm import chat, importance, language, mixing, quality, vector_codes
-from sunsieve.llm.decontamination import find_contamination
+from sunsieve.llm.decontamination import find_contamination, index_for
 from sunsieve.llm.embedding_dedup import link_embeddings
 from sunsieve.llm.jaccard import jaccard_join
 from sunsieve.llm.licenses import scan_licenses
 from sunsieve.llm.line_templates import drop_template_lines
-from sunsieve.llm.positional_index import written_terms
 from sunsieve.llm.repeats import remove_repeats
 from sunsieve.llm.suffix_array import remove_repeated_bytes
-from sunsieve.llm.words import texts_of, words_of
+from sunsieve.llm.words import words_of
 from sunsieve.operators.ordering import look_back_in_slices, sum_before
 from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize
@@ -128,16 +127,16 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of which benchmark items."""
-    docs = read_table(spark, folder, "documents")
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"), window=10).select(
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    index = index_for(docs, benchmark)
+    found = find_contamination(docs, benchmark, window=10, index=index).select(
         "doc_id",
         F.size("positions").alias("n_hit"),
         F.sort_array(F.col("item_ids").cast("array<string>")).alias("items"),
     )
     items = F.coalesce("items", F.array())
     return (
-        texts_of(docs)
-        .select("doc_id", F.size(written_terms("text")).cast("long").alias("n_words"))
+        index.word_counts()
         .join(found, "doc_id", "left")
         .select(
             "doc_id",
