@@ -7,12 +7,10 @@ are matched by hash and not pair by pair, so a passage in a million documents co
 steps. Matching windows that overlap or touch merge into maximal repeats.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.llm import exchange
@@ -25,6 +23,7 @@ from sunsieve.llm.arrays import (
     scramble,
     struct_lists,
 )
+from sunsieve.llm.identity import one_text_per_id
 from sunsieve.llm.words import SPACE, WORD, Words, map_texts, texts_of
 from sunsieve.operators.skew import join_lookup
 from sunsieve.session import materialize_releasing
@@ -168,13 +167,16 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return _spans_around(repeated, before=0, length=window, n_buckets=n_buckets)
 
 
-def _without_spans(text: bytes | None, spans: list[dict] | None) -> bytes | None:
-    if text is None:
-        return None
-    words = re.findall(f"{SPACE}*{WORD}".encode(), text.rstrip())
-    bounds = [0, *(span[side] for span in spans for side in ("start", "end")), len(words)]
-    kept = (b"".join(words[start:end]) for start, end in zip(bounds[::2], bounds[1::2]))
-    return b"".join(kept).lstrip()
+def _without_spans(text: str, spans: Column) -> Column:
+    def kept(words: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.size(words))
+        parts = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start))
+        return F.array_join(F.flatten(parts), "")
+
+    # The one-element array makes Spark split a text once, and not once for each span.
+    words = F.array(F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*+{WORD}"), 0))
+    return F.regexp_replace(F.transform(words, kept)[0], rf"\A{SPACE}+", "")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -182,19 +184,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     All columns stay, and ``removed_spans`` is added in place of any column of that name. A text
     that loses words is trimmed, and each other word keeps the white space before it. Any other
-    text, null included, is unchanged. Each repeat of a row is cleaned alike.
+    text, null included, is unchanged. Each repeat of a row is cleaned alike. Rows without an id go,
+    and those that share one get the same text (see ``one_text_per_id``).
     """
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_without_spans, texts.to_pylist(), spans.to_pylist()), texts.type)
-
-    identified = docs.where(F.col("doc_id").isNotNull()).drop("removed_spans")
+    docs, spans = one_text_per_id(docs.drop("removed_spans")), F.col("removed_spans")
     repeats = find_repeats(docs, window).withColumnRenamed("spans", "removed_spans")
-    touched = F.when(F.col("removed_spans").isNotNull(), F.col("text").cast("binary"))
-    return join_lookup(identified, repeats, ["doc_id"], "left", spread_by="doc_id").withColumns(
-        {
-            "text": F.coalesce(cut(touched, "removed_spans").cast("string"), "text"),
-            "removed_spans": F.coalesce("removed_spans", F.array()),
-        }
+    cut = F.when(spans.isNotNull(), _without_spans("text", spans)).otherwise(F.col("text"))
+    return join_lookup(docs, repeats, ["doc_id"], "left", spread_by="doc_id").withColumns(
+        {"text": cut, "removed_spans": F.coalesce(spans, F.array())}
     )
