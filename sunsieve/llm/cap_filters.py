@@ -60,7 +60,8 @@ class CapFilters:
 
     The filters grow in number with ``n_vectors``, so that unrelated vectors stay apart. A random
     rotation makes all pairs at one angle alike, so the height and the number of codes are
-    calibrated on random pairs and need nothing from the data.
+    calibrated on random pairs and need nothing from the data. Only seeds travel to the tasks, which
+    build one code at a time.
     """
 
     def __init__(self, dimensions: int, n_vectors: int, cosine: float, recall: float, seed: int):
@@ -77,16 +78,16 @@ class CapFilters:
         passed = (trial.decode(vectors, self.height) for vectors in (first, second))
         shared = np.intersect1d(*(filters * _TRIAL_PAIRS + owners for owners, filters in passed))
         chance = (len(np.unique(shared % _TRIAL_PAIRS)) + 1) / (_TRIAL_PAIRS + 2)
-        n_codes = math.ceil(math.log(1 - recall) / math.log(1 - chance))
-        self.codes = [ProductCode(dimensions, n_words, [seed, n]) for n in range(n_codes)]
+        self.n_codes = math.ceil(math.log(1 - recall) / math.log(1 - chance))
+        self._shape, self._seed = (dimensions, n_words), seed
 
     def passed_by(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's number and of a filter's id, which differs by vector length."""
-        found = []
-        for start in range(0, len(vectors), _VECTORS_PER_STEP):
-            units = unit_rows(vectors[start : start + _VECTORS_PER_STEP])
-            for number, code in enumerate(self.codes):
-                owners, filters = code.decode(units, self.height)
-                family = np.uint64(number + len(self.codes) * vectors.shape[1])
+        found, units = [], unit_rows(vectors)
+        for number in range(self.n_codes):
+            code = ProductCode(*self._shape, [self._seed, number])
+            family = np.uint64(number + self.n_codes * vectors.shape[1])
+            for start in range(0, len(vectors), _VECTORS_PER_STEP):
+                owners, filters = code.decode(units[start : start + _VECTORS_PER_STEP], self.height)
                 found.append((start + owners, scramble(scramble(filters) + family).view(np.int64)))
         return tuple(map(np.concatenate, zip(*found)))
