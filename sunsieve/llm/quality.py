@@ -80,7 +80,8 @@ def _matrix(statistics: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and the ``statistics`` of its text, in the order of ``STATISTICS``.
 
-    They are all zero for a null or blank text. A repeated row is measured again.
+    They are all zero for a null or blank text, and cover the whole of a long one. A repeated row is
+    measured again, and one without an id goes.
     """
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -101,13 +102,18 @@ def fit_quality(
     """Learn ``labels.quality`` from a seeded sample of at most ``max_rows`` labelled documents.
 
     Labels other than 0 and 1 are ignored, and a repeated one counts again. With one class only,
-    every score leans to it; with no labels, every score is 0.5.
+    every score leans to it; with no labels, every score is 0.5. Of equally good splits, that on the
+    first statistic at the lowest threshold wins.
     """
     known = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
+    n_labelled = known.join(statistics.select("doc_id"), "doc_id").count()
+    # Only about as many rows as are wanted leave their tasks, however many are labelled.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_labelled, 1)))
     sample = (
         statistics.select("doc_id", "statistics")
         .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "quality")
+        .where(draw < max_rows)
+        .orderBy(draw, "doc_id", "quality", "statistics")
         .limit(max_rows)
         .toArrow()
     )

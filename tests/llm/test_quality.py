@@ -36,6 +36,22 @@ def test_flat_traversal_equals_walking_each_tree():
     assert forest.probabilities(values) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+def test_a_split_is_the_best_of_all_and_the_first_of_equals():
+    random = np.random.default_rng(2)
+    values = np.tile(random.integers(6, size=(300, 3)), 2).astype(float)
+    labels = (values[:, 1] + random.normal(size=300) > 3) * 1.0
+    forest = fit_forest(values, labels, Boosting(n_trees=1, depth=1))
+    chance = 1 / (1 + np.exp(-forest.bias))
+
+    def fit(split):
+        above = values[:, split[0]] > split[1]
+        sides = [labels[above], labels[~above]]
+        return sum(sum(chance - it) ** 2 / (len(it) * chance * (1 - chance) + 1) for it in sides)
+
+    best = max(((feature, edge + 0.5) for feature in range(6) for edge in range(5)), key=fit)
+    assert (forest.features[0, 0], forest.thresholds[0, 0]) == best
+
+
 def test_statistics_by_hand_and_over_the_whole_of_a_long_text(spark):
     texts = {1: "Go to it.\nGo to it.\n\nBUY $5", 2: "calm " * 500_000 + "LOUD " * 500_000, 3: None}
     rows = rows_of(document_statistics(documents(spark, texts)))
