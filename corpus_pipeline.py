@@ -2,14 +2,18 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus. All but the last return the columns that they were given, further ones included. Rows
-without a ``doc_id`` go in any stage, and an empty table passes through all of them.
+without a ``doc_id`` go in any stage, and an empty table passes through all of them. Texts of any
+length are read whole. From the second stage on, rows that share an id have their greatest text.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.llm import language, mixing
 from sunsieve.llm.decontamination import find_contamination
+from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.jaccard import jaccard_join
 from sunsieve.llm.line_templates import drop_template_lines
 from sunsieve.llm.queries import cycling_weights, read_table
@@ -17,7 +21,12 @@ from sunsieve.llm.words import WORD
 from sunsieve.operators.skew import join_lookup
 from sunsieve.session import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SHARE = 0.5
+# Texts are near copies if they share this much of their runs of so many words: about one word in
+# forty-five may differ.
+NEAR_COPY_SIMILARITY, SHINGLE_WORDS = 0.8, 5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -34,10 +43,14 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those where no language has half the words.
 
-    The model learns from the documents' own ``lang``; if none has one, no text is recognised.
-    The repeats of a row stay or go together.
+    The model learns from the documents' own ``lang``; if there is none to learn, nothing can
+    be judged and all rows stay, with a warning. Rows that share an id stay or go together.
     """
-    identified = language.identify_languages(docs, language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        logger.warning("No document has both a language and letters, so none is dropped for it")
+        return docs.where(F.col("doc_id").isNotNull())
+    identified = language.identify_languages(docs, model)
     return _without(docs, identified.where(F.col("score") < MIN_LANGUAGE_SHARE))
 
 
@@ -57,8 +70,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of near copies. Wordless texts all stay."""
-    copies = jaccard_join(docs).where("doc_id != component_id")
-    return _without(docs, copies).dropDuplicates(["doc_id"])
+    linked = jaccard_join(docs, SHINGLE_WORDS, NEAR_COPY_SIMILARITY)
+    return _without(one_per_id(docs), linked.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
