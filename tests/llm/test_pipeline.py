@@ -72,6 +72,12 @@ def test_the_mix_has_one_and_a_half_times_the_words_that_were_kept(stages):
     assert mixed == pytest.approx(1.5 * kept, rel=0.005)
 
 
+def test_a_corpus_without_any_language_label_is_not_emptied(spark, caplog):
+    docs = documents(spark, {1: "some words", 2: "other words"}).distinct()
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,), (2,)]
+    assert "none is dropped" in caplog.text
+
+
 def test_later_stages_leave_wordless_texts_alone(spark, tmp_path):
     docs = documents(spark, {1: None, 2: "", 3: " \n"}).distinct()
     folder = write_corpus(spark, tmp_path, docs)
