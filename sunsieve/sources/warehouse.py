@@ -223,11 +223,13 @@ class Warehouse:
         """The data folders that no table needs now. Between runs, their owner may remove them."""
         data = f"{self.root}/data"
         depth = data.count("/") + 3
-        paths = [path for paths in self.tables.paths.values() for path in paths]
+        paths = {path for paths in self.tables.paths.values() for path in paths}
         used = {"/".join(path.split("/")[:depth]) for path in paths}
         kinds = [f"{data}/{name}" for name in self._files.names(data)]
         written = {f"{kind}/{name}" for kind in kinds for name in self._files.names(kind)}
-        return sorted(written - used)
+        divided = {path.rpartition("/")[0] for path in paths if f"{BY_DATE}/" in path} - paths
+        days = {f"{it}/{name}" for it in divided for name in self._files.names(it) if DAY in name}
+        return sorted((written - used) | (days - paths))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

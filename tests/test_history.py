@@ -46,6 +46,7 @@ def test_an_earlier_archive_that_comes_later_takes_over_its_times(warehouse_of):
     assert history_of(warehouse) == [(20, 0), (30, 2)]
     (untouched,) = before & set(tables["reading_history"].inputFiles())
     assert "2024-01-01" in untouched
+    assert sum(folder.endswith("day=2024-03-19") for folder in warehouse.unused_folders()) == 1
     quarantined = rows_of(tables["history_quarantine"], "archive_date", "source_id", "first")
     first = (date(2024, 3, 20), 30)
     assert quarantined == [(None, 1, first), (None, 4, (None, 3)), (date(2024, 3, 21), 1, first)]
