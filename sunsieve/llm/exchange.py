@@ -218,6 +218,19 @@ def per_group(
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that never divide a run of equal, non-null keys."""
+    unfinished = []
+    for batch in filter(len, batches):
+        last_group = runs(*columns_of(batch, *keys))[0][-1]
+        if last_group and unfinished:
+            yield pa.concat_batches([*unfinished, batch[:last_group]])
+            unfinished, batch = [], batch[last_group:]
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
 def over_sorted_groups(
     frame: DataFrame,
     keys: Sequence[str],
@@ -228,15 +241,7 @@ def over_sorted_groups(
     """Like ``per_group``, but ``function`` gets many whole groups at once, each in ``order``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in filter(len, batches):
-            last_group = runs(*columns_of(batch, *keys))[0][-1]
-            if last_group:
-                yield function(pa.concat_batches([*unfinished, batch[:last_group]]))
-                unfinished = []
-            unfinished.append(batch[last_group:])
-        if unfinished:
-            yield function(pa.concat_batches(unfinished))
+        return map(function, whole_groups(batches, *keys))
 
     return frame.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 

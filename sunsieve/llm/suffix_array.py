@@ -15,14 +15,14 @@ Hashes only decide which runs meet. Prefixes are compared by their bytes, and pa
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sunsieve.llm import exchange
 from sunsieve.llm.arrays import (
@@ -39,7 +39,6 @@ from sunsieve.llm.arrays import (
     scramble,
     struct_lists,
 )
-from sunsieve.llm.exchange import over_sorted_groups
 from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.minimizers import anchored_runs
 from sunsieve.llm.words import texts_of
@@ -52,14 +51,34 @@ _RANKS = f"{_RUN}, rank_doc bigint, rank_start bigint"
 _RANK = np.dtype([(column.split()[0], "i8") for column in _RANKS.split(",")])
 # Runs can hold equal pairs only if they agree in these: the documents of both ranks, the distance
 # between the ranks, and the cell of consecutive ranks in which the first ones lie.
-_DIAGONAL = ["rank_doc", "next_doc", "gap", "cell"]
+_DIAGONAL = ("rank_doc", "next_doc", "gap", "cell")
 _CELL_RANKS = 256
-# Larger groups are dealt over salts. Their sizes are estimated from one row in so many, and
-# stretches of text are cut into rows of so many positions.
-_RUNS_PER_GROUP, _ROWS_PER_SAMPLED_ROW, _STRETCH_POSITIONS = 1024, 16, 4096
+# A group with more positions is dealt over salts. Each of its runs counts as some further ones.
+_GROUP_POSITIONS, _POSITIONS_PER_RUN = 1 << 17, 32
+# The sizes of groups are estimated from one row in so many, none of which has more positions.
+_ROWS_PER_SAMPLED_ROW, _STRETCH_POSITIONS = 16, 4096
 
-# Gives each position of some runs a small integer, the same one to equal prefixes.
-_Naming = Callable[[pa.RecordBatch], np.ndarray]
+
+@dataclass(frozen=True)
+class _Prefixes:
+    """How the prefixes of one length travel.
+
+    ``cut`` makes runs, with a ``group`` that is the same for any two that can tie, and a
+    ``content``. That and the ``order`` columns, by which a group is sorted, tell their prefixes.
+    ``content_at_offset`` is that of a single position. ``names_of`` gives each position of some
+    sorted runs a small integer, the same one to equal prefixes.
+    """
+
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    order: tuple[str, ...]
+    content_type: str
+    content_at_offset: Column
+    names_of: Callable[[pa.RecordBatch], np.ndarray]
+
+    @property
+    def schema(self) -> str:
+        keys = (f"{name} bigint" for name in ("group", *self.order))
+        return ", ".join([_RUN, *keys, f"content {self.content_type}"])
 
 
 def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
@@ -75,7 +94,8 @@ def _merged_spans(starts: DataFrame, length: int) -> DataFrame:
 
     schema = "doc_id bigint, spans array<struct<start: bigint, end: bigint>>"
     narrow = starts.select("doc_id", "start", "count")
-    return materialize_releasing(over_sorted_groups(narrow, ["doc_id"], ["start"], merge, schema))
+    merged = exchange.over_sorted_groups(narrow, ["doc_id"], ["start"], merge, schema)
+    return materialize_releasing(merged)
 
 
 def _bytes_between(start: Column, end: Column) -> Column:
@@ -157,71 +177,72 @@ def _joined_up(ranks: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(joined | {"count": run_sums(ranks["count"], n_runs)})
 
 
-def _witnesses(
-    salted: DataFrame, keys: list[str], content_at_offset: Column, names_of: _Naming
-) -> DataFrame:
+def _witnesses(crowded: DataFrame, prefixes: _Prefixes) -> DataFrame:
     """For each prefix that several salts of a group hold, its first position, sent to them all."""
-    group, place = [*keys, "salt"], ["doc_id", "start"]
+    names_of, prefix = prefixes.names_of, ["group", *prefixes.order, "content"]
 
     def first_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
         names, counts = names_of(batch), batch["count"].to_numpy()
         owners = np.repeat(np.arange(len(batch)), counts)
-        groups = np.cumsum(opens_run(*columns_of(batch, *group)))
-        _, firsts = np.unique(groups[owners] * (names.max() + 1) + names, return_index=True)
+        salts = np.cumsum(opens_run(*columns_of(batch, "group", "salt")))
+        _, firsts = np.unique(salts[owners] * (names.max() + 1) + names, return_index=True)
         offsets = pa.array(ranks_within(counts)[firsts], pa.int32())
         return batch.take(owners[firsts]).append_column("offset", offsets)
 
-    schema = StructType([*salted.schema]).add("offset", "integer")
-    first = F.struct("doc_id", (F.col("start") + F.col("offset")).alias("start")).alias("first")
-    found = over_sorted_groups(salted, group, place, first_of_each, schema.toDDL())
-    held = materialize_releasing(found.select(*group, content_at_offset.alias("content"), first))
-    prefixes = held.groupBy(*keys, "content").agg(F.min("first").alias("first"), F.count("*"))
-    shared = prefixes.toDF(*keys, "content", "first", "holders").where("holders > 1")
-    asking = held.select(*keys, "content", F.col("salt").alias("holder"))
+    found = _sorted(crowded, prefixes, first_of_each, f"{prefixes.schema}, salt bigint, offset int")
+    first = F.struct("doc_id", (F.col("start") + F.col("offset")).alias("start"))
+    held = materialize_releasing(
+        found.withColumn("content", prefixes.content_at_offset).select(
+            *prefix, F.col("salt").alias("holder"), first.alias("first")
+        )
+    )
+    firsts = held.groupBy(*prefix).agg(F.min("first").alias("first"), F.count("*").alias("holders"))
     return (
-        Lookup(shared, matches="holders")
-        .join(asking, [*keys, "content"], spread_by="holder")
-        .select(*keys, "content", F.col("holder").alias("salt"), "first.*")
+        Lookup(firsts.where("holders > 1"), matches="holders")
+        .join(held.drop("first"), prefix, spread_by="holder")
+        .select(*prefix, F.col("holder").alias("salt"), "first.*")
         .withColumns({"count": F.lit(1), "is_witness": F.lit(True)})
     )
 
 
+def _sorted(rows: DataFrame, prefixes: _Prefixes, function: Callable, schema: str) -> DataFrame:
+    order = [*prefixes.order, "doc_id", "start"]
+    return exchange.over_sorted_groups(rows, ["group", "salt"], order, function, schema)
+
+
 def _sampled(rows: DataFrame) -> DataFrame:
     return rows.where(F.pmod(F.hash("doc_id", "start"), F.lit(_ROWS_PER_SAMPLED_ROW)) == 0)
 
 
-def _ranked(
-    prefixes: DataFrame,
-    sample: DataFrame,
-    keys: list[str],
-    content_at_offset: Column,
-    names_of: _Naming,
-    n_buckets: int,
-) -> DataFrame:
-    """Sort runs, of which only those with equal ``keys`` can tie, and rank the tied positions.
+def _ranked(source: DataFrame, prefixes: _Prefixes, sample: DataFrame, n_buckets: int) -> DataFrame:
+    """Cut ``source`` into runs, sort those, and rank the tied positions.
 
-    The ``content`` of a run tells its positions' prefixes. A group that is large in the ``sample``
-    is dealt over salts, and each is told where the prefixes that it shares with others first occur.
+    A group that is large in the ``sample`` of the runs is dealt over salts, and each is told where
+    the prefixes that it shares with others first occur. Each document's ranks end up together.
     """
+    cut, names_of = prefixes.cut, prefixes.names_of
+    size = F.sum(F.col("count") + _POSITIONS_PER_RUN) * _ROWS_PER_SAMPLED_ROW
+    sizes = sample.groupBy("group").agg(size).toDF("key", "count")
+    crowded = exchange.KeyCounts(sizes.where(F.col("count") > _GROUP_POSITIONS))
+
+    def salted(min_salts: int) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in cut(batches):
+                ids, starts, groups = columns_of(batch, "doc_id", "start", "group")
+                n_salts = crowded.of(groups.view(np.uint64)) // _GROUP_POSITIONS + 1
+                salts = scramble(scramble(ids).view(np.int64) + starts).view(np.int64) % n_salts
+                yield batch.append_column("salt", pa.array(salts)).filter(n_salts >= min_salts)
+
+        return source.mapInArrow(deal, f"{prefixes.schema}, salt bigint")
 
     def rerank(batch: pa.RecordBatch) -> pa.RecordBatch:
         ranks = _rerank(batch, names_of(batch))
         return exchange.pack(ranks, scramble(ranks["doc_id"]), n_buckets)
 
-    n_runs = F.count("*") * _ROWS_PER_SAMPLED_ROW
-    salts = F.ceil(n_runs / _RUNS_PER_GROUP).alias("n_salts")
-    sizes = sample.groupBy(*keys).agg(n_runs.alias("n_runs"), salts)
-    crowded = Lookup(materialize_releasing(sizes.where("n_salts > 1")), matches="n_runs")
-    place = F.xxhash64("doc_id", "start")
-    rows = prefixes.withColumns({"place": place, "is_witness": F.lit(False)})
-    if crowded.rows.isEmpty():
-        rows = rows.withColumn("salt", F.lit(0)).drop("place")
-    else:
-        salted = crowded.join(rows, keys, "left", spread_by="place")
-        salted = salted.withColumn("salt", F.zeroifnull(F.pmod("place", "n_salts")))
-        witnesses = _witnesses(salted.where("n_salts > 1"), keys, content_at_offset, names_of)
-        rows = salted.drop("place", "n_runs", "n_salts").unionByName(witnesses)
-    packed = over_sorted_groups(rows, [*keys, "salt"], ["doc_id", "start"], rerank, exchange.PACKED)
+    rows = salted(min_salts=1).withColumn("is_witness", F.lit(False))
+    if crowded:
+        rows = rows.unionByName(_witnesses(salted(min_salts=2), prefixes))
+    packed = _sorted(rows, prefixes, rerank, exchange.PACKED)
     return materialize_releasing(exchange.per_bucket(packed, _RANK, _joined_up, _RANKS, n_buckets))
 
 
@@ -236,13 +257,12 @@ def _seed_ranks(stretches: DataFrame, length: int, n_buckets: int) -> DataFrame:
             for found in anchored_runs(batch["content"], length, (length + 2) // 3):
                 sizes = found.count + length - 1
                 within = np.arange(2 * length) < sizes[:, None]
-                content = ahead[bounds[found.row] + found.start][within]
                 pieces = {
                     "doc_id": ids[found.row],
                     "start": starts[found.row] + found.start,
                     "count": found.count,
-                    "anchor": found.anchor,
-                    "content": byte_strings(sizes, content),
+                    "group": scramble(found.anchor).view(np.int64),
+                    "content": byte_strings(sizes, ahead[bounds[found.row] + found.start][within]),
                 }
                 yield pa.record_batch(pieces)
 
@@ -252,10 +272,9 @@ def _seed_ranks(stretches: DataFrame, length: int, n_buckets: int) -> DataFrame:
         strings = byte_strings(np.full(len(prefixes), length), prefixes.ravel())
         return strings.dictionary_encode().indices.to_numpy()
 
-    schema = f"{_RUN}, anchor bigint, content binary"
-    pieces, sample = (rows.mapInArrow(cut, schema) for rows in (stretches, _sampled(stretches)))
     one_prefix = F.substr(F.col("content"), F.col("offset") + 1, F.lit(length))
-    return _ranked(pieces, sample, ["anchor"], one_prefix, names_of, n_buckets)
+    seeds = _Prefixes(cut, (), "binary", one_prefix, names_of)
+    return _ranked(stretches, seeds, _sampled(stretches).mapInArrow(cut, seeds.schema), n_buckets)
 
 
 def _pair_up(batch: pa.RecordBatch, offset: int) -> pa.RecordBatch:
@@ -275,14 +294,14 @@ def _pair_up(batch: pa.RecordBatch, offset: int) -> pa.RecordBatch:
     n_cells = (lows + lengths - 1) // _CELL_RANKS - lows // _CELL_RANKS + 1
     pair, cells = np.repeat(np.arange(len(lows)), n_cells), ranges(lows // _CELL_RANKS, n_cells)
     low = np.maximum(lows[pair], cells * _CELL_RANKS)
+    diagonal = rank_docs[own][pair], rank_docs[later][pair], (next_lows - lows)[pair], cells
+    groups = reduce(lambda hashes, key: scramble(hashes + key).view(np.int64), diagonal, 0)
     pairs = {
         "doc_id": ids[own][pair],
         "start": (starts - rank_starts)[own][pair] + low,
         "count": np.minimum((lows + lengths)[pair], (cells + 1) * _CELL_RANKS) - low,
-        "rank_doc": rank_docs[own][pair],
-        "next_doc": rank_docs[later][pair],
-        "gap": (next_lows - lows)[pair],
-        "cell": cells,
+        "group": groups,
+        **dict(zip(_DIAGONAL, diagonal)),
         "content": low % _CELL_RANKS,
     }
     return pa.record_batch(pairs)
@@ -291,16 +310,16 @@ def _pair_up(batch: pa.RecordBatch, offset: int) -> pa.RecordBatch:
 def _doubled(ranks: DataFrame, offset: int, n_buckets: int) -> DataFrame:
     """The ranks of prefixes that are ``offset`` bytes longer."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pair_up(batch, offset) for batch in exchange.whole_groups(batches, "doc_id"))
+
     def names_of(batch: pa.RecordBatch) -> np.ndarray:
         diagonals = np.cumsum(opens_run(*columns_of(batch, *_DIAGONAL))) - 1
         lows, counts = columns_of(batch, "content", "count")
         return ranges(diagonals * _CELL_RANKS + lows, counts)
 
-    schema = ", ".join([_RUN, *(f"{name} bigint" for name in (*_DIAGONAL, "content"))])
-    pair_up = partial(_pair_up, offset=offset)
-    pairs = materialize_releasing(over_sorted_groups(ranks, ["doc_id"], ["start"], pair_up, schema))
-    one_pair = F.col("content") + F.col("offset")
-    return _ranked(pairs, _sampled(pairs), _DIAGONAL, one_pair, names_of, n_buckets)
+    pairs = _Prefixes(cut, _DIAGONAL, "bigint", F.col("content") + F.col("offset"), names_of)
+    return _ranked(ranks, pairs, _sampled(ranks.mapInArrow(cut, pairs.schema)), n_buckets)
 
 
 def _tied_suffixes(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:

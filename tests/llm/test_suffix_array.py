@@ -81,7 +81,7 @@ def test_ranks_at_every_length_around_the_threshold(spark):
 
 
 def test_crowded_groups_are_dealt_over_salts_without_losing_a_tie(spark, monkeypatch):
-    monkeypatch.setattr(suffix_array, "_RUNS_PER_GROUP", 3)
+    monkeypatch.setattr(suffix_array, "_GROUP_POSITIONS", 150)
     random = Random(1)
     texts = {n: "".join(random.choices("ab", k=random.randrange(60))) for n in range(100)}
     texts |= {n: f"{n} the same passage {n}" for n in range(100, 200)}
