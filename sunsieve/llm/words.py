@@ -16,6 +16,7 @@ WORD = r"\S+"
 SPACE = r"\s"
 # Tasks work through their texts in pieces of about this size, which bounds their memory.
 PIECE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words_of(text: Column | str) -> Column:
@@ -38,13 +39,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def map_texts(
     texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to batches of whole rows with about ``PIECE_BYTES`` of ``text`` each."""
+    """Apply ``function`` to batches of whole rows with about ``PIECE_BYTES`` of ``text`` each.
+
+    Both the JVM and Python hold a batch several times over. So unless the session has chosen their
+    size, it is set to a few pieces.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES_SETTING, 3 * PIECE_BYTES)
 
     def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // PIECE_BYTES
             for start, length in zip(*runs(piece)):
                 yield function(batch.slice(start, length))
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(in_pieces, schema)
 
