@@ -3,13 +3,16 @@
 A filter is a direction, and a unit vector passes it if their inner product reaches a height. Close
 vectors tend to pass the same filters. The directions of a code are all the concatenations of one
 random word for each part of the space, so a vector's filters are listed without trying them all.
+
+Most filters that hold two vectors do so by chance. A posting therefore carries the signs of a few
+rotated coordinates, which tell such strangers apart before their vectors have to meet.
 """
 
 import math
 
 import numpy as np
 
-from sunsieve.llm.arrays import scramble
+from sunsieve.llm.arrays import runs, scramble
 
 _PARTS = 4
 # Shorter vectors are embedded in this many dimensions, where caps can be both rare and wide.
@@ -19,6 +22,16 @@ _FILTERS_PER_CODE = 2
 _LOAD = 0.02
 _TRIAL_PAIRS = 4000
 _VECTORS_PER_STEP = 1024
+_SIGNS = 32
+# The share of pairs at the threshold whose signs must be found alike. More codes make up the rest.
+_SIGN_RECALL = 0.98
+# Signs are compared in filters with up to so many holders; larger filters stay whole.
+FEW_HOLDERS = 8
+
+# A ``family`` is one code for vectors of one length, and ``direction`` numbers its filters.
+POSTING = np.dtype(
+    [("id", "i8"), ("family", "u8"), ("direction", "u8"), ("signs", "u4"), ("crowded", "?")]
+)
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -27,6 +40,15 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=-1, keepdims=True))
 
 
+def filter_ids(postings: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for the family and direction of each posting."""
+    return scramble(scramble(postings["direction"]) + postings["family"])
+
+
+def _differing_signs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.unpackbits((one ^ other).view(np.uint8)).reshape(-1, _SIGNS).sum(axis=1)
+
+
 class ProductCode:
     """A random rotation, and ``n_words`` random words for each part of the rotated space."""
 
@@ -36,6 +58,12 @@ class ProductCode:
         rotation, _ = np.linalg.qr(random.standard_normal((part * _PARTS, dimensions)))
         words = unit_rows(random.standard_normal((_PARTS, n_words, part))) / math.sqrt(_PARTS)
         self.directions = (words @ rotation.reshape(_PARTS, part, -1)).transpose(0, 2, 1)
+        self._axes = rotation[:_SIGNS].T
+
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """The signs of each vector's first rotated coordinates, as the bits of one integer."""
+        rotated = vectors @ self._axes[: vectors.shape[1]].astype(vectors.dtype)
+        return np.packbits(rotated.ravel() > 0).view(np.uint32)
 
     def decode(self, vectors: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a unit vector's number and of a filter that it passes.
@@ -43,20 +71,23 @@ class ProductCode:
         A choice of words is extended part by part, as long as the best words of the remaining
         parts could lift it to the height. So every choice that is tried leads to a filter.
         """
-        scores = vectors @ self.directions[:, : vectors.shape[1]]
-        best = scores.max(axis=2)
-        owners, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        words = self.directions[:, : vectors.shape[1]].astype(vectors.dtype)
+        scores = words.transpose(0, 2, 1) @ vectors.T
+        best = scores.max(axis=1)
         surplus = best.sum(axis=0) - height
+        owners = np.flatnonzero(surplus >= 0)
+        surplus, filters = surplus[owners], np.zeros(len(owners), np.int64)
         for part_scores, part_best in zip(scores, best):
-            left_over = (surplus - part_best[owners])[:, None] + part_scores[owners]
-            choices, words = np.nonzero(left_over >= 0)
-            owners, surplus = owners[choices], left_over[choices, words]
-            filters = filters[choices] * scores.shape[2] + words
+            left_over = part_scores.T[owners] + (surplus - part_best[owners])[:, None]
+            reachable = np.flatnonzero(left_over >= 0)
+            choices, chosen_words = np.divmod(reachable, len(part_scores))
+            owners, surplus = owners[choices], left_over.take(reachable)
+            filters = filters[choices] * len(part_scores) + chosen_words
         return owners, filters
 
 
 class CapFilters:
-    """Enough codes that two vectors at ``cosine`` share a filter with probability ``recall``.
+    """Enough codes that two vectors at ``cosine`` stay in a filter with probability ``recall``.
 
     The filters grow in number with ``n_vectors``, so that unrelated vectors stay apart. A random
     rotation makes all pairs at one angle alike, so the height and the number of codes are
@@ -77,17 +108,45 @@ class CapFilters:
             self.height *= 0.99
         passed = (trial.decode(vectors, self.height) for vectors in (first, second))
         shared = np.intersect1d(*(filters * _TRIAL_PAIRS + owners for owners, filters in passed))
-        chance = (len(np.unique(shared % _TRIAL_PAIRS)) + 1) / (_TRIAL_PAIRS + 2)
+        met = np.unique(shared % _TRIAL_PAIRS)
+        differing = _differing_signs(trial.signs(first), trial.signs(second))
+        self._max_differing = np.quantile(differing, _SIGN_RECALL, method="higher")
+        chance = (np.sum(differing[met] <= self._max_differing) + 1) / (_TRIAL_PAIRS + 2)
         self.n_codes = math.ceil(math.log(1 - recall) / math.log(1 - chance))
-        self._shape, self._seed = (dimensions, n_words), seed
-
-    def passed_by(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's number and of a filter's id, which differs by vector length."""
-        found, units = [], unit_rows(vectors)
-        for number in range(self.n_codes):
-            code = ProductCode(*self._shape, [self._seed, number])
-            family = np.uint64(number + self.n_codes * vectors.shape[1])
-            for start in range(0, len(vectors), _VECTORS_PER_STEP):
-                owners, filters = code.decode(units[start : start + _VECTORS_PER_STEP], self.height)
-                found.append((start + owners, scramble(scramble(filters) + family).view(np.int64)))
-        return tuple(map(np.concatenate, zip(*found)))
+        self.postings_per_code = n_vectors * _FILTERS_PER_CODE
+        self.dimensions, self._n_words, self._seed = dimensions, n_words, seed
+
+    def postings(self, ids: np.ndarray, vectors: np.ndarray, codes: range) -> np.ndarray:
+        """A ``POSTING`` for each vector and each filter of these codes that it passes."""
+        found, units = [], unit_rows(vectors).astype(np.float32)
+        for number in codes:
+            code = ProductCode(self.dimensions, self._n_words, [self._seed, number])
+            for start in range(0, len(units), _VECTORS_PER_STEP):
+                some = units[start : start + _VECTORS_PER_STEP]
+                owners, directions = code.decode(some, self.height)
+                passed = np.zeros(len(owners), POSTING)
+                passed["id"], passed["direction"] = ids[start + owners], directions
+                passed["family"] = number + self.n_codes * units.shape[1]
+                passed["signs"] = code.signs(some)[owners]
+                found.append(passed.view(np.uint8))
+        return np.concatenate(found).view(POSTING)
+
+    def promising(self, postings: np.ndarray) -> np.ndarray:
+        """Which postings may lead to a link, given all those of their filters.
+
+        These are the ones that are marked as ``crowded``, lie in a filter with more than
+        ``FEW_HOLDERS``, or have signs like those of another holder.
+        """
+        filters = filter_ids(postings)
+        order = np.argsort(filters)
+        _, sizes = runs(filters[order])
+        holders = np.repeat(sizes, sizes)
+        kept = postings["crowded"].copy()
+        kept[order[holders > FEW_HOLDERS]] = True
+        few = order[(holders > 1) & (holders <= FEW_HOLDERS)]
+        filters, signs = filters[few], postings["signs"][few]
+        for step in range(1, FEW_HOLDERS):
+            firsts = np.flatnonzero(filters[step:] == filters[:-step])
+            alike = _differing_signs(signs[firsts], signs[firsts + step]) <= self._max_differing
+            kept[few[firsts[alike]]] = kept[few[firsts[alike] + step]] = True
+        return kept

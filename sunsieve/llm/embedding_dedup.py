@@ -1,12 +1,16 @@
 """Near-duplicate embeddings: vectors meet in the spherical caps they share and are verified.
 
-Each vector is first checked against its leader, the least id that it shares a cap with. Those
-within half the link angle of one leader form a ball, in which all are linked without further
+The codes are worked through in waves. A wave's postings travel as packed records, and only those
+that may lead to a link become rows, so a vector without a likely partner never moves again.
+
+Each other vector is first checked against its leader, the least id that it shares a cap with.
+Those within half the link angle of one leader form a ball, in which all are linked without further
 comparison. So a huge group of near copies costs one comparison each.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +18,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.llm.cap_filters import CapFilters, unit_rows
+from sunsieve.llm.arrays import ranks_within, runs, scramble
+from sunsieve.llm.cap_filters import FEW_HOLDERS, POSTING, CapFilters, filter_ids, unit_rows
+from sunsieve.llm.exchange import PACKED, pack, per_bucket
 from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.linking import CopyClasses, link_in_tiles, overlaps
 from sunsieve.operators.skew import Lookup
-from sunsieve.session import materialize, materialize_measuring, materialize_releasing
+from sunsieve.session import (
+    materialize,
+    materialize_measuring,
+    materialize_releasing,
+    shuffle_partitions,
+)
 
 # Narrows a ball by more than floating point can be off, while squared lengths are in this range.
 _MARGIN = 1e-9
 _SAFE_SQUARES = (1e-100, 1e100)
+# A code's postings take about the room of so many components of every vector.
+_DIMENSIONS_PER_CODE = 4
+_MAX_CODES_PER_WAVE = 64
+_POSTINGS_PER_BUCKET = 1 << 19
 
 
 def _has_direction(vector: Column) -> Column:
@@ -35,18 +50,53 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _postings(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """A row for each ``id`` and ``filter`` that it passes."""
+def _routes(postings: np.ndarray) -> np.ndarray:
+    """Route postings by their filter, and mark as ``crowded`` those that need not go there.
+
+    One more than ``FEW_HOLDERS`` show a bucket that their filter stays whole. Its other holders in
+    this batch are routed by id, so even a filter with a third of all vectors swells no bucket.
+    """
+    routes = filter_ids(postings)
+    order = np.argsort(routes, kind="stable")
+    surplus = order[ranks_within(runs(routes[order])[1]) > FEW_HOLDERS]
+    postings["crowded"][surplus] = True
+    routes[surplus] = scramble(postings["id"][surplus])
+    return routes
+
+
+def _wave_postings(vectors: DataFrame, filters: CapFilters, codes: range) -> DataFrame:
+    """A row for each ``id`` and ``filter`` of these codes where the vector may find a partner."""
+    n_tasks = shuffle_partitions(vectors.sparkSession)
+    n_postings = max(filters.postings_per_code * len(codes), 1)
+    n_buckets = n_tasks * math.ceil(n_postings / _POSTINGS_PER_BUCKET / n_tasks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                owners, passed = filters.passed_by(_matrix(alike))
-                yield pa.record_batch({"id": alike["id"].take(owners), "filter": passed})
+                postings = filters.postings(alike["id"].to_numpy(), _matrix(alike), codes)
+                if len(postings):
+                    routes = _routes(postings)
+                    yield pack(postings, routes, n_buckets)
+
+    def sift(postings: np.ndarray) -> pa.RecordBatch:
+        kept = postings[filters.promising(postings)]
+        return pa.record_batch({"id": kept["id"].copy(), "filter": filter_ids(kept).view(np.int64)})
+
+    packed = vectors.select("id", "embedding").mapInArrow(decode, PACKED)
+    return per_bucket(packed, POSTING, sift, "id bigint, filter bigint", n_buckets)
 
-    return vectors.select("id", "embedding").mapInArrow(decode, "id bigint, filter bigint")
+
+def _postings(vectors: DataFrame, filters: CapFilters) -> DataFrame:
+    """The promising postings of all codes. Each wave shuffles about the size of the vectors."""
+    codes = range(filters.n_codes)
+    width = min(filters.dimensions // _DIMENSIONS_PER_CODE, _MAX_CODES_PER_WAVE)
+    waves = [
+        materialize_releasing(_wave_postings(vectors, filters, codes[first : first + width]))
+        for first in codes[::width]
+    ]
+    return reduce(DataFrame.union, waves).coalesce(shuffle_partitions(vectors.sparkSession))
 
 
 def _cosine(one: str, other: str) -> Column:
@@ -156,7 +206,7 @@ def link_embeddings(
         F.struct(F.count("*"), F.zeroifnull(F.max(F.size(vector)))),
     )
     filters = CapFilters(dimensions, n_vectors, min_cosine, recall, seed)
-    placed = _in_balls(vectors, materialize(_postings(vectors, filters)), min_cosine)
+    placed = _in_balls(vectors, _postings(vectors, filters), min_cosine)
 
     def verify(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         """A pair from different balls counts only in the first filter that it shares."""

@@ -5,8 +5,8 @@ from functools import reduce
 
 import numpy as np
 
-from sunsieve.llm.cap_filters import CapFilters, ProductCode, unit_rows
-from sunsieve.llm.embedding_dedup import link_embeddings
+from sunsieve.llm.cap_filters import FEW_HOLDERS, CapFilters, ProductCode, filter_ids, unit_rows
+from sunsieve.llm.embedding_dedup import _routes, link_embeddings
 from sunsieve.llm.linking import link_in_tiles
 from sunsieve.llm.queries import near_duplicate_embeddings, read_table
 from tests.llm.corpus import all_pairs_links, with_clashing_columns
@@ -28,6 +28,14 @@ def brute_force(vectors):
     return [(*row, row[0] == row[2]) for row in links]
 
 
+def postings_of(filters, vectors, first_id=0):
+    return filters.postings(first_id + np.arange(len(vectors)), vectors, range(filters.n_codes))
+
+
+def held(postings):
+    return set(zip(postings["id"].tolist(), filter_ids(postings).tolist()))
+
+
 def test_list_decoding_finds_every_direction_above_the_height():
     code = ProductCode(64, 5, [0])
     vectors = unit_rows(np.random.default_rng(1).normal(size=(30, 64)))
@@ -39,12 +47,40 @@ def test_recall_at_the_threshold_holds_for_a_large_corpus_and_strangers_stay_apa
     random, filters = np.random.default_rng(2), CapFilters(64, 10**7, 0.95, 0.99, seed=0)
     units = unit_rows(random.exponential(size=(500, 64)) * random.choice([-1, 1], (500, 64)))
     own, near, far = (
-        set(zip(*filters.passed_by(at_cosine(random, units, cosine)))) for cosine in (1, 0.95, 0.2)
+        held(postings_of(filters, at_cosine(random, units, cosine))) for cosine in (1, 0.95, 0.2)
     )
     assert len({number for number, _ in own & near}) >= 0.97 * 500
     assert not own & far
 
 
+def test_signs_part_strangers_but_keep_pairs_at_the_threshold():
+    random, filters = np.random.default_rng(5), CapFilters(64, 8000, 0.95, 0.999, seed=0)
+    units = unit_rows(random.normal(size=(6000, 64)))
+    postings = postings_of(filters, np.concatenate([units, at_cosine(random, units[:2000], 0.95)]))
+    kept = held(postings[filters.promising(postings)])
+    assert len({number for number, cap in kept if (number + 6000, cap) in kept}) >= 0.995 * 2000
+    _, caps, holders = np.unique(filter_ids(postings), return_inverse=True, return_counts=True)
+    by_chance = (holders[caps] > 1) & (postings["id"] >= 2000) & (postings["id"] < 6000)
+    assert sum(2000 <= number < 6000 for number, _ in kept) < by_chance.sum() / 10
+
+
+def test_crowded_filters_swell_no_bucket_and_batches_do_not_change_what_is_kept():
+    random, filters = np.random.default_rng(6), CapFilters(64, 3000, 0.95, 0.999, seed=0)
+    vectors = unit_rows(random.normal(size=(3000, 64)))
+    vectors[::3] = at_cosine(random, np.repeat(vectors[:1], 1000, axis=0), 0.99)
+    cuts = [(0, 2), (2, 2000), (2000, 3000)]
+    batches = [postings_of(filters, vectors[start:end], start) for start, end in cuts]
+    whole = np.concatenate(batches)
+    routes = np.concatenate([_routes(batch) for batch in batches])
+    buckets = [np.concatenate(batches)[routes % 16 == number] for number in range(16)]
+    assert np.unique(filter_ids(whole), return_counts=True)[1].max() > 900
+    _, gathered = np.unique(routes[routes == filter_ids(whole)], return_counts=True)
+    assert gathered.max() <= len(cuts) * (FEW_HOLDERS + 1)
+    assert max(map(len, buckets)) < 1.25 * len(whole) / 16
+    kept = np.concatenate([bucket[filters.promising(bucket)] for bucket in buckets])
+    assert held(kept) == held(whole[filters.promising(whole)])
+
+
 def test_clusters_chains_and_a_hot_group(spark):
     random = np.random.default_rng(3)
     centres = unit_rows(random.normal(size=(120, 64)))
