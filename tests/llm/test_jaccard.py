@@ -65,8 +65,9 @@ def test_hot_groups_of_copies_and_near_copies(spark):
     ]
 
 
-def test_a_long_sparse_chain_ends_in_small_regions(spark, monkeypatch):
-    n_docs, join_within, sizes = 8000, jaccard._join_within, []
+@pytest.mark.parametrize("n_docs", [8000, 32_000])
+def test_a_long_sparse_chain_ends_in_small_regions(spark, monkeypatch, n_docs):
+    join_within, sizes = jaccard._join_within, []
 
     def measuring(members, threshold):
         sizes.extend(size for _, size in members.groupBy("region").count().collect())

@@ -1,15 +1,17 @@
 """The conditional random field, and language identification with it."""
 
 import zlib
+from collections import Counter
 from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sunsieve.llm.crf import Chains
-from sunsieve.llm.language import fit_language_model, identify_languages
+from sunsieve.llm.language import LanguageModel, fit_language_model, identify_languages
 from sunsieve.llm.queries import document_languages, read_table
 from tests.llm.corpus import DOCUMENT, documents, with_clashing_columns
 from tests.support import frame, rows_of, sample_folder
@@ -46,6 +48,64 @@ def test_forward_backward_equals_summing_over_all_paths():
     assert chains.expected_transitions() == pytest.approx(moves)
 
 
+def test_words_share_the_features_that_their_spellings_share():
+    words, lexicon = ["a", "no", "non", "nonono", "kati", "katino", "жуön", ""], ["no", "kati"]
+
+    def spelled_out(word):
+        marked = f"<{word}>"
+        grams = [marked[at : at + n] for n in (1, 2, 3) for at in range(len(marked) - n + 1)]
+        affixes = [part for n in (4, 5) if len(marked) >= n for part in (marked[:n], marked[-n:])]
+        return Counter([*grams, *affixes, ("entry", word if word in lexicon else None)])
+
+    def shared(features):
+        return [(one & other).total() for one, other in product(features, repeat=2)]
+
+    untrained = LanguageModel([], pa.array(lexicon), np.zeros(0), np.zeros(0))
+    owners, columns = untrained.features(pa.array(words))
+    hashed = [Counter(columns[owners == number]) for number in range(len(words))]
+    assert shared(hashed) == shared([spelled_out(word) for word in words])
+
+
+def test_training_follows_the_gradient_of_the_likelihood_over_all_paths(monkeypatch):
+    words, labels = ["kati", "no", "romu", "жуле", "no", "önß"], np.array([0, 0, 0, 1, 1, 1])
+    sample = pa.table({"lang": ["ka", "zh"], "text": [" ".join(words[:3]), " ".join(words[3:])]})
+    sequences, gradients = [[0, 1, 3, 4], [5, 2, 1], [4]], []
+    batch = np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
+    monkeypatch.setattr("sunsieve.llm.language._training_sample", lambda *_: sample)
+    monkeypatch.setattr("sunsieve.llm.language._spliced_batch", lambda *_: batch)
+
+    def scatter_then_stay(values, squares, columns, gradient):
+        if len(gradients) < 2:
+            values[:, columns] = np.random.default_rng(0).normal(0, 0.3, gradient.shape)
+        gradients.append(gradient)
+
+    monkeypatch.setattr("sunsieve.llm.language._ascend", scatter_then_stay)
+    fitted = fit_language_model(None, steps=2)
+    owners, columns = fitted.features(pa.array(words))
+    used, slots = np.unique(columns, return_inverse=True)
+    counts = np.zeros((len(words), len(used)))
+    np.add.at(counts, (owners, slots), 1)
+    weights, transitions = fitted.weights[:, used].astype(float), fitted.transitions
+
+    def score(sequence, path):
+        emitted = sum(counts[word] @ weights[label] for word, label in zip(sequence, path))
+        return emitted + sum(transitions[step] for step in zip(path, path[1:]))
+
+    def log_likelihood():
+        total = 0
+        for sequence in sequences:
+            rivals = [score(sequence, path) for path in product((0, 1), repeat=len(sequence))]
+            total += score(sequence, labels[sequence]) - np.logaddexp.reduce(rivals)
+        return total
+
+    level, nudge = log_likelihood(), 1e-7
+    for values, gradient in zip((weights, transitions), gradients[2:], strict=True):
+        for place in np.ndindex(values.shape):
+            values[place] += nudge
+            assert gradient[place] == pytest.approx((log_likelihood() - level) / nudge, abs=1e-5)
+            values[place] -= nudge
+
+
 def test_code_switches_are_found_and_shared_words_follow_their_neighbours(spark, model):
     random = Random(1)
     quoted = speak(random, "zh", 24).upper()
