@@ -14,6 +14,7 @@ from sunsieve.operators.dedup import (
     with_archive_first,
     with_ts_date,
 )
+from sunsieve.operators.exclusions import without_purged
 from sunsieve.operators.ingest import SensorExports
 from sunsieve.operators.inventory import daily_inventory, merge_inventory
 from sunsieve.operators.ledger import new_entries, stray_folders
@@ -114,45 +115,92 @@ def _added_since(step: Step, mark: str) -> Column:
     return F.col("reading_id") > step.marks[mark] if mark in step.marks else F.lit(True)
 
 
+class _Repeats:
+    """The times that repeat or are resent, on the days with readings added since the last search.
+
+    ``table`` is the smallest that holds all their duplicates, or None if there are none. That is
+    the queue unless the checked readings hold one, which adopted ones may.
+    """
+
+    def __init__(self, step: Step):
+        tables, is_added = step.tables, _added_since(step, DEDUP_MARK)
+        suspects = tables["raw_readings"]
+        if DEDUP_MARK in step.marks:
+            suspects = on_same_days(suspects, suspects.where(is_added))
+        # A reading that was restored from an archive has not been sent again.
+        self._is_new = is_added & _added_since(step, ARCHIVED_MARK) & _is_pending()
+        resent = resent_times(step, tables["pending_readings"].where(self._is_new))
+        last_checked = F.max(F.when(~_is_pending(), F.col("reading_id")))
+        self._times, step.marks[DEDUP_MARK] = side_by_side(
+            step.spark,
+            partial(repeated_times, suspects, last_checked.alias("last_checked"), resent=resent),
+            partial(step.last_id, "raw_readings"),
+        )
+        checked_stay = F.coalesce(F.col("last_checked") <= F.col("kept_id"), F.lit(True))
+        n_repeats, queue_only = self._times.rows.agg(F.count("*"), F.every(checked_stay)).first()
+        self.table = ("pending_readings" if queue_only else "raw_readings") if n_repeats else None
+
+    def marked(self, readings: DataFrame, how: str = "left") -> DataFrame:
+        """Add ``kept_id`` and ``resent``; an inner join leaves only the readings of these times."""
+        joined = self._times.join(readings, PLANT_TIME, how).drop("copies", "last_checked")
+        return with_archive_first(joined, self._is_new)
+
+
+def _is_pending() -> Column:
+    return F.col("row_status") == "pending"
+
+
+def _gives_way() -> Column:
+    return is_duplicate() | F.col("resent")
+
+
+def verify_quarantine(before: DataFrame, after: DataFrame, moved: DataFrame) -> None:
+    """Stop the step unless as many readings were ``moved`` as a table has lost."""
+    total, left, n_moved = side_by_side(moved.sparkSession, before.count, after.count, moved.count)
+    if n_moved != total - left:
+        raise VerificationError(f"{n_moved} readings quarantined, but {total - left} removed")
+
+
 def quarantine_duplicates(step: Step) -> None:
     """Move every repeat of a plant's time to the quarantine, and every new reading that is resent.
 
     Only the days with readings added since the last time are searched. The queue is rewritten only
-    if something repeats, and the checked readings only if they hold a repeat, which adopted ones
-    may. Nothing is published unless the readings removed are as many as those quarantined.
+    if something repeats, and the checked readings only if they hold a repeat. Nothing is published
+    unless the readings removed are as many as those quarantined.
     """
-    tables, is_added = step.tables, _added_since(step, DEDUP_MARK)
-    suspects = tables["raw_readings"]
-    if DEDUP_MARK in step.marks:
-        suspects = on_same_days(suspects, suspects.where(is_added))
-    # A reading that was restored from an archive has not been sent again.
-    is_new = is_added & _added_since(step, ARCHIVED_MARK) & (F.col("row_status") == "pending")
-    resent = resent_times(step, tables["pending_readings"].where(is_new))
-    last_checked = F.max(F.when(F.col("row_status") != "pending", F.col("reading_id")))
-    repeats, step.marks[DEDUP_MARK] = side_by_side(
-        step.spark,
-        partial(repeated_times, suspects, last_checked.alias("last_checked"), resent=resent),
-        partial(step.last_id, "raw_readings"),
-    )
-    checked_stay = F.coalesce(F.col("last_checked") <= F.col("kept_id"), F.lit(True))
-    n_repeats, queue_only = repeats.rows.agg(F.count("*"), F.every(checked_stay)).first()
-    if not n_repeats:
+    tables, repeats = step.tables, _Repeats(step)
+    if repeats.table is None:
         return
-    name = "pending_readings" if queue_only else "raw_readings"
-    before, validated = tables[name], tables["validated_readings"]
+    before, validated = tables[repeats.table], tables["validated_readings"]
+    judged = step.stamped(repeats.marked(before), "detected_at")
+    moved, kept = step.split(judged, _gives_way(), "duplicate_readings", repeats.table)
+    verify_quarantine(before, kept, moved)
+    step.attach("duplicate_readings")
+    step.attach(repeats.table, replace=True)
+    if repeats.table == "raw_readings" and tables.has_files("purge_log"):
+        step.replace("validated_readings", repeats.marked(validated).where(~is_duplicate()))
 
-    def marked(readings: DataFrame) -> DataFrame:
-        joined = repeats.join(readings, PLANT_TIME, "left").drop("copies", "last_checked")
-        return with_archive_first(joined, is_new)
 
-    judged, leaves = step.stamped(marked(before), "detected_at"), is_duplicate() | F.col("resent")
-    (moved, kept), total = side_by_side(
-        step.spark, partial(step.split, judged, leaves, "duplicate_readings", name), before.count
-    )
-    quarantined, left = side_by_side(step.spark, moved.count, kept.count)
-    if quarantined != total - left:
-        raise VerificationError(f"{quarantined} readings quarantined, but {total - left} removed")
-    step.attach("duplicate_readings")
-    step.attach(name, replace=True)
-    if not queue_only and tables.has_files("purge_log"):
-        step.replace("validated_readings", marked(validated).where(~is_duplicate()))
+def _remove_checked(step: Step, moved: DataFrame) -> None:
+    checked, validated = step.tables["checked_readings"], step.tables["validated_readings"]
+    kept = step.replace("checked_readings", without_purged(checked, moved))
+    verify_quarantine(checked, kept, moved)
+    if step.tables.has_files("purge_log"):
+        step.replace("validated_readings", without_purged(validated, moved))
+    else:
+        step.attach("validated_readings", "checked_readings", replace=True)
+
+
+def set_duplicates_aside(step: Step) -> DataFrame:
+    """``quarantine_duplicates`` for a step that is about to rewrite the queue anyway.
+
+    The queue stays as it is. Its duplicates are returned, for the caller to leave out.
+    """
+    repeats = _Repeats(step)
+    if repeats.table is None:
+        return step.outputs["duplicate_readings"]
+    duplicates = repeats.marked(step.tables[repeats.table], "inner").where(_gives_way())
+    moved = step.append("duplicate_readings", step.stamped(duplicates, "detected_at"))
+    if repeats.table == "raw_readings":
+        _remove_checked(step, moved.where(~_is_pending()))
+    return moved.where(_is_pending())

@@ -30,13 +30,13 @@ from sunsieve.sources.warehouse import Outputs, Step
 PURGE_OPERATION = "DELETE_RANGE"
 
 
-def validate_readings(step: Step, readings: DataFrame, policy: Policy = Policy()) -> None:
-    """Check readings under the stored rules, and store them and their violations.
+def store_verdicts(step: Step, readings: DataFrame, findings: DataFrame) -> None:
+    """Store readings with the verdict of their findings, and the violations among those.
 
     The readings are written once. By their new status those files serve as the history of checked
     readings, as the validated table, and as the queue of those still waiting for a rule.
     """
-    findings = step.keep("findings", check_readings(readings, Rulebook.stored(step.tables, policy)))
+    findings = step.keep("findings", findings)
 
     def store_readings() -> None:
         processed_at = F.when(F.col("row_status") != "pending", moment(step.as_of))
@@ -53,6 +53,11 @@ def validate_readings(step: Step, readings: DataFrame, policy: Policy = Policy()
     side_by_side(step.spark, store_readings, store_violations)
 
 
+def validate_readings(step: Step, readings: DataFrame, policy: Policy = Policy()) -> None:
+    """Check readings under the stored rules, and store them and their violations."""
+    store_verdicts(step, readings, check_readings(readings, Rulebook.stored(step.tables, policy)))
+
+
 def validate_pending(step: Step, policy: Policy = Policy(), grade_all: bool = False) -> None:
     """Work off the queue of pending readings. Those checked earlier are not read at all.
 

@@ -26,7 +26,12 @@ from sunsieve.sources.tables import BY_DATE, DAY, REVISION, Tables, stored_as
 logger = logging.getLogger(__name__)
 
 # Readings are wide. Short row groups let scans skip days, and let several tasks share a file.
-_READING_LAYOUT = {"parquet.block.row.count.limit": 1 << 15}
+# No scan can use statistics over the values of all sensors together.
+_READING_LAYOUT = {
+    "parquet.block.row.count.limit": 1 << 15,
+    "parquet.column.statistics.enabled#sensor_values.list.element": False,
+    "parquet.size.statistics.enabled": False,
+}
 _MAX_REVISIONS = 16
 
 

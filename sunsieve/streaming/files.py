@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunsieve.operators.ledger import ACCEPTED
-from sunsieve.plans.fleet import RunOptions, tidy_readings
+from sunsieve.plans.fleet import RunOptions, settle_queue
 from sunsieve.plans.loading import commit_ledger, load_files, update_inventory
 from sunsieve.plans.syncing import sync_edited_settings
 from sunsieve.plans.validating import validate_pending
@@ -52,8 +52,8 @@ def process_files(
         partial(sync_edited_settings, step, options.settings_root),
     )
     if _accepted_any(step):
-        side_by_side(step.spark, partial(tidy_readings, step), partial(commit_ledger, step))
-        validate_pending(step, options.policy)
+        settle = partial(settle_queue, step, options.policy)
+        side_by_side(step.spark, settle, partial(commit_ledger, step))
 
 
 def stream_folders(

@@ -108,7 +108,7 @@ def test_a_crash_in_every_step_loses_and_doubles_nothing(
         create(files, path, text)
 
     monkeypatch.setattr(SmallFiles, "create", crash_before_each_commit)
-    for _ in range(5):
+    for _ in range(4):
         with pytest.raises(Crash):
             fleet.run_fleet(warehouse, landing, AS_OF)
     fleet.run_fleet(warehouse, landing, AS_OF)
