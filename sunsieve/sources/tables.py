@@ -5,6 +5,7 @@ date of measurement. A table with a ``key`` may have numbered revisions, whose r
 earlier ones with the same key.
 """
 
+import hashlib
 from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import reduce
@@ -24,6 +25,11 @@ def stored_as(name: str) -> list[str]:
     return PARTS.get(name, [name])
 
 
+def version_of(*folders: object) -> int:
+    """A number for some lists of folders. None is written twice, so it stands for their rows."""
+    return int(hashlib.sha256(repr(list(folders)).encode()).hexdigest()[:15], 16)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A fleet's tables, given the ``paths`` of each. A table without files is empty.
@@ -53,10 +59,18 @@ class Tables:
         parts = [part for name in names for part in stored_as(name)]
         return Tables(self.spark, {part: self.paths.get(part, []) for part in parts})
 
-    def divide(self, name: str, dates: Container[str]) -> tuple[list[str], list[str]]:
-        """The folders of a table that may hold readings of these ISO dates, and the others."""
-        wanted, others = [], []
-        for path in self.paths.get(name, []):
+    def version(self, *names: str) -> int:
+        """A number that changes whenever one of these tables is written or cleared."""
+        return version_of(*map(self.paths.get, names))
+
+    def divide(self, name: str, dates: Container[str], skip: int = 0) -> tuple[list, list]:
+        """The folders of a table that may hold readings of these ISO dates, and the others.
+
+        The ``skip`` oldest are always among the others.
+        """
+        paths = self.paths.get(name, [])
+        wanted, others = [], paths[:skip]
+        for path in paths[skip:]:
             folders = [path]
             if path.endswith(BY_DATE):
                 names = SmallFiles(self.spark).names(path)
@@ -66,9 +80,9 @@ class Tables:
             others += [path] if spared == folders else spared
         return wanted, others
 
-    def on_dates(self, name: str, dates: Container[str]) -> DataFrame:
+    def on_dates(self, name: str, dates: Container[str], skip: int = 0) -> DataFrame:
         """A table without the folders of other dates. Files that are not laid out by date stay."""
-        return self.read(name, self.divide(name, dates)[0])
+        return self.read(name, self.divide(name, dates, skip)[0])
 
     def read(self, name: str, paths: list[str]) -> DataFrame:
         """The rows of a table that lie in these of its folders."""
