@@ -182,7 +182,7 @@ _COMMANDS = {
     "run": (_run, *_VALIDATING, "--purge", *_DATED),
     "cycle": (_cycle, *_VALIDATING, "--purge", *_DATED),
     "catch-up": (_catch_up, *_VALIDATING, "since", "--purge", *_DATED),
-    "watch": (_watch, *_VALIDATING, "--every"),
+    "watch": (_watch, *_VALIDATING, "--purge", "--every"),
     "audit": (_audit, *_DATED),
     "purge": (_purge, *_DATED),
     "archive": (_archive, *_DATED),

@@ -50,6 +50,25 @@ def purge_outcomes(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
     )
 
 
+def deciding_periods(exclusions: DataFrame) -> DataFrame:
+    """All that the outcome of a purge depends on: its periods, and whether each ``protects``."""
+    marked, accepted = (
+        exclusions.where(test).select("plant_id", "start_ts", "end_ts", F.lit(it).alias("protects"))
+        for test, it in ((is_purging(), False), (is_acceptance(), True))
+    )
+    return marked.union(accepted)
+
+
+def reopened_periods(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Where a reading that survived one set of ``deciding_periods`` may not survive the next.
+
+    Those are the marked periods that have come and the acceptances that have gone. A period whose
+    ends were corrected has both gone and come.
+    """
+    come, gone = now.where("NOT protects").subtract(before), before.where("protects").subtract(now)
+    return come.union(gone)
+
+
 def without_purged(readings: DataFrame, removals: DataFrame) -> DataFrame:
     """The readings whose ``reading_id`` is not among the removals."""
     ids = removals.select("reading_id")

@@ -7,8 +7,10 @@ from sunsieve.functions.times import moment
 from sunsieve.operators.dedup import keep_first
 from sunsieve.operators.exclusions import (
     TO_DELETE,
+    deciding_periods,
     is_purging,
     purge_outcomes,
+    reopened_periods,
     survive_purge,
     without_purged,
 )
@@ -24,11 +26,15 @@ from sunsieve.operators.validation import (
     with_verdicts,
 )
 from sunsieve.session import side_by_side
-from sunsieve.sources.tables import Tables
+from sunsieve.sources.tables import Tables, version_of
 from sunsieve.sources.warehouse import Outputs, Step
 
 PURGE_OPERATION = "DELETE_RANGE"
 
+# What the last purge of changes saw: how many validated folders, which ones, and which exclusions.
+_N_PURGED_MARK, _PURGED_MARK = "purged_folder_count", "purged_folders"
+_PERIODS_MARK = "purged_exclusions"
+
 
 def store_verdicts(step: Step, readings: DataFrame, findings: DataFrame) -> None:
     """Store readings with the verdict of their findings, and the violations among those.
@@ -71,22 +77,68 @@ def validate_pending(step: Step, policy: Policy = Policy(), grade_all: bool = Fa
     step.attach("pending_readings", "raw_readings", replace=True)
 
 
-def purge_excluded(step: Step) -> None:
-    """Remove validated readings in periods excluded since, and log each; raw readings stay.
+def _marked_folders(tables: Tables, skip: int = 0) -> list[str]:
+    marked = Dates(tables["exclusions"].where(is_purging()))
+    return tables.divide("validated_readings", marked, skip)[0]
 
-    Only the dates that such periods touch are read, and only those that lose a reading are written.
-    Adopted files are laid out by date with the first removal.
-    """
-    tables, exclusions = step.tables, step.tables["exclusions"]
-    suspects = tables.on_dates("validated_readings", Dates(exclusions.where(is_purging())))
-    outcomes = step.stamped(purge_outcomes(suspects, exclusions))
+
+def _purge(step: Step, folders: list[str], skip: int = 0) -> None:
+    """Purge these folders of the validated table, none of which is among its ``skip`` oldest."""
+    tables = step.tables
+    suspects = tables.read("validated_readings", folders)
+    outcomes = step.stamped(purge_outcomes(suspects, tables["exclusions"]))
     is_removed = F.col("outcome") == TO_DELETE
     logged = outcomes.withColumn("operation", F.when(is_removed, PURGE_OPERATION))
     removed, _ = step.split(logged, is_removed, "purge_log", "protected")
     if dates := Dates.of(removed):
         step.attach("purge_log")
-        survivors = without_purged(tables.on_dates("validated_readings", dates), removed)
-        step.replace_dates("validated_readings", dates, survivors)
+        survivors = without_purged(tables.on_dates("validated_readings", dates, skip), removed)
+        step.replace_dates("validated_readings", dates, survivors, skip=skip)
+
+
+def purge_excluded(step: Step) -> None:
+    """Remove validated readings in periods excluded since, and log each; raw readings stay.
+
+    Only the dates that such periods touch are read, and only those that lose a reading are written.
+    Adopted files are laid out by date with the first removal.
+    """
+    _purge(step, _marked_folders(step.tables))
+
+
+def _purged_folder_count(step: Step) -> int:
+    """How many of the oldest validated folders are still those that the last purge left."""
+    count, paths = step.marks.get(_N_PURGED_MARK, 0), step.tables.paths.get("validated_readings")
+    return count if paths and step.marks.get(_PURGED_MARK) == version_of(paths[:count]) else 0
+
+
+def _reopened_dates(step: Step) -> Dates | None:
+    """Note the periods that now decide a purge, and give the dates on which they are stricter."""
+    tables, names = step.tables, ("exclusions", "purged_periods")
+    if step.marks.get(_PERIODS_MARK) == tables.version(*names):
+        return None
+    before = tables["purged_periods"]
+    now = step.replace("purged_periods", deciding_periods(tables["exclusions"]))
+    step.marks[_PERIODS_MARK] = tables.version(*names)
+    return Dates(reopened_periods(before, now))
+
+
+def purge_changes(step: Step) -> None:
+    """Leave the tables as ``purge_excluded`` does, but look only at what has changed since.
+
+    In a large fleet some marked period touches every date, so dates alone spare nothing. Readings
+    that survived the last such purge are read again only on the dates of ``reopened_periods``.
+    Without any, only the folders validated since are read or rewritten. If the validated table was
+    rewritten by another job, all of it counts as new.
+    """
+    tables, n_purged, reopened = step.tables, _purged_folder_count(step), _reopened_dates(step)
+    has_new = n_purged < len(tables.paths.get("validated_readings", []))
+    folders = _marked_folders(tables, n_purged) if has_new else []
+    if reopened and n_purged:
+        _purge(step, sorted({*folders, *tables.divide("validated_readings", reopened)[0]}))
+    elif folders:
+        _purge(step, folders, n_purged)
+    left = tables.paths.get("validated_readings", [])
+    step.marks.update({_N_PURGED_MARK: len(left), _PURGED_MARK: version_of(left)})
 
 
 def purge_report(purged: Outputs) -> DataFrame:

@@ -222,6 +222,9 @@ CACHE_TABLES = {
         f"{_OWNED_FOLDER}, stamp string, last_name string, checksum bigint", key=("folder",)
     ),
     "waiting_files": Table(f"{_OWNED_FOLDER}, file_path string, stamp string"),
+    "purged_periods": Table(
+        "plant_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, protects boolean"
+    ),
 }
 
 # How much of each day a stream has counted into the inventory. It goes with the stream's state.

@@ -147,10 +147,15 @@ class Step:
         return written
 
     def replace_dates(
-        self, table: str, dates: Container[str], rows: DataFrame, gather_dates: bool = False
+        self,
+        table: str,
+        dates: Container[str],
+        rows: DataFrame,
+        gather_dates: bool = False,
+        skip: int = 0,
     ) -> None:
         """Put ``rows`` in place of what ``Tables.on_dates`` gives. Other files stay as they are."""
-        _, others = self.tables.divide(table, dates)
+        _, others = self.tables.divide(table, dates, skip)
         self.keep(table, rows, gather_dates)
         self._commit.paths.update(dict.fromkeys(stored_as(table), others))
         self.attach(table)

@@ -16,7 +16,7 @@ from sunsieve.operators.ledger import ACCEPTED
 from sunsieve.plans.fleet import RunOptions, settle_queue
 from sunsieve.plans.loading import commit_ledger, load_files, update_inventory
 from sunsieve.plans.syncing import sync_edited_settings
-from sunsieve.plans.validating import validate_pending
+from sunsieve.plans.validating import purge_changes, validate_pending
 from sunsieve.session import side_by_side
 from sunsieve.sources.landing import LandingFolders
 from sunsieve.sources.warehouse import Step
@@ -45,15 +45,25 @@ def validate_files(
 def process_files(
     step: Step, folders: DataFrame, landing: LandingFolders, options: RunOptions
 ) -> None:
-    """Do what a run does before it reports: sync the settings, load, deduplicate and validate."""
+    """Do what a run does before it reports: sync, load, deduplicate, validate and perhaps purge.
+
+    An edit takes effect without a new file: readings that waited for a rule are checked when it
+    comes, and with ``purge``, a newly marked period removes the readings validated before it.
+    """
+    rules_before = step.tables.version("validation_rules")
     side_by_side(
         step.spark,
         partial(load_files, step, landing, options.min_rows, folders),
         partial(sync_edited_settings, step, options.settings_root),
     )
+    settle = partial(settle_queue, step, options.policy)
+    rules_changed = step.tables.version("validation_rules") != rules_before
     if _accepted_any(step):
-        settle = partial(settle_queue, step, options.policy)
         side_by_side(step.spark, settle, partial(commit_ledger, step))
+    elif rules_changed and not step.tables["pending_readings"].isEmpty():
+        settle()
+    if options.purge:
+        purge_changes(step)
 
 
 def stream_folders(
