@@ -8,7 +8,7 @@ belong to no line; they form one further segment of their document.
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from sunsieve.llm.arrays import byte_strings, flat_bytes, run_sums
 from sunsieve.llm.identity import one_per_id
 from sunsieve.llm.words import Words, lines_of, map_texts, texts_of
 from sunsieve.operators.ordering import look_back_in_slices, sum_before
-from sunsieve.operators.skew import Lookup
+from sunsieve.operators.skew import Lookup, join_lookup
 from sunsieve.session import materialize_releasing
 
 # Gains, weights and scores are logarithms in so many parts of one, so that their sums are exact.
@@ -33,7 +33,9 @@ PRECISION = 1000
 _WORD_BYTES = np.array(
     [ord(bytes([n]).lower() if n > 127 or chr(n).isalnum() else " ") for n in range(256)], np.uint8
 )
-_SEGMENT = "segment binary, occurrences bigint, n_words bigint, buckets binary"
+_COUNTED = "segment binary, occurrences bigint, n_words bigint"
+_SEGMENT = f"{_COUNTED}, buckets binary"
+_WEIGHED_SEGMENT = f"{_COUNTED}, n_features bigint, gain bigint"
 
 
 @dataclass(frozen=True)
@@ -141,7 +143,7 @@ def _occurrences(texts: DataFrame, features: Features) -> DataFrame:
     return held.union(texts.where(F.col("text").contains("\n")).select("doc_id", _seam("text")))
 
 
-def _bucket_counts(segments: DataFrame, features: Features) -> list[int]:
+def _bucket_counts(segments: DataFrame, features: Features) -> np.ndarray:
     """How many features fall into each bucket, counting every occurrence of a segment."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +157,57 @@ def _bucket_counts(segments: DataFrame, features: Features) -> list[int]:
         count, "bucket bigint, count bigint"
     )
     totals = dict(partial_counts.groupBy("bucket").sum("count").collect())
-    return [totals.get(bucket, 0) for bucket in range(features.n_buckets)]
+    return np.array([totals.get(bucket, 0) for bucket in range(features.n_buckets)], np.int64)
 
 
-def bucket_gains(source: list[int], target: list[int]) -> np.ndarray:
+def feature_counts(texts: DataFrame, features: Features = Features()) -> np.ndarray:
+    """How many features of every ``text`` fall into each bucket; repeated rows count again."""
+    return _bucket_counts(_distinct_segments(texts.select("text").dropna(), features), features)
+
+
+def bucket_gains(source: Sequence[int], target: Sequence[int]) -> np.ndarray:
     """The floored logarithm of how much likelier each bucket is in the target, after adding one."""
     source_total, target_total = (float(sum(counts) + len(counts)) for counts in (source, target))
     ratios = ((t + 1) * source_total / ((s + 1) * target_total) for s, t in zip(source, target))
     return np.array([math.floor(PRECISION * math.log(ratio)) for ratio in ratios])
 
 
+class SegmentedCorpus:
+    """Documents whose distinct lines are hashed once, to be weighed under any number of gains.
+
+    ``counts`` has their features by bucket. The counts of a corpus's parts add up to its own, so
+    a crawl can be segmented delivery by delivery and still be weighed as a whole.
+    """
+
+    def __init__(self, docs: DataFrame, features: Features = Features()):
+        self._texts, self._features = one_per_id(texts_of(docs)), features
+        self._segments = materialize_releasing(_distinct_segments(self._texts, features))
+        self.counts = _bucket_counts(self._segments, features)
+
+    def weights(self, gains: np.ndarray) -> DataFrame:
+        """The ``importance_weights`` of the documents under these ``bucket_gains``."""
+        features, figures = self._features, ("n_words", "n_features", "gain")
+        if len(gains) != features.n_buckets:
+            raise ValueError(f"{len(gains)} gains do not fit {features.n_buckets} buckets")
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                buckets, lengths = features.unpacked(batch)
+                kept = {name: batch[name] for name in ("segment", "occurrences", "n_words")}
+                sums = {"n_features": lengths, "gain": run_sums(gains[buckets], lengths)}
+                yield pa.record_batch(kept | sums)
+
+        gain, n_features = F.col("gain"), F.greatest("n_features", F.lit(1))
+        weight = whole_quotient(gain - F.pmod(gain, n_features), n_features)
+        return (
+            Lookup(self._segments.mapInArrow(add_up, _WEIGHED_SEGMENT), matches="occurrences")
+            .join(_occurrences(self._texts, features), ["segment"], spread_by="doc_id")
+            .groupBy("doc_id")
+            .agg(*(F.sum(name).alias(name) for name in figures))
+            .select("doc_id", "n_words", "n_features", weight.alias("weight"))
+        )
+
+
 def importance_weights(
     docs: DataFrame, target: DataFrame, features: Features = Features()
 ) -> DataFrame:
@@ -174,28 +217,8 @@ def importance_weights(
     rare features. A null or wordless text has no features and the weight 0. A long one is shuffled
     line by line. Rows without an id go, and each id counts once (see ``one_per_id``).
     """
-    texts = one_per_id(texts_of(docs))
-    segments = materialize_releasing(_distinct_segments(texts, features))
-    wanted = _distinct_segments(target.select("text").dropna(), features)
-    gains = bucket_gains(_bucket_counts(segments, features), _bucket_counts(wanted, features))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, lengths = features.unpacked(batch)
-            kept = {name: batch[name] for name in ("segment", "occurrences", "n_words")}
-            sums = {"n_features": lengths, "gain": run_sums(gains[buckets], lengths)}
-            yield pa.record_batch(kept | sums)
-
-    schema = "segment binary, occurrences bigint, n_words bigint, n_features bigint, gain bigint"
-    gain, n_features = F.col("gain"), F.greatest("n_features", F.lit(1))
-    weight = whole_quotient(gain - F.pmod(gain, n_features), n_features)
-    return (
-        Lookup(segments.mapInArrow(add_up, schema), matches="occurrences")
-        .join(_occurrences(texts, features), ["segment"], spread_by="doc_id")
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_words", "n_features", "gain")))
-        .select("doc_id", "n_words", "n_features", weight.alias("weight"))
-    )
+    corpus = SegmentedCorpus(docs, features)
+    return corpus.weights(bucket_gains(corpus.counts, feature_counts(target, features)))
 
 
 def _gumbel_noise(seed: int) -> Column:
@@ -227,3 +250,14 @@ def resample(
     rank = F.zeroifnull("rank") + 1
     drawn = ranked.withColumn("rank", F.when(rank <= n_drawn, rank))
     return drawn.unionByName(scored.where(~contends), allowMissingColumns=True)
+
+
+def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The documents that ``resample`` drew, one row for each id, with all their columns.
+
+    Their ``weight`` and ``rank`` replace any columns of those names.
+    """
+    rows = one_per_id(docs.drop("weight", "rank")).select("doc_id", F.struct("*").alias("row"))
+    drawn = draw.dropna(subset="rank").select("doc_id", "weight", "rank")
+    joined = join_lookup(rows, drawn, ["doc_id"], spread_by="doc_id")
+    return joined.select("row.*", "weight", "rank")

@@ -9,7 +9,15 @@ from random import Random
 import pytest
 
 from sunsieve.llm import importance
-from sunsieve.llm.importance import Features, importance_weights, resample
+from sunsieve.llm.importance import (
+    Features,
+    SegmentedCorpus,
+    bucket_gains,
+    drawn_documents,
+    feature_counts,
+    importance_weights,
+    resample,
+)
 from sunsieve.llm.queries import benchmark_like_sample, read_table
 from sunsieve.llm.words import texts_of
 from tests.llm.corpus import documents, lower_ascii, prose, sha256
@@ -91,6 +99,30 @@ def test_ties_go_to_the_least_id_and_short_documents_are_never_drawn(spark):
     assert resample(frame(spark, WEIGHTS, rows[:9])).where("rank > 0").isEmpty()
 
 
+def test_deliveries_segmented_apart_weigh_as_one_corpus_against_each_target(spark):
+    random, features = Random(2), Features(2, 500)
+    texts = {n: "\n".join(" ".join(prose(random, 4, 40)) for _ in range(n % 4)) for n in range(60)}
+    halves = ({n: text for n, text in texts.items() if n % 2 == half} for half in range(2))
+    even, odd = (SegmentedCorpus(documents(spark, half), features) for half in halves)
+    for targets in ([texts[3]], [texts[6], texts[6], None]):
+        wanted = feature_counts(target_of(spark, targets), features)
+        gains = bucket_gains(even.counts + odd.counts, wanted)
+        weights = even.weights(gains).union(odd.weights(gains))
+        assert rows_of(weights) == plain_weights(texts, targets, features)
+    with pytest.raises(ValueError, match="buckets"):
+        odd.weights(gains[1:])
+
+
+def test_drawn_documents_come_whole_and_once(spark):
+    docs = documents(spark, {1: "first", 2: None, 3: "left out"}).withColumnRenamed("key", "rank")
+    draw = resample(frame(spark, WEIGHTS, [(n, 20, -(10**6) * n) for n in (1, 2, 3)]), percent=67)
+    drawn = drawn_documents(docs, draw)
+    assert rows_of(drawn, "doc_id", "text", "row", "rank") == [
+        (1, "first", "extra", 1),
+        (2, None, "extra", 2),
+    ]
+
+
 def test_sample_documents(spark):
     texts = dict(rows_of(read_table(spark, sample_folder(), "documents"), "doc_id", "text"))
     targets = [text for (text,) in rows_of(read_table(spark, sample_folder(), "benchmark"), "text")]
