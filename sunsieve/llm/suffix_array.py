@@ -345,7 +345,9 @@ def suffix_ranks(docs: DataFrame, min_bytes: int = 400, seed_bytes: int = 50) ->
     return _tied_suffixes(one_per_id(texts_of(docs)), min_bytes, seed_bytes)
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, seed_bytes: int = 50) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, seed_bytes: int = 50, keep_first: bool = False
+) -> DataFrame:
     """The documents without any byte of a string of ``min_bytes`` that occurs more than once.
 
     Texts are read as UTF-8. Every occurrence goes, also the first and overlapping ones, and none
@@ -353,12 +355,18 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, seed_bytes: int
     bytes, from ``start`` to before ``end``, and ``kept_bytes`` the rest; they replace any columns
     of those names. In ``text``, what is left of a character that was cut through becomes U+FFFD.
 
+    With ``keep_first``, a string counts only where it also starts earlier, by id and then position.
+    The first copy of a passage then stays, except for bytes that a later occurrence overlaps.
+
     A null text stays null, and a shorter one than ``min_bytes`` unchanged. A text of any length is
     hashed in chunks. Rows without an id go, and each id gives one row (see ``one_per_id``), so a
     repeated row is no repeat of itself.
     """
     docs = one_per_id(docs.drop("removed_spans", "kept_bytes"))
-    spans = _merged_spans(_tied_suffixes(texts_of(docs), min_bytes, seed_bytes), min_bytes)
+    tied = _tied_suffixes(texts_of(docs), min_bytes, seed_bytes)
+    if keep_first:
+        tied = tied.where("doc_id != rank_doc OR start != rank_start")
+    spans = _merged_spans(tied, min_bytes)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     parts = F.zip_with(
         F.array_prepend(F.col("spans.end"), F.lit(0).cast("long")),

@@ -91,6 +91,21 @@ def test_crowded_groups_are_dealt_over_salts_without_losing_a_tie(spark, monkeyp
     assert ranks == tied_places(texts, 12)
 
 
+def test_the_first_copy_of_a_passage_can_stay(spark):
+    random = Random(3)
+    texts = {n: "".join(random.choices("ab", k=random.randrange(40))) for n in range(30)}
+    texts |= {-2: "one passage", -1: "<one passage>", 30: "x" * 20, 31: "one passage"}
+    later = [place for place, first in tied_places(texts, 8).items() if place != first]
+    gone = {(doc_id, start + step) for doc_id, start in later for step in range(8)}
+    cleaned = remove_repeated_bytes(documents(spark, texts), 8, seed_bytes=4, keep_first=True)
+    left = dict(rows_of(cleaned, "doc_id", "text"))
+    assert [left[n] for n in (-2, -1, 30, 31)] == ["one passage", "<>", "x", ""]
+    assert left == {
+        n: "".join(letter for place, letter in enumerate(text) if (n, place) not in gone)
+        for n, text in texts.items()
+    }
+
+
 def test_a_long_copy_is_one_run(spark):
     text = " ".join(prose(Random(2), 15_000))
     ranks = suffix_ranks(documents(spark, {1: text, 2: f"> {text}"}))
