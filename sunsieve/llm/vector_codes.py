@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import byte_strings
@@ -23,6 +23,7 @@ from sunsieve.session import materialize
 # A block has at most this many components, and no more vectors than 16-bit codes can tell apart.
 _BLOCK_COMPONENTS, _BLOCK_VECTORS = 1 << 22, 1 << 16
 _BLOCK = "vec_ids binary, dictionaries array<binary>, codes array<binary>"
+_CODEC = "scale bigint, shape array<int>, components array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,38 @@ class Quantizer:
 
 
 @dataclass(frozen=True)
-class Compressed:
-    """The usable rows as ``vectors``, their ``codes``, and the ``codebooks`` to read those with.
+class Codec:
+    """Codes vectors and decodes them. ``codebooks`` has integers by part, entry and dimension."""
 
-    ``codes`` has each ``vec_id``, its ``code`` of a byte per part, and as ``error`` the squared
-    distance from what that stands for. ``codebooks`` has integers by part, entry and dimension.
-    """
-
-    vectors: DataFrame
-    codes: DataFrame
     codebooks: np.ndarray
     scale: int
 
-    def decoded(self) -> DataFrame:
-        """Each ``vec_id`` with the ``embedding`` that its code stands for."""
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Codec":
+        """The codec that was written to this folder."""
+        scale, shape, components = spark.read.schema(_CODEC).parquet(folder).first()
+        return Codec(np.array(components, np.int64).reshape(shape), scale)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the codec in a new folder, as one row of Parquet."""
+        row = self.scale, list(self.codebooks.shape), self.codebooks.ravel().tolist()
+        spark.createDataFrame([row], _CODEC).write.parquet(folder)
+
+    def encode(self, embeddings: DataFrame) -> DataFrame:
+        """The ``codes`` of further vectors. The codebooks stay, so earlier codes remain valid.
+
+        Rows are left out as in ``compress_vectors``, and so are vectors of another length than
+        the codebooks'. Codebooks that were learned from no vector are refused.
+        """
+        n_parts, n_entries, width = self.codebooks.shape
+        if not n_entries:
+            raise ValueError("The codebooks have no entries")
+        vectors = _finite(embeddings).where(F.size("embedding") == n_parts * width)
+        blocks = _encode_blocks(vectors, n_parts * width, Quantizer(scale=self.scale))
+        return _assign(blocks, self.codebooks)
+
+    def decode(self, coded: DataFrame) -> DataFrame:
+        """Each ``vec_id`` with the ``embedding`` that its ``code`` stands for, if it has one."""
         books, parts = self.codebooks / self.scale, np.arange(len(self.codebooks))
 
         @F.arrow_udf("array<double>")
@@ -68,7 +87,23 @@ class Compressed:
             vectors = books[parts, entries].reshape(len(codes), -1)
             return pa.array(list(vectors), pa.list_(pa.float64()))
 
-        return self.codes.select("vec_id", decode("code").alias("embedding"))
+        return coded.dropna(subset="code").select("vec_id", decode("code").alias("embedding"))
+
+
+@dataclass(frozen=True)
+class Compressed(Codec):
+    """A codec with the usable rows that it was learned from, as ``vectors``, and their ``codes``.
+
+    ``codes`` has each ``vec_id``, its ``code`` of a byte per part, and as ``error`` the squared
+    distance from what that stands for.
+    """
+
+    vectors: DataFrame
+    codes: DataFrame
+
+    def decoded(self) -> DataFrame:
+        """The vectors as they come back from their codes."""
+        return self.decode(self.codes)
 
 
 @dataclass(frozen=True)
@@ -98,6 +133,12 @@ class _Block:
         return distances.argmin(axis=1), distances.min(axis=1)
 
 
+def _finite(embeddings: DataFrame) -> DataFrame:
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    rows = one_per_id(embeddings, "vec_id", "embedding")
+    return rows.where(is_finite & (F.size("embedding") > 0))
+
+
 def _encode_blocks(vectors: DataFrame, n_dimensions: int, quantizer: Quantizer) -> DataFrame:
     block_size = max(1, min(_BLOCK_VECTORS, _BLOCK_COMPONENTS // n_dimensions))
 
@@ -122,7 +163,7 @@ def _encode_blocks(vectors: DataFrame, n_dimensions: int, quantizer: Quantizer)
             yield encode(rows)
 
     narrow = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return materialize(narrow.mapInArrow(in_blocks, _BLOCK))
+    return narrow.mapInArrow(in_blocks, _BLOCK)
 
 
 def _refined(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
@@ -178,18 +219,16 @@ def compress_vectors(embeddings: DataFrame, quantizer: Quantizer = Quantizer())
     """
     if not 0 < quantizer.n_entries <= 256:
         raise ValueError("A codebook has 1 to 256 entries")
-    length = F.size("embedding")
-    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    finite = one_per_id(embeddings, "vec_id", "embedding").where(is_finite & (length > 0))
+    length, finite = F.size("embedding"), _finite(embeddings)
     n_dimensions = finite.agg(F.mode(length, deterministic=True)).first()[0] or quantizer.n_parts
     if n_dimensions % quantizer.n_parts:
         raise ValueError(f"{n_dimensions} dimensions make no {quantizer.n_parts} equal parts")
     vectors = finite.where(length == n_dimensions)
-    blocks = _encode_blocks(vectors, n_dimensions, quantizer)
+    blocks = materialize(_encode_blocks(vectors, n_dimensions, quantizer))
     seeds = vectors.orderBy("vec_id").limit(quantizer.n_entries).select("embedding").collect()
     entries = quantizer.integers(np.array(seeds)[:, 0]) if seeds else np.zeros(0, np.int64)
     shape = len(seeds), quantizer.n_parts, n_dimensions // quantizer.n_parts
     codebooks = entries.reshape(shape).swapaxes(0, 1).copy()
     for _ in range(quantizer.n_passes if seeds else 0):
         codebooks = _refined(blocks, codebooks)
-    return Compressed(vectors, _assign(blocks, codebooks), codebooks, quantizer.scale)
+    return Compressed(codebooks, quantizer.scale, vectors, _assign(blocks, codebooks))

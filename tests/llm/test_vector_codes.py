@@ -7,7 +7,7 @@ import pytest
 
 from sunsieve.llm import vector_codes
 from sunsieve.llm.queries import compressed_embeddings, read_table
-from sunsieve.llm.vector_codes import Quantizer, compress_vectors
+from sunsieve.llm.vector_codes import Codec, Quantizer, compress_vectors
 from tests.llm.corpus import sha256, with_clashing_columns
 from tests.support import LARGE_FLEET_SETTINGS, frame, rows_of, sample_folder, settings
 
@@ -69,6 +69,25 @@ def test_fewer_vectors_than_entries_come_back_exactly(spark):
     assert rows_of(compressed.decoded()) == rows
 
 
+def test_a_stored_codec_codes_later_vectors_by_the_nearest_entries(spark, tmp_path):
+    random, quantizer = Random(1), Quantizer(n_parts=2, n_entries=4, n_passes=1, scale=4)
+    rows = [(n, [random.randint(-9, 9) / 4 for _ in range(4)]) for n in range(60)]
+    learned = compress_vectors(embeddings(spark, rows[:30]), quantizer)
+    learned.write(spark, f"{tmp_path}/codec")
+    codec, codebooks = Codec.read(spark, f"{tmp_path}/codec"), learned.codebooks.tolist()
+    codes, decoded = [], []
+    for vec_id, vector in rows:
+        whole = [math.floor(4 * x) for x in vector]
+        entries, errors = zip(*map(nearest, (whole[:2], whole[2:]), codebooks))
+        codes.append((vec_id, bytes(entries), sum(errors)))
+        decoded.append((vec_id, [x / 4 for book, it in zip(codebooks, entries) for x in book[it]]))
+    odd = [(-1, None), (-2, [1.0] * 6), (-3, [math.nan] * 4), rows[40]]
+    coded = codec.encode(embeddings(spark, rows + odd))
+    assert rows_of(coded) == codes
+    without_code = frame(spark, "vec_id bigint, code binary, error bigint", [(-1, None, None)])
+    assert rows_of(codec.decode(coded.union(without_code))) == decoded
+
+
 def test_sample_embeddings_with_null_labels(spark, tmp_path):
     sample = read_table(spark, sample_folder(), "embeddings").replace(3, None, "label")
     sample.write.parquet(f"{tmp_path}/embeddings.parquet")
@@ -91,3 +110,5 @@ def test_no_vectors(spark):
     compressed = compress_vectors(embeddings(spark, [(1, None)]))
     assert compressed.codes.isEmpty()
     assert compressed.codebooks.size == 0
+    with pytest.raises(ValueError, match="no entries"):
+        compressed.encode(embeddings(spark, [(1, [1.0] * 8)]))
