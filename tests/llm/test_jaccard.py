@@ -3,6 +3,7 @@
 from fractions import Fraction
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from sunsieve.llm import jaccard
@@ -83,6 +84,14 @@ def test_a_long_sparse_chain_ends_in_small_regions(spark, monkeypatch, n_docs):
     assert sum(sizes) < 4 * n_docs
 
 
+def test_near_copies_that_differ_by_their_own_shingles_share_one_pivot():
+    random = Random(3)
+    keys = [sorted(random.sample(range(1000), 860)) for _ in range(32)]
+    sets = {"id": list(range(32)), "size": [1000] * 32, "keys": keys, "weights": [[1] * 860] * 32}
+    pivots = jaccard._pivots(pa.record_batch(sets), spacing=0.3)
+    assert pivots.to_pylist() == [{"keys": list(range(1000)), "size": 1000}]
+
+
 def test_sample_documents(spark):
     texts = dict(rows_of(read_table(spark, sample_folder(), "documents"), "doc_id", "text"))
     joined = near_duplicate_documents(spark, sample_folder())
