@@ -2,7 +2,9 @@
 
 import pytest
 
+from sunsieve.operators.cadence import recent_times
 from sunsieve.operators.dedup import keep_first
+from sunsieve.operators.kpis import timed
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
 from tests.small_plant import reading
 from tests.support import rows_of, settings, table
@@ -49,3 +51,15 @@ def test_only_readings_of_repeated_times_are_shuffled_to_keep_the_first(spark):
     kept = keep_first(table(spark, "raw_readings", *hourly(500), reading(500, "03:00")))
     assert sorted(row["reading_id"] for row in kept.collect()) == list(range(500))
     assert shuffled(kept, "sensor_values") < 10
+
+
+def test_only_readings_with_a_violation_are_shuffled_for_their_times(spark):
+    violations = table(spark, "violation_log", {"violation_id": 1, "reading_id": 3})
+    found = timed(violations, table(spark, "raw_readings", *hourly(500)))
+    assert [row["ts"].hour for row in found.collect()] == [3]
+    assert shuffled(found, "ts") < 10
+
+
+def test_recent_times_are_shuffled_once(spark):
+    times = recent_times(table(spark, "raw_readings", *hourly(50)))
+    assert len(times.collect()) == shuffled(times, "ts") == 50
