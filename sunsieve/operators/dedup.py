@@ -63,15 +63,18 @@ def _around(days: list[date]) -> Column:
     return reduce(or_, stretches, F.col("ts_date").isNull())
 
 
-def on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def on_same_days(stored: DataFrame, arrivals: DataFrame, exact: bool = True) -> DataFrame:
     """The stored readings that the arrivals could repeat.
 
     The arrivals' dates, which the calendar bounds, let the scan skip the files of other days, even
-    if one clock is decades off. Each plant's own days keep the rest out of the shuffle.
+    if one clock is decades off. Each plant's own days keep the rest out of the shuffle. Unless
+    ``exact``, a few of those may stay, so that no shuffle is needed to pick the days either.
     """
     days = Lookup(with_day(arrivals).select(*PLANT_DAY).distinct())
     dates = days.rows.agg(F.sort_array(F.collect_set("day"))).first()[0]
     nearby = with_day(stored.where(_around(dates)))
+    if not exact:
+        return days.candidates(nearby, PLANT_DAY).drop("day")
     return days.join(nearby, PLANT_DAY, "left_semi").drop("day")
 
 
@@ -79,7 +82,7 @@ def with_kept_id(
     arrivals: DataFrame, stored: DataFrame, resent: DataFrame | None = None
 ) -> DataFrame:
     """Add ``kept_id`` and ``resent`` to arriving readings; null unless the time is repeated."""
-    nearby = on_same_days(stored, arrivals)
+    nearby = on_same_days(stored, arrivals, exact=False)
     stored_ids = nearby.select(*PLANT_TIME, F.col("reading_id").alias("stored_id"))
     both = arrivals.unionByName(stored_ids, allowMissingColumns=True)
     first = F.coalesce(F.min("stored_id"), F.min("reading_id")).alias("kept_id")

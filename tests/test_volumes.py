@@ -3,7 +3,7 @@
 import pytest
 
 from sunsieve.operators.cadence import recent_times
-from sunsieve.operators.dedup import keep_first
+from sunsieve.operators.dedup import keep_first, with_kept_id
 from sunsieve.operators.kpis import timed
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
 from tests.small_plant import reading
@@ -63,3 +63,15 @@ def test_only_readings_with_a_violation_are_shuffled_for_their_times(spark):
 def test_recent_times_are_shuffled_once(spark):
     times = recent_times(table(spark, "raw_readings", *hourly(50)))
     assert len(times.collect()) == shuffled(times, "ts") == 50
+
+
+def test_arrivals_meet_the_stored_times_in_one_aggregate(spark):
+    arrivals = table(spark, "raw_readings", reading(600, "03:00"), reading(601, "03:30"))
+    stored = table(spark, "raw_readings", *hourly(48))
+    computed, frames = [], type(stored)
+    checkpoint = frames.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda it: computed.append(it) or checkpoint(it))
+        marked = with_kept_id(arrivals, stored)
+    assert rows_of(marked, "reading_id", "kept_id") == [(600, 3), (601, None)]
+    assert not any(steps(result, "SortMergeJoin") for result in computed)
