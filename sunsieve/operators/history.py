@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.operators.dedup import PLANT_TIME, repeats_of
 from sunsieve.operators.exclusions import TO_DELETE, purge_outcomes
-from sunsieve.operators.skew import Lookup, join_lookup
+from sunsieve.operators.skew import Lookup
 from sunsieve.session import materialize
 from sunsieve.sources.schemas import LATER_COPY, TRUSTED
 
@@ -76,7 +76,7 @@ def judge(readings: DataFrame, exclusions: DataFrame) -> tuple[DataFrame, DataFr
         )
     )
     purged = removals.select(*PLANT_TIME, F.lit(True).alias("is_purged")).distinct()
-    judged = join_lookup(marked, purged, PLANT_TIME, "left", "source_id", sized_like=readings)
+    judged = Lookup(purged, sparse=True).join(marked, PLANT_TIME, "left", "source_id", readings)
     return judged.select(
         *_SOURCED,
         F.when(~is_first, LATER_COPY)

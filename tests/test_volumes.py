@@ -1,12 +1,15 @@
 """How many readings are shuffled once no lookup is small enough to broadcast."""
 
+from collections import Counter
+
 import pytest
 
+from sunsieve.operators import history
 from sunsieve.operators.cadence import recent_times
 from sunsieve.operators.dedup import keep_first, with_kept_id
 from sunsieve.operators.kpis import timed
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
-from tests.small_plant import reading
+from tests.small_plant import exclusion, reading
 from tests.support import rows_of, settings, table
 from tests.test_plans import hourly, steps
 
@@ -75,3 +78,13 @@ def test_arrivals_meet_the_stored_times_in_one_aggregate(spark):
         marked = with_kept_id(arrivals, stored)
     assert rows_of(marked, "reading_id", "kept_id") == [(600, 3), (601, None)]
     assert not any(steps(result, "SortMergeJoin") for result in computed)
+
+
+def test_the_history_is_judged_without_shuffling_its_ordinary_readings(spark):
+    rows = [row | {"row_status": "success"} for row in (*hourly(500), reading(500, "03:00"))]
+    marked = exclusion(1, "10:00", "11:00", exclusion_type="Exclusión de periodo marcado")
+    readings = history.from_store(table(spark, "raw_readings", *rows))
+    judged, _ = history.judge(readings, table(spark, "exclusions", marked))
+    standings = Counter(row["standing"] for row in judged.collect())
+    assert standings == {"trusted": 498, "purged": 2, "later_copy": 1}
+    assert shuffled(judged, "sensor_values") < 20
