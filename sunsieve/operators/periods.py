@@ -121,7 +121,8 @@ def join_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
     )
     cells = F.sequence(_cell("start_ts", F.col("scale")), _cell("end_ts", F.col("scale")))
     forward = periods.where("start_ts <= end_ts")
-    filed = Lookup(forward.withColumn("scale", scale).withColumn("cell", F.explode(cells)))
+    by_cell = forward.withColumn("scale", scale).withColumn("cell", F.explode(cells))
+    filed = Lookup(by_cell, sparse=True)
 
     def in_cells(rows: DataFrame) -> DataFrame:
         at_all_scales = rows.withColumn("scale", F.explode(F.lit(list(_SCALES))))

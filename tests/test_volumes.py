@@ -8,6 +8,7 @@ from sunsieve.operators import history
 from sunsieve.operators.cadence import recent_times
 from sunsieve.operators.dedup import keep_first, with_kept_id
 from sunsieve.operators.kpis import timed
+from sunsieve.operators.periods import join_periods
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
 from tests.small_plant import exclusion, reading
 from tests.support import rows_of, settings, table
@@ -88,3 +89,10 @@ def test_the_history_is_judged_without_shuffling_its_ordinary_readings(spark):
     standings = Counter(row["standing"] for row in judged.collect())
     assert standings == {"trusted": 498, "purged": 2, "later_copy": 1}
     assert shuffled(judged, "sensor_values") < 20
+
+
+def test_a_covered_reading_is_shuffled_only_at_the_scale_of_its_period(spark):
+    periods = table(spark, "exclusions", exclusion(1, "00:00", "19:00"))
+    covered = join_periods(table(spark, "raw_readings", *hourly(20)), periods)
+    assert len(covered.collect()) == 20
+    assert shuffled(covered, "cell") < 60
