@@ -11,7 +11,7 @@ import io
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,6 +29,8 @@ from sunsieve.sources.stamps import modified_after
 # Decoding as Latin-1 never fails and can be undone, so it lets string functions work on bytes.
 LATIN_1 = "ISO-8859-1"
 BLOCK_BYTES = 1 << 20
+# A task hands on what it has read once it holds this much.
+_HELD_BYTES = 2 << 20
 # Stands in the listing, without a size, for the files of a folder that could not be listed.
 UNLISTED_FILES = "*.csv"
 UNKNOWN_FOLDER = "UNKNOWN_FOLDER"
@@ -153,6 +155,18 @@ def _read_lines(system: fs.FileSystem, path: str, start: int, length: int) -> by
         return None
 
 
+def _in_small_arrays(contents: Iterable[bytes | None]) -> Iterator[pa.Array]:
+    held, held_bytes = [], 0
+    for content in contents:
+        held.append(content)
+        held_bytes += len(content or b"")
+        if held_bytes >= _HELD_BYTES:
+            yield pa.array(held, pa.binary())
+            held, held_bytes = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 def _owner() -> Column:
     """The one plant that has a ``folder`` as its code; if none has, the name may be a plant id."""
     folder = F.col("folder")
@@ -243,12 +257,12 @@ class LandingFolders(Landing):
         system, root, block_bytes = self._system, self._path, self._block_bytes
 
         @F.arrow_udf("binary")
-        def read_blocks(paths: pa.Array, block_numbers: pa.Array) -> pa.Array:
-            contents = [
-                _read_lines(system, f"{root}/{path}", block_no * block_bytes, block_bytes)
-                for path, block_no in zip(paths.to_pylist(), block_numbers.to_pylist())
-            ]
-            return pa.array(contents, pa.binary())
+        def read_blocks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for paths, block_numbers in batches:
+                yield from _in_small_arrays(
+                    _read_lines(system, f"{root}/{path}", block_no * block_bytes, block_bytes)
+                    for path, block_no in zip(paths.to_pylist(), block_numbers.to_pylist())
+                )
 
         path = F.concat("folder", F.lit(f"{self.inbox}/"), "file_path")
         spread = blocks.repartition(tasks, "file_id", "block_no")

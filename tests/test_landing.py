@@ -10,7 +10,7 @@ from sunsieve.plans.discovery import unloaded_files
 from sunsieve.plans.loading import open_exports
 from sunsieve.queries.definitions import definition
 from sunsieve.session import materialize
-from sunsieve.sources.landing import LandingFolders, LandingTable
+from sunsieve.sources.landing import LandingFolders, LandingTable, _in_small_arrays
 from sunsieve.sources.warehouse import open_tables
 from tests.small_plant import CATALOG, EXPORT, HEADER, put_files
 from tests.support import assert_same_rows, rows_of, sql_tables, table
@@ -122,3 +122,12 @@ def test_a_catalog_comes_from_the_first_file_with_a_header(spark, tmp_path):
         (2, "TEMP", "temp_2"),
         (3, "", "col_raw_"),
     ]
+
+
+def test_blocks_are_handed_on_before_the_next_ones_are_read():
+    block = bytes(1 << 20)
+    unread = iter([block, None, block, block, block, b""])
+    arrays = _in_small_arrays(unread)
+    assert next(arrays).to_pylist() == [block, None, block]
+    assert next(unread) == block
+    assert [array.to_pylist() for array in arrays] == [[block, b""]]
