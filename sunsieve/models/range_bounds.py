@@ -7,6 +7,7 @@ cuts reached so far, so the result is that of clipping the values themselves. A
 from the lower cut, which also serves groups whose values are too close for doubles to tell apart.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.functions.numbers import SENSOR_TYPE
+from sunsieve.functions.numbers import SENSOR_TYPE, value_at
 from sunsieve.operators.catalog import SENSOR, sensor_cells
 from sunsieve.operators.severity import Daylight
-from sunsieve.session import materialize_measuring
+from sunsieve.operators.skew import Lookup, hot_keys, reads_little
+from sunsieve.session import materialize_measuring, shuffle_partitions
 
 MAX_CLIPPINGS = 20
 DEVIATIONS = 3
@@ -28,6 +30,8 @@ _GROUP = [*SENSOR, "daytime"]
 _CUT_TYPE = "decimal(30,13)"
 # Doubles are trusted to place a cut if the mean is at most so many times the distance to it.
 _TRUSTED_RATIO = 1e9
+# A task builds the histograms of about this many readings, which it can do in memory.
+_READINGS_PER_TASK = 250_000
 
 
 class _Progress(NamedTuple):
@@ -133,31 +137,58 @@ def _scan(cells: DataFrame, bucket: Column) -> DataFrame:
     )
 
 
+class _PlantsInTasks:
+    """Readings that are dealt by plant, so that a task builds its plants' histograms alone.
+
+    An ordinary plant has nearly a bucket per value, and those weigh far more than its readings.
+    A hot plant's readings stay where they are, and only their buckets are shuffled.
+    """
+
+    def __init__(self, readings: DataFrame):
+        self._readings = readings.select("plant_id", "reading_id", "ts", "sensor_values")
+        self._hot = None if reads_little(readings) else hot_keys(readings, ["plant_id"])
+        needed = readings.count() // _READINGS_PER_TASK
+        self._tasks = max(needed, shuffle_partitions(readings.sparkSession))
+
+    def _of_hot(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(self._hot), "plant_id", how)
+
+    def cells(self, sensors: DataFrame) -> list[DataFrame]:
+        """The ``sensor_cells``, in parts that have no plant in common."""
+        ordinary, parts, wanted = self._readings, [], Lookup(sensors)
+        if self._hot is not None:
+            ordinary = self._of_hot(self._readings, "left_anti")
+            parts = [sensor_cells(self._of_hot(self._readings), self._of_hot(wanted.rows))]
+        dealt = wanted.candidates(ordinary, ["plant_id"]).repartition(self._tasks, "plant_id")
+        cells = wanted.join(dealt, ["plant_id"], spread_by="plant_id")
+        value = value_at(F.col("sensor_values"), F.col("sensor_pos"))
+        return [cells.withColumn("value", value), *parts]
+
+
 def suggest_bounds(
     readings: DataFrame, catalog: DataFrame, daylight: Daylight = Daylight(), buckets: int = BUCKETS
 ) -> DataFrame:
     """Per sensor, by day and by night, the extremes of the values that survive the clipping."""
     number, by_day = F.col("value").cast("double"), daylight.by_clock(F.col("ts"))
     low, high = F.col("suggested_min"), F.col("suggested_max")
-    cells = (
-        sensor_cells(readings.withColumn("daytime", by_day), catalog.select(*SENSOR))
-        .where(F.col("value").isNotNull())
+    plants = _PlantsInTasks(readings)
+    parts = [
+        cells.where(F.col("value").isNotNull())
         .withColumns({"rounds": F.lit(0), "value_count": F.lit(None).cast("bigint")})
-        .withColumn("anchor", F.lit(0))
-    )
+        .withColumns({"daytime": by_day, "anchor": F.lit(0)})
+        for cells in plants.cells(catalog.select(*SENSOR))
+    ]
     # Until a group's range is known, buckets widen with the magnitude of the value.
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * buckets)
     finished = None
     while True:
-        groups, open_groups = materialize_measuring(
-            _scan(cells, bucket), F.count_if(~F.col("settled"))
-        )
+        scanned = reduce(DataFrame.unionByName, (_scan(cells, bucket) for cells in parts))
+        groups, open_groups = materialize_measuring(scanned, F.count_if(~F.col("settled")))
         settled = groups.where("settled").drop("settled")
         finished = settled if finished is None else finished.unionByName(settled)
         if not open_groups:
             return finished
         unsettled = groups.where(~F.col("settled")).withColumn("anchor", low)
-        cells = sensor_cells(readings, unsettled).where(
-            (F.col("daytime") == by_day) & F.col("value").between(low, high)
-        )
+        in_reach = (F.col("daytime") == by_day) & F.col("value").between(low, high)
+        parts = [cells.where(in_reach) for cells in plants.cells(unsettled)]
         bucket = F.floor(F.try_divide(_offset(F.col("value")), _offset(high)) * buckets)

@@ -4,13 +4,14 @@ from collections import Counter
 
 import pytest
 
+from sunsieve.models.range_bounds import suggest_bounds
 from sunsieve.operators import history
 from sunsieve.operators.cadence import recent_times
 from sunsieve.operators.dedup import keep_first, with_kept_id
 from sunsieve.operators.kpis import timed
 from sunsieve.operators.periods import join_periods
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
-from tests.small_plant import exclusion, reading
+from tests.small_plant import CATALOG, exclusion, reading
 from tests.support import rows_of, settings, table
 from tests.test_plans import hourly, steps
 
@@ -96,3 +97,15 @@ def test_a_covered_reading_is_shuffled_only_at_the_scale_of_its_period(spark):
     covered = join_periods(table(spark, "raw_readings", *hourly(20)), periods)
     assert len(covered.collect()) == 20
     assert shuffled(covered, "cell") < 60
+
+
+@pytest.mark.parametrize("hot_rows", [1, 1000], ids=["hot", "ordinary"])
+def test_only_a_hot_plant_has_its_histograms_shuffled(spark, monkeypatch, hot_rows):
+    readings = table(spark, "raw_readings", *hourly(48))
+    computed, frames = [], type(readings)
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda it: computed.append(it) or checkpoint(it))
+    with settings(spark, {HOT_KEY_SETTING: str(hot_rows)}):
+        bounds = suggest_bounds(readings, table(spark, "sensor_catalog", *CATALOG))
+    assert rows_of(bounds, "suggested_max", "kept_count") == [(1, 24)] * 2 + [(99, 24)] * 2
+    assert any(shuffled(result, "daytime") for result in computed) == (hot_rows == 1)
