@@ -10,8 +10,10 @@ from sunsieve.operators.cadence import recent_times
 from sunsieve.operators.dedup import keep_first, with_kept_id
 from sunsieve.operators.kpis import timed
 from sunsieve.operators.periods import join_periods
+from sunsieve.operators.reports import validated_report
 from sunsieve.operators.skew import HOT_KEY_SETTING, Lookup
-from tests.small_plant import CATALOG, exclusion, reading
+from sunsieve.sources.report_files import report_layouts, write_reports
+from tests.small_plant import AS_OF, CATALOG, exclusion, reading
 from tests.support import rows_of, settings, table
 from tests.test_plans import hourly, steps
 
@@ -109,3 +111,30 @@ def test_only_a_hot_plant_has_its_histograms_shuffled(spark, monkeypatch, hot_ro
         bounds = suggest_bounds(readings, table(spark, "sensor_catalog", *CATALOG))
     assert rows_of(bounds, "suggested_max", "kept_count") == [(1, 24)] * 2 + [(99, 24)] * 2
     assert any(shuffled(result, "daytime") for result in computed) == (hot_rows == 1)
+
+
+def test_the_validated_report_shuffles_each_reading_once(spark):
+    rows = [row | {"processed_at": AS_OF, "row_status": "success"} for row in hourly(90)]
+    rows = [row | {"plant_id": 1 + (row["reading_id"] >= 80)} for row in rows]
+    catalog = table(spark, "sensor_catalog", *CATALOG)
+    with settings(spark, {HOT_KEY_SETTING: "1"}):
+        report = validated_report(table(spark, "raw_readings", *rows), catalog, AS_OF)
+    assert [(plant, number, text) for plant, number, _, text in rows_of(report)] == [
+        *((1, number, "1,0000000000000;99,0000000000000") for number in range(1, 81)),
+        *((2, number, "") for number in range(1, 11)),
+    ]
+    assert shuffled(report, "sensor_values") <= 91
+
+
+def test_report_lines_travel_to_their_pages_in_packs(spark, tmp_path):
+    section = ["1L AS plant_id", "'errores' AS report", "'Datos' AS section_name"]
+    lines = spark.range(1, 1001, numPartitions=2).selectExpr(
+        *section, "DATE '2024-03-20' AS report_date", "1001 - id AS row_no", "string(id) AS line"
+    )
+    homes = spark.range(1, 2).selectExpr("id AS plant_id", "'home' AS home")
+    layouts = report_layouts(homes, table(spark, "sensor_catalog", *CATALOG))
+    manifest = write_reports(lines, layouts, str(tmp_path), page_rows=600)
+    assert [row["row_total"] for row in manifest.collect()] == [1000]
+    pages = [path.read_text().split()[1:] for path in sorted(tmp_path.rglob("*.csv"))]
+    assert pages == [list(map(str, range(1000, 400, -1))), list(map(str, range(400, 0, -1)))]
+    assert shuffled(manifest, "path") == 3
