@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import value_at, whole_quotient
 from sunsieve.operators.skew import Lookup, join_lookup
-from sunsieve.session import materialize
+from sunsieve.session import materialize, prefer_small_batches
 
 FLAG_DEVIATIONS = 6.0
 _TRIM_DEVIATIONS = 4.0
@@ -165,6 +165,7 @@ def find_anomalies(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Each comes with its most suspect sensor, that sensor's value, and the value expected of it.
     """
+    prefer_small_batches(readings.sparkSession)
     blocks = materialize(_blocks(readings, catalog))
     fitted = blocks.withColumn("moments", F.lit(None).cast("array<double>"))
     for _ in range(_FITS):

@@ -238,3 +238,11 @@ def test_spikes_in_the_sample_fleet_are_found_and_little_else(spark, sample_flee
     found = set(rows_of(tuning.learn_sensor_anomalies(spark, str(tmp_path)), "reading_id"))
     assert set() < set(rows_of(readings.where(is_planted), "reading_id")) <= found
     assert len(found) < 0.1 * readings.count()
+
+
+def test_blocks_of_readings_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    readings = table(session, "raw_readings", reading(1, "10:00", 1, 2))
+    anomalies.find_anomalies(readings, table(session, "sensor_catalog", *CATALOG))
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(6 << 20)
