@@ -7,7 +7,7 @@ from sunsieve.functions.numbers import ratio, value_at
 from sunsieve.functions.times import hour_start
 from sunsieve.operators.catalog import SENSOR, sensor_cells
 from sunsieve.operators.dedup import keep_first
-from sunsieve.operators.ordering import look_back, max_before
+from sunsieve.operators.ordering import look_back_joined, max_before
 from sunsieve.operators.periods import merge_periods
 from sunsieve.operators.rules import bind_rules
 from sunsieve.session import materialize
@@ -56,8 +56,9 @@ def stuck_runs(
     Duplicate readings aside, each repeat links two consecutive times; links that touch form a run.
     """
     measuring = bind_rules(rules.where(F.col("rule_type") == "range"), catalog)
-    paired = look_back(
+    paired = look_back_joined(
         keep_first(readings.select("plant_id", "reading_id", "ts", "sensor_values")),
+        measuring.groupBy("plant_id").agg(F.collect_set("sensor_pos").alias("positions")),
         ["plant_id"],
         ["ts"],
         {"previous": max_before(F.struct("ts", "sensor_values"))},
@@ -65,7 +66,8 @@ def stuck_runs(
     )
     value, previous = F.col("value"), value_at(F.col("previous.sensor_values"), F.col("sensor_pos"))
     links = (
-        sensor_cells(paired, measuring.select(*SENSOR).distinct())
+        paired.withColumn("sensor_pos", F.explode("positions"))
+        .withColumn("value", value_at(F.col("sensor_values"), F.col("sensor_pos")))
         .where((value == previous) & (value != 0))
         .select(*SENSOR, F.col("previous.ts").alias("start_ts"), F.col("ts").alias("end_ts"), value)
     )
