@@ -56,7 +56,7 @@ def process_files(
         partial(load_files, step, landing, options.min_rows, folders),
         partial(sync_edited_settings, step, options.settings_root),
     )
-    settle = partial(settle_queue, step, options.policy)
+    settle = partial(settle_queue, step, options.policy, gather_dates=True)
     rules_changed = step.tables.version("validation_rules") != rules_before
     if _accepted_any(step):
         side_by_side(step.spark, settle, partial(commit_ledger, step))

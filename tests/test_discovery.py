@@ -85,3 +85,12 @@ def test_files_wait_for_their_owner_and_for_their_day(spark, load, tmp_path):
     owned = LandingFolders(spark, str(root), codes=codes)
     assert load(owned.until(AS_OF), watched=True) == ["today.csv"]
     assert load(owned.until(tomorrow), watched=True) == ["tomorrow.csv"]
+
+
+def test_folders_that_come_in_one_piece_are_looked_into_by_all_tasks(spark, warehouse, tmp_path):
+    files = {f"{plant}/a.csv": "" for plant in range(40)}
+    landing = LandingFolders(spark, put_files(tmp_path / "in", files))
+    cursors = warehouse.tables["folder_cursors"]
+    found = advance_cursors(landing, landing.folders().coalesce(1), cursors)
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows_of(found.dropna(subset="file_path"), "plant_id") == [(n,) for n in range(40)]
